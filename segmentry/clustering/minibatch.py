@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
@@ -13,26 +15,35 @@ from segmentry.functions.chance import DEFAULT_SEED, uniform
 from segmentry.functions.vectors import distances_to
 
 # How much a batch counts against the one after it. Early batches were labelled by worse centroids.
-MEMORY = 0.6
+MEMORY = 0.5
 LARGEST_BATCH_SHARE = 0.25
+# The batches are gone through again until that lowers their cost by less than this share.
+MIN_IMPROVEMENT = 1e-3
+MAX_EPOCHS = 50
 
 
 def fit_minibatch(
-    points: DataFrame, width: int, start: ArrayLike, batches: int = 20, batch_size: int = 2048, seed: int = DEFAULT_SEED
+    points: DataFrame, width: int, start: ArrayLike, batches: int = 6, batch_size: int = 4096, seed: int = DEFAULT_SEED
 ) -> np.ndarray:
-    """Centroids from two scans of the points, however many batches there are. Points need a ``point_id``.
+    """Centroids from two scans of the points, however many updates it takes. Points need a ``point_id``.
 
     After each batch, a centroid is the mean of the points that it has received, recent ones counting more.
     """
     centroids = checked_start(start, width)
     drawn = draw_batches(points, centroids.mean(axis=0), batches, batch_size, seed)
-    weights, sums = np.zeros(len(centroids)), np.zeros_like(centroids)
+    weights, sums, before = np.zeros(len(centroids)), np.zeros_like(centroids), math.inf
     with TrainingSet(drawn, width, group_column="batch", groups=range(batches), weight_column="weight") as training:
-        for key in map(ModelKey, range(batches)):
-            totals = training.totals({key: centroids})[key]
-            if totals.weights.any():
-                weights, sums = MEMORY * weights + totals.weights, MEMORY * sums + totals.sums
-                centroids = sums / np.where(weights > 0, weights, 1.0)[:, None]
+        for _ in range(MAX_EPOCHS):
+            cost = 0.0
+            for key in map(ModelKey, range(batches)):
+                totals = training.totals({key: centroids})[key]
+                if totals.weights.any():
+                    weights, sums = MEMORY * weights + totals.weights, MEMORY * sums + totals.sums
+                    centroids = sums / np.where(weights > 0, weights, 1.0)[:, None]
+                    cost += totals.cost
+            if cost >= before * (1 - MIN_IMPROVEMENT):
+                break
+            before = cost
     return centroids
 
 

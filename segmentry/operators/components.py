@@ -35,8 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in a column by their leaders."""
-    return lookup(rows, leaders.toDF(column, "leader"), column, "inner").withColumn(column, F.col("leader")).select(rows.columns)
+    """Replace the nodes in a column by their leaders. A node whose component is finished has none, and stays."""
+    led = lookup(rows, leaders.toDF(column, "leader"), column)
+    return led.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
 
 
 def _local_leaders(ranked: DataFrame) -> DataFrame:

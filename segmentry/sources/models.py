@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.bounded import collect_bounded, small_frame
+from segmentry.clustering.kmeans import measure_points
 from segmentry.clustering.labelling import assign
 from segmentry.operators.scaling import ActivitySpace, Bounds, fit_spaces
 from segmentry.operators.users import AS_OF, user_features
@@ -62,3 +63,7 @@ class ActivityModel:
         """``points`` plus ``cluster``, ``distance`` and ``out_of_range``, which marks users beyond the bounds."""
         labelled = assign(self.points(lines), self.centroids)
         return labelled.withColumn("out_of_range", self.space.bounds.exceeded_by(self.space.columns))
+
+    def shares(self, lines: DataFrame) -> list[float]:
+        """Each cluster's share of these user lines."""
+        return measure_points(self.points(lines), self.centroids).shares

@@ -27,32 +27,46 @@ SCHEMAS = {
 POINT_WIDTH = 16
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A table at any path, under the schema that is declared for ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+class StartCentroids:
+    """The models of a ``start_centroids`` table, which is read when the first one is asked for."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def __call__(self, feature_set: str, k: int) -> np.ndarray:
+        """The centroids for a feature set and cluster count, one row per cluster."""
+        clusters = self._models.get((feature_set, k), {})
+        if sorted(clusters) != list(range(k)):
+            raise ValueError(f"{self._path} has no complete model for {feature_set!r} with k = {k}")
+        return np.array([clusters[cluster] for cluster in range(k)], dtype=float)
+
+    @cached_property
+    def _models(self) -> dict[tuple[str, int], dict[int, list[float]]]:
+        models = defaultdict(dict)
+        for row in collect_bounded(read_table(self._spark, "start_centroids", self._path), "start centroids"):
+            models[row.feature_set, row.k][row.cluster_no] = row.centroid
+        return models
+
+
 class Export:
     """A folder that holds ``<name>.parquet`` for the tables in ``SCHEMAS``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.centroids = StartCentroids(spark, f"{folder}/start_centroids.parquet")
 
     def table(self, name: str) -> DataFrame:
         """One table, under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-
-    def centroids(self, feature_set: str, k: int) -> np.ndarray:
-        """The start centroids that analysts have set for a feature set and cluster count, one row per cluster."""
-        clusters = self._centroids.get((feature_set, k), {})
-        if sorted(clusters) != list(range(k)):
-            raise ValueError(f"start_centroids has no complete model for {feature_set!r} with k = {k}")
-        return np.array([clusters[cluster] for cluster in range(k)], dtype=float)
+        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
 
     def vocabulary(self) -> list[str]:
         """The tags of a wide profile, in slot order."""
         entries = collect_bounded(self.table("tag_vocabulary"), "vocabulary entries")
         return [entry.tag_name for entry in sorted(entries, key=lambda entry: entry.slot)]
-
-    @cached_property
-    def _centroids(self) -> dict[tuple[str, int], dict[int, list[float]]]:
-        models = defaultdict(dict)
-        for row in collect_bounded(self.table("start_centroids"), "start centroids"):
-            models[row.feature_set, row.k][row.cluster_no] = row.centroid
-        return models
