@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Hashable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from segmentry.clustering.training import ModelKey, Totals, TrainingSet
 from segmentry.functions.vectors import coordinates
 
 ONLY = ModelKey()
+# Two means of the same points can differ by this share, because partial sums arrive in any order.
+SUMMATION_NOISE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -93,20 +96,12 @@ def fit(training: TrainingSet, start: ArrayLike, stop: StopRule = DEFAULT_STOP,
 def fit_each_sequentially(
     training: TrainingSet, starts: Mapping[ModelKey, ArrayLike], stop: StopRule = DEFAULT_STOP
 ) -> Iterator[tuple[ModelKey, Model]]:
-    """The legacy update order, which relabels all points after every single coordinate change.
-
-    A pass takes up to one scan per cluster and coordinate. A coordinate that stays where it is changes no
-    label, so the step after it needs no scan of its own.
-    """
+    """The legacy update order, which relabels all points after every single coordinate change."""
     for key, start in starts.items():
-        model, means = Model(checked_start(start, training.width)), None
+        model = Model(checked_start(start, training.width))
+        forecast = model.centroids
         while not stop.ends(model):
-            centroids = model.centroids.copy()
-            for place in np.ndindex(centroids.shape):
-                if means is None:
-                    means = training.totals({key: centroids})[key].means
-                if means[place] != centroids[place]:
-                    centroids[place], means = means[place], None
+            centroids, forecast = _sequential_pass(training, key.group, model.centroids, forecast)
             model = model.moved_to(centroids, stop)
         yield key, model
 
@@ -134,3 +129,24 @@ def measure_points(points: DataFrame, centroids: np.ndarray) -> Totals:
     for cluster, totals in assign(points, centroids).groupBy("cluster").agg(F.expr(f"array({sums})")).collect():
         found[cluster] = totals
     return Totals.from_matrix(found)
+
+
+def _sequential_pass(
+    training: TrainingSet, group: Hashable, old: np.ndarray, forecast: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move one coordinate after the other. Returns the new centroids and a forecast for the next pass.
+
+    Every step depends on the one before, which would take a scan per step. Instead, a scan also tries out the
+    following steps as if the earlier ones turn out as forecast. Steps are accepted up to the first wrong forecast,
+    and the rest improve the forecast, so the result is exactly that of single steps.
+    """
+    new, done = forecast.copy(), 0
+    while done < old.size:
+        steps = range(done, min(done + training.cheap_models, old.size))
+        states = {ModelKey(group, step): np.append(new.flat[:step], old.flat[step:]) for step in steps}
+        on_course = True
+        for key, totals in training.totals({key: state.reshape(old.shape) for key, state in states.items()}).items():
+            forecast, done = totals.means, done + on_course
+            if not math.isclose(forecast.flat[key.name], new.flat[key.name], rel_tol=SUMMATION_NOISE):
+                new.flat[key.name], on_course = forecast.flat[key.name], False
+    return new, forecast

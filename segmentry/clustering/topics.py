@@ -97,12 +97,7 @@ def _memberships(entries: DataFrame, weights: DataFrame, priors: np.ndarray) ->
     joint = [f"{double_sql(math.log(priors[topic]))} + coalesce(sum(logs[{topic}]), 0D)" for topic in topics]
     logs = weights.select("tag", F.transform("weights", F.ln).alias("logs"))
     scored = lookup(entries, logs, "tag").groupBy("set_id", "n").agg(F.expr(f"array({', '.join(joint)})").alias("joint"))
-    odds = scored.selectExpr(
-        "set_id",
-        "n",
-        "array_max(joint) AS peak",
-        f"array({', '.join(f'exp(joint[{topic}] - peak)' for topic in topics)}) AS odds",
-        f"{' + '.join(f'odds[{topic}]' for topic in topics)} AS total",
-    )
-    membership = f"array({', '.join(f'odds[{topic}] / total' for topic in topics)}) AS membership"
-    return checkpoint(odds.selectExpr("set_id", "n", membership, "peak + ln(total) AS likelihood"))
+    likelihood = "peak + ln(aggregate(joint, 0D, (odds, score) -> odds + exp(score - peak))) AS likelihood"
+    membership = "transform(joint, score -> exp(score - likelihood)) AS membership"
+    summed = scored.selectExpr("*", "array_max(joint) AS peak").selectExpr("*", likelihood)
+    return checkpoint(summed.selectExpr("set_id", "n", "likelihood", membership))

@@ -22,6 +22,9 @@ from segmentry.workspace import cached, checkpoint
 
 # A task with fewer coordinates than this spends longer starting than working.
 MIN_VALUES_PER_TASK = 250_000
+# A core labels about this many coordinates in the time that it takes to plan and schedule a scan.
+VALUES_PER_OVERHEAD = 1_500_000
+MAX_CHEAP_MODELS = 16
 
 
 class ModelKey(NamedTuple):
@@ -104,6 +107,17 @@ class TrainingSet:
     def __exit__(self, *error: object) -> None:
         self._caches.close()
 
+    @cached_property
+    def size(self) -> int:
+        """The number of rows, which are the distinct vectors of all groups."""
+        return self.distinct.count()
+
+    @cached_property
+    def cheap_models(self) -> int:
+        """How many models one scan can serve before they cost more than starting another scan would."""
+        cores = min(self._tasks, self.distinct.sparkSession.sparkContext.defaultParallelism)
+        return max(1, min(MAX_CHEAP_MODELS, cores * VALUES_PER_OVERHEAD // max(1, self.size * self.width)))
+
     def totals(self, models: Mapping[ModelKey, np.ndarray], tie: float = 0.0) -> dict[ModelKey, Totals]:
         """Give each point to its nearest centroid in every model of its group, and add up, in one scan."""
         if not models:
@@ -158,7 +172,7 @@ class TrainingSet:
 
     @cached_property
     def _tasks(self) -> int:
-        worthwhile = math.ceil(self.distinct.count() * self.width / MIN_VALUES_PER_TASK)
+        worthwhile = math.ceil(self.size * self.width / MIN_VALUES_PER_TASK)
         return max(1, min(worthwhile, self.distinct.rdd.getNumPartitions()))
 
     @cached_property

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 # Tasks receive these functions with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCORES_IN_CACHE = 1 << 17
+SCORES_IN_CACHE = 1 << 18
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -96,14 +96,15 @@ def posteriors(vectors: np.ndarray, priors: np.ndarray, means: np.ndarray, varia
 def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the positions of the ``count`` nearest candidates and the distances to them.
 
-    A matrix product ranks the candidates, a cache-sized slice of the queries at a time. The distances of the
-    chosen ones are then measured directly, which is exact.
+    A single-precision matrix product ranks the candidates, a cache-sized slice of the queries at a time. The
+    distances of the chosen ones are then measured directly, which is exact.
     """
     count = min(count, len(candidates))
     origin = np.median(candidates, axis=0)
-    centred = candidates - origin
-    ranking = np.vstack([-2 * centred.T, np.square(centred).sum(axis=1)])
-    extended = np.column_stack([queries - origin, np.ones(len(queries))])
+    unit = max(np.abs(side - origin).max() for side in (queries, candidates)) or 1.0
+    centred = (candidates - origin) / unit
+    ranking = np.vstack([-2 * centred.T, np.square(centred).sum(axis=1)]).astype(np.float32)
+    extended = np.column_stack([(queries - origin) / unit, np.ones(len(queries))]).astype(np.float32)
     chosen, distances = np.empty((len(queries), count), np.int64), np.empty((len(queries), count))
     step = max(16, SCORES_IN_CACHE // len(candidates))
     for start in range(0, len(queries), step):

@@ -136,7 +136,7 @@ def activity_points(
 ) -> DataFrame:
     """One row per user line and ``mask``, with unscaled columns and scaled ``features``. Parses the dump once."""
     users = checkpoint(user_features(users_dump, *masks, as_of=as_of, on_error=on_error, **extra))
-    return points_by_mask(users, fit_spaces(users, masks).values())
+    return points_by_mask(users, fit_spaces(users, masks))
 
 
 def interest_points(posts_dump: DataFrame, masks: Sequence[str], vocabulary: Sequence[str] = LANGUAGES) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.vectors import shares
 from segmentry.operators.skew import lookup
 from segmentry.workspace import checkpoint
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.bounded import constant
 from segmentry.functions.vectors import coordinates, double_sql
 from segmentry.operators.users import all_good, feature_columns, selected
 
@@ -89,13 +90,26 @@ def fit_spaces(users: DataFrame, masks: Sequence[str]) -> dict[str, ActivitySpac
     return spaces
 
 
-def points_by_mask(users: DataFrame, spaces: Iterable[ActivitySpace]) -> DataFrame:
-    """One row per user and space that admits them, with its ``mask`` and ``features``, from a single scan."""
-    versions = [
-        F.when(space.admits(), F.struct(F.lit(space.mask).alias("mask"), space.vector().alias("features")))
-        for space in spaces
+def points_by_mask(users: DataFrame, spaces: Mapping[str, ActivitySpace]) -> DataFrame:
+    """One row per user and space that admits them, with its ``mask`` and ``features``, from a single scan.
+
+    The spaces are a literal table that each row runs through, so the generated code does not grow with them.
+    """
+    columns = feature_columns(*spaces)
+    table = [
+        {"mask": mask, "dims": list(map(columns.index, space.columns)), **asdict(space.bounds)}
+        for mask, space in spaces.items()
     ]
-    return users.select("*", F.inline(F.array(*versions))).where(F.col("mask").isNotNull())
+    schema = "array<struct<mask: string, dims: array<int>, low: array<double>, high: array<double>>>"
+    paired = users.withColumn("_raw", F.array(*columns)).withColumn("_space", F.explode(constant(table, schema)))
+
+    admitted, scaled = [], []
+    for dim in range(max(len(space.columns) for space in spaces.values())):
+        place, low, high = (f"get(_space.{field}, {dim})" for field in ("dims", "low", "high"))
+        admitted.append(f"({place} IS NULL OR _raw[{place}] IS NOT NULL)")
+        scaled.append(f"coalesce(try_divide(_raw[{place}] - {low}, {high}), 0D)")
+    features = F.expr(f"slice(array({', '.join(scaled)}), 1, size(_space.dims))")
+    return paired.where(" AND ".join(admitted)).select(*users.columns, "_space.mask", features.alias("features"))
 
 
 def scale_vectors(points: DataFrame, width: int) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -50,24 +51,20 @@ def salts_per_key(rows: DataFrame, key: str) -> Column:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: Literal["inner", "left"], salts: Column) -> DataFrame:
-    """Join on ``key``, dealing a key's rows out to ``salts`` copies of its table rows.
-
-    The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
-    """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    """Join on ``key``, dealing a key's rows out to ``salts`` copies of its table rows."""
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+    return _salted(rows, salts).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1. No task receives a whole group."""
 
-    def first_rows(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    def first_rows(frame: DataFrame, *keys: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
     if count > MAX_PUSHED_RANK:
-        rows = first_rows(rows, *group, F.pmod(F.hash(*rows.columns), F.lit(MAX_SALTS)))
+        rows = first_rows(_salted(rows, F.lit(MAX_SALTS)), *group, "_salt").drop("_salt")
     return first_rows(rows, *group)
 
 
@@ -77,6 +74,27 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str)
     return rows.groupBy(*keys).agg(F.max_by(values, version).alias("_newest")).select(*keys, "_newest.*")
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal ``keys`` are copies of each other and all columns are scalars.
+
+    Spark combines copies before the shuffle in a batch but not in a stream, where this does it instead.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(list(keys))
+
+
+def _salted(rows: DataFrame, salts: Column) -> DataFrame:
+    """Add a ``_salt`` below ``salts``. It is not random, so a retried task sends each row the same way.
+
+    Hashing the partition along with the row also spreads rows that are equal.
+    """
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), salts))
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     """About how much room a value takes in Spark's row format."""
     if isinstance(data_type, StructType):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.operators.skew import without_copies
+
 # Compared in this order, with NULL lowest. A dump line has only the last, so any feed message is newer.
 FEED_VERSION = ("exported_at", "feed_no")
 VERSION = (*FEED_VERSION, "line_no")
@@ -27,4 +29,4 @@ def once_per_message(rows: DataFrame) -> DataFrame:
     A stream remembers every message number for this: a redelivery can be arbitrarily late and may have no
     timestamp, so there is no watermark after which one could be forgotten.
     """
-    return rows.dropDuplicates(["feed_no"])
+    return without_copies(rows, ["feed_no"])

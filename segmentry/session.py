@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark drop a checkpoint once no DataFrame points to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep a state row per account or message, far more than a heap holds.

@@ -13,6 +13,7 @@ from segmentry.clustering.labelling import assign
 from segmentry.functions.tags import LANGUAGES
 from segmentry.operators.posts import question_table, questions
 from segmentry.operators.profiles import tag_profiles
+from segmentry.operators.skew import without_copies
 from segmentry.operators.versions import once_per_message
 from segmentry.sources.keyed_table import KeyedTable
 from segmentry.streaming.job import StreamingJob, upsert_into
@@ -83,7 +84,7 @@ class DailyActivity(StreamingJob):
         # its asker, and only first sightings get through to be counted.
         sightings = mentions.selectExpr("day", "language", "stack(2, feed_no, NULL, NULL, user_id) AS (message, asker)")
         days = (
-            sightings.dropDuplicates()
+            without_copies(sightings, sightings.columns)
             .groupBy("day", "language")
             .agg(F.count("message").alias("n_messages"), F.count("asker").alias("n_askers"))
         )
