@@ -33,8 +33,6 @@ from segmentry.sources.tables import StartCentroids, read_table
 from segmentry.streaming.posts import DailyActivity, LiveProfiles, QuestionLog
 from segmentry.streaming.users import DriftMonitor, FollowingCentroids, LiveSegments
 
-Command = Callable[[SparkSession, Namespace], None]
-
 POST_STREAMS = {"questions": QuestionLog, "daily-activity": DailyActivity}
 USER_STREAMS = {"segments": LiveSegments, "centroids": FollowingCentroids}
 
@@ -42,7 +40,10 @@ USER_STREAMS = {"segments": LiveSegments, "centroids": FollowingCentroids}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
-    args.command(create_session(), args)
+    if args.command is _plans:
+        _plans()
+    else:
+        args.command(create_session(), args)
 
 
 def _cluster_users(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +99,12 @@ def _stream_profiles(spark: SparkSession, args: Namespace) -> None:
     job.start(stream_dump(spark, args.inbox, args.files_per_trigger), args.interval).awaitTermination()
 
 
+def _plans() -> None:
+    """List the ready-made analyses."""
+    for name, plan in catalogue().items():
+        print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+
+
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made analysis of an export folder."""
     plan = catalogue()[args.name]
@@ -135,7 +142,7 @@ def _parser() -> ArgumentParser:
         "output": "where to write",
     }
 
-    def command(run: Command, positional: str, *shared: ArgumentParser) -> ArgumentParser:
+    def command(run: Callable[..., None], positional: str, *shared: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(command=run)
@@ -163,12 +170,14 @@ def _parser() -> ArgumentParser:
     command(_score, "model feed output")
 
     command(_stream_posts, "inbox output", stream).add_argument("--result", choices=POST_STREAMS, default="questions")
-    command(_stream_users, "model inbox output", stream).add_argument("--result", choices=USER_STREAMS, default="segments")
+    user_stream = command(_stream_users, "model inbox output", stream)
+    user_stream.add_argument("--result", choices=USER_STREAMS, default="segments")
     command(_stream_drift, "model dump inbox output", stream)
     command(_stream_profiles, "models inbox output", layout, stream).add_argument("--k", type=int, default=3)
 
+    command(_plans, "")
     plan = command(_plan, "")
-    plan.add_argument("name", choices=catalogue(), metavar="name", help="one of: %(choices)s")
+    plan.add_argument("name", choices=catalogue(), metavar="name", help="a name that the plans command lists")
     plan.add_argument("export", help="the folder with the exported Parquet tables")
     plan.add_argument("--output", help="where the plan stores its tables or models (default: the shared folder)")
     plan.add_argument("--result", help="write the resulting rows here as Parquet instead of printing some")
@@ -179,7 +188,7 @@ def _parser() -> ArgumentParser:
 def _shared_options() -> list[ArgumentParser]:
     layout, as_of, fit, stream = groups = [ArgumentParser(add_help=False) for _ in range(4)]
     layout.add_argument("--layout", choices=LAYOUTS, default="text", help="how models are saved; parquet can resume")
-    as_of.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="the day that dates are counted back from")
+    as_of.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="the day to count dates back from")
     fit.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the random starts")
     fit.add_argument("--starts", help="a start_centroids table to start from instead")
     fit.add_argument("--feature-set", help="which of its feature sets to take (default: the mask)")

@@ -106,8 +106,8 @@ def _across_main_axis(training: TrainingSet, tree: Tree, nodes: list[int]) -> di
     splits, origins = list(tree.splits), {node: tree.nodes[node].mean for node in nodes}
 
     def statistic(slot: int, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        leaf = descend(vectors, splits)
-        return np.array([moments(vectors[leaf == node], weights[leaf == node], origin) for node, origin in origins.items()])
+        leaves = descend(vectors, splits)
+        return np.array([moments(vectors, weights * (leaves == node), origin) for node, origin in origins.items()])
 
     centres = {}
     for node, products in zip(nodes, training.sum(statistic, (len(nodes), training.width + 1, training.width + 1))):
@@ -122,8 +122,9 @@ def _try_splits(training: TrainingSet, tree: Tree, centres: dict[int, np.ndarray
     splits = list(tree.splits)
 
     def statistic(slot: int, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        leaf = descend(vectors, splits)
-        return np.array([cluster_totals(vectors[leaf == node], weights[leaf == node], pair) for node, pair in centres.items()])
+        leaves = descend(vectors, splits)
+        inside = {node: leaves == node for node in centres}
+        return np.array([cluster_totals(vectors[own], weights[own], centres[node]) for node, own in inside.items()])
 
     found = map(Totals.from_matrix, training.sum(statistic, (len(centres), 2, training.width + 2)))
     return {node: Split(centres[node], totals) for node, totals in zip(centres, found) if totals.weights.all()}

@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.masks import ModelName
 from segmentry.functions.vectors import nearest
 from segmentry.operators.columns import with_costly_columns
 from segmentry.operators.scaling import ActivitySpace
-from segmentry.sources.layouts import ModelName
 
 # Matching looks at every subset of the clusters.
 MAX_MATCHED_CLUSTERS = 18

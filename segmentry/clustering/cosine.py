@@ -6,6 +6,7 @@ one row per tag, and a pass is two joins and two aggregates. Only one number per
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,13 +63,17 @@ def _unit_vectors(counts: DataFrame) -> DataFrame:
 
 
 def _leading_tags(entries: DataFrame, k: int) -> DataFrame:
-    leading = entries.groupBy("tag").agg(F.sum("value").alias("total")).orderBy(F.desc("total"), "tag").limit(k).collect()
+    totals = entries.groupBy("tag").agg(F.sum("value").alias("total"))
+    leading = totals.orderBy(F.desc("total"), "tag").limit(k).collect()
     axes = [(row.tag, [float(cluster == place) for cluster in range(k)]) for place, row in enumerate(leading)]
     return small_frame(entries.sparkSession, axes, "tag string, direction array<double>")
 
 
 def _score(entries: DataFrame, directions: DataFrame, k: int) -> DataFrame:
-    """Per asker, the ``similarities`` to all clusters, the ``best`` one and its ``cluster``, and a ``fingerprint`` of the vector."""
+    """Per asker, the ``similarities`` to all clusters, the ``best`` of them and its ``cluster``.
+
+    Equal vectors have the same ``fingerprint``.
+    """
     unit = double_sql(FIXED_POINT)
     sums = [f"coalesce(sum(bigint(value * direction[{cluster}] * {unit})), 0) / {unit}" for cluster in range(k)]
     scores = (
@@ -80,7 +85,8 @@ def _score(entries: DataFrame, directions: DataFrame, k: int) -> DataFrame:
             F.expr(f"array({', '.join(sums)})").alias("similarities"),
         )
     )
-    return checkpoint(scores.selectExpr("*", "array_max(similarities) AS best", "int(array_position(similarities, best)) - 1 AS cluster"))
+    ranked = scores.withColumn("best", F.array_max("similarities"))
+    return checkpoint(ranked.withColumn("cluster", F.array_position("similarities", F.col("best")).cast("int") - 1))
 
 
 def _labels(scores: DataFrame, k: int) -> DataFrame:
@@ -99,7 +105,9 @@ def _labels(scores: DataFrame, k: int) -> DataFrame:
 def _directions(entries: DataFrame, labels: DataFrame, k: int) -> tuple[DataFrame, float]:
     """Each cluster's summed vectors at length 1, and the members' total similarity, which is the sum of the lengths."""
     sums = ", ".join(f"sum(if(cluster = {cluster}, value, 0D))" for cluster in range(k))
-    summed = checkpoint(lookup(entries, labels, "user_id", "inner").groupBy("tag").agg(F.expr(f"array({sums})").alias("sums")))
-    lengths = [length or 0.0 for length in summed.selectExpr(*[f"sqrt(sum(pow(sums[{c}], 2D)))" for c in range(k)]).first()]
+    labelled = lookup(entries, labels, "user_id", "inner")
+    summed = checkpoint(labelled.groupBy("tag").agg(F.expr(f"array({sums})").alias("sums")))
+    squares = summed.selectExpr(*[f"sum(pow(sums[{cluster}], 2D))" for cluster in range(k)]).first()
+    lengths = [math.sqrt(square or 0.0) for square in squares]
     scaled = ", ".join(f"sums[{cluster}] / {double_sql(length or 1.0)}" for cluster, length in enumerate(lengths))
     return summed.selectExpr("tag", f"array({scaled}) AS direction"), sum(lengths)

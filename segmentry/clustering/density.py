@@ -5,6 +5,9 @@ cut into cells so small that all points of a cell are neighbours. A cell with en
 points are core points of one segment, and none of them is compared with another. Only the few points of the
 other, *sparse* cells look for their neighbours one by one. Whether two dense cells touch is settled by their
 bounding boxes, which are subdivided only where the answer is in doubt and could still change a segment.
+
+Below, a *site* is a distinct vector with its number of points as weight. A *node* is a dense cell or a site of a
+sparse cell, and goes by the lowest id among its points.
 """
 
 from __future__ import annotations
@@ -39,10 +42,10 @@ class Grid:
         """The edge of a cell, with a margin for rounding."""
         return self.radius / math.sqrt(self.width) * 0.999
 
-    def cell(self, level: int = 0) -> Column:
-        """The cell of ``features``. Each level halves the cells of the one before."""
-        places = [f"floor({value} / {double_sql(self.side / 2**level)})" for value in coordinates("features", self.width)]
-        return F.expr(f"array({', '.join(places)})")
+    def cell(self, vector: str = "features", level: int = 0) -> Column:
+        """The cell of a vector column. Each level halves the cells of the one before."""
+        side = double_sql(self.side / 2**level)
+        return F.array(*[F.expr(f"floor({value} / {side})") for value in coordinates(vector, self.width)])
 
     def reach(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``cell`` that could hold a neighbour of a point in the row's own cell."""
@@ -52,8 +55,22 @@ class Grid:
             for step in product(range(-most, most + 1), repeat=self.width)
             if math.hypot(*(max(abs(cells) - 1, 0) for cells in step)) * self.side <= self.radius
         ]
+        stepped = rows.withColumn("step", F.explode(constant(steps, "array<array<int>>")))
         moved = F.array(*[F.expr(f"cell[{dim}] + step[{dim}]") for dim in range(self.width)])
-        return rows.withColumn("step", F.explode(constant(steps, "array<array<int>>"))).withColumn("cell", moved).drop("step")
+        return stepped.withColumn("cell", moved).drop("step")
+
+    def are_neighbours(self, left: str, right: str) -> Column:
+        """Whether two vector columns are within the radius of each other."""
+        return distance(left, right, self.width) <= self.radius
+
+    def box(self) -> Column:
+        """An aggregate over sites: their bounding box, with one of them as a ``sample``."""
+        values = [F.col("features")[dim] for dim in range(self.width)]
+        return F.struct(
+            F.array(*map(F.min, values)).alias("low"),
+            F.array(*map(F.max, values)).alias("high"),
+            F.array(*[F.min_by(value, "id") for value in values]).alias("sample"),
+        ).alias("box")
 
 
 def density_clusters(points: DataFrame, width: int, id_column: str, radius: float, min_points: int) -> DataFrame:
@@ -66,28 +83,24 @@ def density_clusters(points: DataFrame, width: int, id_column: str, radius: floa
     if not 1 <= width <= MAX_WIDTH:
         raise ValueError(f"density clustering takes vectors of 1 to {MAX_WIDTH} coordinates")
     grid = Grid(width, radius)
-    sites = checkpoint(distinct_points(points, id_column).withColumnRenamed(id_column, "id").withColumn("cell", grid.cell()))
-    cells = sites.groupBy("cell").agg(F.min("id").alias("node"), F.sum("weight").alias("weight"), _box(width))
+    distinct = distinct_points(points, id_column).withColumnRenamed(id_column, "id")
+    sites = checkpoint(distinct.withColumn("cell", grid.cell()))
+    cells = sites.groupBy("cell").agg(F.min("id").alias("node"), F.sum("weight").alias("weight"), grid.box())
     dense = checkpoint(cells.where(F.col("weight") >= min_points).drop("weight"))
+    sites = lookup(sites, dense.drop("box"), "cell").withColumns(
+        {"sparse": F.isnull("node"), "node": F.coalesce("node", "id")}
+    )
 
-    # A node of the graph is a dense cell or one distinct vector of a sparse cell, under its lowest id.
-    sites = lookup(sites, dense.drop("box"), "cell").withColumns({"sparse": F.isnull("node"), "node": F.coalesce("node", "id")})
     near = checkpoint(_nodes_near_sparse_sites(sites, grid))
-    crowded = near.groupBy("a").agg(F.sum("weight").alias("n")).where(F.col("n") >= min_points)
-    core = dense.select("node").union(crowded.select("a"))
-    links = near.select("a", "b").join(core.toDF("a"), "a").join(core.toDF("b"), "b").unionByName(core.select("node", "node").toDF("a", "b"))
-    components = _link_dense_cells(links, dense, sites, grid)
+    sparse_cores = near.groupBy("a").agg(F.sum("weight").alias("n")).where(F.col("n") >= min_points).select("a")
+    cores = dense.select("node").union(sparse_cores)
+    links = near.join(sparse_cores, "a").join(cores.toDF("b"), "b").select("a", "b")
+    # A link to itself makes a lone core node a component too.
+    components = _link_dense_cells(links.union(cores.select("node", "node")), dense, sites, grid)
 
-    names = components.groupBy("component").agg(F.min("node").alias("segment"))
-    cores = lookup(components, names, "component").select("node", F.lit("core").alias("role"), "segment")
-    borders = (
-        near.join(crowded, "a", "left_anti")
-        .join(cores.withColumnRenamed("node", "b"), "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.lit("border").alias("role"), F.min("segment").alias("segment"))
-    )
-    verdicts = lookup(sites.select("features", "node"), checkpoint(cores.unionByName(borders)), "node", "inner")
-    return lookup(points, checkpoint(verdicts.drop("node")), "features").fillna({"role": "noise"})
+    verdicts = checkpoint(_verdicts(components, near.join(sparse_cores, "a", "left_anti")))
+    by_vector = checkpoint(lookup(sites.select("features", "node"), verdicts, "node", "inner").drop("node"))
+    return lookup(points, by_vector, "features").fillna({"role": "noise"})
 
 
 def _nodes_near_sparse_sites(sites: DataFrame, grid: Grid) -> DataFrame:
@@ -95,9 +108,8 @@ def _nodes_near_sparse_sites(sites: DataFrame, grid: Grid) -> DataFrame:
 
     A sparse cell has few sites and a cell has few cells around it, so every site meets a bounded number of others.
     """
-    seekers = grid.reach(sites.where("sparse").select(F.col("id").alias("a"), F.col("features").alias("origin"), "cell"))
-    met = lookup(sites, checkpoint(seekers), "cell", "inner")
-    neighbours = met.where(distance("origin", "features", grid.width) <= grid.radius)
+    seekers = grid.reach(sites.where("sparse").selectExpr("id AS a", "features AS origin", "cell"))
+    neighbours = lookup(sites, checkpoint(seekers), "cell", "inner").where(grid.are_neighbours("origin", "features"))
     return neighbours.groupBy("a", F.col("node").alias("b")).agg(F.sum("weight").alias("weight"))
 
 
@@ -123,26 +135,33 @@ def _link_dense_cells(links: DataFrame, dense: DataFrame, sites: DataFrame, grid
         doubtful = checkpoint(pairs.join(touching, ["a", "b"], "left_anti"))
 
 
-def _box(width: int) -> Column:
-    """The bounding box of some sites, with one of them as a sample."""
-    low, high = (F.array(*[extreme(F.col("features")[dim]) for dim in range(width)]) for extreme in (F.min, F.max))
-    sample = F.array(*[F.min_by(F.col("features")[dim], "id") for dim in range(width)])
-    return F.struct(low.alias("low"), high.alias("high"), sample.alias("sample")).alias("box")
-
-
 def _compare_boxes(pairs: DataFrame, grid: Grid) -> DataFrame:
     """Drop pairs of boxes that are too far apart. The others ``touch`` for certain if their samples are neighbours."""
-    gaps = [f"greatest(box_a.low[{dim}] - box_b.high[{dim}], box_b.low[{dim}] - box_a.high[{dim}], 0D)" for dim in range(grid.width)]
+    gaps = [
+        f"greatest(box_a.low[{dim}] - box_b.high[{dim}], box_b.low[{dim}] - box_a.high[{dim}], 0D)"
+        for dim in range(grid.width)
+    ]
     close = pairs.where(F.expr(Metric.EUCLIDEAN.unrolled(gaps, ["0D"] * grid.width)) <= grid.radius)
-    touch = distance("box_a.sample", "box_b.sample", grid.width) <= grid.radius
-    return close.select("a", "b", F.col("box_a.sample").alias("in_a"), F.col("box_b.sample").alias("in_b"), touch.alias("touch"))
+    samples = close.selectExpr("a", "b", "box_a.sample AS in_a", "box_b.sample AS in_b")
+    return samples.withColumn("touch", grid.are_neighbours("in_a", "in_b"))
 
 
 def _subdivide(pairs: DataFrame, sites: DataFrame, grid: Grid, level: int) -> DataFrame:
     """Replace each pair of boxes by the pairs of their occupied parts at this level, at most ``2 ** width`` a side."""
-    for side in "ab":
-        pairs = pairs.withColumn("features", F.col(f"in_{side}")).withColumn(f"parent_{side}", grid.cell(level - 1))
+    pairs = pairs.withColumns({f"parent_{side}": grid.cell(f"in_{side}", level - 1) for side in "ab"})
     wanted = pairs.select(F.explode(F.array("parent_a", "parent_b")).alias("parent")).distinct()
-    inside = lookup(sites.withColumn("parent", grid.cell(level - 1)), wanted, "parent", "inner")
-    parts = inside.groupBy("parent", grid.cell(level)).agg(_box(grid.width)).select("parent", "box")
+    inside = lookup(sites.withColumn("parent", grid.cell(level=level - 1)), wanted, "parent", "inner")
+    parts = inside.groupBy("parent", grid.cell(level=level)).agg(grid.box()).select("parent", "box")
     return pairs.join(parts.toDF("parent_a", "box_a"), "parent_a").join(parts.toDF("parent_b", "box_b"), "parent_b")
+
+
+def _verdicts(components: DataFrame, near_others: DataFrame) -> DataFrame:
+    """The ``role`` and ``segment`` of each core ``node``, and of each other site ``a`` that is near a core ``b``."""
+    names = components.groupBy("component").agg(F.min("node").alias("segment"))
+    cores = lookup(components, names, "component").select("node", F.lit("core").alias("role"), "segment")
+    borders = (
+        near_others.join(cores.withColumnRenamed("node", "b"), "b")
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.lit("border").alias("role"), F.min("segment").alias("segment"))
+    )
+    return cores.unionByName(borders)

@@ -55,7 +55,8 @@ def silhouettes(training: TrainingSet, models: Mapping[int, np.ndarray]) -> Data
             )
         )
     to_others = [
-        f"if(cluster = {other}, NULL, pow(get(to_means, {other}), 2D) + get(variances, {other}))" for other in range(max(models))
+        f"if(cluster = {other}, NULL, pow(get(to_means, {other}), 2D) + get(variances, {other}))"
+        for other in range(max(models))
     ]
     measured = training.distinct.select("weight", F.inline(F.array(*views))).selectExpr(
         "k",

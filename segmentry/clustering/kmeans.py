@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from segmentry.clustering.labelling import assign
 from segmentry.clustering.training import ModelKey, Totals, TrainingSet
@@ -124,9 +123,9 @@ def measure_all(training: TrainingSet, models: Mapping[ModelKey, Model]) -> dict
 def measure_points(points: DataFrame, centroids: np.ndarray) -> Totals:
     """``measure`` straight on a table of points, for when a single pass does not repay a training set."""
     k, width = centroids.shape
-    sums = ", ".join(f"sum({measured})" for measured in ("1D", "pow(distance, 2D)", *coordinates("features", width)))
+    clusters = assign(points, centroids).groupBy("cluster").agg(Totals.aggregate(coordinates("features", width)))
     found = np.zeros((k, width + 2))
-    for cluster, totals in assign(points, centroids).groupBy("cluster").agg(F.expr(f"array({sums})")).collect():
+    for cluster, totals in clusters.collect():
         found[cluster] = totals
     return Totals.from_matrix(found)
 

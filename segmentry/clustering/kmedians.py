@@ -29,7 +29,8 @@ def fit_medians(training: TrainingSet, start: ArrayLike, max_passes: int = DEFAU
 def assign_to_medians(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each point's nearest ``cluster`` and its Manhattan ``distance``."""
     k, width = centres.shape
-    labelled = assign_offered(points, coordinates("features", width), model_table([[(0, centres)]])[0], k, Metric.MANHATTAN)
+    offered = model_table([[(0, centres)]])[0]
+    labelled = assign_offered(points, coordinates("features", width), offered, k, Metric.MANHATTAN)
     return labelled.select(*points.columns, "cluster", "distance")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant
-from segmentry.functions.vectors import MAX_UNROLLED_TERMS, Metric, coordinates, distances_to, nearest, nearest_few
+from segmentry.functions.vectors import Metric, coordinates, distances_to, is_narrow, nearest, nearest_few
 from segmentry.operators.columns import with_costly_columns
 
 
@@ -24,7 +24,7 @@ def assign(points: DataFrame, centroids: ArrayLike) -> DataFrame:
 def assign_each_k(points: DataFrame, models: Mapping[int, ArrayLike]) -> DataFrame:
     """Like ``assign`` for several models at once: one row per point and model, with the model's ``k``."""
     centroids = [np.asarray(model, dtype=float) for model in models.values()]
-    if max(model.size for model in centroids) > MAX_UNROLLED_TERMS:
+    if not all(is_narrow(*model.shape) for model in centroids):
         found = points.select("*", F.posexplode(F.array(*map(nearest, centroids))).alias("model", "_nearest"))
         labelled = found.select("*", "_nearest.*")
     else:
@@ -68,7 +68,12 @@ def model_table(groups: Sequence[Sequence[tuple[int, np.ndarray]]]) -> Column:
 
 
 def assign_offered(
-    points: DataFrame, values: Sequence[str], offered: Column, k: int, metric: Metric = Metric.EUCLIDEAN, tie: float = 0.0
+    points: DataFrame,
+    values: Sequence[str],
+    offered: Column,
+    k: int,
+    metric: Metric = Metric.EUCLIDEAN,
+    tie: float = 0.0,
 ) -> DataFrame:
     """One row per point and offered model, with ``model``, its flat ``centroids``, ``cluster`` and ``distance``.
 
@@ -83,7 +88,7 @@ def assign_offered(
 @cache
 def _nearest_sql(values: tuple[str, ...], k: int, metric: Metric, tie: float) -> list[str]:
     width = len(values)
-    if k * width <= MAX_UNROLLED_TERMS:
+    if is_narrow(k, width):
         flat = coordinates("centroids", k * width)
         each = [metric.unrolled(values, flat[start : start + width]) for start in range(0, len(flat), width)]
         distances = f"array({', '.join(each)})"

@@ -47,7 +47,7 @@ def fit_minibatch(
     return centroids
 
 
-def draw_batches(points: DataFrame, middle: np.ndarray, batches: int, batch_size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def draw_batches(points: DataFrame, middle: np.ndarray, batches: int, batch_size: int, seed: int) -> DataFrame:
     """Rows of ``batch``, ``features`` and ``weight``, each batch standing in for all points without bias.
 
     Half of a point's chance is the same for all and half grows with its squared distance from ``middle``

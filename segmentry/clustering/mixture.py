@@ -47,7 +47,8 @@ def fit_mixture(training: TrainingSet, start: ArrayLike, tolerance: float = 1e-3
     centroids = fit(training, start, WARM_UP).centroids
     totals = measure(training, centroids)
     spreads = totals.costs / np.maximum(totals.weights, 1) / training.width
-    mixture = Mixture(np.full(len(centroids), 1 / len(centroids)), centroids, np.outer(spreads + VARIANCE_FLOOR, np.ones(training.width)))
+    variances = np.outer(spreads + VARIANCE_FLOOR, np.ones(training.width))
+    mixture = Mixture(np.full(len(centroids), 1 / len(centroids)), centroids, variances)
     before = -math.inf
     for _ in range(max_passes if totals.weights.any() else 0):
         mixture, likelihood = improve(training, mixture)
@@ -70,8 +71,10 @@ def improve(training: TrainingSet, mixture: Mixture) -> tuple[Mixture, float]:
             rows.append([share.sum(), share @ likelihoods, *(share @ offsets), *(share @ np.square(offsets))])
         return np.array(rows)
 
-    sizes, likelihoods, offsets, squares = np.split(training.sum(statistic, (k, 2 + 2 * width)), [1, 2, 2 + width], axis=1)
+    sums = training.sum(statistic, (k, 2 + 2 * width))
+    sizes, likelihoods, offsets, squares = np.split(sums, [1, 2, 2 + width], axis=1)
     divisors = np.where(sizes > 0, sizes, 1.0)
     moves = offsets / divisors
     spreads = np.maximum(squares / divisors - np.square(moves), 0.0)
-    return Mixture(sizes.ravel() / sizes.sum(), means + moves, spreads + VARIANCE_FLOOR), float(likelihoods.sum() / sizes.sum())
+    better = Mixture(sizes.ravel() / sizes.sum(), means + moves, spreads + VARIANCE_FLOOR)
+    return better, float(likelihoods.sum() / sizes.sum())

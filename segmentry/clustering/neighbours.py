@@ -82,17 +82,14 @@ class CellIndex:
         self.members = checkpoint(self._pivots.with_nearest(rows, 1).select("id", "features", home.alias("cell")))
 
     def search(self, queries: DataFrame, count: int) -> DataFrame:
-        """For each query ``id``, the ``count`` nearest members ``found``, as structs of ``distance`` and ``id`` in order."""
+        """Per query ``id``, the ``count`` nearest members ``found``, in order, each with ``distance`` and ``id``."""
         routed = checkpoint(self._pivots.with_nearest(queries, self._cells_to_visit(queries, count)))
-        visitors = routed.select("id", "features", F.explode("nearest").alias("cell"))
-        members, visitors = self._tiles(visitors)
+        members, visitors = self._tiles(routed.select("id", "features", F.explode("nearest").alias("cell")))
         width = self.width
 
         def compare(inside: pa.Table, asking: pa.Table) -> pa.Table:
-            if inside.num_rows and asking.num_rows:
-                places, distances = nearest_rows(to_matrix(asking["features"], width), to_matrix(inside["features"], width), count)
-            else:
-                places, distances = np.empty((asking.num_rows, 0), np.int64), np.empty((asking.num_rows, 0))
+            vectors = [to_matrix(side["features"], width) for side in (asking, inside)]
+            places, distances = nearest_rows(*vectors, count)
             found = inside["id"].to_numpy()[places]
             return pa.table({"query": asking["id"], "distance": to_vectors(distances), "id": to_vectors(found)})
 
@@ -108,9 +105,9 @@ class CellIndex:
 
     def _cells_to_visit(self, queries: DataFrame, count: int) -> int:
         """Enough cells to reach the wanted recall on a sample, and to hold ``count`` members in any case."""
-        sample = queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).collect()
-        truth = self._search_exhaustively(vectors_of(sample), count)
-        sampled = small_frame(queries.sparkSession, enumerate(row.features for row in sample), "id bigint, features array<double>")
+        sample = vectors_of(queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).collect())
+        truth = self._search_exhaustively(sample, count)
+        sampled = small_frame(queries.sparkSession, enumerate(sample.tolist()), "id bigint, features array<double>")
         limit = 16 * count
         while True:
             routes = {row.id: row.nearest for row in self._pivots.with_nearest(sampled, limit).collect()}
@@ -136,13 +133,14 @@ class CellIndex:
         return best.where("distance > 0").select("query", "cell").collect()
 
     def _tiles(self, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cut the members and the visitors of crowded cells into parts, and let each part meet all of the other side's."""
+        """Cut both sides of crowded cells into parts, and let each part meet all parts of the other side."""
         sides = {"member": self.members, "visitor": visitors}
         counted = [
             rows.groupBy("cell").agg(F.ceil(F.count("*") / self.options.max_tile_side).alias(f"{side}_parts"))
             for side, rows in sides.items()
         ]
         crowded = checkpoint(counted[0].join(counted[1], "cell").where("member_parts > 1 OR visitor_parts > 1"))
+        # Both sides descend from one table. The aliases give them columns of their own, which a cogroup needs.
         return tuple(
             lookup(sides[side], crowded, "cell").selectExpr(
                 "cell AS cell",
@@ -160,8 +158,9 @@ class _BroadcastPivots:
 
     def __init__(self, pivots: DataFrame, width: int):
         rows = sorted(pivots.collect())
+        ids = np.array([row.id for row in rows])
         self.width = width
-        self._shared = pivots.sparkSession.sparkContext.broadcast((np.array([row.id for row in rows]), vectors_of(rows)))
+        self._shared = pivots.sparkSession.sparkContext.broadcast((ids, vectors_of(rows)))
 
     def with_nearest(self, queries: DataFrame, count: int) -> DataFrame:
         shared, width = self._shared, self.width

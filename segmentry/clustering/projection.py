@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant
 from segmentry.clustering.blocks import pack, sum_blocks
 from segmentry.functions.kernels import moments
-from segmentry.functions.vectors import MAX_UNROLLED_WIDTH, double_sql
+from segmentry.functions.vectors import MAX_UNROLLED_WIDTH, coordinates, double_sql
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,13 +54,13 @@ class Spread:
 
     def project(self, points: DataFrame, components: int) -> DataFrame:
         """Add the coordinates of each centred vector on the first axes as ``pc1``, ``pc2`` and so on."""
-        columns = {}
-        for number, axis in enumerate(self.axes[:components], start=1):
-            if len(axis) <= MAX_UNROLLED_WIDTH:
-                terms = [f"(features[{dim}] - {double_sql(self.mean[dim])}) * {double_sql(axis[dim])}" for dim in range(len(axis))]
-                columns[f"pc{number}"] = F.expr(" + ".join(terms))
-            else:
-                centred = F.zip_with("features", constant(self.mean.tolist(), "array<double>"), lambda x, mean: x - mean)
-                terms = F.zip_with(centred, constant(axis.tolist(), "array<double>"), lambda x, along: x * along)
-                columns[f"pc{number}"] = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        return points.withColumns(columns)
+        axes = enumerate(self.axes[:components], start=1)
+        return points.withColumns({f"pc{number}": self._along(axis) for number, axis in axes})
+
+    def _along(self, axis: np.ndarray) -> Column:
+        if len(axis) <= MAX_UNROLLED_WIDTH:
+            terms = zip(coordinates("features", len(axis)), map(double_sql, self.mean), map(double_sql, axis))
+            return F.expr(" + ".join(f"({value} - {mean}) * {loading}" for value, mean, loading in terms))
+        centred = F.zip_with("features", constant(self.mean.tolist(), "array<double>"), lambda x, mean: x - mean)
+        products = F.zip_with(centred, constant(axis.tolist(), "array<double>"), lambda x, loading: x * loading)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.bounded import constant
 from segmentry.clustering.training import TrainingSet
 from segmentry.functions.vectors import double_sql
 
@@ -47,65 +48,74 @@ class Rule:
         return " AND ".join(parts) or "TRUE"
 
 
+Halves = tuple[Rule, Rule]
+
+
 def learn_rules(labelled: DataFrame, columns: Sequence[str], k: int, max_rules: int = 16) -> list[Rule]:
     """Rules on ``columns`` that cover every point exactly once and predict its ``cluster``.
 
     The rule whose split lowers the Gini impurity most is split next. Each split costs one histogram scan.
     """
-    quantiles = [F.percentile_approx(column, QUANTILES) for column in columns]
-    clusters = labelled.groupBy("cluster").agg(F.count("*").alias("n"), F.array(*quantiles).alias("quantiles")).collect()
-    sizes = np.bincount([row.cluster for row in clusters], [row.n for row in clusters], k) if clusters else np.zeros(k)
-    root = Rule(np.full(len(columns), -np.inf), np.full(len(columns), np.inf), sizes)
+    quantiles = F.array(*[F.percentile_approx(column, QUANTILES) for column in columns])
+    clusters = labelled.groupBy("cluster").agg(F.count("*").alias("n"), quantiles.alias("quantiles")).collect()
+    root = Rule(np.full(len(columns), -np.inf), np.full(len(columns), np.inf), np.zeros(k))
+    for row in clusters:
+        root.counts[row.cluster] = row.n
     if len(clusters) < 2:
         return [root]
     thresholds = np.sort(np.hstack([row.quantiles for row in clusters]))
 
-    children: dict[Rule, tuple[Rule, Rule]] = {}
-    with TrainingSet(labelled.withColumn("features", F.array(*columns)), len(columns), group_column="cluster", groups=range(k)) as training:
+    points = labelled.withColumn("features", F.array(*columns))
+    splits: dict[Rule, Halves] = {}
+    with TrainingSet(points, len(columns), group_column="cluster", groups=range(k)) as training:
         prospects = _best_splits(training, [root], thresholds)
-        while prospects and len(children) + 1 < max_rules:
-            best = max(prospects, key=lambda rule: _impurity(rule.counts) - sum(_impurity(half.counts) for half in prospects[rule]))
-            children[best] = prospects.pop(best)
-            prospects |= _best_splits(training, children[best], thresholds)
-    return _pruned_leaves(root, children)
+        while prospects and len(splits) + 1 < max_rules:
+            best = max(prospects, key=lambda rule: _gain(rule.counts, prospects[rule][0].counts))
+            splits[best] = prospects.pop(best)
+            prospects |= _best_splits(training, splits[best], thresholds)
+    return _pruned_leaves(root, splits)
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Add the text of the ``rule`` that each row satisfies, with the columns called ``names``, and what it ``predicted``."""
+    """Add the text of each row's ``rule``, in which the columns go by ``names``, and the cluster it ``predicted``."""
     cases = []
     for number, rule in enumerate(rules):
-        tests = [f"{column} {comparison} {double_sql(threshold)}" for column, comparison, threshold in rule.conditions(columns)]
+        tests = [f"{column} {sign} {double_sql(threshold)}" for column, sign, threshold in rule.conditions(columns)]
         cases.append(f"WHEN {' AND '.join(tests) or 'TRUE'} THEN {number}")
-    matched = rows.withColumn("_rule", F.expr(f"CASE {' '.join(cases)} END"))
-    found = {"rule": [rule.text(names) for rule in rules], "predicted": [rule.predicted for rule in rules]}
-    return matched.withColumns({column: F.lit(values)[F.col("_rule")] for column, values in found.items()}).drop("_rule")
+    outcomes = [{"rule": rule.text(names), "predicted": rule.predicted} for rule in rules]
+    outcome = constant(outcomes, "array<struct<rule: string, predicted: int>>")[F.expr(f"CASE {' '.join(cases)} END")]
+    return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
+
+
+def _gain(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """How much Gini impurity, weighted by size, is lost by parting the points ``below`` a threshold from the rest."""
 
+    def impurity(part: np.ndarray) -> np.ndarray:
+        size = part.sum(axis=-1)
+        return size - np.square(part).sum(axis=-1) / np.maximum(size, 1)
 
-def _impurity(counts: np.ndarray) -> np.ndarray:
-    """The Gini impurity times the number of points, over the last axis."""
-    total = counts.sum(axis=-1)
-    return total - np.square(counts).sum(axis=-1) / np.maximum(total, 1)
+    return impurity(counts) - impurity(below) - impurity(counts - below)
 
 
-def _best_splits(training: TrainingSet, rules: Sequence[Rule], thresholds: np.ndarray) -> dict[Rule, tuple[Rule, Rule]]:
+def _best_splits(training: TrainingSet, rules: Sequence[Rule], thresholds: np.ndarray) -> dict[Rule, Halves]:
     """The two best halves of each rule that a threshold can make purer."""
-    boxes = [(rule.low, rule.high) for rule in rules]
-    shape = (len(rules), training.width, thresholds.shape[1] + 1, len(training.groups))
+    boxes, bins = [(rule.low, rule.high) for rule in rules], thresholds.shape[1] + 1
+    shape = (len(rules), training.width, bins, len(training.groups))
 
     def histogram(cluster: int, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
         counts = np.zeros(shape)
         for box, (low, high) in enumerate(boxes):
             inside = ((vectors > low) & (vectors <= high)).all(axis=1)
-            for dim, edges in enumerate(thresholds):
-                counts[box, dim, :, cluster] = np.bincount(edges.searchsorted(vectors[inside, dim]), weights[inside], shape[2])
+            for dim, values in enumerate(vectors[inside].T):
+                counts[box, dim, :, cluster] = np.bincount(thresholds[dim].searchsorted(values), weights[inside], bins)
         return counts
 
     splits = {}
     for rule, counts in zip(rules, training.sum(histogram, shape)):
         below = counts.cumsum(axis=1)[:, :-1]
-        remaining = _impurity(below) + _impurity(rule.counts - below)
-        best = np.unravel_index(remaining.argmin(), remaining.shape)
-        if remaining[best] < _impurity(rule.counts):
+        gains = _gain(rule.counts, below)
+        best = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[best] > 0:
             on_axis = np.arange(training.width) == best[0]
             splits[rule] = (
                 Rule(rule.low, np.where(on_axis, thresholds[best], rule.high), below[best]),
@@ -114,7 +124,7 @@ def _best_splits(training: TrainingSet, rules: Sequence[Rule], thresholds: np.nd
     return splits
 
 
-def _pruned_leaves(rule: Rule, children: dict[Rule, tuple[Rule, Rule]]) -> list[Rule]:
+def _pruned_leaves(rule: Rule, splits: dict[Rule, Halves]) -> list[Rule]:
     """The leaves below a rule, or the rule itself if they would all predict the same."""
-    leaves = [leaf for half in children.get(rule, ()) for leaf in _pruned_leaves(half, children)]
+    leaves = [leaf for half in splits.get(rule, ()) for leaf in _pruned_leaves(half, splits)]
     return leaves if len({leaf.predicted for leaf in leaves}) > 1 else [rule]

@@ -37,7 +37,8 @@ def draw_vectors(training: TrainingSet, k: int, seed: int = DEFAULT_SEED, draws:
         "ticket", F.xxhash64(F.lit(seed), "draw", group_name, "features")
     )
     drawn = defaultdict(list)
-    for row in sorted(top_per_group(tickets, ["slot", "draw"], ["ticket", "features"], k).collect(), key=lambda row: row.rank):
+    winners = top_per_group(tickets, ["slot", "draw"], ["ticket", "features"], k).collect()
+    for row in sorted(winners, key=lambda row: row.rank):
         drawn[ModelKey(training.groups[row.slot], row.draw)].append(row)
     for group in training.groups:
         _require_vectors(len(drawn[ModelKey(group, 0)]), k, group)

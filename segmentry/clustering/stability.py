@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from segmentry.clustering.seeding import draw_vectors, vectors_of
 from segmentry.clustering.training import ModelKey, TrainingSet
 from segmentry.functions.chance import DEFAULT_SEED, bootstrap_count, uniform
 from segmentry.functions.vectors import nearest
+from segmentry.operators.columns import with_costly_columns
 
 # The usual Jaccard levels at which a segment counts as found again and as dissolved.
 RECOVERED = 0.75
@@ -25,7 +28,13 @@ SCHEMA = (
 
 
 def bootstrap_stability(
-    points: DataFrame, width: int, id_column: str, k: int, resamples: int = 20, seed: int = DEFAULT_SEED, stop: StopRule = DEFAULT_STOP
+    points: DataFrame,
+    width: int,
+    id_column: str,
+    k: int,
+    resamples: int = 20,
+    seed: int = DEFAULT_SEED,
+    stop: StopRule = DEFAULT_STOP,
 ) -> DataFrame:
     """Fit all points, refit resamples from starts of their own, and report how well each segment comes back.
 
@@ -33,29 +42,42 @@ def bootstrap_stability(
     resampled points; ``n_resamples`` counts those that hold any of its points. A resample is a weight per point,
     so all fits share one training set and every scan.
     """
-    copies = points.select(id_column, "features", F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("resample"))
-    times = F.when(F.col("resample") == ALL_POINTS.group, 1).otherwise(bootstrap_count("chance"))
-    drawn = copies.withColumn("chance", uniform(seed, "resample", id_column)).withColumn("times", times).where("times > 0")
-
-    with TrainingSet(drawn, width, group_column="resample", groups=range(resamples + 1), weight_column="times") as training:
+    drawn, groups = _resample(points, id_column, resamples, seed), range(resamples + 1)
+    with TrainingSet(drawn, width, group_column="resample", groups=groups, weight_column="times") as training:
         starts = {key: vectors_of(rows) for key, rows in draw_vectors(training, k, seed).items()}
         refits = {key: model.centroids for key, model in fit_all(training, starts, stop).items()}
         segments = refits.pop(ALL_POINTS)
         sizes = training.totals({ALL_POINTS: segments})[ALL_POINTS].sizes
-        both = training.labelled(refits).withColumn("features", F.array(*training.values))
-        shared = np.zeros((resamples, k, k))
-        for refit, segment, cluster, n in both.groupBy("model", nearest(segments)["cluster"], "cluster").sum("weight").collect():
-            shared[refit, segment, cluster] = n
+        shared = _shared_points(training, segments, refits)
 
     in_segment, in_cluster = shared.sum(axis=2, keepdims=True), shared.sum(axis=1, keepdims=True)
     jaccard = (shared / np.maximum(in_segment + in_cluster - shared, 1)).max(axis=2)
+    is_present = in_segment[:, :, 0] > 0
     rows = [
-        (segment, sizes[segment], segments[segment].tolist(), *_summary(jaccard[in_segment[:, segment, 0] > 0, segment]))
+        (segment, sizes[segment], segments[segment].tolist(), *_summary(jaccard[is_present[:, segment], segment]))
         for segment in range(k)
     ]
     return small_frame(points.sparkSession, rows, SCHEMA)
 
 
+def _resample(points: DataFrame, id_column: str, resamples: int, seed: int) -> DataFrame:
+    """The points of each ``resample`` and how many ``times`` it holds them. Number 0 holds every point once."""
+    copies = points.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    rolled = copies.withColumn("chance", uniform(seed, "resample", id_column))
+    times = F.when(F.col("resample") == ALL_POINTS.group, 1).otherwise(bootstrap_count("chance"))
+    return with_costly_columns(rolled, {"times": times}).where("times > 0")
+
+
+def _shared_points(training: TrainingSet, segments: np.ndarray, refits: Mapping[ModelKey, np.ndarray]) -> np.ndarray:
+    """For each resample, segment and refitted cluster, how many of the resample's points lie in both."""
+    both = training.labelled(refits).withColumn("features", F.array(*training.values))
+    cells = both.groupBy("model", nearest(segments)["cluster"], "cluster").sum("weight")
+    shared = np.zeros((len(refits), len(segments), len(segments)))
+    for refit, segment, cluster, n in cells.collect():
+        shared[refit, segment, cluster] = n
+    return shared
+
+
 def _summary(scores: np.ndarray) -> tuple:
     if not len(scores):
         return 0, None, None, None, None

@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.bounded import constant
 from segmentry.functions.tags import tag_set
-from segmentry.functions.vectors import double_sql
+from segmentry.functions.vectors import double_sql, vector_sum
 from segmentry.operators.skew import lookup, top_per_group
 from segmentry.workspace import checkpoint
 
@@ -28,22 +29,28 @@ class Topics:
     """The result of a fit."""
 
     mixes: DataFrame
-    """``user_id``, ``n_questions`` and ``mix``, the asker's share of each topic. Untagged questions give the overall mix."""
+    """``user_id``, ``n_questions`` and ``mix``, the asker's share of each topic."""
     tag_weights: DataFrame
     """``topic``, ``tag`` and ``weight``, the probability of the tag in the topic."""
 
     def leading_tags(self, count: int) -> dict[int, list[str]]:
         """The most probable tags of each topic."""
+        rows = top_per_group(self.tag_weights, ["topic"], [F.desc("weight"), "tag"], count).collect()
         leading = {}
-        for row in top_per_group(self.tag_weights, ["topic"], [F.desc("weight"), "tag"], count).orderBy("rank").collect():
+        for row in sorted(rows, key=lambda row: row.rank):
             leading.setdefault(row.topic, []).append(row.tag)
         return leading
 
 
 def fit_topics(asked: DataFrame, k: int, tolerance: float = 2e-3, max_passes: int = 30) -> Topics:
-    """Learn ``k`` topics from questions, until a pass raises the log-likelihood by less than the share ``tolerance``."""
-    uses = checkpoint(asked.groupBy("user_id", F.sort_array(tag_set("tags")).alias("tags")).agg(F.count("*").alias("n")))
-    sets = checkpoint(uses.groupBy("tags").agg(F.sum("n").alias("n")).withColumn("set_id", F.monotonically_increasing_id()))
+    """Learn ``k`` topics, until a pass raises the log-likelihood by less than the share ``tolerance``.
+
+    A question without tags belongs to every topic as much as questions in general do.
+    """
+    tagged = asked.select("user_id", F.sort_array(tag_set("tags")).alias("tags"))
+    uses = checkpoint(tagged.groupBy("user_id", "tags").agg(F.count("*").alias("n")))
+    distinct = uses.groupBy("tags").agg(F.sum("n").alias("n"))
+    sets = checkpoint(distinct.withColumn("set_id", F.monotonically_increasing_id()))
     entries = sets.select("set_id", "n", F.explode_outer("tags").alias("tag"))
 
     memberships = _first_memberships(entries, k)
@@ -51,17 +58,19 @@ def fit_topics(asked: DataFrame, k: int, tolerance: float = 2e-3, max_passes: in
     for _ in range(max_passes):
         weights = _tag_weights(entries, memberships, k)
         memberships = _memberships(entries, weights, priors)
-        likelihood, *sizes = [total or 0.0 for total in memberships.agg(F.expr("sum(n * likelihood)"), *_topic_sums(k)).first()]
+        likelihood, *sizes = memberships.agg(F.expr("sum(n * likelihood)"), *_topic_sums(k)).fillna(0.0).first()
         priors = (np.array(sizes) + SMOOTHING) / (sum(sizes) + k * SMOOTHING)
         if likelihood - before <= tolerance * abs(likelihood):
             break
         before = likelihood
 
     by_set = checkpoint(sets.join(memberships, "set_id").select("tags", "membership"))
-    mixes = lookup(uses, by_set, "tags", "inner").groupBy("user_id").agg(
-        F.sum("n").alias("n_questions"), F.array(*[total / F.sum("n") for total in _topic_sums(k)]).alias("mix")
+    mix = F.array(*[total / F.sum("n") for total in _topic_sums(k)])
+    per_asker = lookup(uses, by_set, "tags", "inner").groupBy("user_id")
+    return Topics(
+        per_asker.agg(F.sum("n").alias("n_questions"), mix.alias("mix")),
+        weights.select(F.posexplode("weights").alias("topic", "weight"), "tag"),
     )
-    return Topics(mixes, weights.select(F.posexplode("weights").alias("topic", "weight"), "tag"))
 
 
 def _topic_sums(k: int) -> list[Column]:
@@ -74,29 +83,29 @@ def _first_memberships(entries: DataFrame, k: int) -> DataFrame:
     Unlike the k most widespread tags, these leave out tags that merely accompany a bigger one.
     """
     spread = checkpoint(entries.groupBy("tag").agg(F.sum("n").alias("spread")))
-    headed = lookup(entries, spread, "tag", "inner").groupBy("set_id", "n").agg(F.max(F.struct("spread", "tag"))["tag"].alias("head"))
-    headed = checkpoint(headed)
-    anchors = [row.head for row in headed.groupBy("head").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "head").limit(k).collect()]
-    anchored = [(F.col("head") == anchor).cast("double") for anchor in anchors] + [F.lit(0.0)] * (k - len(anchors))
-    membership = F.when(F.col("head").isin(anchors), F.array(*anchored)).otherwise(F.array_repeat(F.lit(1 / k), k))
+    head = F.max(F.struct("spread", "tag"))["tag"]
+    headed = checkpoint(lookup(entries, spread, "tag", "inner").groupBy("set_id", "n").agg(head.alias("head")))
+    leading = headed.groupBy("head").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "head").limit(k)
+    anchors = {row.head: own_topic for row, own_topic in zip(leading.collect(), np.eye(k).tolist())}
+    membership = F.coalesce(constant(anchors, "map<string, array<double>>")[F.col("head")], F.lit([1 / k] * k))
     return headed.select("set_id", membership.alias("membership"))
 
 
 def _tag_weights(entries: DataFrame, memberships: DataFrame, k: int) -> DataFrame:
     """Per ``tag``, its probability in each topic as ``weights``."""
     credited = entries.where(F.col("tag").isNotNull()).join(memberships.select("set_id", "membership"), "set_id")
-    counts = checkpoint(credited.groupBy("tag").agg(F.array(*[total + SMOOTHING for total in _topic_sums(k)]).alias("counts")))
-    totals = counts.selectExpr(*[f"sum(counts[{topic}])" for topic in range(k)]).first()
+    smoothed = F.array(*[total + SMOOTHING for total in _topic_sums(k)])
+    counts = checkpoint(credited.groupBy("tag").agg(smoothed.alias("counts")))
+    totals = counts.agg(vector_sum("counts", k)).first()[0]
     weights = ", ".join(f"counts[{topic}] / {double_sql(total or 1.0)}" for topic, total in enumerate(totals))
     return counts.selectExpr("tag", f"array({weights}) AS weights")
 
 
 def _memberships(entries: DataFrame, weights: DataFrame, priors: np.ndarray) -> DataFrame:
     """Per tag set, its ``membership`` in each topic and its log ``likelihood``."""
-    topics = range(len(priors))
-    joint = [f"{double_sql(math.log(priors[topic]))} + coalesce(sum(logs[{topic}]), 0D)" for topic in topics]
+    joint = [F.expr(f"coalesce(sum(logs[{topic}]), 0D)") + math.log(prior) for topic, prior in enumerate(priors)]
     logs = weights.select("tag", F.transform("weights", F.ln).alias("logs"))
-    scored = lookup(entries, logs, "tag").groupBy("set_id", "n").agg(F.expr(f"array({', '.join(joint)})").alias("joint"))
+    scored = lookup(entries, logs, "tag").groupBy("set_id", "n").agg(F.array(*joint).alias("joint"))
     likelihood = "peak + ln(aggregate(joint, 0D, (odds, score) -> odds + exp(score - peak))) AS likelihood"
     membership = "transform(joint, score -> exp(score - likelihood)) AS membership"
     summed = scored.selectExpr("*", "array_max(joint) AS peak").selectExpr("*", likelihood)

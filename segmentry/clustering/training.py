@@ -17,7 +17,7 @@ from segmentry.bounded import constant
 from segmentry.clustering.blocks import Statistic, pack, sum_blocks
 from segmentry.clustering.labelling import assign_offered, model_table
 from segmentry.functions.kernels import cluster_totals
-from segmentry.functions.vectors import MAX_UNROLLED_TERMS, Metric, coordinates, numbered
+from segmentry.functions.vectors import Metric, is_narrow, numbered
 from segmentry.workspace import cached, checkpoint
 
 # A task with fewer coordinates than this spends longer starting than working.
@@ -42,6 +42,12 @@ class Totals:
     costs: np.ndarray
     sums: np.ndarray
 
+    @staticmethod
+    def aggregate(values: Sequence[str], weight: str = "1D") -> Column:
+        """One cluster's row of the matrix, from its points' coordinates and ``distance``."""
+        sums = [f"sum({weight} * {measure})" for measure in ("1D", "pow(distance, 2D)", *values)]
+        return F.expr(f"array({', '.join(sums)})")
+
     @classmethod
     def from_matrix(cls, matrix: np.ndarray) -> Totals:
         """From one row per cluster that holds the three side by side."""
@@ -122,11 +128,13 @@ class TrainingSet:
         """Give each point to its nearest centroid in every model of its group, and add up, in one scan."""
         if not models:
             return {}
-        is_narrow = max(centroids.size for centroids in models.values()) <= MAX_UNROLLED_TERMS
-        found = self._totals_in_sql(models, tie) if is_narrow else self._totals_in_blocks(models, tie)
+        in_sql = all(is_narrow(*centroids.shape) for centroids in models.values())
+        found = self._totals_in_sql(models, tie) if in_sql else self._totals_in_blocks(models, tie)
         return {key: Totals.from_matrix(matrix[: len(models[key])]) for key, matrix in zip(models, found)}
 
-    def labelled(self, models: Mapping[ModelKey, np.ndarray], metric: Metric = Metric.EUCLIDEAN, tie: float = 0.0) -> DataFrame:
+    def labelled(
+        self, models: Mapping[ModelKey, np.ndarray], metric: Metric = Metric.EUCLIDEAN, tie: float = 0.0
+    ) -> DataFrame:
         """``assign_offered`` for the weighted rows. ``model`` is the model's position in ``models``."""
         offered = model_table(self._by_slot(models))[F.col("slot")]
         return assign_offered(self._rows, self.values, offered, max(map(len, models.values())), metric, tie)
@@ -136,8 +144,8 @@ class TrainingSet:
         return sum_blocks(self._blocks, self.width, self._tasks, statistic, shape)
 
     def _totals_in_sql(self, models: Mapping[ModelKey, np.ndarray], tie: float) -> np.ndarray:
-        sums = ", ".join(f"sum(weight * {measure})" for measure in ("1D", "pow(distance, 2D)", *self.values))
-        clusters = self.labelled(models, tie=tie).groupBy("model", "cluster").agg(F.expr(f"array({sums})"))
+        labelled = self.labelled(models, tie=tie)
+        clusters = labelled.groupBy("model", "cluster").agg(Totals.aggregate(self.values, "weight"))
         found = np.zeros(self._shape(models))
         for model, cluster, totals in clusters.collect():
             found[model, cluster] = totals
@@ -178,7 +186,7 @@ class TrainingSet:
     @cached_property
     def _rows(self) -> DataFrame:
         # Columns that are known not to be NULL keep the generated code short enough to be compiled.
-        values = [f"coalesce({value}, 0D) AS {name}" for value, name in zip(coordinates("features", self.width), self.values)]
+        values = [f"coalesce(features[{dim}], 0D) AS {name}" for dim, name in enumerate(self.values)]
         rows = self._caches.enter_context(cached(self.distinct.selectExpr("slot", "weight", *values)))
         return rows.coalesce(self._tasks)
 

@@ -82,7 +82,9 @@ def descend(vectors: np.ndarray, splits: list[tuple[int, np.ndarray]]) -> np.nda
     return nodes
 
 
-def posteriors(vectors: np.ndarray, priors: np.ndarray, means: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def posteriors(
+    vectors: np.ndarray, priors: np.ndarray, means: np.ndarray, variances: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """(components, vectors) memberships in Gaussians with independent coordinates, and each vector's log-likelihood."""
     with np.errstate(divide="ignore"):
         constants = np.log(priors) - np.log(2 * np.pi * variances).sum(axis=1) / 2
@@ -100,12 +102,14 @@ def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> tup
     distances of the chosen ones are then measured directly, which is exact.
     """
     count = min(count, len(candidates))
+    chosen, distances = np.empty((len(queries), count), np.int64), np.empty((len(queries), count))
+    if not chosen.size:
+        return chosen, distances
     origin = np.median(candidates, axis=0)
     unit = max(np.abs(side - origin).max() for side in (queries, candidates)) or 1.0
     centred = (candidates - origin) / unit
     ranking = np.vstack([-2 * centred.T, np.square(centred).sum(axis=1)]).astype(np.float32)
     extended = np.column_stack([(queries - origin) / unit, np.ones(len(queries))]).astype(np.float32)
-    chosen, distances = np.empty((len(queries), count), np.int64), np.empty((len(queries), count))
     step = max(16, SCORES_IN_CACHE // len(candidates))
     for start in range(0, len(queries), step):
         rows = slice(start, start + step)

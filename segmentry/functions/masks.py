@@ -8,6 +8,9 @@ from typing import TypeVar
 
 T = TypeVar("T")
 
+ModelName = tuple[str, int]
+"""A model's mask and its number of clusters."""
+
 
 def apply_mask(mask: str, choices: Sequence[T]) -> tuple[T, ...]:
     """The choices marked 1, in their order."""

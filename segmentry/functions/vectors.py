@@ -1,8 +1,8 @@
 """Arithmetic on ``array<double>`` columns.
 
 Short sums are written out term by term, which keeps them inside whole-stage code generation. The JVM does
-not compile a method of more than 8,000 bytes, so beyond ``MAX_UNROLLED_TERMS`` that form gets many times
-slower, and wide models are measured by NumPy on Arrow batches instead. Both forms give the same bits.
+not compile a method of more than 8,000 bytes, so for a larger model that form gets many times slower,
+and wide models are measured by NumPy on Arrow batches instead. Both forms give the same bits.
 
 Vector columns are passed by name, because long sums are assembled as SQL text.
 """
@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.kernels import closest, squared_distances, to_matrix, to_vectors
 
-MAX_UNROLLED_TERMS = 30
-# Between two columns, each term reads two arrays and takes more code.
+# Measured bytes of generated code for a term and for a whole distance, and how many a stage has to spare.
+CODE_PER_TERM = 150
+CODE_PER_DISTANCE = 225
+CODE_BUDGET = 6000
+# The widest vectors for which other sums over the coordinates are written out.
 MAX_UNROLLED_WIDTH = 20
+MAX_UNROLLED_SHARES = 4
 
 
 class Metric(Enum):
@@ -43,6 +47,11 @@ class Metric(Enum):
         return finish.format(f"aggregate({terms}, 0D, (total, term) -> total + term)")
 
 
+def is_narrow(k: int, width: int) -> bool:
+    """Whether the distances to k centroids of this width can be written out."""
+    return k * (CODE_PER_DISTANCE + width * CODE_PER_TERM) <= CODE_BUDGET
+
+
 def double_sql(value: float) -> str:
     """SQL for exactly this double."""
     return f"double('{float(value)!r}')"
@@ -63,13 +72,18 @@ def unpack(vector: str, names: Sequence[str]) -> list[Column]:
     return [F.expr(value).alias(name) for value, name in zip(coordinates(vector, len(names)), names)]
 
 
+def vector_sum(vector: str, width: int) -> Column:
+    """An aggregate that adds up vectors coordinate by coordinate."""
+    return F.expr(f"array({', '.join(f'sum({value})' for value in coordinates(vector, width))})")
+
+
 def shares(vector: str, width: int | None = None, whole: float = 100.0) -> Column:
     """A vector of counts rescaled to add up to ``whole``. All zeros stay zeros. A known ``width`` is faster."""
 
     def share(value: str, total: str) -> str:
         return f"{value} / if({total} = 0, 1D, {total}) * {double_sql(whole)}"
 
-    if width and 2 * width * width <= MAX_UNROLLED_TERMS:
+    if width and width <= MAX_UNROLLED_SHARES:
         values = coordinates(vector, width)
         return F.expr(f"array({', '.join(share(value, ' + '.join(values)) for value in values)})")
     rescale = f"total -> transform({vector}, part -> {share('part', 'total')})"
@@ -86,7 +100,7 @@ def distance(left: str, right: str, width: int, metric: Metric = Metric.EUCLIDEA
 def distances_to(centroids: ArrayLike, vector: str = "features") -> Column:
     """The Euclidean distance from a vector to each centroid, as an array."""
     centroids = np.asarray(centroids, dtype=float)
-    if centroids.size <= MAX_UNROLLED_TERMS:
+    if is_narrow(*centroids.shape):
         return F.expr(f"array({', '.join(_distances_sql(centroids, vector))})")
 
     @F.arrow_udf("array<double>")
@@ -99,7 +113,7 @@ def distances_to(centroids: ArrayLike, vector: str = "features") -> Column:
 def nearest(centroids: ArrayLike, vector: str = "features") -> Column:
     """A struct with the ``distance`` and ``cluster`` of the nearest centroid. Ties go to the lowest cluster."""
     centroids = np.asarray(centroids, dtype=float)
-    if centroids.size <= MAX_UNROLLED_TERMS:
+    if is_narrow(*centroids.shape):
         return F.array_min(_candidates(centroids, vector))
     return nearest_few(centroids, 1, vector)[0]
 
@@ -108,7 +122,7 @@ def nearest_few(centroids: ArrayLike, count: int, vector: str = "features") -> C
     """The first ``count`` centroids by distance and then by cluster, as an array of such structs."""
     centroids = np.asarray(centroids, dtype=float)
     count = min(count, len(centroids))
-    if centroids.size <= MAX_UNROLLED_TERMS:
+    if is_narrow(*centroids.shape):
         return F.slice(F.sort_array(_candidates(centroids, vector)), 1, count)
 
     @F.arrow_udf("array<struct<distance: double, cluster: int>>")

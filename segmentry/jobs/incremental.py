@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from segmentry.bounded import distinct_values
 from segmentry.functions.tags import LANGUAGES, multi_hot
-from segmentry.functions.vectors import shares
+from segmentry.functions.vectors import shares, vector_sum
 from segmentry.operators.posts import is_question, parse_posts
 from segmentry.operators.users import COUNTERS, feature_columns, user_features
 from segmentry.operators.versions import VERSION, VERSION_SCHEMA, dump_versions, feed_versions
@@ -94,24 +94,25 @@ class CurrentProfiles:
         self.posts.merge(batch, compared.select("post_id", "replaced", "newest.*").where("NOT stored"))
 
     def _catch_up(self) -> None:
-        """Carry over every batch that has reached the posts but not the profiles, such as after a stop between the two."""
-        width = len(self.vocabulary)
+        """Carry over every batch that has reached the posts but not the profiles, also after a stop in between."""
         for batch in self.posts.batches():
-            applied = self.profiles.batches()
-            if batch in applied:
-                continue
-            sides = self.posts.read_batch(batch).selectExpr("stack(2, 1L, question, -1L, replaced) AS (sign, side)")
-            changes = sides.where("side IS NOT NULL").selectExpr(
-                "side.user_id", "sign AS n_questions", "transform(side.flags, flag -> sign * flag) AS counts"
-            )
-            if applied:
-                current = self.profiles.newest(self.profiles.versions_of(changes))
-                changes = changes.unionByName(current.select(changes.columns))
-            summed = changes.groupBy("user_id").agg(
-                F.sum("n_questions").alias("n_questions"),
-                F.array(*[F.sum(F.col("counts")[slot]) for slot in range(width)]).alias("counts"),
-            )
-            self.profiles.merge(batch, summed.withColumns({"features": shares("counts", width), "revision": F.lit(len(applied))}))
+            if batch not in self.profiles.batches():
+                self._merge_profiles(batch, revision=len(self.profiles.batches()))
+
+    def _merge_profiles(self, batch: str, revision: int) -> None:
+        sides = self.posts.read_batch(batch).selectExpr("stack(2, 1L, question, -1L, replaced) AS (sign, side)")
+        changes = sides.where("side IS NOT NULL").selectExpr(
+            "side.user_id", "sign AS n_questions", "transform(side.flags, flag -> sign * flag) AS counts"
+        )
+        if revision:
+            current = self.profiles.newest(self.profiles.versions_of(changes))
+            changes = changes.unionByName(current.select(changes.columns))
+        width = len(self.vocabulary)
+        summed = changes.groupBy("user_id").agg(
+            F.sum("n_questions").alias("n_questions"), vector_sum("counts", width).alias("counts")
+        )
+        profiles = summed.withColumns({"features": shares("counts", width), "revision": F.lit(revision)})
+        self.profiles.merge(batch, profiles)
 
 
 def _new_batches(feed: DataFrame, table: KeyedTable) -> Iterator[tuple[str, DataFrame]]:

@@ -17,7 +17,16 @@ from segmentry.operators.posts import question_table, questions, typed_posts
 from segmentry.operators.quality import bad_values
 from segmentry.operators.skew import newest_per_key
 from segmentry.operators.tag_stats import most_widespread_tags
-from segmentry.operators.users import ALL_FEATURES, AS_OF, FEATURES, OnError, all_good, fail_on_bad_value, user_features, user_lines
+from segmentry.operators.users import (
+    ALL_FEATURES,
+    AS_OF,
+    FEATURES,
+    OnError,
+    all_good,
+    fail_on_bad_value,
+    user_features,
+    user_lines,
+)
 from segmentry.sources.files import refuse_existing
 from segmentry.sources.layouts import TextLayout
 from segmentry.workspace import checkpoint, run_together
@@ -32,7 +41,9 @@ def store(rows: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select([f"`{column}`" for column in rows.columns])
 
 
-def load_users(lines: DataFrame, path: str, mask: str = ALL_FEATURES, as_of: date = AS_OF, on_error: OnError = "fail") -> DataFrame:
+def load_users(
+    lines: DataFrame, path: str, mask: str = ALL_FEATURES, as_of: date = AS_OF, on_error: OnError = "fail"
+) -> DataFrame:
     """Store the unscaled features of every user line."""
     return store(user_features(lines, mask, as_of=as_of, on_error=on_error), path)
 
@@ -86,7 +97,7 @@ def derive_vocabulary(lines: DataFrame, path: str, size: int = 100) -> DataFrame
 
 
 def import_text_models(spark: SparkSession, base: str, path: str) -> DataFrame:
-    """Store all models of a text layout as one table of assignments with their ``centroid``, partitioned by mask and k."""
+    """Store a text layout as one table of assignments with their ``centroid``, partitioned by mask and k."""
     layout = TextLayout(spark, base)
     # The centroids have just been collected under a limit, so they are known to be small.
     joined = layout.read_assignments().join(F.broadcast(layout.read_centroids()), ["mask", "k", "cluster"], "left")

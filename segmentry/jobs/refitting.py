@@ -29,7 +29,9 @@ PASS_SCHEMA = (
 YEARLY_TIE = 1e-9
 
 
-def fit_resumably(training: TrainingSet, start: ArrayLike, path: str, stop: StopRule = DEFAULT_STOP) -> tuple[Model, DataFrame]:
+def fit_resumably(
+    training: TrainingSet, start: ArrayLike, path: str, stop: StopRule = DEFAULT_STOP
+) -> tuple[Model, DataFrame]:
     """Lloyd's algorithm, saving the centroids and a log row under ``path`` after each pass.
 
     Called again with the same path, it goes on from the last complete pass. Returns the model and the whole log.
@@ -44,13 +46,18 @@ def fit_resumably(training: TrainingSet, start: ArrayLike, path: str, stop: Stop
     while not stop.ends(model):
         totals, moved = _measure_moves(training, model.centroids, earlier)
         model, earlier = model.moved_to(totals.means, stop), model.centroids
-        row = (model.passes, totals.cost, moved, shift(earlier, model.centroids), model.converged, earlier.tolist(), model.centroids.tolist())
+        facts = (model.passes, totals.cost, moved, shift(earlier, model.centroids), model.converged)
+        row = (*facts, earlier.tolist(), model.centroids.tolist())
         journal.write(f"pass-{model.passes}", small_frame(spark, [row], PASS_SCHEMA))
     return model, journal.read(PASS_SCHEMA, *journal.entries)
 
 
 def refit_yearly(
-    posts_dump: DataFrame, start: ArrayLike, folder: str, vocabulary: Sequence[str] = LANGUAGES, stop: StopRule = DEFAULT_STOP
+    posts_dump: DataFrame,
+    start: ArrayLike,
+    folder: str,
+    vocabulary: Sequence[str] = LANGUAGES,
+    stop: StopRule = DEFAULT_STOP,
 ) -> Iterator[tuple[int, Model, Totals]]:
     """For each year with a question, fit the profiles up to its end, starting from the year before's model.
 

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from typing import Literal
 
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant
@@ -17,8 +17,9 @@ from segmentry.clustering.kmeans import DEFAULT_STOP, Model, StopRule, fit_each,
 from segmentry.clustering.seeding import draw_vectors, vectors_of
 from segmentry.clustering.training import ModelKey, TrainingSet
 from segmentry.functions.chance import DEFAULT_SEED
+from segmentry.functions.masks import ModelName
 from segmentry.functions.tags import LANGUAGES
-from segmentry.functions.vectors import shares
+from segmentry.functions.vectors import numbered, shares, unpack
 from segmentry.operators.legacy_profiles import folded_profiles
 from segmentry.operators.posts import question_flags, questions
 from segmentry.operators.profiles import profiles_by_mask, tag_counts
@@ -26,7 +27,7 @@ from segmentry.operators.scaling import fit_spaces, points_by_mask
 from segmentry.operators.skew import lookup
 from segmentry.operators.users import AS_OF, VISIBILITY, VOTING, OnError, user_features
 from segmentry.sources.dumps import read_dump
-from segmentry.sources.layouts import LAYOUTS, Layout, ModelName
+from segmentry.sources.layouts import LAYOUTS, Layout
 from segmentry.workspace import checkpoint, run_together
 
 # The models that the activity job fits unless told otherwise.
@@ -60,7 +61,10 @@ class Segmentation:
     models: Mapping[ModelName, Model]
 
     def assignments(self) -> DataFrame:
-        """One row per model and point, with ``k``, ``cluster``, ``distance``, ``centroid``, ``passes`` and ``converged``."""
+        """One row per model and point.
+
+        Adds ``k``, ``passes`` and ``converged``, and the point's ``cluster``, ``distance`` and ``centroid``.
+        """
         parts = [
             _labelled(self.points, mask, model).withColumns(
                 {
@@ -124,6 +128,11 @@ def cluster_askers(
     return fit_and_save(points, pending, output, options)
 
 
+def point_and_centroid(width: int) -> list[Column]:
+    """An assignment as flat columns: f0, f1, ..., then ``cluster``, then c0, c1, ..."""
+    return [*unpack("features", numbered("f", width)), F.col("cluster"), *unpack("centroid", numbered("c", width))]
+
+
 def model_names(masks: Sequence[str], ks: Sequence[int]) -> list[ModelName]:
     """Each mask with each k, once."""
     if not masks or not ks or min(ks) < 1:
@@ -156,13 +165,16 @@ def combined_points(users_dump: DataFrame, posts_dump: DataFrame, mask: str = VI
     Posts name their owner by a user's Id, not by the AccountId. The resulting ``mask`` is both masks joined.
     """
     counted = tag_counts(questions(posts_dump)).where(F.array_max("counts") > 0)
-    interests = counted.select(F.col("user_id").alias("owner"), shares("counts", len(LANGUAGES), 1.0).alias("interests"))
+    split = shares("counts", len(LANGUAGES), whole=1.0)
+    interests = counted.select(F.col("user_id").alias("owner"), split.alias("interests"))
     joined = lookup(activity_points(users_dump, [mask], owner="Id"), checkpoint(interests), "owner")
     features = F.concat("features", F.coalesce("interests", F.lit([0.0] * len(LANGUAGES))))
     return checkpoint(joined.withColumns({"features": features, "mask": F.lit(mask + ALL_LANGUAGES)}).drop("interests"))
 
 
-def fit_and_save(points: DataFrame, names: Sequence[ModelName], output: Layout, options: FitOptions = DEFAULT_FIT) -> Segmentation:
+def fit_and_save(
+    points: DataFrame, names: Sequence[ModelName], output: Layout, options: FitOptions = DEFAULT_FIT
+) -> Segmentation:
     """Fit the named models to the points of their ``mask``. Each is saved while the others are still being fitted."""
 
     def save(name: ModelName, model: Model) -> tuple[ModelName, Model]:
@@ -174,7 +186,9 @@ def fit_and_save(points: DataFrame, names: Sequence[ModelName], output: Layout,
     return Segmentation(points, dict(run_together(points.sparkSession, saves)))
 
 
-def _fit_by_width(points: DataFrame, names: Sequence[ModelName], options: FitOptions) -> Iterator[tuple[ModelKey, Model]]:
+def _fit_by_width(
+    points: DataFrame, names: Sequence[ModelName], options: FitOptions
+) -> Iterator[tuple[ModelKey, Model]]:
     """Models whose masks select equally many features share a training set and its scans."""
     fit = fit_each_sequentially if options.sequential else fit_each
     for width in sorted({mask.count("1") for mask, _ in names}):

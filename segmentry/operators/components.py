@@ -22,9 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     components = None
     for step in count():
-        ranked = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        ranked = ranked.select(F.xxhash64(F.lit(step), "a").alias("rank_a"), "a", F.xxhash64(F.lit(step), "b").alias("rank_b"), "b")
-        leaders = checkpoint(_local_leaders(ranked).groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
+        proposals = _local_leaders(_ranked(edges, step))
+        leaders = checkpoint(proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
         if components is None:
             components = leaders.withColumnRenamed("leader", "component")
         else:
@@ -34,6 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return components
 
 
+def _ranked(edges: DataFrame, step: int) -> DataFrame:
+    """The distinct edges, with each end's rank in this step before the end itself."""
+    distinct = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return distinct.selectExpr(f"xxhash64({step}, a) AS rank_a", "a", f"xxhash64({step}, b) AS rank_b", "b")
+
+
 def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in a column by their leaders. A node whose component is finished has none, and stays."""
     led = lookup(rows, leaders.toDF(column, "leader"), column)
@@ -41,6 +46,8 @@ def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
 
 
 def _local_leaders(ranked: DataFrame) -> DataFrame:
+    """Per task and ``node``, the lowest-ranked ``leader`` that the task's own edges reach, by union-find."""
+
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict[tuple[int, int], tuple[int, int]] = {}
 

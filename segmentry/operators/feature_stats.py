@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.ranks import average_rank, percent_rank, with_ranks
@@ -36,9 +36,14 @@ def describe_features(users: DataFrame, mask: str = ALL_FEATURES) -> DataFrame:
 def feature_quantiles(users: DataFrame, percents: Sequence[int], mask: str = ALL_FEATURES) -> DataFrame:
     """An ``estimate`` for each ``feature`` with values and each ``percent``, from mergeable sketches."""
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    sketches = feature_rows(users, mask).dropna().groupBy("feature").agg(F.count("*").alias("n"), sketch.alias("estimate"))
-    rows = sketches.withColumn("percent", F.lit(list(percents))).select("feature", "n", F.inline(F.arrays_zip("percent", "estimate")))
-    return rows.select("feature", "percent", "n", "estimate")
+    return (
+        feature_rows(users, mask)
+        .dropna()
+        .groupBy("feature")
+        .agg(F.count("*").alias("n"), F.lit(list(percents)).alias("percent"), sketch.alias("estimate"))
+        .select("feature", "n", F.inline(F.arrays_zip("percent", "estimate")))
+        .select("feature", "percent", "n", "estimate")
+    )
 
 
 def rank_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,14 +57,19 @@ def correlations(users: DataFrame, mask: str = ALL_FEATURES) -> DataFrame:
     features = selected(mask)
     columns = [feature.column for feature in features]
 
-    def correlation(a: str, b: str) -> str:
+    def correlation(a: str, b: str) -> Column:
         varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
-        return f"CASE WHEN {varies} THEN try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})) END"
+        return F.expr(f"if({varies}, try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})), NULL)")
 
     pairs = [
-        f"('{a.attribute}' AS feature_a, '{b.attribute}' AS feature_b, count(*) AS n,"
-        f" {correlation(a.column, b.column)} AS pearson, {correlation(f'{a.column}_rank', f'{b.column}_rank')} AS spearman)"
+        F.struct(
+            F.lit(a.attribute).alias("feature_a"),
+            F.lit(b.attribute).alias("feature_b"),
+            F.count("*").alias("n"),
+            correlation(a.column, b.column).alias("pearson"),
+            correlation(f"{a.column}_rank", f"{b.column}_rank").alias("spearman"),
+        )
         for a, b in combinations(features, 2)
     ]
     ranked = with_ranks(users.select(*columns), columns, average_rank())
-    return ranked.selectExpr(f"array({', '.join(pairs)}) AS pairs").select(F.inline("pairs"))
+    return ranked.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.vectors import vector_sum
 from segmentry.operators.skew import lookup
 from segmentry.workspace import checkpoint
 
@@ -29,10 +30,7 @@ def folded_profiles(flagged: DataFrame, group_bits: int = GROUP_BITS) -> DataFra
     ``flagged`` has one row per question, with three ``flags`` and a unique ``line_no`` that gives the order.
     """
     asked = checkpoint(flagged.select("user_id", "line_no", "flags"))
-    totals = [
-        F.count("*").alias("n_questions"),
-        F.array(*[F.sum(F.col("flags")[slot]) for slot in range(3)]).alias("counts"),
-    ]
+    totals = [F.count("*").alias("n_questions"), vector_sum("flags", 3).alias("counts")]
     askers = asked.groupBy("user_id").agg(*totals, *_landmarks())
     busy = checkpoint(askers.where(F.col("n_questions") > 2**group_bits))
     first_line, last_line = busy.agg(F.min("first_line"), F.max("last_line")).first()
@@ -87,7 +85,12 @@ def _step_matrix() -> Column:
         return F.array(*[F.lit(entry) for row in rows for entry in row]).cast("array<double>")
 
     first = matrix([0, 0, 0, scala], [0, 0, 0, java], [0, 0, 0, php], [0, 0, 0, 1])
-    later = matrix([100, 0, 0, 100 * scala], [0, 100, 0, 100 * java], [0, 0, 100 * doubling, 0], [1, 1, doubling, scala + java])
+    later = matrix(
+        [100, 0, 0, 100 * scala],
+        [0, 100, 0, 100 * java],
+        [0, 0, 100 * doubling, 0],
+        [1, 1, doubling, scala + java],
+    )
     while_all_zero = matrix([1, 0, 0, 0], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1])
     return (
         F.when(F.col("line_no") == F.col("first_line"), first)

@@ -49,7 +49,8 @@ def question_flags(lines: DataFrame, vocabulary: Sequence[str] = LANGUAGES, **ex
 def question_table(lines: DataFrame, vocabulary: Sequence[str] = LANGUAGES) -> DataFrame:
     """Questions with ``post_id``, ``user_id`` and a 0/1 column named after each vocabulary tag."""
     passed_on = [column for column in lines.columns if column != "raw_line"]
-    return question_flags(lines, vocabulary, post_id="Id").select(*passed_on, "post_id", "user_id", *unpack("flags", vocabulary))
+    flagged = question_flags(lines, vocabulary, post_id="Id")
+    return flagged.select(*passed_on, "post_id", "user_id", *unpack("flags", vocabulary))
 
 
 def tag_rows(lines: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from segmentry.functions.tags import LANGUAGES
 from segmentry.functions.vectors import shares
 from segmentry.operators.skew import lookup
 
+PER_ASKER = ("user_id",)
 
-def tag_counts(asked: DataFrame, vocabulary: Sequence[str] = LANGUAGES, by: Sequence[str] = ("user_id",)) -> DataFrame:
+
+def tag_counts(asked: DataFrame, vocabulary: Sequence[str] = LANGUAGES, by: Sequence[str] = PER_ASKER) -> DataFrame:
     """Per asker, ``n_questions`` and the vector of ``counts`` of questions with each vocabulary tag.
 
     Counts are combined before the shuffle, so a very busy account is no hot spot. Works on streams too.
@@ -22,7 +24,7 @@ def tag_counts(asked: DataFrame, vocabulary: Sequence[str] = LANGUAGES, by: Sequ
     return asked.groupBy(*by).agg(F.count("*").alias("n_questions"), counts.cast("array<double>").alias("counts"))
 
 
-def tag_profiles(asked: DataFrame, vocabulary: Sequence[str] = LANGUAGES, by: Sequence[str] = ("user_id",)) -> DataFrame:
+def tag_profiles(asked: DataFrame, vocabulary: Sequence[str] = LANGUAGES, by: Sequence[str] = PER_ASKER) -> DataFrame:
     """``tag_counts`` plus ``features``: the counts as percentages of their sum, or all zeros."""
     return tag_counts(asked, vocabulary, by).withColumn("features", shares("counts", len(vocabulary)))
 
@@ -56,7 +58,7 @@ def profiles_to_date(yearly: DataFrame, years: Sequence[int], width: int = len(L
 
 
 def sparse_profiles(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per asker and vocabulary entry that they used, with ``n_questions`` and its ``percent`` of their total."""
+    """One row per asker and vocabulary tag that they used, with ``n_questions`` and its ``percent`` of their total."""
     used = asked.select("user_id", F.explode(F.array_distinct("tags")).alias("tag_name"))
     counted = (
         lookup(used, vocabulary, "tag_name", "inner")

@@ -20,7 +20,8 @@ def audit_users(lines: DataFrame) -> DataFrame:
 
 def audit_posts(lines: DataFrame) -> DataFrame:
     """How many lines of a posts dump are kept, and how many are dropped for which ``verdict``."""
-    return _audit(extract_attributes(lines, user_id="OwnerUserId", post_type="PostTypeId"), has_question_type(), "not_question")
+    parsed = extract_attributes(lines, user_id="OwnerUserId", post_type="PostTypeId")
+    return _audit(parsed, has_question_type(), "not_question")
 
 
 def attribute_census(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,9 @@ def accounts_listed_twice(lines: DataFrame) -> DataFrame:
     versions = users.groupBy("user_id", filled_or_null(F.col("id")).alias("id"), _digest()).agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no")
     )
-    ids = versions.groupBy("user_id", "id").agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_versions"), *span)
+    ids = versions.groupBy("user_id", "id").agg(
+        F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_versions"), *span
+    )
     accounts = ids.groupBy("user_id").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_versions").alias("n_versions"), F.count("id").alias("n_ids"), *span
     )
@@ -96,7 +99,9 @@ def _audit(parsed: DataFrame, is_kept: Column, other_verdict: str) -> DataFrame:
         .when(F.col("raw_line").rlike(r"[^ \t]"), "no_attributes")
         .otherwise("blank")
     )
-    texts = parsed.groupBy(verdict.alias("verdict"), _digest()).agg(F.count("*").alias("n"), F.min("line_no").alias("line_no"))
+    texts = parsed.groupBy(verdict.alias("verdict"), _digest()).agg(
+        F.count("*").alias("n"), F.min("line_no").alias("line_no")
+    )
     return texts.groupBy("verdict").agg(
         F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct"), F.min("line_no").alias("first_line_no")
     )

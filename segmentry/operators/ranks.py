@@ -19,8 +19,9 @@ from segmentry.workspace import checkpoint
 def distribution(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``keys`` and distinct ``value``: its ``n`` rows, the rows ``below`` it and the ``total`` for the keys."""
     counts = rows.groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    ordered = counts.repartitionByRange(*keys, "value")
     # Range bounds are sampled, so the checkpoint is what makes both uses below see the same ranges.
-    ranges = checkpoint(counts.repartitionByRange(*keys, "value").withColumn("range", F.struct(*keys, F.spark_partition_id())))
+    ranges = checkpoint(ordered.withColumn("range", F.struct(*keys, F.spark_partition_id())))
     whole = Window.partitionBy(*keys)
     offsets = (
         ranges.groupBy(*keys, "range")

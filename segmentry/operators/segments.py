@@ -105,10 +105,11 @@ def yearly_transitions(labelled: DataFrame) -> DataFrame:
     """From one label per ``user_id`` and ``year``, how many askers moved, arrived or left in each year with a label."""
     history = Window.partitionBy("user_id").orderBy("year")
     year, nowhere = F.col("year"), F.lit(NO_SEGMENT)
+    asked_last_year = F.lag("year").over(history) == year - 1
     traced = labelled.select(
         "year",
         "cluster",
-        F.when(F.lag("year").over(history) == year - 1, F.lag("cluster").over(history)).otherwise(nowhere).alias("before"),
+        F.when(asked_last_year, F.lag("cluster").over(history)).otherwise(nowhere).alias("before"),
         F.lead("year").over(history).eqNullSafe(year + 1).alias("stays"),
     )
 

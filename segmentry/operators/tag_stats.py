@@ -25,7 +25,8 @@ def most_widespread_tags(asked: DataFrame, count: int) -> DataFrame:
     tags = asker_tag_counts(asked).groupBy("tag").agg(F.count("*").alias("n_askers"), F.sum("n").alias("n_questions"))
     order = [F.desc("n_askers"), "tag"]
     slot = F.row_number().over(Window.orderBy(*order)) - 1
-    return tags.orderBy(*order).limit(count).select(F.col("tag").alias("tag_name"), slot.alias("slot"), "n_askers", "n_questions")
+    leading = tags.orderBy(*order).limit(count)
+    return leading.select(F.col("tag").alias("tag_name"), slot.alias("slot"), "n_askers", "n_questions")
 
 
 def cooccurring_tags(asked: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ class Feature:
         text = F.col(self.text_column)
         return F.when(is_filled(text), days_before(as_of, text) if self.is_date else to_number(text)).otherwise(0.0)
 
+    def complaint(self) -> Column:
+        """What to tell someone whose job fails on this feature."""
+        return F.format_string(f"bad {self.attribute} value '%s' for AccountId %s", self.text_column, "user_id")
+
 
 # The activity features, in the order of a mask's digits.
 FEATURES = (
@@ -76,7 +80,9 @@ def parse_features(lines: DataFrame, features: Sequence[Feature], as_of: date =
     return with_costly_columns(found, {feature.column: feature.value(as_of) for feature in features})
 
 
-def user_lines(lines: DataFrame, features: Sequence[Feature] = FEATURES, as_of: date = AS_OF, **extra: str) -> DataFrame:
+def user_lines(
+    lines: DataFrame, features: Sequence[Feature] = FEATURES, as_of: date = AS_OF, **extra: str
+) -> DataFrame:
     """``parse_features`` for the lines with an AccountId. That leaves out prologs, root tags and blanks."""
     return parse_features(lines, features, as_of, **extra).where(F.col("user_id") != "")
 
@@ -88,11 +94,7 @@ def all_good(features: Iterable[Feature]) -> Column:
 
 def fail_on_bad_value(users: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Pass parsed user lines on, failing the job with the attribute and the account at a bad value."""
-    message = "bad %s value '%s' for AccountId %s"
-    complaints = [
-        F.when(F.isnull(feature.column), F.format_string(message, F.lit(feature.attribute), feature.text_column, "user_id"))
-        for feature in features
-    ]
+    complaints = [F.when(F.isnull(feature.column), feature.complaint()) for feature in features]
     # The key is tested again because Spark may evaluate this filter before the one on the key.
     is_bad = is_filled(F.col("user_id")) & ~all_good(features)
     return users.where(F.when(is_bad, F.raise_error(F.coalesce(*complaints)).cast("boolean")).otherwise(True))

@@ -15,7 +15,7 @@ VERSION_SCHEMA = "exported_at timestamp_ntz, feed_no bigint, line_no bigint"
 
 def dump_versions(dump: DataFrame) -> DataFrame:
     """Dump lines as ``raw_line`` and the ``VERSION`` columns."""
-    return dump.selectExpr("CAST(NULL AS timestamp_ntz) AS exported_at", "CAST(NULL AS bigint) AS feed_no", "line_no", "raw_line")
+    return dump.withColumns({"exported_at": F.lit(None).cast("timestamp_ntz"), "feed_no": F.lit(None).cast("bigint")})
 
 
 def feed_versions(feed: DataFrame) -> DataFrame:

@@ -10,7 +10,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from segmentry.plans import alternatives, evaluation, features, ingestion, kmeans, quality, segmentations, segments, tags
+from segmentry.plans import (
+    alternatives,
+    evaluation,
+    features,
+    ingestion,
+    kmeans,
+    quality,
+    segmentations,
+    segments,
+    tags,
+)
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:

@@ -32,8 +32,9 @@ def bisecting_segments(spark: SparkSession, data_dir: str, output: str | None =
     points = wide_points(Export(spark, data_dir))
     with TrainingSet(points, POINT_WIDTH) as training:
         tree = grow_tree(training, leaves)
-    nodes = [(node.path, node.size, node.mean.tolist()) for node in tree.nodes]
-    small_frame(spark, nodes, "path string, n bigint, mean array<double>").write.parquet(output or new_folder(spark, "tree"))
+    rows = [(node.path, node.size, node.mean.tolist()) for node in tree.nodes]
+    nodes = small_frame(spark, rows, "path string, n bigint, mean array<double>")
+    nodes.write.parquet(output or new_folder(spark, "tree"))
     return tree.transform(points).select("point_id", "path")
 
 
@@ -46,7 +47,8 @@ def gaussian_mixture_segments(spark: SparkSession, data_dir: str, output: str |
     components = zip(count(), mixture.weights, mixture.means.tolist(), mixture.variances.tolist())
     schema = "component int, weight double, mean array<double>, covariance_diagonal array<double>"
     small_frame(spark, components, schema).write.parquet(output or new_folder(spark, "mixture"))
-    return mixture.transform(points).select("point_id", F.posexplode_outer("probabilities").alias("component", "probability"))
+    memberships = F.posexplode_outer("probabilities").alias("component", "probability")
+    return mixture.transform(points).select("point_id", memberships)
 
 
 def kmedians_segments(spark: SparkSession, data_dir: str, k: int = ACTIVITY_K, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -69,4 +71,5 @@ def kmedians_segments(spark: SparkSession, data_dir: str, k: int = ACTIVITY_K, s
 def density_segments(spark: SparkSession, data_dir: str, radius: float = 0.02, min_points: int = 5) -> DataFrame:
     """Dense groups of users, found without choosing k. Isolated accounts are marked as noise."""
     points = Activity(Export(spark, data_dir)).points
-    return density_clusters(points, ACTIVITY_WIDTH, "line_no", radius, min_points).select("line_no", "user_id", "role", "segment")
+    clustered = density_clusters(points, ACTIVITY_WIDTH, "line_no", radius, min_points)
+    return clustered.select("line_no", "user_id", "role", "segment")

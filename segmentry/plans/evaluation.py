@@ -59,4 +59,5 @@ def cluster_stability(spark: SparkSession, data_dir: str, k: int = ACTIVITY_K, r
 
 def _crossed(export: Export, names: Sequence[ModelName]) -> dict[tuple[ModelName, ModelName], np.ndarray]:
     users = checkpoint(user_features(export.table("users_dump"), *ACTIVITY_MASKS, on_error="drop"))
-    return contingency_tables(users, fit_spaces(users, ACTIVITY_MASKS), {name: export.centroids(*name) for name in names})
+    models = {name: export.centroids(*name) for name in names}
+    return contingency_tables(users, fit_spaces(users, ACTIVITY_MASKS), models)

@@ -73,7 +73,8 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide vectors on their two main axes, for plotting segments or clustering in fewer dimensions."""
     points = wide_points(Export(spark, data_dir))
     spread = Spread.of(points, POINT_WIDTH)
-    return spread.project(points, 2).select("point_id", "pc1", "pc2", F.lit(spread.explained(2)).cast("double").alias("explained"))
+    explained = F.lit(spread.explained(2)).cast("double")
+    return spread.project(points, 2).select("point_id", "pc1", "pc2", explained.alias("explained"))
 
 
 def _parsed_users(spark: SparkSession, data_dir: str, mask: str) -> DataFrame:

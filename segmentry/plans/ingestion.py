@@ -18,7 +18,8 @@ from segmentry.workspace import new_folder
 def dump_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, type, owner and tags of every line of the posts dump, as written."""
     lines = Export(spark, data_dir).table("posts_dump")
-    return extract_attributes(lines, post_id="Id", post_type="PostTypeId", user_id="OwnerUserId", tags="Tags").drop("raw_line")
+    found = extract_attributes(lines, post_id="Id", post_type="PostTypeId", user_id="OwnerUserId", tags="Tags")
+    return found.drop("raw_line")
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def date_age_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the six activity features of every user line without a bad one."""
-    return load_users(Export(spark, data_dir).table("users_dump"), output or new_folder(spark, "users"), on_error="drop")
+    lines = Export(spark, data_dir).table("users_dump")
+    return load_users(lines, output or new_folder(spark, "users"), on_error="drop")
 
 
 def questions_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,7 +60,7 @@ def questions_ingest(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def posts_table_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store all posts as a typed table by year, so that later runs need not read text. Returns all but the bulky columns."""
+    """Store all posts as a typed table by year, so that later runs need not read text. Returns its narrow columns."""
     posts = load_posts(Export(spark, data_dir).table("posts_dump"), output or new_folder(spark, "posts"))
     return posts.drop("line_no", "tags", "body", "year")
 

@@ -43,7 +43,8 @@ class Activity:
 
 def standard_model(export: Export) -> ActivityModel:
     """``Activity.model`` for plans that do not need the dump's points."""
-    return ActivityModel.scaled_to(export.table("users_dump"), ACTIVITY_MASK, export.centroids(ACTIVITY_MASK, ACTIVITY_K))
+    centroids = export.centroids(ACTIVITY_MASK, ACTIVITY_K)
+    return ActivityModel.scaled_to(export.table("users_dump"), ACTIVITY_MASK, centroids)
 
 
 def language_centroids(export: Export) -> np.ndarray:

@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.bounded import distinct_values, small_frame
-from segmentry.clustering.kmeans import DEFAULT_STOP, StopRule, fit, fit_all, fit_sequentially, measure, measure_all, measure_points, shift
+from segmentry.clustering.kmeans import (
+    DEFAULT_STOP,
+    StopRule,
+    fit,
+    fit_all,
+    fit_sequentially,
+    measure,
+    measure_all,
+    measure_points,
+    shift,
+)
 from segmentry.clustering.labelling import assign_with_runner_up, distance_rows
 from segmentry.clustering.minibatch import fit_minibatch
 from segmentry.clustering.seeding import draw_spread_vectors, draw_vectors, vectors_of
@@ -53,7 +63,7 @@ def spread_seed_centroids(spark: SparkSession, data_dir: str, k: int = 6, seed:
 def centroid_distances(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """The distance from every point to every centroid, for use as features or soft labels."""
     export = Export(spark, data_dir)
-    return distance_rows(wide_points(export), export.centroids("points", k)).select("point_id", "cluster", "distance", "nearest")
+    return distance_rows(wide_points(export), export.centroids("points", k)).drop("user_id", "features")
 
 
 def nearest_centroid(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
@@ -73,7 +83,8 @@ def centroid_update(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame
         (cluster, dim, sizes[cluster], old[cluster, dim], new[cluster, dim], moved, moved < DEFAULT_STOP.tolerance)
         for cluster, dim in np.ndindex(old.shape)
     ]
-    return small_frame(spark, rows, "cluster int, dim int, n bigint, old_value double, new_value double, shift double, converged boolean")
+    schema = "cluster int, dim int, n bigint, old_value double, new_value double, shift double, converged boolean"
+    return small_frame(spark, rows, schema)
 
 
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +106,10 @@ def kmeans_fit(spark: SparkSession, data_dir: str, output: str | None = None, k:
         sizes = measure(training, model.centroids).sizes
     write_centroids(spark, f"{output}/centroids", "points", [model.centroids])
     model.transform(points).drop("features").write.parquet(f"{output}/labels")
-    rows = [(cluster, dim, value, sizes[cluster], model.passes, model.converged) for (cluster, dim), value in np.ndenumerate(model.centroids)]
+    rows = [
+        (cluster, dim, coordinate, sizes[cluster], model.passes, model.converged)
+        for (cluster, dim), coordinate in np.ndenumerate(model.centroids)
+    ]
     return small_frame(spark, rows, f"{WIDE_COORDINATE}, {OUTCOME}")
 
 
@@ -105,7 +119,8 @@ def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     points = Activity(export).points
     with TrainingSet(points, ACTIVITY_WIDTH) as training:
         model = fit(training, export.centroids(ACTIVITY_MASK, k))
-    return model.transform(points).select("line_no", "cluster", "user_id", *unpack("features", numbered("f", ACTIVITY_WIDTH)))
+    features = unpack("features", numbered("f", ACTIVITY_WIDTH))
+    return model.transform(points).select("line_no", "cluster", "user_id", *features)
 
 
 def kmeans_sequential(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -124,7 +139,8 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, output: str | None = None
     with TrainingSet(wide_points(export), POINT_WIDTH) as training:
         models = fit_all(training, {ModelKey(name=k): start for k, start in wide_models(export).items()})
         measured = measure_all(training, models)
-    write_centroids(spark, output or new_folder(spark, "k-sweep"), "points", [model.centroids for model in models.values()])
+    centroids = [model.centroids for model in models.values()]
+    write_centroids(spark, output or new_folder(spark, "k-sweep"), "points", centroids)
     rows = [
         (key.name, models[key].passes, models[key].converged, totals.cost, min(totals.sizes), max(totals.sizes))
         for key, totals in measured.items()
@@ -132,12 +148,15 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, output: str | None = None
     return small_frame(spark, rows, f"k int, {OUTCOME}, cost double, smallest bigint, largest bigint")
 
 
-def kmeans_pass_log(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5, max_passes: int = DEFAULT_STOP.max_passes) -> DataFrame:
+def kmeans_pass_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5, stop: StopRule = DEFAULT_STOP
+) -> DataFrame:
     """Fit wide vectors with a save after each pass, going on from what ``output`` holds, and report every pass."""
-    export = Export(spark, data_dir)
+    export, output = Export(spark, data_dir), output or new_folder(spark, "passes")
     with TrainingSet(wide_points(export), POINT_WIDTH) as training:
-        _, log = fit_resumably(training, export.centroids("points", k), output or new_folder(spark, "passes"), StopRule(max_passes=max_passes))
-    return log.select("pass_no", "cost", "n_moved", F.when(F.col("converged"), 0.0).otherwise(F.col("shift")).alias("shift"))
+        _, log = fit_resumably(training, export.centroids("points", k), output, stop)
+    movement = F.when(F.col("converged"), 0.0).otherwise(F.col("shift"))
+    return log.select("pass_no", "cost", "n_moved", movement.alias("shift"))
 
 
 def kmeans_best_of_restarts(
@@ -155,7 +174,8 @@ def kmeans_best_of_restarts(
         for key, totals in measured.items()
         for cluster, size in enumerate(totals.sizes)
     ]
-    return small_frame(spark, rows, "run int, cluster int, start_point_id bigint, n bigint, passes int, cost double, best boolean")
+    schema = "run int, cluster int, start_point_id bigint, n bigint, passes int, cost double, best boolean"
+    return small_frame(spark, rows, schema)
 
 
 def kmeans_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +186,8 @@ def kmeans_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = checkpoint(askers.groupBy("features").agg(*sizes))
     with TrainingSet(profiles, len(LANGUAGES), weight_column="n_questions") as training:
         model = fit(training, language_centroids(export))
-    counted = {cluster: counts for cluster, *counts in model.transform(profiles).groupBy("cluster").agg(*sizes).collect()}
+    clusters = model.transform(profiles).groupBy("cluster").agg(*sizes)
+    counted = {cluster: counts for cluster, *counts in clusters.collect()}
     rows = [
         (cluster, *centroid, *counted.get(cluster, (0, 0)), model.passes, model.converged)
         for cluster, centroid in enumerate(model.centroids)
@@ -192,8 +213,8 @@ def kmeans_per_cohort(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
 
 def kmeans_rolling_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit and store language segments year after year, each from the model before."""
-    export = Export(spark, data_dir)
-    yearly = refit_yearly(export.table("posts_dump"), language_centroids(export), output or new_folder(spark, "yearly-models"))
+    export, output = Export(spark, data_dir), output or new_folder(spark, "yearly-models")
+    yearly = refit_yearly(export.table("posts_dump"), language_centroids(export), output)
     rows = [
         (year, cluster, *model.centroids[cluster], size, model.passes)
         for year, model, totals in yearly
@@ -208,5 +229,8 @@ def kmeans_minibatch(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     points = wide_points(export)
     centroids = fit_minibatch(points, POINT_WIDTH, export.centroids("points", k))
     totals = measure_points(points, centroids)
-    rows = [(cluster, dim, value, totals.sizes[cluster], totals.cost) for (cluster, dim), value in np.ndenumerate(centroids)]
+    rows = [
+        (cluster, dim, coordinate, totals.sizes[cluster], totals.cost)
+        for (cluster, dim), coordinate in np.ndenumerate(centroids)
+    ]
     return small_frame(spark, rows, f"{WIDE_COORDINATE}, cost double")

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.jobs.loading import screen_points, screen_users
-from segmentry.operators.quality import accounts_listed_twice, askers_without_account, attribute_census, audit_posts, audit_users
+from segmentry.operators.quality import (
+    accounts_listed_twice,
+    askers_without_account,
+    attribute_census,
+    audit_posts,
+    audit_users,
+)
 from segmentry.sources.tables import POINT_WIDTH, Export
 from segmentry.workspace import new_folder
 
 
 def users_bad_values(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """List every value that would fail the activity job, and quarantine its line."""
-    return screen_users(Export(spark, data_dir).table("users_dump"), output or new_folder(spark, "screened-users"), strict)
+    lines = Export(spark, data_dir).table("users_dump")
+    return screen_users(lines, output or new_folder(spark, "screened-users"), strict)
 
 
 def dump_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from segmentry.jobs.segmentation import (
     fit_and_save,
     interest_points,
     model_names,
+    point_and_centroid,
 )
 from segmentry.operators.users import ALL_FEATURES, FEATURES
 from segmentry.plans.inputs import ACTIVITY_MASK, ACTIVITY_WIDTH, Activity, language_centroids, standard_model
@@ -47,12 +48,13 @@ def users_all_features_clustering(
     return _segment(points, [mask], k, output).select("line_no", "user_id", *features, "cluster", "passes", "converged")
 
 
-def posts_language_pair_clustering(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
+def posts_language_pair_clustering(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3
+) -> DataFrame:
     """Segment askers on two languages at a time, and save both models."""
     points = interest_points(Export(spark, data_dir).table("posts_dump"), LANGUAGE_PAIRS)
-    return _segment(points, LANGUAGE_PAIRS, k, output).select(
-        "mask", "user_id", *unpack("features", ["f0", "f1"]), "cluster", *unpack("centroid", ["c0", "c1"]), "passes", "converged"
-    )
+    assignments = _segment(points, LANGUAGE_PAIRS, k, output)
+    return assignments.select("mask", "user_id", *point_and_centroid(2), "passes", "converged")
 
 
 def wide_tag_clustering(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 12) -> DataFrame:
@@ -65,7 +67,9 @@ def wide_tag_clustering(spark: SparkSession, data_dir: str, output: str | None =
     return assignments.select("user_id", hits.alias("n_hits"), "cluster", "distance", "passes", "converged")
 
 
-def activity_language_clustering(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 6) -> DataFrame:
+def activity_language_clustering(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 6
+) -> DataFrame:
     """Segment users on activity and language interest together, and save the model."""
     export = Export(spark, data_dir)
     points = combined_points(export.table("users_dump"), export.table("posts_dump"), ACTIVITY_MASK)
@@ -81,24 +85,27 @@ def users_mask_sweep(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     with TrainingSet(points, ACTIVITY_WIDTH, group_column="mask", groups=masks) as training:
         models = fit_all(training, dict.fromkeys(map(ModelKey, masks), export.centroids(ACTIVITY_MASK, k)))
         measured = measure_all(training, models).values()
-    rows = [
-        (mask, sum(totals.sizes), model.passes, model.converged, totals.cost, total_cost(totals, model.centroids), max(totals.sizes))
-        for mask, model, totals in zip(masks, models.values(), measured)
-    ]
-    return small_frame(spark, rows, "mask string, n bigint, passes int, converged boolean, cost double, total_cost double, largest bigint")
+    rows = []
+    for mask, model, totals in zip(masks, models.values(), measured):
+        costs = totals.cost, total_cost(totals, model.centroids)
+        rows.append((mask, sum(totals.sizes), model.passes, model.converged, *costs, max(totals.sizes)))
+    schema = "mask string, n bigint, passes int, converged boolean, cost double, total_cost double, largest bigint"
+    return small_frame(spark, rows, schema)
 
 
 def users_best_k(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Choose the number of activity segments by the variance ratio, then label all users with the winner and save it."""
+    """Choose the number of activity segments by the variance ratio, label all users with the winner and save it."""
     export = Export(spark, data_dir)
     points = Activity(export).points
     with TrainingSet(points, ACTIVITY_WIDTH) as training:
         models = fit_all(training, {ModelKey(name=k): export.centroids(ACTIVITY_MASK, k) for k in ACTIVITY_KS})
-        scores = {key: variance_ratio(totals, models[key].centroids) for key, totals in measure_all(training, models).items()}
+        measured = measure_all(training, models)
+    scores = {key: variance_ratio(totals, models[key].centroids) for key, totals in measured.items()}
     best = max(scores, key=scores.get)
-    labelled = models[best].transform(points)
-    TextLayout(spark, output or new_folder(spark, "best-k")).save(ACTIVITY_MASK, best.name, labelled, models[best].centroids)
-    return labelled.select("line_no", "user_id", F.lit(best.name).alias("k"), F.lit(scores[best]).alias("score"), "cluster")
+    labelled = models[best].transform(points).withColumns({"k": F.lit(best.name), "score": F.lit(scores[best])})
+    layout = TextLayout(spark, output or new_folder(spark, "best-k"))
+    layout.save(ACTIVITY_MASK, best.name, labelled, models[best].centroids)
+    return labelled.select("line_no", "user_id", "k", "score", "cluster")
 
 
 def users_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -112,8 +119,8 @@ def saved_models_import(spark: SparkSession, data_dir: str, output: str | None =
     """Save the analysts' eight activity models as text, then load those files into one typed table."""
     output = output or new_folder(spark, "import")
     _save_unfitted(Export(spark, data_dir), f"{output}/text")
-    features, centroid = (unpack(vector, numbered(vector[0], ACTIVITY_WIDTH)) for vector in ("features", "centroid"))
-    return import_text_models(spark, f"{output}/text", f"{output}/table").select("mask", "k", "user_id", *features, "cluster", *centroid)
+    imported = import_text_models(spark, f"{output}/text", f"{output}/table")
+    return imported.select("mask", "k", "user_id", *point_and_centroid(ACTIVITY_WIDTH))
 
 
 def sink_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -123,13 +130,13 @@ def sink_layout(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def sink_assignments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save language segments from the analysts' centroids, and return the assignments as the text files hold them."""
+    """Fit and save language segments from the analysts' centroids, and read the assignments back from the text."""
     saved = _save_languages(Export(spark, data_dir), output).read_assignments()
     return saved.select("cluster", "user_id", *unpack("features", numbered("f", len(ALL_LANGUAGES))))
 
 
 def sink_centroids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save language segments from the analysts' centroids, and return the centroids as the text files hold them."""
+    """Fit and save language segments from the analysts' centroids, and read the centroids back from the text."""
     saved = _save_languages(Export(spark, data_dir), output).read_centroids()
     return saved.select("cluster", F.posexplode("centroid").alias("dim", "value"))
 
@@ -140,9 +147,11 @@ def _segment(points: DataFrame, masks: Sequence[str], k: int, output: str | None
 
 
 def _save_languages(export: Export, output: str | None) -> TextLayout:
-    layout, start = TextLayout(export.spark, output or new_folder(export.spark, "languages")), language_centroids(export)
+    layout = TextLayout(export.spark, output or new_folder(export.spark, "languages"))
+    start = language_centroids(export)
     pending = layout.pending([(ALL_LANGUAGES, len(start))])
-    fit_and_save(interest_points(export.table("posts_dump"), [ALL_LANGUAGES]), pending, layout, FitOptions(lambda mask, k: start))
+    points = interest_points(export.table("posts_dump"), [ALL_LANGUAGES])
+    fit_and_save(points, pending, layout, FitOptions(starts=lambda mask, k: start))
     return layout
 
 

@@ -27,7 +27,8 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_exemplars(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The most typical users of each activity segment."""
     labelled = Activity(Export(spark, data_dir), display_name="DisplayName").segments()
-    return segments.exemplars(labelled, count).select("cluster", "rank", "line_no", "user_id", "display_name", "distance")
+    typical = segments.exemplars(labelled, count)
+    return typical.select("cluster", "rank", "line_no", "user_id", "display_name", "distance")
 
 
 def segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def segment_sample(spark: SparkSession, data_dir: str, count: int = 50, seed: in
 
 def segment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sign-up year divides over the activity segments, and how long its users have been away."""
-    return segments.cohort_mix(Activity(Export(spark, data_dir), created="CreationDate", last_access="LastAccessDate").segments())
+    activity = Activity(Export(spark, data_dir), created="CreationDate", last_access="LastAccessDate")
+    return segments.cohort_mix(activity.segments())
 
 
 def segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +85,6 @@ def segment_rules(spark: SparkSession, data_dir: str, output: str | None = None)
     columns, names = feature_columns(ACTIVITY_MASK), [feature.attribute for feature in selected(ACTIVITY_MASK)]
     rules = learn_rules(labelled, columns, ACTIVITY_K)
     rows = [(rule.text(names), rule.predicted, int(rule.counts.sum()), int(rule.counts.max())) for rule in rules]
-    small_frame(spark, rows, "rule string, predicted int, n bigint, n_correct bigint").write.parquet(output or new_folder(spark, "rules"))
+    table = small_frame(spark, rows, "rule string, predicted int, n bigint, n_correct bigint")
+    table.write.parquet(output or new_folder(spark, "rules"))
     return apply_rules(labelled, rules, columns, names).select("line_no", "cluster", "rule", "predicted")

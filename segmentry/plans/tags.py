@@ -38,13 +38,16 @@ def percent_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asker's percentage split of their questions over the three languages."""
-    return tag_profiles(questions(_posts(spark, data_dir))).select("user_id", "n_questions", *unpack("features", LANGUAGES))
+    profiles = tag_profiles(questions(_posts(spark, data_dir)))
+    return profiles.select("user_id", "n_questions", *unpack("features", LANGUAGES))
 
 
 def tag_profile_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy, order-dependent language profile beside the order-free one."""
-    both = folded_profiles(question_flags(_posts(spark, data_dir))).withColumn("order_free", shares("counts", len(LANGUAGES)))
-    return both.select("user_id", "n_questions", *unpack("features", numbered("f", len(LANGUAGES))), *unpack("order_free", LANGUAGES))
+    folded = folded_profiles(question_flags(_posts(spark, data_dir)))
+    both = folded.withColumn("order_free", shares("counts", len(LANGUAGES)))
+    legacy = unpack("features", numbered("f", len(LANGUAGES)))
+    return both.select("user_id", "n_questions", *legacy, *unpack("order_free", LANGUAGES))
 
 
 def wide_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def tag_cosine_clustering(spark: SparkSession, data_dir: str, output: str | None
 
 
 def tag_topic_profiles(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 12) -> DataFrame:
-    """Learn and store interest topics, and give every asker's ``share`` of each. A topic is named by its leading tags."""
+    """Learn and store interest topics, named by their leading tags, and give every asker's ``share`` of each."""
     topics = fit_topics(questions(_posts(spark, data_dir)), k)
     topics.tag_weights.write.parquet(output or new_folder(spark, "topics"))
     leading = topics.leading_tags(TAGS_PER_TOPIC_NAME)

@@ -34,7 +34,7 @@ class KeyedTable:
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Upsert a named batch with at most one row per key. Merging a name again changes nothing."""
-        self._journal.write(batch, rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]))
+        self._journal.write(batch, rows.to(StructType.fromDDL(self.schema)))
         if len(self._live_entries()) > MERGES_PER_SNAPSHOT:
             self._journal.write(f"{SNAPSHOT}{len(self._journal.entries)}", self.read())
 

@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.bounded import collect_bounded, small_frame
+from segmentry.functions.masks import ModelName
 from segmentry.sources.files import refuse_existing, subfolders
 from segmentry.sources.journal import Journal
 
 ASSIGNMENT_SCHEMA = "mask string, k int, cluster int, user_id string, features array<double>"
 CENTROID_SCHEMA = "mask string, k int, cluster int, centroid array<double>"
 
-ModelName = tuple[str, int]
-"""A model's mask and k."""
-
 
 class Layout(Protocol):
     """Where and how the models of a run are kept."""
@@ -61,7 +59,8 @@ class TextLayout:
     def models(self) -> list[ModelName]:
         """The saved models, going by the folder names. Masks stay text, so that leading zeros survive."""
         masks = [name for name in subfolders(self.spark, self.base) if re.fullmatch("[01]+", name)]
-        found = [(mask, int(k)) for mask in masks for k in subfolders(self.spark, f"{self.base}/{mask}") if k.isdecimal()]
+        names = [(mask, name) for mask in masks for name in subfolders(self.spark, f"{self.base}/{mask}")]
+        found = [(mask, int(name)) for mask, name in names if name.isdecimal()]
         if not found:
             raise FileNotFoundError(f"no saved models under {self.base}")
         return found
@@ -88,7 +87,8 @@ class TextLayout:
         numbers = {model: [] for model in self.models()}
         text = self._read_text([self.centroid_folder(*model) for model in numbers])
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        for _, mask, k, number in sorted(collect_bounded(text.select(place, *_model_of_file(), "value"), "coordinates")):
+        lines = collect_bounded(text.select(place, *_model_of_file(), "value"), "centroid coordinates")
+        for _, mask, k, number in sorted(lines):
             numbers[mask, k].append(float(number))
         rows = []
         for (mask, k), found in numbers.items():
@@ -114,8 +114,9 @@ class ParquetLayout:
 
     def save(self, mask: str, k: int, assignments: DataFrame, centroids: np.ndarray) -> None:
         named = assignments.select(F.lit(mask).alias("mask"), F.lit(k).alias("k"), "cluster", "user_id", "features")
+        table = small_frame(self.spark, _centroid_rows(mask, k, centroids), CENTROID_SCHEMA)
         with self._journal.add(f"{mask}-k{k}") as folder:
-            small_frame(self.spark, _centroid_rows(mask, k, centroids), CENTROID_SCHEMA).write.parquet(f"{folder}/centroids")
+            table.write.parquet(f"{folder}/centroids")
             named.write.parquet(f"{folder}/assignments")
 
     def read_assignments(self) -> DataFrame:
@@ -127,7 +128,8 @@ class ParquetLayout:
     def _read(self, part: str, schema: str) -> DataFrame:
         if not self._journal.entries:
             raise FileNotFoundError(f"no saved models under {self._journal.path}")
-        return self.spark.read.schema(schema).parquet(*[f"{folder}/{part}" for folder in self._journal.entries.values()])
+        folders = [f"{folder}/{part}" for folder in self._journal.entries.values()]
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 LAYOUTS = {"text": TextLayout, "parquet": ParquetLayout}

@@ -34,14 +34,15 @@ class LiveSegments(StreamingJob):
         self.table = KeyedTable(spark, f"{folder}/segments", self.SCHEMA, ["user_id"], FEED_VERSION)
 
     def read(self) -> DataFrame:
-        """``user_id`` and the ``exported_at``, ``feed_no``, ``cluster`` and ``distance`` of its newest usable message."""
+        """Per ``user_id``, the ``exported_at``, ``feed_no``, ``cluster`` and ``distance`` of the newest message."""
         return self.table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def merge(scored: DataFrame, epoch: int) -> None:
             self.table.merge(f"epoch-{epoch}", self.table.newest(scored))
 
-        return self.model.score(stream).select("user_id", *FEED_VERSION, "cluster", "distance").writeStream.foreachBatch(merge)
+        segments = self.model.score(stream).select("user_id", *FEED_VERSION, "cluster", "distance")
+        return segments.writeStream.foreachBatch(merge)
 
 
 class DriftMonitor(StreamingJob):
@@ -96,7 +97,7 @@ class FollowingCentroids(StreamingJob):
 
     def read(self) -> DataFrame:
         """Each ``cluster`` with its ``centroid`` and the number ``n`` of messages that it has received."""
-        return self._journal.read_latest(self.SCHEMA) if self._journal.entries else self._frame(self.model.centroids, self.received)
+        return self._frame(self.model.centroids, self.received)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def follow(points: DataFrame, epoch: int) -> None:

@@ -104,11 +104,13 @@ class Tables:
         return Users(list(records), raw, np.where(high == 0, 0, (raw - low) / np.where(high == 0, 1, high)))
 
     def questions(self) -> list[dict]:
-        return [post for post in self.records("posts_dump") if post.get("OwnerUserId") and post.get("PostTypeId", "1") == "1"]
+        owned = [post for post in self.records("posts_dump") if post.get("OwnerUserId")]
+        return [post for post in owned if post.get("PostTypeId", "1") == "1"]
 
     def points(self) -> tuple[list[int], np.ndarray]:
         rows = [row for row in self.rows("user_points") if len(row["features"] or []) == 16]
-        valid = {row["point_id"]: row["features"] for row in rows if np.isfinite(np.array(row["features"], float)).all()}
+        vectors = {row["point_id"]: np.array(row["features"], float) for row in rows}
+        valid = {point_id: vector for point_id, vector in vectors.items() if np.isfinite(vector).all()}
         return sorted(valid), np.array([valid[point_id] for point_id in sorted(valid)]) + 0.0
 
     def centroids(self, feature_set: str, k: int) -> np.ndarray:
@@ -166,7 +168,11 @@ class Fit(NamedTuple):
 
 
 def passes(
-    vectors: np.ndarray, start: np.ndarray, weights: np.ndarray | None = None, tie: float = 0.0, sequential: bool = False
+    vectors: np.ndarray,
+    start: np.ndarray,
+    weights: np.ndarray | None = None,
+    tie: float = 0.0,
+    sequential: bool = False,
 ) -> Iterator[Fit]:
     """The model after each k-means pass."""
     old = np.array(start, dtype=float)
@@ -185,7 +191,7 @@ def kmeans(vectors: np.ndarray, start: np.ndarray, **options: object) -> Fit:
     return list(passes(vectors, start, **options))[-1]
 
 
-def dbscan(ids: Sequence[int], vectors: np.ndarray, radius: float, min_points: int) -> list[tuple[int, str, int | None]]:
+def dbscan(ids: Sequence[int], vectors: np.ndarray, radius: float, min_points: int) -> list[tuple]:
     """Each id with its role and segment."""
     near = np.array([distances(vectors, vector[None])[:, 0] <= radius for vector in vectors])
     core = near.sum(axis=1) >= min_points
@@ -208,8 +214,8 @@ def pass_log(vectors: np.ndarray, start: np.ndarray) -> list[tuple[int, float, i
     """For each k-means pass its number, the cost before it, the points that changed cluster and the shift."""
     log, old, before = [], start, -1
     for new, pass_no, converged in passes(vectors, start):
-        now = labels(vectors, old)
-        log.append((pass_no, cost(vectors, old), (now != before).sum(), 0.0 if converged else np.square(new - old).sum()))
+        now, shift = labels(vectors, old), 0.0 if converged else np.square(new - old).sum()
+        log.append((pass_no, cost(vectors, old), (now != before).sum(), shift))
         old, before = new, now
     return log
 

@@ -34,7 +34,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(value.item() if hasattr(value, "item") else value) for value in row if not isinstance(value, float | list)]
+    plain = [value.item() if hasattr(value, "item") else value for value in row]
+    exact = [repr(value) for value in plain if not isinstance(value, float | list)]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]
 
 

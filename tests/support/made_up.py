@@ -17,11 +17,12 @@ from segmentry.bounded import small_frame
 from segmentry.sources.tables import DUMP_SCHEMA, POINT_WIDTH, SCHEMAS
 
 ODD_IDS = ["-1", "007", "7", " 7", "7,2", "(7)", "Empty", "é", "1,2,3,4)", "7 ", "𝟕"]
-ODD_NUMBERS = ["", "n/a", "1,024", "NaN", "Infinity", "1e999", " 31 ", "+5", "-3", "2e1", "1.5", "1d", "0x1p3", "٣", "-0"]
+ODD_NUMBERS = ["", " 31 ", *"n/a 1,024 NaN Infinity 1e999 +5 -3 2e1 1.5 1d 0x1p3 ٣ -0".split()]
 ODD_DATES = ["", "2016", "2016-02-30T00:00:00.000", "2016-12-25", "2017-01-01T23:00:00-05:00", "2014-3-7T10:00", "?"]
-ODD_TAGS = ["", "<java>", "&lt;&gt;", "&lt; java&gt;", "&lt;php", "&lt;JAVA&gt;&lt;java&gt;", "&lt;a&lt;php&gt;", "&LT;php&GT;"]
+ODD_TAGS = ["", "&lt; java&gt;", *"<java> &lt;&gt; &lt;php &lt;JAVA&gt;&lt;java&gt; &lt;a&lt;php&gt; &LT;r&GT;".split()]
 ODD_LINES = ["", " \t", "<rows>", '<?xml version="1.0" encoding="utf-8"?>', '"" = "', "<row Id='1' />"]
-TAGS = ["scala", "java", "Java", "php", "javascript", "sql", "c#", "Données", "文字列", "😀", "ｚ", "arrays", "css", "i/o", "r", "go"]
+TAGS = "scala java Java php javascript sql c# Données 文字列 😀 ｚ arrays css i/o r go".split()
+VOCABULARY = ["scala", "java", "php", "c#", "données", "unused", "sql"]
 
 
 def row(**attributes: object) -> str:
@@ -69,7 +70,7 @@ def messy_tables(seed: int = 1, size: int = 300) -> dict[str, list[tuple]]:
         "posts_feed": _feed(chance, [_post(chance, size) for _ in range(size)]),
         "user_points": [(3 * n - 50, chance.choice([None, "", "7", str(n)]), _vector(chance)) for n in range(size)],
         "start_centroids": _start_centroids(chance),
-        "tag_vocabulary": [(tag, slot) for slot, tag in enumerate(["scala", "java", "php", "c#", "données", "unused", "sql"])],
+        "tag_vocabulary": [(tag, slot) for slot, tag in enumerate(VOCABULARY)],
     }
 
 
@@ -94,7 +95,8 @@ def _user(chance: random.Random, size: int) -> str:
     }
     name = _sometimes(chance, "someone", ["", "a & b", "my AccountId=", "x" * 30_000])
     dates = {"CreationDate": _day(chance), "LastAccessDate": _day(chance)}
-    return _damaged(chance, row(Id=_key(chance, size), DisplayName=name, **dates, **counters, AccountId=_key(chance, size)))
+    line = row(Id=_key(chance, size), DisplayName=name, **dates, **counters, AccountId=_key(chance, size))
+    return _damaged(chance, line)
 
 
 def _post(chance: random.Random, size: int) -> str:
@@ -135,7 +137,10 @@ def _feed(chance: random.Random, lines: list[str]) -> list[tuple]:
     def exported() -> object:
         return _sometimes(chance, datetime(2017, 1, 2) + timedelta(hours=23 * chance.randrange(9)), [], 0.15)
 
-    messages = [(10**10 + n, chance.choice([1, 2, 3, 5]), exported(), _sometimes(chance, line, [])) for n, line in enumerate(lines)]
+    messages = [
+        (feed_no, chance.choice([1, 2, 3, 5]), exported(), _sometimes(chance, line, []))
+        for feed_no, line in enumerate(lines, start=10**10)
+    ]
     return messages + chance.sample(messages, len(messages) // 5)
 
 
@@ -149,7 +154,8 @@ def _vector(chance: random.Random) -> object:
         return [chance.choice([0.0, -0.0])] * POINT_WIDTH
     good = _blob(chance)
     flawed = [good[:3] + [flaw] + good[4:] for flaw in (None, math.nan, math.inf, -math.inf)]
-    odd = [[], good[1:], good + [None], [math.nan, None] + good[2:], [0.5] * POINT_WIDTH, [6 * x for x in good], *flawed]
+    misshapen = [[], good[1:], good + [None], [math.nan, None] + good[2:]]
+    odd = [*misshapen, [0.5] * POINT_WIDTH, [6 * x for x in good], *flawed]
     return _sometimes(chance, good, odd, 0.2)
 
 

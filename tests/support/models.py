@@ -39,7 +39,9 @@ def assert_settled(vectors: np.ndarray, centroids: np.ndarray) -> None:
     assert brute_force.cost_of_groups(vectors, labels) >= 0.999 * brute_force.cost(vectors, centroids) - 1e-12
 
 
-def checked_model(base: Path, mask: str, k: int, ids: Sequence[str], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def checked_model(
+    base: Path, mask: str, k: int, ids: Sequence[str], vectors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Check that the text layout holds a settled model of exactly these points. Returns its labels and centroids."""
     centroids = saved_centroids(base, mask, k)
     assert_settled(vectors, centroids)

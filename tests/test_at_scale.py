@@ -64,7 +64,7 @@ def test_first_rows_of_each_group(spark, count):
 @pytest.mark.usefixtures("nothing_is_small")
 def test_ranks_and_medians_across_many_ranges(spark):
     chance = np.random.default_rng(1)
-    values = np.where(chance.random((500, 2)) < 0.4, chance.choice([0.0, -0.0], (500, 2)), chance.normal(1, 1, (500, 2)))
+    values = chance.normal(1, 1, (500, 2)) * (chance.random((500, 2)) > 0.4)
     rows = small_frame(spark, zip(range(500), *values.T), "id int, a double, b double").repartition(5)
     expected = [(n, *((values < pair).sum(axis=0) / 499)) for n, pair in enumerate(values)]
     assert_same_rows(rank_scale(rows, ["a", "b"]), expected)
@@ -87,6 +87,5 @@ def test_components_of_long_chains_and_a_star(spark):
     edges = [edge for chain in groups[:2] for edge in zip(chain, chain[1:])]
     edges += [(group[0], node) for group in groups[2:] for node in group]
     found = connected_components(small_frame(spark, edges, "a bigint, b bigint").repartition(4))
-    assert sorted(found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component").collect()) == sorted(
-        (sorted(group),) for group in groups
-    )
+    components = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(members for _, members in components) == sorted(map(sorted, groups))

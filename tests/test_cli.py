@@ -27,9 +27,11 @@ def test_cluster_publish_score_and_stream_users(spark, tmp_path, capsys):
     assert (scored.distance, scored.out_of_range) == (pytest.approx(1.0), True)
 
     main(["stream-users", model, feed, f"{tmp_path}/live"])
-    assert LiveSegments(spark, f"{tmp_path}/live", ActivityModel.load(spark, model)).read().first().cluster == scored.cluster
+    live = LiveSegments(spark, f"{tmp_path}/live", ActivityModel.load(spark, model))
+    assert live.read().first().cluster == scored.cluster
     main(["stream-drift", model, dump, feed, f"{tmp_path}/drift"])
-    assert sorted(spark.read.parquet(f"{tmp_path}/drift/report/*").select("share", "dump_share").collect()) == [(0, 0.5), (1, 0.5)]
+    report = spark.read.parquet(f"{tmp_path}/drift/report/*")
+    assert sorted(report.select("share", "dump_share").collect()) == [(0, 0.5), (1, 0.5)]
 
 
 def test_cluster_and_stream_askers(spark, sample_dir, tmp_path):
@@ -49,6 +51,8 @@ def test_cluster_and_stream_askers(spark, sample_dir, tmp_path):
 
 
 def test_plans_by_name(spark, messy_dir, tmp_path, capsys):
+    main(["plans"])
+    assert "dump_line_audit: Account for every line" in capsys.readouterr().out
     main(["plan", "dump_line_audit", messy_dir])
     assert "not_question" in capsys.readouterr().out
     main(["plan", "vector_validation", messy_dir, "--output", str(tmp_path), "--result", f"{tmp_path}/result"])

@@ -1,7 +1,5 @@
 """The batch jobs from end to end, with what they leave in storage. Torn saves are made up for the tests."""
 
-from itertools import repeat
-
 import numpy as np
 import pytest
 
@@ -10,6 +8,7 @@ from segmentry.functions.tags import LANGUAGES
 from segmentry.functions.vectors import unpack
 from segmentry.jobs import loading
 from segmentry.jobs.incremental import CurrentProfiles, CurrentUsers
+from segmentry.jobs.segmentation import point_and_centroid
 from segmentry.plans import sql
 from segmentry.sources.layouts import ParquetLayout, read_clusters
 from tests.support import brute_force
@@ -30,8 +29,9 @@ def test_users_from_text_to_eight_saved_models(spark, tables, tmp_path):
         users = tables.users(mask)
         ids = users.column("AccountId")
         labels, centroids = checked_model(tmp_path, mask, k, ids, users.vectors)
-        expected += zip(repeat(mask), repeat(k), ids, *users.vectors.T, labels, centroids[labels].tolist(), repeat(model.passes))
-    found = run.assignments().select("mask", "k", "user_id", *unpack("features", "abc"), "cluster", "centroid", "passes")
+        rows = zip(ids, *users.vectors.T, labels, *centroids[labels].T)
+        expected += [(mask, k, *assignment, model.passes, True) for assignment in rows]
+    found = run.assignments().select("mask", "k", "user_id", *point_and_centroid(3), "passes", "converged")
     assert_same_rows(found, expected)
 
 
@@ -43,12 +43,14 @@ def test_askers_from_text_to_a_saved_model(spark, tables, tmp_path):
 def test_the_legacy_replay(spark, tables, tmp_path):
     start = tables.centroids("language", 3)
     options = FitOptions(lambda mask, k: start, sequential=True)
-    cluster_askers(spark, text_dump(tables, "posts_dump", tmp_path), str(tmp_path), legacy_profiles=True, options=options)
+    posts = text_dump(tables, "posts_dump", tmp_path)
+    cluster_askers(spark, posts, str(tmp_path), legacy_profiles=True, options=options)
     flags = brute_force.flags_by_asker(tables.questions())
     vectors = np.array([brute_force.fold(asked) for asked in flags.values()])
     centroids = brute_force.kmeans(vectors, start, sequential=True).centroids
     assert saved_centroids(tmp_path, "111", 3) == pytest.approx(centroids)
-    assert_same_rows(saved_assignments(tmp_path, "111", 3), zip(brute_force.labels(vectors, centroids), flags, *vectors.T))
+    expected = zip(brute_force.labels(vectors, centroids), flags, *vectors.T)
+    assert_same_rows(saved_assignments(tmp_path, "111", 3), expected)
 
 
 def test_masks_of_different_widths_in_one_run(spark, messy_dir, tmp_path):
@@ -59,7 +61,8 @@ def test_masks_of_different_widths_in_one_run(spark, messy_dir, tmp_path):
 
 
 def test_a_run_fails_early_and_writes_nothing(spark, tmp_path):
-    users = write_text(tmp_path / "users.xml", [row(AccountId=n, Views=views) for n, views in enumerate([1, 1, 2, "n/a"])])
+    lines = [row(AccountId=account, Views=views) for account, views in enumerate([1, 1, 2, "n/a"])]
+    users = write_text(tmp_path / "users.xml", lines)
     output = tmp_path / "output"
     with pytest.raises(Exception, match="bad Views value 'n/a'"):
         cluster_users(spark, users, str(output))
@@ -85,7 +88,8 @@ def test_a_resumed_run_equals_an_unbroken_one_and_leaves_finished_models_alone(s
     (torn / "part-00000.parquet").write_text("PAR1")
     before = {file: file.stat().st_mtime_ns for file in broken.rglob("*")}
 
-    assert sorted(cluster_users(spark, users, str(broken), ks=[3, 4], **settings).models) == [("100110", 3), ("100110", 4)]
+    refitted = cluster_users(spark, users, str(broken), ks=[3, 4], **settings).models
+    assert sorted(refitted) == [("100110", 3), ("100110", 4)]
     assert {file: file.stat().st_mtime_ns for file in before} == before
     resumed, unbroken = (read_clusters(ParquetLayout(spark, f"{tmp_path}/{run}")) for run in ("broken", "unbroken"))
     assert_same_rows(resumed, unbroken.collect())
@@ -129,7 +133,8 @@ def test_a_derived_vocabulary_can_stand_in_an_export(spark, tmp_path):
     loading.derive_vocabulary(lines, f"{tmp_path}/tag_vocabulary.parquet", size=2)
     vocabulary = Export(spark, str(tmp_path)).vocabulary()
     assert vocabulary == ["b", ".net"]
-    assert loading.load_questions(lines, f"{tmp_path}/questions", vocabulary).collect() == [(1, None, "1", 1, 1), (2, None, "2", 1, 0)]
+    flagged = loading.load_questions(lines, f"{tmp_path}/questions", vocabulary)
+    assert flagged.collect() == [(1, None, "1", 1, 1), (2, None, "2", 1, 0)]
 
 
 def test_user_batches_in_any_order_and_twice(spark, messy_dir, tmp_path):

@@ -99,7 +99,7 @@ def test_distances_have_the_same_bits_everywhere(spark, width):
     ranked = sorted(assign_with_runner_up(table, centroids).drop("features").collect())
     assert ranked == [(point, a, apart[point, a], b, apart[point, b]) for point, (a, b, *_) in enumerate(order)]
     each = sorted(assign_each_k(table, {2: centroids[:2], 4: centroids}).drop("features").collect())
-    assert each == [(point, k, apart[point, :k].argmin(), apart[point, :k].min()) for point in range(50) for k in (2, 4)]
+    assert each == [(point, k, own[:k].argmin(), own[:k].min()) for point, own in enumerate(apart) for k in (2, 4)]
     assert measure_points(table, centroids).sizes == brute_force.sizes(vectors, centroids)
 
 
@@ -110,7 +110,8 @@ def test_a_single_centroid_has_no_runner_up(spark, width):
 
 def test_many_partial_results_are_added_up_as_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
-    rows = points(spark, np.arange(40).reshape(20, 2), partitions=7).withColumns({"slot": F.lit(0), "weight": F.lit(2.0)})
+    table = points(spark, np.arange(40).reshape(20, 2), partitions=7)
+    rows = table.withColumns({"slot": F.lit(0), "weight": F.lit(2.0)})
     total = blocks.sum_blocks(blocks.pack(rows, 2), 2, 7, lambda slot, vectors, weights: weights @ vectors, (2,))
     assert total.tolist() == [760, 800]
 
@@ -123,7 +124,9 @@ def test_a_draw_depends_on_the_seed_but_not_on_the_rows_order(spark):
             (uniform,) = draw_vectors(training, 4, seed).values()
             return vectors_of(uniform).tolist(), vectors_of(draw_spread_vectors(training, 4, seed)).tolist()
 
-    assert draw(points(spark, vectors, 1), 7) == draw(points(spark, vectors[::-1], 6), 7) != draw(points(spark, vectors), 8)
+    drawn = draw(points(spark, vectors, partitions=1), seed=7)
+    assert drawn == draw(points(spark, vectors[::-1], partitions=6), seed=7)
+    assert drawn != draw(points(spark, vectors, partitions=1), seed=8)
 
 
 def test_a_common_vector_is_no_likelier_to_be_drawn(spark):

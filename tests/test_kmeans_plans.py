@@ -5,13 +5,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from segmentry import StopRule
 from segmentry.plans import kmeans
+from segmentry.sources.tables import StartCentroids
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 
 
 def stored_centroids(spark, path, k):
-    return np.array([row.centroid for row in spark.read.parquet(str(path)).where(f"k = {k}").orderBy("cluster_no").collect()])
+    (feature_set,) = spark.read.parquet(str(path)).select("feature_set").first()
+    return StartCentroids(spark, str(path))(feature_set, k)
 
 
 def test_seed_centroids_are_distinct_vectors(spark, data_dir, tables):
@@ -51,7 +54,8 @@ def test_fit_returns_and_stores_the_final_model(spark, data_dir, tables, tmp_pat
 
 def test_assign_labels_against_the_final_centroids(spark, data_dir, tables):
     users = tables.users()
-    labels = brute_force.labels(users.vectors, brute_force.kmeans(users.vectors, tables.centroids("100110", 3)).centroids)
+    centroids = brute_force.kmeans(users.vectors, tables.centroids("100110", 3)).centroids
+    labels = brute_force.labels(users.vectors, centroids)
     expected = zip(users.column("line_no"), labels, users.column("AccountId"), *users.vectors.T)
     assert_same_rows(kmeans.kmeans_assign(spark, data_dir), expected)
 
@@ -76,7 +80,7 @@ def test_sweep_equals_separate_fits(spark, data_dir, tables, tmp_path):
 
 
 def test_pass_log_goes_on_after_a_stop_and_a_torn_save(spark, data_dir, tables, tmp_path):
-    assert kmeans.kmeans_pass_log(spark, data_dir, str(tmp_path), max_passes=1).count() == 1
+    assert kmeans.kmeans_pass_log(spark, data_dir, str(tmp_path), stop=StopRule(max_passes=1)).count() == 1
     torn = tmp_path / "00000002-pass-2"
     torn.mkdir()
     # Deliberately corrupt, made up for the test.
@@ -110,7 +114,10 @@ def test_weighted_fit(spark, data_dir, tables):
     weights = np.array([asked[asker] for asker in askers])
     centroids, passes, converged = brute_force.kmeans(vectors, tables.centroids("language", 3), weights=weights)
     labels = brute_force.labels(vectors, centroids)
-    expected = [(c, *centroids[c], (labels == c).sum(), weights[labels == c].sum(), passes, converged) for c in range(3)]
+    expected = [
+        (cluster, *centroid, (labels == cluster).sum(), weights[labels == cluster].sum(), passes, converged)
+        for cluster, centroid in enumerate(centroids)
+    ]
     assert_same_rows(kmeans.kmeans_weighted(spark, data_dir), expected)
 
 

@@ -31,7 +31,8 @@ from tests.support.neighbours import assert_good_neighbours
 @pytest.mark.parametrize(("width", "clumps", "extent"), [(1, 25, 40), (2, 60, 13), (3, 90, 8)])
 def test_density_clusters_of_clumps_that_barely_touch(spark, width, clumps, extent):
     chance = np.random.default_rng(width)
-    centres = np.repeat(chance.uniform(-extent / 2, extent / 2, (clumps, width)), chance.integers(1, 25, clumps), axis=0)
+    places, sizes = chance.uniform(-extent / 2, extent / 2, (clumps, width)), chance.integers(1, 25, clumps)
+    centres = np.repeat(places, sizes, axis=0)
     vectors = (centres + chance.uniform(-0.15, 0.15, centres.shape)).round(2)
     found = density_clusters(points(spark, vectors), width, "point_id", 1.0, 8).select("point_id", "role", "segment")
     assert_same_rows(found, brute_force.dbscan(range(len(vectors)), vectors, 1.0, 8))
@@ -48,7 +49,8 @@ def test_two_dense_diagonals_are_joined_only_by_a_true_pair_of_neighbours(spark,
 
 def test_a_border_point_takes_the_lowest_segment_and_the_radius_is_inclusive(spark):
     vectors = [[3], [3], [3], [2], [1], [0], [-1], [-1], [-1], [9]]
-    found = density_clusters(points(spark, vectors), 1, "point_id", 1.0, 5).orderBy("point_id").select("role", "segment")
+    clustered = density_clusters(points(spark, vectors), 1, "point_id", 1.0, 5)
+    found = clustered.orderBy("point_id").select("role", "segment")
     right, left = [("border", 3)] * 3 + [("core", 3)], [("core", 5)] + [("border", 5)] * 3
     assert found.collect() == [*right, ("border", 3), *left, ("noise", None)]
 
@@ -99,7 +101,12 @@ def test_a_mixture_recovers_unequal_spreads(spark):
 
 @pytest.mark.parametrize(("distinct", "used"), [(6, 6), (9, 6), (4, 4)])
 def test_cosine_clusters_are_all_used_even_with_fewer_tags_than_clusters(spark, distinct, used):
-    rows = [(f"{n}x{times}", tag, times * count) for n in range(distinct) for times in (1, 3) for tag, count in [("a", 1), ("b", n + 1)]]
+    rows = [
+        (f"{n}x{times}", tag, times * count)
+        for n in range(distinct)
+        for times in (1, 3)
+        for tag, count in [("a", 1), ("b", n + 1)]
+    ]
     members = cluster_by_cosine(small_frame(spark, rows, "user_id string, tag string, n bigint"), 6).members
     clusters = dict(members.select("user_id", "cluster").collect())
     assert len(set(clusters.values())) == used
@@ -110,7 +117,8 @@ def test_topics_predict_held_out_questions(spark):
     chance = random.Random(4)
 
     def question(interest):
-        return [*chance.sample([f"{interest}-{n}" for n in range(8)], 2), *chance.sample([interest] * 3 + ["common"], 1)]
+        specific = chance.sample([f"{interest}-{n}" for n in range(8)], 2)
+        return [*specific, *chance.sample([interest] * 3 + ["common"], 1)]
 
     interests = {str(asker): chance.choice(["web", "web", "data", "games", "audio"]) for asker in range(300)}
     asked = [(asker, question(interest)) for asker, interest in interests.items() for _ in range(3)] + [("silent", [])]
@@ -157,7 +165,8 @@ def test_projection_of_wide_vectors_far_from_the_origin(spark):
     steps, direction = np.arange(-3.0, 4.0), np.arange(1.0, 31.0) / np.linalg.norm(np.arange(1.0, 31.0))
     table = points(spark, 1e6 - steps[:, None] * direction)
     spread = Spread.of(table, 30)
-    assert [row.pc1 for row in spread.project(table, 1).orderBy("point_id").collect()] == pytest.approx(-steps, abs=1e-7)
+    projected = spread.project(table, 1).orderBy("point_id").collect()
+    assert [row.pc1 for row in projected] == pytest.approx(-steps, abs=1e-7)
     assert spread.explained(1) == pytest.approx(1)
 
 

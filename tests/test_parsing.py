@@ -67,7 +67,11 @@ def test_integers(spark):
 
 
 def test_days(spark):
-    good = {"2016-02-29": date(2016, 2, 29), "2014-03-07T23:00:00-05:00": date(2014, 3, 7), "1582-10-10?": date(1582, 10, 10)}
+    good = {
+        "2016-02-29": date(2016, 2, 29),
+        "2014-03-07T23:00:00-05:00": date(2014, 3, 7),
+        "1582-10-10?": date(1582, 10, 10),
+    }
     bad = ["", "2016", "2015-02-29", "2016-13-01", "2014-3-7T10:00", " 2014-03-07", "0000-01-01", "07/03/2014"]
     assert converted(spark, to_day, [*good, *bad]) == good | dict.fromkeys(bad)
 

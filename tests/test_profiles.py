@@ -48,5 +48,8 @@ def test_busy_askers_are_folded_in_parts_with_the_same_result(spark, group_bits,
     rows = [((place - 5000) * spacing, owner, next(remaining[owner])) for place, owner in enumerate(owners)]
     flagged = small_frame(spark, rows, "line_no bigint, user_id string, flags array<double>").repartition(5)
 
-    expected = [(owner, len(asked), np.sum(asked, axis=0).tolist(), brute_force.fold(asked)) for owner, asked in histories.items()]
+    expected = [
+        (owner, len(asked), np.sum(asked, axis=0).tolist(), brute_force.fold(asked))
+        for owner, asked in histories.items()
+    ]
     assert_same_rows(folded_profiles(flagged, group_bits), expected)

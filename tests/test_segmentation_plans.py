@@ -76,4 +76,5 @@ def test_text_sinks_hold_the_fitted_language_model(spark, data_dir, tables):
     centroids = brute_force.kmeans(vectors, tables.centroids("language", 3)).centroids
     assignments = zip(brute_force.labels(vectors, centroids), askers, *vectors.T)
     assert_same_rows(segmentations.sink_assignments(spark, data_dir), assignments)
-    assert_same_rows(segmentations.sink_centroids(spark, data_dir), [(*place, x) for place, x in np.ndenumerate(centroids)])
+    coordinates = [(*place, value) for place, value in np.ndenumerate(centroids)]
+    assert_same_rows(segmentations.sink_centroids(spark, data_dir), coordinates)

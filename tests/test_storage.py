@@ -67,7 +67,8 @@ def test_saved_models_read_back_exactly(spark, tmp_path, kind):
 
 
 def test_import_reads_centroids_that_are_spread_over_part_files(spark, tmp_path):
-    write_files(tmp_path, {"011/2/part-00000": "(1,a,3.0,4.5)\n", "Centroid011/2/part-00000": "1.0\n", "Centroid011/2/part-00001": "2.0\n3.0\n4.0\n"})
+    write_files(tmp_path, {"011/2/part-00000": "(1,a,3.0,4.5)\n"})
+    write_files(tmp_path / "Centroid011" / "2", {"part-00000": "1.0\n", "part-00001": "2.0\n3.0\n4.0\n"})
     found = import_text_models(spark, str(tmp_path), f"{tmp_path}/table")
     assert found.collect() == [("011", 2, 1, "a", [3.0, 4.5], [3.0, 4.0])]
     assert (tmp_path / "table" / "mask=011" / "k=2").is_dir()
@@ -75,7 +76,11 @@ def test_import_reads_centroids_that_are_spread_over_part_files(spark, tmp_path)
 
 @pytest.mark.parametrize(
     ("assignment", "numbers", "complaint"),
-    [("(0,a,1.0,2.0)", 3, "holds 3 numbers instead of 4"), ("(0,a,1.0", 4, "not an assignment"), ("(2,a,1.0,2.0)", 4, "no cluster 2")],
+    [
+        ("(0,a,1.0,2.0)", 3, "holds 3 numbers instead of 4"),
+        ("(0,a,1.0", 4, "not an assignment"),
+        ("(2,a,1.0,2.0)", 4, "no cluster 2"),
+    ],
 )
 def test_import_refuses_damaged_models(spark, tmp_path, assignment, numbers, complaint):
     write_files(tmp_path, {"11/2/part-00000": assignment, "Centroid11/2/part-00000": "1.0\n" * numbers})
@@ -87,7 +92,8 @@ def test_an_activity_model_keeps_its_scaling(spark, tmp_path):
     model = ActivityModel(ActivitySpace("010100", Bounds((-1.0, 0.1), (5.0, 0.3))), np.eye(2) / 3, date(2020, 2, 29))
     model.save(spark, f"{tmp_path}/model")
     loaded = ActivityModel.load(spark, f"{tmp_path}/model")
-    assert (loaded.space, loaded.centroids.tolist(), loaded.as_of) == (model.space, model.centroids.tolist(), model.as_of)
+    assert (loaded.space, loaded.as_of) == (model.space, model.as_of)
+    assert (loaded.centroids == model.centroids).all()
 
 
 def test_written_centroids_can_start_a_later_fit(spark, tmp_path):
@@ -132,7 +138,9 @@ def test_a_keyed_table_keeps_the_newest_rows_through_snapshots(spark, tmp_path,
 @pytest.mark.parametrize(("master", "named"), [("yarn", "hdfs:///shared"), ("local[2]", None), ("yarn", None)])
 def test_only_a_local_session_may_do_without_a_shared_folder(master, named):
     chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": named})
     if master == "yarn" and not named:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -74,7 +74,12 @@ def test_a_very_late_message_corrects_its_day(play):
 
 def test_a_late_message_never_replaces_a_newer_segment(play):
     first = [(5, 1, LATE, visit("a", 90)), (6, 1, None, visit("b", 90)), (7, 1, LATE, visit("c", 90))]
-    second = [(8, 2, EARLY, visit("a", 0)), (1, 2, EARLY, visit("b", 25)), (9, 2, LATE, visit("c", 0)), (10, 2, LATE, visit("c", "?"))]
+    second = [
+        (8, 2, EARLY, visit("a", 0)),
+        (1, 2, EARLY, visit("b", 25)),
+        (9, 2, LATE, visit("c", 0)),
+        (10, 2, LATE, visit("c", "?")),
+    ]
     found = play(partial(LiveSegments, model=MODEL), first, second).drop("exported_at")
     assert_same_rows(found, [("a", 5, 1, 0.1), ("b", 1, 0, 0.25), ("c", 9, 0, 0.0)])
 
