@@ -42,8 +42,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command is _plans:
         _plans()
-    else:
+        return
+    try:
         args.command(create_session(), args)
+    except (ValueError, FileExistsError, FileNotFoundError) as mistake:
+        raise SystemExit(f"segmentry: {mistake}") from mistake
 
 
 def _cluster_users(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +112,7 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made analysis of an export folder."""
     plan = catalogue()[args.name]
     if args.output and "output" not in inspect.signature(plan).parameters:
-        raise SystemExit(f"{args.name} stores nothing of its own; use --result to keep its rows")
+        raise ValueError(f"{args.name} stores nothing of its own; use --result to keep its rows")
     result = plan(spark, args.export, **({"output": args.output} if args.output else {}))
     if args.result:
         result.write.parquet(args.result)

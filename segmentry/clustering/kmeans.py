@@ -26,6 +26,10 @@ class StopRule:
     tolerance: float = 1e-8
     max_passes: int = 300
 
+    def __post_init__(self) -> None:
+        if self.max_passes < 1:
+            raise ValueError("a fit takes at least one pass")
+
     def ends(self, model: Model) -> bool:
         """Whether the model needs no further pass."""
         return model.converged or model.passes >= self.max_passes

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import cache
+from itertools import islice
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -11,7 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant
-from segmentry.functions.vectors import Metric, coordinates, distances_to, is_narrow, nearest, nearest_few
+from segmentry.functions.vectors import (
+    Metric,
+    coordinates,
+    distances_to,
+    double_sql,
+    is_narrow,
+    nearest,
+    nearest_few,
+    numbered,
+)
 from segmentry.operators.columns import with_costly_columns
 
 
@@ -87,13 +98,18 @@ def assign_offered(
 
 @cache
 def _nearest_sql(values: tuple[str, ...], k: int, metric: Metric, tie: float) -> list[str]:
-    width = len(values)
-    if is_narrow(k, width):
-        flat = coordinates("centroids", k * width)
-        each = [metric.unrolled(values, flat[start : start + width]) for start in range(0, len(flat), width)]
-        distances = f"array({', '.join(each)})"
-    else:
+    width, tied = len(values), f"distance + {tie!r}D"
+    if not is_narrow(k, width):
         one = metric.looped(f"array({', '.join(values)})", f"slice(centroids, place * {width} + 1, {width})")
-        distances = f"transform(sequence(0, {k - 1}), place -> {one})"
-    choices = " ".join(f"WHEN _distances[{place}] <= distance + {tie!r}D THEN {place}" for place in range(k))
-    return [f"{distances} AS _distances", "array_min(_distances) AS distance", f"CASE {choices} END AS cluster"]
+        return [
+            f"transform(sequence(0, {k - 1}), place -> {one}) AS _distances",
+            "array_min(_distances) AS distance",
+            f"int(array_position(transform(_distances, other -> other <= {tied}), true)) - 1 AS cluster",
+        ]
+    flat, names = iter(coordinates("centroids", k * width)), numbered("_distance", k)
+    choices = " ".join(f"WHEN {name} <= {tied} THEN {cluster}" for cluster, name in enumerate(names))
+    return [
+        *(f"{metric.unrolled(values, list(islice(flat, width)), in_projection=True)} AS {name}" for name in names),
+        f"least({', '.join(names)}, {double_sql(math.inf)}) AS distance",
+        f"CASE {choices} END AS cluster",
+    ]

@@ -30,21 +30,26 @@ MAX_UNROLLED_SHARES = 4
 
 
 class Metric(Enum):
-    """A distance, as SQL for one coordinate's term and for finishing the sum of the terms."""
+    """A distance, as SQL for one coordinate's term in two equal forms, and for finishing the sum of the terms."""
 
-    EUCLIDEAN = ("pow({} - {}, 2D)", "sqrt({})")
-    MANHATTAN = ("abs({} - {})", "({})")
+    EUCLIDEAN = ("pow({0} - {1}, 2D)", "({0} - {1}) * ({0} - {1})", "sqrt({})")
+    MANHATTAN = ("abs({0} - {1})", "abs({0} - {1})", "({})")
 
-    def unrolled(self, left: Sequence[str], right: Sequence[str]) -> str:
-        """SQL for the distance between two lists of scalar expressions."""
-        term, finish = self.value
-        return finish.format(" + ".join(term.format(a, b) for a, b in zip(left, right, strict=True)))
+    def __init__(self, short_term: str, fast_term: str, finish: str):
+        self._short_term, self._fast_term, self._finish = short_term, fast_term, finish
+
+    def unrolled(self, left: Sequence[str], right: Sequence[str], in_projection: bool = False) -> str:
+        """SQL for the distance between two lists of scalar expressions.
+
+        The fast form repeats each difference, which only a projection is sure to compute once.
+        """
+        term = self._fast_term if in_projection else self._short_term
+        return self._finish.format(" + ".join(term.format(a, b) for a, b in zip(left, right, strict=True)))
 
     def looped(self, left: str, right: str) -> str:
         """SQL for the distance between two arrays of any length."""
-        term, finish = self.value
-        terms = f"zip_with({left}, {right}, (a, b) -> {term.format('a', 'b')})"
-        return finish.format(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+        terms = f"zip_with({left}, {right}, (a, b) -> {self._short_term.format('a', 'b')})"
+        return self._finish.format(f"aggregate({terms}, 0D, (total, term) -> total + term)")
 
 
 def is_narrow(k: int, width: int) -> bool:

@@ -6,16 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+from segmentry.workspace import is_local
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark drop a checkpoint once no DataFrame points to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams keep a state row per account or message, far more than a heap holds.
+}
+
+SQL_DEFAULTS = {
+    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep a state row per asker or message, far more than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,6 +26,13 @@ SETTINGS = {
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("segmentry").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. The master and any SQL setting that ``spark-submit`` was given are left alone."""
+    builder = SparkSession.builder.appName("segmentry").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

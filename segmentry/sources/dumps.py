@@ -47,6 +47,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
     lines = text.select(
         _raw_line(), *place, F.xxhash64(*place).alias("split"), F.monotonically_increasing_id().alias("row_id")
     )
+    # This window runs in one task, but over one row per split.
     earlier = Window.orderBy("file_path", "file_block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         lines.groupBy("split", "file_path", "file_block_start")

@@ -146,7 +146,7 @@ def read_model(layout: Layout, mask: str, k: int) -> np.ndarray:
     """The centroids of one saved model, one row per cluster."""
     rows = collect_bounded(layout.read_centroids().where((F.col("mask") == mask) & (F.col("k") == k)), "centroids", k)
     if not rows:
-        raise LookupError(f"no saved model for mask {mask} with k = {k}")
+        raise FileNotFoundError(f"no saved model for mask {mask} with k = {k}")
     return np.array([row.centroid for row in sorted(rows)])
 
 

@@ -59,3 +59,13 @@ def test_plans_by_name(spark, messy_dir, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/result").count() == spark.read.parquet(f"{tmp_path}/quarantine").count() > 0
     with pytest.raises(SystemExit, match="stores nothing"):
         main(["plan", "tag_profile", messy_dir, "--output", str(tmp_path)])
+
+
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [(["--masks", "1001"], "a mask has 6 digits"), (["--k", "0"], "at least 1"), (["--max-passes", "0"], "one pass")],
+)
+def test_a_mistake_ends_with_one_line_of_advice(spark, tmp_path, options, complaint):
+    dump = write_text(tmp_path / "users.xml", [row(AccountId=1)])
+    with pytest.raises(SystemExit, match=f"segmentry: .*{complaint}"):
+        main(["cluster-users", dump, f"{tmp_path}/models", *options])
