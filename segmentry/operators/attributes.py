@@ -8,6 +8,7 @@ matters. Names are case-sensitive, the last value of a repeated name counts, and
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +19,29 @@ NAME = r'[^\s="]++'
 # The look-behind stops a long word from being tried again at each of its letters.
 PAIR = rf'(?<![^\s="]){NAME}="[^"]*+"'
 
+# For more attributes than this, one walk along a line is faster than a search for each.
+MAX_SEARCHES = 5
+IN_DOUBT = ""
+
 
 def extract_attributes(lines: DataFrame, **wanted: str) -> DataFrame:
     """Add a string column per keyword, as in ``user_id="AccountId"``. An absent attribute gives NULL.
 
-    One regular expression walks ``raw_line`` once, however many attributes are wanted, and steps over the
-    values of the others without copying them.
+    Searching for a name skips most of ``raw_line``, and settles nearly all lines. The others are walked pair by
+    pair, as are all lines if many attributes are wanted.
     """
     names = list(dict.fromkeys(wanted.values()))
-    captures = "".join(f'{re.escape(name)}(=)"([^"]*+)"|' for name in names)
-    walk = rf'\A(?:[\s="]*+(?:{captures}{NAME}(?:="[^"]*+")?+))*+[\s="]*+'
-    # No value holds a quote, so quotes can separate them. A leading "=" tells empty from absent.
-    found = '"'.join(f"${2 * place + 1}${2 * place + 2}" for place in range(len(names)))
-    pieces = F.split(F.regexp_replace("raw_line", walk, found), '"')
+    searches = [_search(name) if len(names) <= MAX_SEARCHES else F.lit(IN_DOUBT) for name in names]
+    searched = with_costly_columns(lines, {"_searched": F.array(*searches)})
+    walked = with_costly_columns(searched, {"_walked": F.when(F.array_contains("_searched", IN_DOUBT), _walk(names))})
 
-    def value(name: str) -> Column:
-        piece = f"_pieces[{names.index(name)}]"
-        return F.expr(f"CASE WHEN {piece} != '' THEN substring({piece}, 2) END")
+    def value(place: int) -> Column:
+        from_search = f"""WHEN _walked IS NULL THEN substring_index(_searched[{place}], '"', 1)"""
+        from_walk = f"WHEN _walked[{place}] != '' THEN substring(_walked[{place}], 2)"
+        return F.expr(f"CASE {from_search} {from_walk} END")
 
-    walked = with_costly_columns(lines, {"_pieces": pieces})
-    return walked.withColumns({column: value(name) for column, name in wanted.items()}).drop("_pieces")
+    values = {column: value(names.index(name)) for column, name in wanted.items()}
+    return walked.withColumns(values).drop("_searched", "_walked")
 
 
 def has_attributes() -> Column:
@@ -62,3 +66,25 @@ def attribute_rows(lines: DataFrame) -> DataFrame:
         F.substring_index(F.substring_index("pair", '"', 2), '"', -1).alias("value"),
         F.expr("has_repeats AND size(array_remove(names, attribute)) < size(names) - 1").alias("repeated"),
     )
+
+
+def _search(name: str) -> Column:
+    """The value and closing quote after the last ``name="`` on the line, NULL without one, or ``IN_DOUBT``.
+
+    That text could also be the end of another value. It certainly is not if it opens the row, or if the quote
+    just before it follows no ``=`` and so cannot have opened a value.
+    """
+    opening = f'{re.escape(name)}="'
+    whole_name = rf'{opening}(?<![^\s="]{opening})'
+    outside_values = rf'(?<=(?:[^=]"|\A {{0,4}}<row) {opening})'
+    matches = F.regexp_extract_all("raw_line", F.lit(rf'{whole_name}(?:{outside_values}(?=([^"]*+")))?'), 1)
+    return F.try_element_at(matches, F.lit(-1))
+
+
+def _walk(names: Sequence[str]) -> Column:
+    """For each name, ``=`` and its last value, or an empty string if it is absent. Steps through all pairs once."""
+    captures = "".join(f'{re.escape(name)}(=)"([^"]*+)"|' for name in names)
+    all_pairs = rf'\A(?:[\s="]*+(?:{captures}{NAME}(?:="[^"]*+")?+))*+[\s="]*+'
+    # No value holds a quote, so quotes can separate them.
+    captured = '"'.join(f"${2 * place + 1}${2 * place + 2}" for place in range(len(names)))
+    return F.split(F.regexp_replace("raw_line", all_pairs, captured), '"')

@@ -30,7 +30,8 @@ USERS = [
     None,
 ]
 
-FRAGMENTS = ["Id", "Tags", "xId", "id", "=", '"', '="', '" ', " ", "\t", "é", "7", 'Id="', ' Tags="', " ", "$1\\"]
+FRAGMENTS = ["Id", "Tags", "xId", "id", "=", '"', '="', '" ', " ", "\t", "é", "7", "\u2028", "$1\\", "<row"]
+FRAGMENTS += ['Id="', ' Id="', ' Tags="', '" Id="', '" Tags="']
 
 
 def converted(spark, convert, texts):
@@ -43,8 +44,10 @@ def converted(spark, convert, texts):
 def test_attributes_match_a_character_by_character_reading(spark, chance):
     lines = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(25))) for _ in range(2000)]
     expected = dict(enumerate(map(brute_force.attributes, lines), start=1))
-    found = extract_attributes(dump(spark, *lines), a="Id", b="Tags").select("line_no", "a", "b", has_attributes())
-    assert_same_rows(found, [(n, pairs.get("Id"), pairs.get("Tags"), bool(pairs)) for n, pairs in expected.items()])
+    for names in (["Id", "Tags"], ["Id", "Tags", "xId", "id", "7", "é"]):
+        wanted = dict(zip("abcdef", names))
+        found = extract_attributes(dump(spark, *lines), **wanted).select("line_no", *wanted, has_attributes())
+        assert_same_rows(found, [(n, *map(pairs.get, names), bool(pairs)) for n, pairs in expected.items()])
     listed = attribute_rows(dump(spark, *lines)).drop("repeated")
     assert_same_rows(listed, [(n, *pair) for n, pairs in expected.items() for pair in pairs.items()])
 
