@@ -18,6 +18,7 @@ from segmentry.clustering.blocks import Statistic, pack, sum_blocks
 from segmentry.clustering.labelling import assign_offered, model_table
 from segmentry.functions.kernels import cluster_totals
 from segmentry.functions.vectors import Metric, is_narrow, numbered
+from segmentry.operators.points import fail_on_defect
 from segmentry.workspace import cached, checkpoint
 
 # A task with fewer coordinates than this spends longer starting than working.
@@ -75,10 +76,10 @@ class Totals:
 
 
 class TrainingSet:
-    """Valid points, with equal vectors collapsed into one weighted row, checkpointed and then cached.
+    """Points with equal vectors collapsed into one weighted row, checked, checkpointed and then cached.
 
-    Most users share their vector with many others, so a pass reads far fewer rows than there are users, and
-    no vector is hot. A lost executor costs a re-read of its share of the checkpoint, not of the dump.
+    Many users share their vector with others, so a pass reads fewer rows than there are users, and no vector is
+    hot. A lost executor costs a re-read of its share of the checkpoint, not of the dump.
 
     Points can be divided by ``group_column`` into the listed ``groups``, such as masks or cohorts. Groups are
     mixed across all partitions, and one pass serves any number of models for each. With ``id_column``, every
@@ -97,7 +98,6 @@ class TrainingSet:
     ):
         self.width = width
         self.groups = list(groups)
-        self.id_column = id_column
         self.values = numbered("x", width)
         self._caches = ExitStack()
 
@@ -105,7 +105,8 @@ class TrainingSet:
         if id_column:
             measures.append(F.min(id_column).alias(id_column))
         slotted = points.withColumn("slot", self._slot(points, group_column)).where(F.col("slot") >= 0)
-        self.distinct = checkpoint(slotted.groupBy("slot", "features").agg(*measures))
+        self.distinct = checkpoint(fail_on_defect(slotted.groupBy("slot", "features").agg(*measures), width))
+        """The rows: ``features``, ``weight`` and the ``slot``, which is their group's position in ``groups``."""
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -185,7 +186,7 @@ class TrainingSet:
 
     @cached_property
     def _rows(self) -> DataFrame:
-        # Columns that are known not to be NULL keep the generated code short enough to be compiled.
+        # There are no NULLs, but Spark only leaves the tests for them out of the code if it is told so.
         values = [f"coalesce(features[{dim}], 0D) AS {name}" for dim, name in enumerate(self.values)]
         rows = self._caches.enter_context(cached(self.distinct.selectExpr("slot", "weight", *values)))
         return rows.coalesce(self._tasks)

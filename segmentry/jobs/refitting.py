@@ -9,7 +9,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.bounded import distinct_values, small_frame
+from segmentry.bounded import collect_bounded, distinct_values, small_frame
 from segmentry.clustering.kmeans import DEFAULT_STOP, Model, StopRule, checked_start, fit_all, shift
 from segmentry.clustering.training import ModelKey, Totals, TrainingSet
 from segmentry.functions.kernels import nearest, totals_by_label
@@ -41,7 +41,10 @@ def fit_resumably(
     journal = Journal(spark, path)
     model, earlier = Model(checked_start(start, training.width)), None
     if journal.entries:
-        last = journal.read_latest(PASS_SCHEMA).first()
+        saved = sorted(collect_bounded(journal.read(PASS_SCHEMA, *journal.entries), "saved passes"))
+        if not np.array_equal(saved[0].old_centroids, model.centroids):
+            raise ValueError(f"{path} holds the passes of a fit from another start")
+        last = saved[-1]
         model, earlier = Model(np.array(last.centroids), last.pass_no, last.converged), np.array(last.old_centroids)
     while not stop.ends(model):
         totals, moved = _measure_moves(training, model.centroids, earlier)

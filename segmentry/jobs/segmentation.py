@@ -55,9 +55,9 @@ DEFAULT_FIT = FitOptions()
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The models that a run has fitted, and the points of all their masks."""
+    """The models that a run has fitted and the points of their masks. Models that it found saved are not included."""
 
-    points: DataFrame
+    points: DataFrame | None
     models: Mapping[ModelName, Model]
 
     def assignments(self) -> DataFrame:
@@ -65,6 +65,8 @@ class Segmentation:
 
         Adds ``k``, ``passes`` and ``converged``, and the point's ``cluster``, ``distance`` and ``centroid``.
         """
+        if not self.models:
+            raise ValueError("this run fitted nothing; read the saved assignments through their layout")
         parts = [
             _labelled(self.points, mask, model).withColumns(
                 {
@@ -79,6 +81,9 @@ class Segmentation:
         return reduce(DataFrame.unionByName, parts)
 
 
+NOTHING_TO_DO = Segmentation(None, {})
+
+
 def cluster_users(
     spark: SparkSession,
     input_path: str,
@@ -93,11 +98,14 @@ def cluster_users(
 ) -> Segmentation:
     """Segment the users of a text dump by activity, and save a model for each mask and k.
 
-    The text layout refuses output that exists. The Parquet layout resumes: it fits only what is missing.
+    The text layout refuses output that exists. The Parquet layout resumes: given the same dump and
+    options again, it fits only what is missing.
     """
     output = LAYOUTS[layout](spark, output_path)
     pending = output.pending(model_names(masks, ks))
-    points = activity_points(read_dump(spark, input_path), masks, as_of=as_of, on_error=on_error)
+    if not pending:
+        return NOTHING_TO_DO
+    points = activity_points(read_dump(spark, input_path), [mask for mask, _ in pending], as_of, on_error)
     return fit_and_save(points, pending, output, options)
 
 
@@ -123,6 +131,8 @@ def cluster_askers(
         raise ValueError(f"legacy profiles cover exactly {', '.join(LANGUAGES)}")
     output = LAYOUTS[layout](spark, output_path)
     pending = output.pending(model_names(masks, ks))
+    if not pending:
+        return NOTHING_TO_DO
     lines = read_dump(spark, input_path, numbered=legacy_profiles)
     points = legacy_interest_points(lines) if legacy_profiles else interest_points(lines, masks, vocabulary)
     return fit_and_save(points, pending, output, options)

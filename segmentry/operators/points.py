@@ -29,6 +29,13 @@ def valid_points(rows: DataFrame, width: int) -> DataFrame:
     return rows.where(defect(width).isNull())
 
 
+def fail_on_defect(rows: DataFrame, width: int) -> DataFrame:
+    """Pass rows on, failing the job with the reason at a vector that cannot be clustered."""
+    reason = defect(width)
+    failure = F.raise_error(F.concat(F.lit(f"points need {width} finite features, but one has the defect "), reason))
+    return rows.withColumn("features", F.when(reason.isNull(), F.col("features")).otherwise(failure))
+
+
 def rejected_points(rows: DataFrame, width: int) -> DataFrame:
     """The other rows, with the ``reason``, ``n_elements`` and, where one element is to blame, ``first_bad_dim``."""
     reason = F.col("reason")

@@ -93,7 +93,7 @@ def test_a_resumed_run_equals_an_unbroken_one_and_leaves_finished_models_alone(s
     assert {file: file.stat().st_mtime_ns for file in before} == before
     resumed, unbroken = (read_clusters(ParquetLayout(spark, f"{tmp_path}/{run}")) for run in ("broken", "unbroken"))
     assert_same_rows(resumed, unbroken.collect())
-    assert not cluster_users(spark, users, str(broken), ks=[3, 4], **settings).models
+    assert not cluster_users(spark, "never read", str(broken), ks=[3, 4], **settings).models
 
 
 def test_posts_are_partitioned_by_year_and_lines_without_an_id_set_aside(spark, tmp_path):

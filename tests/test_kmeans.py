@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segmentry.bounded import small_frame
 from segmentry.clustering import blocks
 from segmentry.clustering.kmeans import StopRule, fit, fit_all, fit_sequentially, measure, measure_points
 from segmentry.clustering.labelling import assign, assign_each_k, assign_with_runner_up, distance_rows
 from segmentry.clustering.minibatch import fit_minibatch
 from segmentry.clustering.seeding import draw_spread_vectors, draw_vectors, vectors_of
 from segmentry.clustering.training import ModelKey, TrainingSet
+from segmentry.jobs.refitting import fit_resumably
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import points
@@ -75,6 +77,22 @@ def test_a_start_has_to_fit_the_points(spark, start):
         fit(training, start)
 
 
+@pytest.mark.parametrize(
+    ("vector", "reason"),
+    [(None, "null_vector"), ([1.0], "wrong_length"), ([1.0, None], "null_element"), ([1.0, np.inf], "not_finite")],
+)
+def test_an_unscreened_vector_fails_the_fit_instead_of_distorting_it(spark, vector, reason):
+    with pytest.raises(Exception, match=f"2 finite features, but one has the defect {reason}"):
+        TrainingSet(small_frame(spark, [([0.0, 0.0],), (vector,)], "features array<double>"), 2)
+
+
+def test_a_saved_fit_is_not_resumed_from_another_start(spark, tmp_path):
+    with training_on(spark, GROUPS, 3) as training:
+        fit_resumably(training, GROUPS[:2], str(tmp_path), StopRule(max_passes=1))
+        with pytest.raises(ValueError, match="another start"):
+            fit_resumably(training, GROUPS[2:4], str(tmp_path))
+
+
 def test_models_that_share_scans_equal_separate_fits(spark, width):
     vectors = np.random.default_rng(1).normal(size=(240, width))
     grouped = points(spark, vectors).withColumn("side", F.when(F.col("point_id") < 200, "left").otherwise("right"))
