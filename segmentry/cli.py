@@ -7,7 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.clustering.kmeans import DEFAULT_STOP, StopRule
 from segmentry.functions.chance import DEFAULT_SEED
@@ -30,6 +30,7 @@ from segmentry.sources.dumps import read_dump, stream_dump, stream_feed
 from segmentry.sources.layouts import LAYOUTS, read_model
 from segmentry.sources.models import ActivityModel
 from segmentry.sources.tables import StartCentroids, read_table
+from segmentry.streaming.job import StreamingJob
 from segmentry.streaming.posts import DailyActivity, LiveProfiles, QuestionLog
 from segmentry.streaming.users import DriftMonitor, FollowingCentroids, LiveSegments
 
@@ -80,26 +81,26 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 def _stream_posts(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of questions, or of daily activity, current from a posts feed."""
     job = POST_STREAMS[args.result](spark, args.output)
-    job.start(stream_feed(spark, args.inbox, args.files_per_trigger), args.interval).awaitTermination()
+    _run(job, stream_feed, args)
 
 
 def _stream_users(spark: SparkSession, args: Namespace) -> None:
     """Keep each account's segment, or the centroids themselves, current from a users feed."""
     job = USER_STREAMS[args.result](spark, args.output, ActivityModel.load(spark, args.model))
-    job.start(stream_feed(spark, args.inbox, args.files_per_trigger), args.interval).awaitTermination()
+    _run(job, stream_feed, args)
 
 
 def _stream_drift(spark: SparkSession, args: Namespace) -> None:
     """Compare the segment mix of each batch of a users feed with that of the dump."""
     model = ActivityModel.load(spark, args.model)
     job = DriftMonitor(spark, args.output, model, model.shares(read_dump(spark, args.dump)))
-    job.start(stream_feed(spark, args.inbox, args.files_per_trigger), args.interval).awaitTermination()
+    _run(job, stream_feed, args)
 
 
 def _stream_profiles(spark: SparkSession, args: Namespace) -> None:
     """Keep language profiles and segments current while the files of a posts dump arrive."""
     job = LiveProfiles(spark, args.output, read_model(LAYOUTS[args.layout](spark, args.models), ALL_LANGUAGES, args.k))
-    job.start(stream_dump(spark, args.inbox, args.files_per_trigger), args.interval).awaitTermination()
+    _run(job, stream_dump, args)
 
 
 def _plans() -> None:
@@ -120,6 +121,11 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+def _run(job: StreamingJob, source: Callable[..., DataFrame], args: Namespace) -> None:
+    stream = source(job.spark, args.inbox, args.files_per_trigger)
+    job.start(stream, args.interval, args.partitions).awaitTermination()
+
+
 def _fit(spark: SparkSession, args: Namespace) -> FitOptions:
     table = args.starts and StartCentroids(spark, args.starts)
     starts = (lambda mask, k: table(args.feature_set or mask, k)) if table else None
@@ -200,4 +206,5 @@ def _shared_options() -> list[ArgumentParser]:
     fit.add_argument("--sequential", action="store_true", help="use the legacy update order")
     stream.add_argument("--interval", help="keep polling, as in '5 minutes' (default: catch up and stop)")
     stream.add_argument("--files-per-trigger", type=int, help="the most files in one micro-batch")
+    stream.add_argument("--partitions", type=int, help="the parts of the state; fixed at the first start")
     return groups

@@ -17,11 +17,6 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams keep a state row per asker or message, far more than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from segmentry.sources.keyed_table import KeyedTable
 
+# The jobs keep a state row per asker or message, far more than a heap holds.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A stream that keeps its result and its progress in one folder.
@@ -22,14 +32,23 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Keep polling at an ``interval`` such as ``"5 minutes"``, or without one stop after what has arrived."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    def start(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Keep polling at an ``interval`` such as ``"5 minutes"``, or without one stop after what has arrived.
 
-    def catch_up(self, stream: DataFrame) -> None:
+        ``partitions`` is how many parts the state is kept in, by default the session's shuffle partitions. Spark fixes
+        that number at a job's first start.
+        """
+        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        settings = {name: self.spark.conf.get(name, None) or value for name, value in STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _applied(self.spark, settings):
+            return writer.start()
+
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process what has arrived, and return."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -51,3 +70,19 @@ def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
             table.merge(f"epoch-{epoch}", changed.withColumn("epoch", F.lit(epoch)))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(merge)
+
+
+@contextmanager
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they only have to hold for that moment."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -110,3 +110,13 @@ def test_a_polling_job_picks_up_new_files(spark, tmp_path):
             assert job.read().first().n_questions == count
     finally:
         query.stop()
+
+
+def test_state_settings_hold_for_the_stream_only(spark, tmp_path):
+    small_frame(spark, [(1, 1, None, ask(7))], FEED_SCHEMA).write.parquet(f"{tmp_path}/inbox")
+    before = spark.conf.getAll
+    query = QuestionLog(spark, f"{tmp_path}/job").start(stream_feed(spark, f"{tmp_path}/inbox"), partitions=3)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == before
