@@ -24,7 +24,7 @@ from segmentry.functions.vectors import Metric, coordinates, distance, double_sq
 from segmentry.operators.components import connected_components
 from segmentry.operators.points import distinct_points
 from segmentry.operators.skew import lookup
-from segmentry.workspace import checkpoint
+from segmentry.workspace import checkpoint, written
 
 # The number of cells around a cell grows exponentially with the width.
 MAX_WIDTH = 4
@@ -132,7 +132,7 @@ def _link_dense_cells(links: DataFrame, dense: DataFrame, sites: DataFrame, grid
         pairs = checkpoint(_compare_boxes(_subdivide(doubtful, sites, grid, level), grid))
         touching = pairs.where("touch").select("a", "b").distinct()
         links = links.unionByName(touching)
-        doubtful = checkpoint(pairs.join(touching, ["a", "b"], "left_anti"))
+        doubtful = written(pairs.join(touching, ["a", "b"], "left_anti"))
 
 
 def _compare_boxes(pairs: DataFrame, grid: Grid) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.skew import lookup
-from segmentry.workspace import checkpoint
+from segmentry.workspace import checkpoint, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             components = leaders.withColumnRenamed("leader", "component")
         else:
             components = checkpoint(_follow(components, leaders, "component"))
-        edges = checkpoint(_follow(_follow(edges, leaders, "a"), leaders, "b").where("a != b"))
+        edges = written(_follow(_follow(edges, leaders, "a"), leaders, "b").where("a != b"))
         if edges.isEmpty():
             return components
 

@@ -45,6 +45,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table, whose true size Spark knows.
+
+    A checkpoint keeps the size that was estimated for it. In a loop that joins a result to itself, those estimates
+    multiply until planning spends minutes on the arithmetic alone.
+    """
+    folder = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a ``with`` block."""

@@ -47,6 +47,13 @@ def test_two_dense_diagonals_are_joined_only_by_a_true_pair_of_neighbours(spark,
     assert found.select("segment").distinct().count() == segments
 
 
+def test_dense_cells_that_miss_each_other_by_a_hair_are_told_apart_after_many_levels(spark):
+    line = 0.1 + 0.2 * 0.5 ** np.arange(18)[:, None] * [1, 1]
+    vectors = np.vstack([line, line + (1 + 1e-11) * np.array([1, -1]) / math.sqrt(2)])
+    found = density_clusters(points(spark, vectors), 2, "point_id", 1.0, 2)
+    assert {row.segment for row in found.collect()} == {0, 18}
+
+
 def test_a_border_point_takes_the_lowest_segment_and_the_radius_is_inclusive(spark):
     vectors = [[3], [3], [3], [2], [1], [0], [-1], [-1], [-1], [9]]
     clustered = density_clusters(points(spark, vectors), 1, "point_id", 1.0, 5)
