@@ -96,6 +96,7 @@ class CellIndex:
         tile = ["cell", "member_part", "visitor_part"]
         compared = members.groupBy(tile).cogroup(visitors.groupBy(tile))
         per_tile = compared.applyInArrow(compare, "query bigint, distance array<double>, id array<bigint>")
+        # A query has one short list for each tile that it visited.
         best = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distance", "id")))), 1, count)
         return per_tile.groupBy("query").agg(best.alias("found")).withColumnRenamed("query", "id")
 

@@ -12,6 +12,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORES_IN_CACHE = 1 << 18
+# A ranking is trusted if the squared distances that it compares are this many times its rounding error.
+CLEAR_OF_NOISE = 4000
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -96,10 +98,10 @@ def posteriors(
 
 
 def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the positions of the ``count`` nearest candidates and the distances to them.
+    """For each query, the positions of the ``count`` nearest candidates and the exact distances to them.
 
-    A single-precision matrix product ranks the candidates, a cache-sized slice of the queries at a time. The
-    distances of the chosen ones are then measured directly, which is exact.
+    A matrix product in single precision ranks the candidates, a cache-sized slice of the queries at a time. Queries
+    whose neighbours are too close for that are ranked again in double precision, and then by plain differences.
     """
     count = min(count, len(candidates))
     chosen, distances = np.empty((len(queries), count), np.int64), np.empty((len(queries), count))
@@ -107,15 +109,28 @@ def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> tup
         return chosen, distances
     origin = np.median(candidates, axis=0)
     unit = max(np.abs(side - origin).max() for side in (queries, candidates)) or 1.0
-    centred = (candidates - origin) / unit
-    ranking = np.vstack([-2 * centred.T, np.square(centred).sum(axis=1)]).astype(np.float32)
-    extended = np.column_stack([(queries - origin) / unit, np.ones(len(queries))]).astype(np.float32)
-    step = max(16, SCORES_IN_CACHE // len(candidates))
-    for start in range(0, len(queries), step):
-        rows = slice(start, start + step)
-        scores = extended[rows] @ ranking
+    asking, offered = (queries - origin) / unit, (candidates - origin) / unit
+    left = np.column_stack([asking, np.ones(len(queries))])
+    right = np.vstack([-2 * offered.T, np.square(offered).sum(axis=1)])
+
+    def slices(rows: np.ndarray) -> list[np.ndarray]:
+        step = max(16, SCORES_IN_CACHE // len(candidates))
+        return [rows[start : start + step] for start in range(0, len(rows), step)]
+
+    def choose(rows: np.ndarray, scores: np.ndarray) -> None:
         for place in range(count):
             chosen[rows, place] = best = scores.argmin(axis=1)
-            scores[np.arange(len(best)), best] = np.inf
+            scores[np.arange(len(rows)), best] = np.inf
         distances[rows] = np.sqrt(np.square(candidates[chosen[rows]] - queries[rows, None]).sum(axis=2))
+
+    pending = np.arange(len(queries))
+    for precision in (np.float32, np.float64):
+        rounded, limits = right.astype(precision), np.finfo(precision)
+        for rows in slices(pending):
+            choose(rows, left[rows].astype(precision) @ rounded)
+        reach = np.square(distances[pending].max(axis=1) / unit)
+        noise = limits.eps * np.square(asking[pending]).sum(axis=1) + limits.tiny
+        pending = pending[(reach > 0) & (reach < CLEAR_OF_NOISE * noise)]
+    for rows in slices(pending):
+        choose(rows, squared_distances(candidates, queries[rows]))
     return chosen, distances

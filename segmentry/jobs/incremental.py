@@ -80,6 +80,7 @@ class CurrentProfiles:
         return self.profiles.read().where(F.col("n_questions") > 0).drop("revision")
 
     def _merge_posts(self, batch: str, lines: DataFrame) -> None:
+        """Store the versions that are newer than the stored ones, each with the question that it ``replaced``."""
         question = F.when(is_question(), F.struct("user_id", multi_hot("tags", self.vocabulary).alias("flags")))
         parsed = parse_posts(lines, post_id="Id").where(F.col("post_id") != "")
         versions = parsed.select("post_id", *VERSION, question.alias("question"), F.lit(False).alias("stored"))
@@ -100,6 +101,7 @@ class CurrentProfiles:
                 self._merge_profiles(batch, revision=len(self.profiles.batches()))
 
     def _merge_profiles(self, batch: str, revision: int) -> None:
+        """Add the batch's new questions to the profiles of their askers, and take the replaced ones away."""
         sides = self.posts.read_batch(batch).selectExpr("stack(2, 1L, question, -1L, replaced) AS (sign, side)")
         changes = sides.where("side IS NOT NULL").selectExpr(
             "side.user_id", "sign AS n_questions", "transform(side.flags, flag -> sign * flag) AS counts"

@@ -70,9 +70,7 @@ def refit_yearly(
     dated = questions_with_year(posts_dump).where(F.col("year").isNotNull())
     yearly = checkpoint(tag_counts(dated, vocabulary, by=["user_id", "year"]))
     years = distinct_values(yearly, "year")
-    profiles = profiles_to_date(yearly, years, len(vocabulary))
-    spans = profiles.groupBy("features", "year", "last_year").agg(F.count("*").alias("n"))
-    points = spans.select("features", "n", F.explode(F.sequence("year", "last_year")).alias("year"))
+    points = profiles_to_date(yearly, years, len(vocabulary))
     with TrainingSet(points, len(vocabulary), group_column="year", groups=years, weight_column="n") as training:
         for year in years:
             key = ModelKey(year)

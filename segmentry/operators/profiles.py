@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmentry.bounded import constant
 from segmentry.functions.masks import apply_mask
 from segmentry.functions.tags import LANGUAGES
 from segmentry.functions.vectors import shares
@@ -42,19 +43,24 @@ def profiles_by_mask(counted: DataFrame, masks: Sequence[str], vocabulary: Seque
 
 
 def profiles_to_date(yearly: DataFrame, years: Sequence[int], width: int = len(LANGUAGES)) -> DataFrame:
-    """From ``tag_counts`` per asker and ``year``, profiles over all questions up to that year's end.
+    """For each ``year``, the profiles over all questions up to its end, as ``features`` held by ``n`` askers.
 
-    A profile holds from its ``year`` through ``last_year``, which is the year before the asker's next question
-    or else the last of ``years``.
+    ``yearly`` has ``tag_counts`` per asker and year. A profile holds until the asker's next question, so askers are
+    counted per profile and span before the spans are spread over the ``years``.
     """
     history = Window.partitionBy("user_id").orderBy("year")
     to_date = yearly.select(
-        "user_id",
-        "year",
-        F.coalesce(F.lead("year").over(history) - 1, F.lit(max(years, default=0))).alias("last_year"),
+        F.col("year").alias("since"),
+        F.lead("year").over(history).alias("until"),
         F.array(*[F.sum(F.col("counts")[slot]).over(history) for slot in range(width)]).alias("counts"),
     )
-    return to_date.withColumn("features", shares("counts", width))
+    return (
+        to_date.groupBy("since", "until", shares("counts", width).alias("features"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("year", F.explode(constant(years, "array<int>")))
+        .where("year >= since AND (until IS NULL OR year < until)")
+        .select("year", "features", "n")
+    )
 
 
 def sparse_profiles(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def write_export(spark: SparkSession, folder: Path, tables: dict[str, list[tuple
 def messy_tables(seed: int = 1, size: int = 300) -> dict[str, list[tuple]]:
     """An export in which damage of every kind is common, and one account, asker and vector have a third of the rows."""
     chance = random.Random(seed)
-    return {
+    tables = {
         "users_dump": _numbered(chance, [_user(chance, size) for _ in range(size)]),
         "posts_dump": _numbered(chance, [_post(chance, size) for _ in range(3 * size)]),
         "users_feed": _feed(chance, [_user(chance, size) for _ in range(size // 2)]),
@@ -72,6 +72,26 @@ def messy_tables(seed: int = 1, size: int = 300) -> dict[str, list[tuple]]:
         "start_centroids": _start_centroids(chance),
         "tag_vocabulary": [(tag, slot) for slot, tag in enumerate(VOCABULARY)],
     }
+    return {name: rows + _extremes().get(name, []) for name, rows in tables.items()}
+
+
+def _extremes() -> dict[str, list[tuple]]:
+    """Rows at the ends of what their types allow."""
+    lowest, highest = -(2**63), 2**63 - 1
+    return {
+        "users_dump": [
+            (lowest, row(AccountId="first", CreationDate="0001-01-01", UpVotes=-900)),
+            (highest, row(AccountId="a\rb", CreationDate="9999-12-31")),
+        ],
+        "posts_dump": [
+            (lowest, row(Id=-5, OwnerUserId="x", CreationDate="0001-01-01", Tags=tags("php", *map(str, range(60))))),
+            (highest, row(Id="9" * 18, OwnerUserId=-1, CreationDate="9999-12-31", Tags=tags("scala", "a'b", "\\"))),
+        ],
+        "users_feed": [(-4, -3, None, row(AccountId="first")), (5, 2**31 - 1, None, row(AccountId="z", Views="1e7"))],
+        "posts_feed": [(-4, 1, datetime(1500, 1, 2), row(Id=-5, OwnerUserId="y", Tags=tags("java")))],
+        "user_points": [(highest, "tiny", [5e-324] * POINT_WIDTH)],
+        "tag_vocabulary": [("", 50), ("a'b", 70)],
+    }
 
 
 def _sometimes(chance: random.Random, usual: object, odd: list, share: float = 0.06) -> object:

@@ -69,6 +69,14 @@ def test_neighbours_with_tiled_cells_and_an_index_over_the_pivots(spark):
     assert_good_neighbours(nearest_neighbours(points(spark, vectors), 4, 3, options), range(900), vectors, 3)
 
 
+@pytest.mark.parametrize("jitter", [1e-5, 1e-11])
+def test_neighbours_among_near_copies(spark, jitter):
+    chance = np.random.default_rng(6)
+    originals = np.repeat(chance.normal(size=(16, 8)), [300] + [40] * 15, axis=0)
+    vectors = originals + chance.normal(0, jitter, originals.shape)
+    assert_good_neighbours(nearest_neighbours(points(spark, vectors), 8, 5), range(900), vectors, 5)
+
+
 @pytest.mark.parametrize("values", [[], [1], [1, 1], [1, 2, 4], [0] * 9 + [5]])
 def test_neighbours_among_very_few_points(spark, values):
     vectors = np.reshape(values, (-1, 1)).astype(float)
