@@ -1,6 +1,6 @@
 """Stored tables that are built from a dump once and then kept current from its feed.
 
-Batches can be applied in any order and any number of times, and a job that was stopped is simply run again.
+Batches can be applied in any order, in parts and any number of times. A job that was stopped is simply run again.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.bounded import distinct_values
+from segmentry.bounded import collect_bounded
 from segmentry.functions.tags import LANGUAGES, multi_hot
 from segmentry.functions.vectors import shares, vector_sum
 from segmentry.operators.posts import is_question, parse_posts
@@ -118,7 +118,11 @@ class CurrentProfiles:
 
 
 def _new_batches(feed: DataFrame, table: KeyedTable) -> Iterator[tuple[str, DataFrame]]:
-    """The name and the lines of each batch that the table lacks. A batch has to be whole when it is first seen."""
-    for batch_no in distinct_values(feed, "batch_no"):
-        if (batch := f"batch-{batch_no}") not in table.batches():
+    """The name and the lines of each batch that the table lacks.
+
+    The name includes a checksum of the message numbers, so a batch that has grown since its merge counts as new.
+    """
+    checksums = feed.groupBy("batch_no").agg(F.sum(F.hash("feed_no")))
+    for batch_no, checksum in sorted(collect_bounded(checksums, "batches")):
+        if (batch := f"batch-{batch_no}-{abs(checksum):x}") not in table.batches():
             yield batch, feed_versions(feed.where(F.col("batch_no") == batch_no))

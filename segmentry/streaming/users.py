@@ -80,8 +80,8 @@ class DriftMonitor(StreamingJob):
 class FollowingCentroids(StreamingJob):
     """Streaming k-means: one update per batch, after which a centroid is the mean of all it has ever received.
 
-    Batches have to arrive whole and in the order of ``batch_no``. The model is saved after each, and a batch
-    that comes again is skipped.
+    The model is saved after each update, and every message counts once. Batches are meant to arrive whole and in
+    the order of ``batch_no``; messages that come later make an update of their own.
     """
 
     SCHEMA = "cluster int, centroid array<double>, n bigint"
@@ -103,18 +103,20 @@ class FollowingCentroids(StreamingJob):
         def follow(points: DataFrame, epoch: int) -> None:
             with cached(points):
                 for batch_no in distinct_values(points, "batch_no"):
-                    if f"batch-{batch_no}" not in self._journal.entries:
-                        self._update(f"batch-{batch_no}", once_per_message(points.where(F.col("batch_no") == batch_no)))
+                    if (update := f"epoch-{epoch}-batch-{batch_no}") not in self._journal.entries:
+                        self._update(update, points.where(F.col("batch_no") == batch_no))
 
-        return self.model.points(stream).select("feed_no", "batch_no", "features").writeStream.foreachBatch(follow)
+        space = self.model.space
+        users = once_per_message(self.model.points(stream).select("feed_no", "batch_no", *space.columns))
+        return users.select("batch_no", space.vector().alias("features")).writeStream.foreachBatch(follow)
 
-    def _update(self, batch: str, points: DataFrame) -> None:
+    def _update(self, name: str, points: DataFrame) -> None:
         before = self.model.centroids
         totals = measure_points(points, before)
         received = self.received + totals.sizes
         means = (before * self.received[:, None] + totals.sums) / np.maximum(received, 1)[:, None]
         centroids = np.where(totals.weights[:, None] > 0, means, before)
-        self._journal.write(batch, self._frame(centroids, received))
+        self._journal.write(name, self._frame(centroids, received))
         self.model, self.received = replace(self.model, centroids=centroids), received
 
     def _frame(self, centroids: np.ndarray, received: np.ndarray) -> DataFrame:

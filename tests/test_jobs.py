@@ -137,9 +137,9 @@ def test_a_derived_vocabulary_can_stand_in_an_export(spark, tmp_path):
     assert flagged.collect() == [(1, None, "1", 1, 1), (2, None, "2", 1, 0)]
 
 
-def test_user_batches_in_any_order_and_twice(spark, messy_dir, tmp_path):
+def test_user_batches_in_any_order_in_parts_and_twice(spark, messy_dir, tmp_path):
     export = Export(spark, messy_dir)
-    CurrentUsers(spark, str(tmp_path)).update(export.table("users_feed").where("batch_no > 2"))
+    CurrentUsers(spark, str(tmp_path)).update(export.table("users_feed").where("batch_no > 2 AND exported_at IS NULL"))
     for _ in range(2):
         users = CurrentUsers(spark, str(tmp_path))
         users.build(export.table("users_dump"))
@@ -156,7 +156,7 @@ def test_profiles_recover_from_a_stop_between_their_two_tables(spark, messy_dir,
     stopped.build(export.table("posts_dump"))
     monkeypatch.setattr(stopped.profiles, "merge", stop)
     with pytest.raises(InterruptedError):
-        stopped.update(export.table("posts_feed").where("batch_no = 5"))
+        stopped.update(export.table("posts_feed").where("batch_no = 5 AND exported_at IS NOT NULL"))
 
     for _ in range(2):
         restarted = CurrentProfiles(spark, str(tmp_path))

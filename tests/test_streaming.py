@@ -98,6 +98,12 @@ def test_centroids_take_each_batch_once_and_in_order(play):
     assert_same_rows(found, [(0, [0.5], 2), (1, [2.0], 1), (2, [9.0], 0)])
 
 
+def test_centroids_take_in_the_rest_of_a_batch(play):
+    first = [(1, 1, None, visit("a", 40))]
+    found = play(partial(FollowingCentroids, model=MODEL), first, [*first, (2, 1, None, visit("b", 10))])
+    assert found.first() == (0, [0.25], 2)
+
+
 def test_a_polling_job_picks_up_new_files(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = LiveProfiles(spark, f"{tmp_path}/job", 100 * np.eye(3))
