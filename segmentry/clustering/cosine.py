@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from segmentry.bounded import small_frame
 from segmentry.functions.vectors import double_sql
-from segmentry.operators.skew import lookup
+from segmentry.operators.skew import Lookup, lookup
 from segmentry.workspace import checkpoint
 
 # Similarities are added up as whole multiples of 1 / FIXED_POINT. Unlike sums of doubles, these do not depend
@@ -39,11 +39,12 @@ def cluster_by_cosine(counts: DataFrame, k: int, min_gain: float = 2e-3, max_pas
     would raise the total similarity by no more than the share ``min_gain``.
     """
     entries = _unit_vectors(checkpoint(counts))
-    scores = _score(entries, _leading_tags(entries, k), k)
+    by_tag, by_asker = Lookup(entries, "tag"), Lookup(entries, "user_id", "inner")
+    scores = _score(lookup(entries, _leading_tags(entries, k), "tag"), k)
     for _ in range(max_passes):
         labels = _labels(scores, k)
-        directions, similarity = _directions(entries, labels, k)
-        scores = _score(entries, directions, k)
+        directions, similarity = _directions(by_asker.join(labels), k)
+        scores = _score(by_tag.join(directions), k)
         if (scores.agg(F.sum("best")).first()[0] or 0.0) <= similarity * (1 + min_gain):
             break
     members = labels.join(scores.drop("cluster"), "user_id")
@@ -69,21 +70,17 @@ def _leading_tags(entries: DataFrame, k: int) -> DataFrame:
     return small_frame(entries.sparkSession, axes, "tag string, direction array<double>")
 
 
-def _score(entries: DataFrame, directions: DataFrame, k: int) -> DataFrame:
+def _score(directed: DataFrame, k: int) -> DataFrame:
     """Per asker, the ``similarities`` to all clusters, the ``best`` of them and its ``cluster``.
 
-    Equal vectors have the same ``fingerprint``.
+    ``directed`` has the entries with their tag's ``direction``. Equal vectors get the same ``fingerprint``.
     """
     unit = double_sql(FIXED_POINT)
     sums = [f"coalesce(sum(bigint(value * direction[{cluster}] * {unit})), 0) / {unit}" for cluster in range(k)]
-    scores = (
-        lookup(entries, directions, "tag")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_tags"),
-            F.bit_xor(F.xxhash64("tag", "value")).alias("fingerprint"),
-            F.expr(f"array({', '.join(sums)})").alias("similarities"),
-        )
+    scores = directed.groupBy("user_id").agg(
+        F.count("*").alias("n_tags"),
+        F.bit_xor(F.xxhash64("tag", "value")).alias("fingerprint"),
+        F.expr(f"array({', '.join(sums)})").alias("similarities"),
     )
     ranked = scores.withColumn("best", F.array_max("similarities"))
     return checkpoint(ranked.withColumn("cluster", F.array_position("similarities", F.col("best")).cast("int") - 1))
@@ -102,10 +99,9 @@ def _labels(scores: DataFrame, k: int) -> DataFrame:
     return scores.select("user_id", label.alias("cluster"))
 
 
-def _directions(entries: DataFrame, labels: DataFrame, k: int) -> tuple[DataFrame, float]:
+def _directions(labelled: DataFrame, k: int) -> tuple[DataFrame, float]:
     """Each cluster's summed vectors at length 1, and the members' total similarity, which is the sum of the lengths."""
     sums = ", ".join(f"sum(if(cluster = {cluster}, value, 0D))" for cluster in range(k))
-    labelled = lookup(entries, labels, "user_id", "inner")
     summed = checkpoint(labelled.groupBy("tag").agg(F.expr(f"array({sums})").alias("sums")))
     squares = summed.selectExpr(*[f"sum(pow(sums[{cluster}], 2D))" for cluster in range(k)]).first()
     lengths = [math.sqrt(square or 0.0) for square in squares]

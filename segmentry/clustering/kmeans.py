@@ -141,7 +141,7 @@ def _sequential_pass(
 
     Every step depends on the one before, which would take a scan per step. Instead, a scan also tries out the
     following steps as if the earlier ones turn out as forecast. Steps are accepted up to the first wrong forecast,
-    and the rest improve the forecast, so the result is exactly that of single steps.
+    and the rest improve the forecast, so the result is that of single steps.
     """
     new, done = forecast.copy(), 0
     while done < old.size:

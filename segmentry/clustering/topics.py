@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from segmentry.bounded import constant
 from segmentry.functions.tags import tag_set
 from segmentry.functions.vectors import double_sql, vector_sum
-from segmentry.operators.skew import lookup, top_per_group
+from segmentry.operators.skew import Lookup, lookup, top_per_group
 from segmentry.workspace import checkpoint
 
 # The uses that every topic is credited with for each tag, so that no tag rules a topic out.
@@ -53,11 +53,11 @@ def fit_topics(asked: DataFrame, k: int, tolerance: float = 2e-3, max_passes: in
     sets = checkpoint(distinct.withColumn("set_id", F.monotonically_increasing_id()))
     entries = sets.select("set_id", "n", F.explode_outer("tags").alias("tag"))
 
-    memberships = _first_memberships(entries, k)
+    by_tag, memberships = Lookup(entries, "tag"), _first_memberships(entries, k)
     priors, before = np.full(k, 1 / k), -math.inf
     for _ in range(max_passes):
         weights = _tag_weights(entries, memberships, k)
-        memberships = _memberships(entries, weights, priors)
+        memberships = _memberships(by_tag, weights, priors)
         likelihood, *sizes = memberships.agg(F.expr("sum(n * likelihood)"), *_topic_sums(k)).fillna(0.0).first()
         priors = (np.array(sizes) + SMOOTHING) / (sum(sizes) + k * SMOOTHING)
         if likelihood - before <= tolerance * abs(likelihood):
@@ -101,11 +101,11 @@ def _tag_weights(entries: DataFrame, memberships: DataFrame, k: int) -> DataFram
     return counts.selectExpr("tag", f"array({weights}) AS weights")
 
 
-def _memberships(entries: DataFrame, weights: DataFrame, priors: np.ndarray) -> DataFrame:
+def _memberships(by_tag: Lookup, weights: DataFrame, priors: np.ndarray) -> DataFrame:
     """Per tag set, its ``membership`` in each topic and its log ``likelihood``."""
     joint = [F.expr(f"coalesce(sum(logs[{topic}]), 0D)") + math.log(prior) for topic, prior in enumerate(priors)]
     logs = weights.select("tag", F.transform("weights", F.ln).alias("logs"))
-    scored = lookup(entries, logs, "tag").groupBy("set_id", "n").agg(F.array(*joint).alias("joint"))
+    scored = by_tag.join(logs).groupBy("set_id", "n").agg(F.array(*joint).alias("joint"))
     likelihood = "peak + ln(aggregate(joint, 0D, (odds, score) -> odds + exp(score - peak))) AS likelihood"
     membership = "transform(joint, score -> exp(score - likelihood)) AS membership"
     summed = scored.selectExpr("*", "array_max(joint) AS peak").selectExpr("*", likelihood)

@@ -181,8 +181,10 @@ class TrainingSet:
 
     @cached_property
     def _tasks(self) -> int:
-        worthwhile = math.ceil(self.size * self.width / MIN_VALUES_PER_TASK)
-        return max(1, min(worthwhile, self.distinct.rdd.getNumPartitions()))
+        partitions = self.distinct.rdd.getNumPartitions()
+        if partitions <= 1:
+            return 1
+        return max(1, min(partitions, math.ceil(self.size * self.width / MIN_VALUES_PER_TASK)))
 
     @cached_property
     def _rows(self) -> DataFrame:

@@ -87,7 +87,7 @@ def descend(vectors: np.ndarray, splits: list[tuple[int, np.ndarray]]) -> np.nda
 def posteriors(
     vectors: np.ndarray, priors: np.ndarray, means: np.ndarray, variances: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """(components, vectors) memberships in Gaussians with independent coordinates, and each vector's log-likelihood."""
+    """Memberships in Gaussians with independent coordinates, one row per component, and the log-likelihoods."""
     with np.errstate(divide="ignore"):
         constants = np.log(priors) - np.log(2 * np.pi * variances).sum(axis=1) / 2
     joint = constants[:, None] - squared_distances(vectors, means, 1 / variances) / 2

@@ -1,8 +1,8 @@
 """Arithmetic on ``array<double>`` columns.
 
-Short sums are written out term by term, which keeps them inside whole-stage code generation. The JVM does
-not compile a method of more than 8,000 bytes, so for a larger model that form gets many times slower,
-and wide models are measured by NumPy on Arrow batches instead. Both forms give the same bits.
+Short sums are written out term by term, which keeps them inside whole-stage code generation. The JVM does not
+compile a method of more than 8,000 bytes, so that form is many times slower for large models. Those are measured
+by NumPy on Arrow batches instead. Both forms give the same bits.
 
 Vector columns are passed by name, because long sums are assembled as SQL text.
 """

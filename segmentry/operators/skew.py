@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import Literal
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ MAX_HOT_KEYS = 1000
 # Spark trims each group before the shuffle only for limits up to this one.
 MAX_PUSHED_RANK = 1000
 
+JoinType = Literal["inner", "left"]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, and tell whether every executor can hold a copy."""
@@ -25,15 +28,37 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: Literal["inner", "left"] = "left") -> DataFrame:
-    """Join ``rows``, in which a key may repeat without limit, to a table with few rows per key.
+class Lookup:
+    """Joins ``rows``, in which a key may repeat without limit, to tables with few rows per key.
 
-    A table that is measured to be small is broadcast. Otherwise hot keys are salted. Both inputs can be read
-    twice, so they should be cheap to compute or checkpointed.
+    A table that is measured to be small is broadcast. Otherwise hot keys are salted. That choice is made for the
+    first table and kept, so later ones have to be of the same size, like the versions of a model during a fit.
+    Both inputs can be read twice, so they should be cheap to compute or checkpointed.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how, salts_per_key(rows, key))
+
+    def __init__(self, rows: DataFrame, key: str, how: JoinType = "left"):
+        self.rows = rows
+        self.key = key
+        self.how = how
+        self._is_small: bool | None = None
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """The rows with the columns of their key's table rows."""
+        if self._is_small is None:
+            self._is_small = fits_broadcast(table)
+        if self._is_small:
+            return self.rows.join(F.broadcast(table), self.key, self.how)
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return _salted(self.rows, self._salts).join(copies, [self.key, "_salt"], self.how).drop("_salt")
+
+    @cached_property
+    def _salts(self) -> Column:
+        return salts_per_key(self.rows, self.key)
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "left") -> DataFrame:
+    """A ``Lookup`` in a single table."""
+    return Lookup(rows, key, how).join(table)
 
 
 def salts_per_key(rows: DataFrame, key: str) -> Column:
@@ -50,12 +75,6 @@ def salts_per_key(rows: DataFrame, key: str) -> Column:
     return F.when(hashed.isin([row.hash for row in hot]), salts).otherwise(1)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: Literal["inner", "left"], salts: Column) -> DataFrame:
-    """Join on ``key``, dealing a key's rows out to ``salts`` copies of its table rows."""
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _salted(rows, salts).join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1. No task receives a whole group."""
 
