@@ -105,8 +105,8 @@ def _stream_profiles(spark: SparkSession, args: Namespace) -> None:
 
 def _plans() -> None:
     """List the ready-made analyses."""
-    for name, plan in catalogue().items():
-        print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+    lines = [f"{name}: {inspect.getdoc(plan).splitlines()[0]}\n" for name, plan in catalogue().items()]
+    print("".join(lines), end="")
 
 
 def _plan(spark: SparkSession, args: Namespace) -> None:

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from segmentry.bounded import constant
+
 MAX_BROADCAST_BYTES = 64 << 20
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 20_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 1000
 # Spark trims each group before the shuffle only for limits up to this one.
@@ -53,7 +55,17 @@ class Lookup:
 
     @cached_property
     def _salts(self) -> Column:
-        return salts_per_key(self.rows, self.key)
+        """For a row's key, the number of tasks that should share that key's rows; 1 for ordinary keys.
+
+        Only the most frequent keys are looked at. Any other key has under a thousandth of the rows.
+        """
+        hashed = F.xxhash64(self.key)
+        counts = self.rows.groupBy(hashed.alias("hash")).agg(F.count("*").alias("n"))
+        hot = counts.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
+        hashes = [row.hash for row in hot]
+        salts = constant([min(MAX_SALTS, math.ceil(row.n / ROWS_PER_SALT)) for row in hot], "array<int>")
+        place = F.array_position(constant(hashes, "array<bigint>"), hashed) - 1
+        return F.when(hashed.isin(hashes), salts[place]).otherwise(1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "left") -> DataFrame:
@@ -61,20 +73,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "left")
     return Lookup(rows, key, how).join(table)
 
 
-def salts_per_key(rows: DataFrame, key: str) -> Column:
-    """An expression over ``key`` for the number of tasks that should share its rows; 1 for ordinary keys.
-
-    Only the most frequent keys are looked at. Any other key has under a thousandth of the rows.
-    """
-    hashed = F.xxhash64(key)
-    counts = rows.groupBy(hashed.alias("hash")).agg(F.count("*").alias("n"))
-    hot = counts.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
-    if not hot:
-        return F.lit(1)
-    salts = min(MAX_SALTS, math.ceil(hot[0].n / ROWS_PER_SALT))
-    return F.when(hashed.isin([row.hash for row in hot]), salts).otherwise(1)
-
-
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1. No task receives a whole group."""
 

@@ -40,6 +40,12 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, hot):
     assert max(Counter(row[2] for row in joined).values()) < 400
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_table_is_joined_plainly_if_no_key_is_hot(spark):
+    table = spark.range(0, 20, 2).withColumn("half", F.col("id") / 2)
+    assert_same_rows(skew.lookup(spark.range(5), table, "id", "inner"), [(0, 0.0), (2, 1.0), (4, 2.0)])
+
+
 def test_a_table_is_measured_in_bytes_before_it_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     schema = "key string, tags array<string>"
