@@ -29,7 +29,7 @@ from segmentry.operators.users import (
 )
 from segmentry.sources.files import refuse_existing
 from segmentry.sources.layouts import TextLayout
-from segmentry.workspace import checkpoint, run_together
+from segmentry.workspace import run_together
 
 
 def store(rows: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
@@ -91,7 +91,7 @@ def screen_points(rows: DataFrame, width: int, folder: str) -> DataFrame:
 
 def derive_vocabulary(lines: DataFrame, path: str, size: int = 100) -> DataFrame:
     """Store the tags with the most askers as a new ``tag_vocabulary``. Returns them with their counts."""
-    tags = checkpoint(most_widespread_tags(questions(lines), size))
+    tags = most_widespread_tags(questions(lines), size)
     store(tags.select("tag_name", "slot"), path)
     return tags
 

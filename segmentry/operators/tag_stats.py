@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.bounded import small_frame
 from segmentry.functions.tags import tag_set
 from segmentry.operators.posts import question_tags
 from segmentry.operators.skew import lookup
@@ -23,10 +24,9 @@ def asker_tag_counts(asked: DataFrame) -> DataFrame:
 def most_widespread_tags(asked: DataFrame, count: int) -> DataFrame:
     """The ``count`` tags with the most askers as ``tag_name`` and ``slot``, with ``n_askers`` and ``n_questions``."""
     tags = asker_tag_counts(asked).groupBy("tag").agg(F.count("*").alias("n_askers"), F.sum("n").alias("n_questions"))
-    order = [F.desc("n_askers"), "tag"]
-    slot = F.row_number().over(Window.orderBy(*order)) - 1
-    leading = tags.orderBy(*order).limit(count)
-    return leading.select(F.col("tag").alias("tag_name"), slot.alias("slot"), "n_askers", "n_questions")
+    leading = tags.orderBy(F.desc("n_askers"), "tag").limit(count).collect()
+    rows = [(tag, slot, n_askers, n_questions) for slot, (tag, n_askers, n_questions) in enumerate(leading)]
+    return small_frame(asked.sparkSession, rows, "tag_name string, slot int, n_askers bigint, n_questions bigint")
 
 
 def cooccurring_tags(asked: DataFrame) -> DataFrame:
