@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,3 +135,28 @@ def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> tup
     for rows in slices(pending):
         choose(rows, squared_distances(candidates, queries[rows]))
     return chosen, distances
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches, put together until they have at least ``rows`` rows. The last table may have fewer."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def lowest_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one in the same component. Each column of ``ends`` is an edge."""
+    parents = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return parents

@@ -2,66 +2,62 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.skew import lookup
-from segmentry.workspace import checkpoint, written
+from segmentry.functions.kernels import gathered, lowest_reachable
+from segmentry.operators.skew import salted_join
+from segmentry.workspace import written
+
+EDGES_PER_PORTION = 1 << 19
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` at either end, ``a`` or ``b``, of an edge, a ``component`` id. Nodes are bigints.
 
-    Each task joins up the edges that it holds and sends every node to the lowest-ranked node that it can reach.
+    Each bounded portion of the edges sends its nodes to the lowest-ranked node that they can reach within it.
     Nodes sent to the same place are merged, and the rest of the graph goes again. Ranks are drawn anew in each
-    step, which shrinks any graph by a constant factor on average (Bögeholz et al., 2020).
+    step, which shrinks any graph by a constant factor on average (Bögeholz et al., 2020). A component's id is one
+    of its nodes.
     """
     components = None
+    edges = written(edges.select("a", "b"))
     for step in count():
-        proposals = _local_leaders(_ranked(edges, step))
-        leaders = checkpoint(proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
+        portions = max(1, math.ceil(edges.count() / EDGES_PER_PORTION))
+        proposals = _local_leaders(edges.coalesce(portions), step, EDGES_PER_PORTION)
+        leaders = written(proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
         if components is None:
             components = leaders.withColumnRenamed("leader", "component")
         else:
-            components = checkpoint(_follow(components, leaders, "component"))
-        edges = written(_follow(_follow(edges, leaders, "a"), leaders, "b").where("a != b"))
-        if edges.isEmpty():
+            components = written(_follow(components, leaders, "component"))
+        if portions == 1:
             return components
-
-
-def _ranked(edges: DataFrame, step: int) -> DataFrame:
-    """The distinct edges, with each end's rank in this step before the end itself."""
-    distinct = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return distinct.selectExpr(f"xxhash64({step}, a) AS rank_a", "a", f"xxhash64({step}, b) AS rank_b", "b")
+        merged = _follow(_follow(edges, leaders, "a"), leaders, "b").where("a != b")
+        edges = written(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in a column by their leaders. A node whose component is finished has none, and stays."""
-    led = lookup(rows, leaders.toDF(column, "leader"), column)
+    led = salted_join(rows, leaders.toDF(column, "leader"), column)
     return led.withColumn(column, F.coalesce("leader", column)).select(rows.columns)
 
 
-def _local_leaders(ranked: DataFrame) -> DataFrame:
-    """Per task and ``node``, the lowest-ranked ``leader`` that the task's own edges reach, by union-find."""
+def _local_leaders(edges: DataFrame, step: int, portion_size: int) -> DataFrame:
+    """Per portion and ``node``, the ``leader`` with the lowest ``rank`` that the portion's own edges reach."""
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[tuple[int, int], tuple[int, int]] = {}
-
-        def root(node: tuple[int, int]) -> tuple[int, int]:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
-        for batch in batches:
-            for rank_a, a, rank_b, b in zip(*batch.to_pydict().values()):
-                low, high = sorted([root((rank_a, a)), root((rank_b, b))])
-                parents[high] = low
-        if parents:
-            ranks, leaders = zip(*map(root, parents))
-            yield pa.record_batch({"node": [node for _, node in parents], "rank": ranks, "leader": leaders})
-
+        for portion in gathered(batches, portion_size):
+            ends, end_ranks = np.array([column.to_numpy() for column in portion.columns]).reshape(2, -1)
+            ranks, firsts, places = np.unique(end_ranks, return_index=True, return_inverse=True)
+            nodes, lowest = ends[firsts], lowest_reachable(places.reshape(2, -1), len(ranks))
+            yield pa.record_batch({"node": nodes, "rank": ranks[lowest], "leader": nodes[lowest]})
+
+    # For a given step this hash of a bigint is one-to-one, so no two nodes share a rank.
+    ranked = edges.selectExpr("a", "b", f"xxhash64({step}, a) AS rank_a", f"xxhash64({step}, b) AS rank_b")
     return ranked.mapInArrow(join_up, "node bigint, rank bigint, leader bigint")

@@ -10,7 +10,7 @@ from typing import Literal
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from segmentry.bounded import constant
 
@@ -50,6 +50,10 @@ class Lookup:
             self._is_small = fits_broadcast(table)
         if self._is_small:
             return self.rows.join(F.broadcast(table), self.key, self.how)
+        return self.salted_join(table)
+
+    def salted_join(self, table: DataFrame) -> DataFrame:
+        """Like ``join``, without asking whether the table is small."""
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return _salted(self.rows, self._salts).join(copies, [self.key, "_salt"], self.how).drop("_salt")
 
@@ -73,6 +77,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "left")
     return Lookup(rows, key, how).join(table)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "left") -> DataFrame:
+    """A ``lookup`` in a table that grows with the rows, so that measuring it would be wasted."""
+    return Lookup(rows, key, how).salted_join(table)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1. No task receives a whole group."""
 
@@ -107,9 +116,10 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
     """Add a ``_salt`` below ``salts``. It is not random, so a retried task sends each row the same way.
 
-    Hashing the partition along with the row also spreads rows that are equal.
+    Hashing the partition along with the row also spreads rows that are equal. Maps cannot be hashed.
     """
-    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), salts))
+    hashable = [f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type]
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:
@@ -118,7 +128,7 @@ def _bytes(value: Column, data_type: DataType) -> Column:
         content = sum((_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0))
     elif isinstance(data_type, ArrayType):
         content = F.aggregate(value, F.lit(8), lambda total, item: total + _bytes(item, data_type.elementType))
-    elif isinstance(data_type, StringType):
+    elif isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     else:
         return F.lit(8)
