@@ -41,9 +41,9 @@ class SubsequenceKernel:
     A string's start and end count as characters. With gaps bounded, the work is linear in the string's length.
     """
 
-    lengths: tuple[int, ...] = (3, 4, 5)
-    max_gaps: int = 2
-    decay: float = 0.7
+    lengths: tuple[int, ...] = (3, 4)
+    max_gaps: int = 3
+    decay: float = 0.9
 
     def embed(self, strings: pa.Array) -> Subsequences:
         """Vectors whose inner products are the kernel, for one of the ``portions`` of some strings."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +32,21 @@ LABEL_NOISE = 0.02
 STEM_LENGTHS = (4, 5, 6, 7)
 SHORTEST_SPELLED_OUT = 3
 SENTENCE_END = r"[.!?]\s|\n"
+# Training ends when no further clean span comes as near to the boundary as this.
+SAFE_MARGIN = -0.3
 # Stands for any inserted character in training. No span holds it.
 FILLER = "_"
 
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """How to train. Each of the ``passes`` adds the ``rivals_per_pass`` clean spans that look most toxic so far."""
+    """How to train. Each pass adds, as rivals, at most ``rivals_per_pass`` of the clean spans that look most toxic."""
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 768
     max_witnesses: int = 512
     rivals_per_pass: int = 1000
-    passes: int = 3
+    max_passes: int = 8
     cost: float = 30.0
 
 
@@ -133,8 +136,8 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> LabelledSentences:
 def train_on_sentences(sentences: LabelledSentences, options: ToxicityOptions) -> StringMachine | None:
     """Separate the witness of each toxic sentence, its most telling span, from all spans of the clean sentences.
 
-    Few clean spans come near the margin. Those are searched for after each fit and join the next one as rivals.
-    The landmarks are the witnesses and the closest rivals.
+    Few clean spans come near the margin. Those are searched for after each fit and join the next one as rivals,
+    until no new one turns up. The landmarks are the witnesses and the closest rivals.
     """
     spans = sentences.spans
     evidence = sentences.evidence[spans.codes]
@@ -143,7 +146,8 @@ def train_on_sentences(sentences: LabelledSentences, options: ToxicityOptions) -
     witnesses = np.argsort(-votes, kind="stable")[: min(np.count_nonzero(votes), options.max_witnesses)]
     if not len(witnesses):
         return None
-    insults, shares = _with_insertions(spans.vocabulary.take(witnesses).to_pylist())
+    trust = np.sqrt(votes[witnesses] / votes[witnesses].mean())
+    insults, shares = _with_insertions(spans.vocabulary.take(witnesses).to_pylist(), trust)
     clean = spans.vocabulary.take(np.setdiff1d(spans.codes[np.repeat(sentences.clean, spans.counts)], witnesses))
 
     def fit_against(rivals: np.ndarray) -> StringMachine:
@@ -153,11 +157,17 @@ def train_on_sentences(sentences: LabelledSentences, options: ToxicityOptions) -
         landmarks = pa.concat_arrays([spans.vocabulary.take(witnesses), clean.take(rivals)])[: options.landmarks]
         return fit_machine(options.kernel, strings, signs, costs, landmarks)
 
-    machine = fit_against(np.arange(0))
-    highest = np.full(len(clean), -np.inf)
-    for done in range(1, options.passes + 1):
-        highest = np.maximum(highest, machine.margins(clean))
-        machine = fit_against(np.argsort(-highest, kind="stable")[: done * options.rivals_per_pass])
+    rivals, highest = np.arange(0), np.full(len(clean), -np.inf)
+    machine = fit_against(rivals)
+    for _ in range(options.max_passes):
+        margins = machine.margins(clean)
+        highest = np.maximum(highest, margins)
+        margins[rivals] = -np.inf
+        if not (margins > SAFE_MARGIN).any():
+            break
+        closest = np.argsort(-margins, kind="stable")[: options.rivals_per_pass]
+        rivals = np.append(rivals, closest[margins[closest] > -1])
+        machine = fit_against(rivals[np.argsort(-highest[rivals], kind="stable")])
     return machine
 
 
@@ -194,18 +204,22 @@ def _repeats_earlier_texts(texts: pa.Array) -> np.ndarray:
 def _evidence(vocabulary: pa.Array, holders: np.ndarray, held: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Per span, the log-likelihood ratio of being an insult against being spread over the texts by chance.
 
-    Text ``holders[i]`` has span ``held[i]``. A span that no clean text has may borrow the evidence of its stem.
+    Text ``holders[i]`` has span ``held[i]``. A span that no clean text has gains what its stem has over the
+    stem's best span: much in a family of inflections, and nothing for a mere look-alike of one insult.
     """
     chance = (is_toxic[holders].sum() + 1) / (len(holders) + 2)
     per_text = np.log(np.where(is_toxic, (1 - LABEL_NOISE) / chance, LABEL_NOISE / (1 - chance)))
     evidence = np.bincount(held, per_text[holders], len(vocabulary))
     is_never_clean = np.bincount(held[~is_toxic[holders]], minlength=len(vocabulary)) == 0
+    borrowed = np.zeros(len(vocabulary))
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode().indices.to_numpy()
         stem_holders, stems_held = _distinct_pairs(holders, stems[held])
-        borrowed = np.bincount(stems_held, per_text[stem_holders], len(vocabulary))[stems]
-        evidence = np.where(is_never_clean, np.maximum(evidence, borrowed), evidence)
-    return evidence
+        best = np.zeros(len(vocabulary))
+        np.maximum.at(best, stems, evidence)
+        pooled = np.bincount(stems_held, per_text[stem_holders], len(vocabulary))
+        borrowed = np.maximum(borrowed, (pooled - best)[stems])
+    return evidence + borrowed * is_never_clean
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,11 +227,13 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(pairs[equal_runs(pairs)[0]], 1 << 32)
 
 
-def _with_insertions(insults: list[str], most: int = 8) -> tuple[pa.Array, np.ndarray]:
-    """Each insult at weight 1, and with a filler at up to ``most`` evenly spread places, at weight 1 together."""
+def _with_insertions(insults: list[str], weights: np.ndarray, places: int = 8) -> tuple[pa.Array, np.ndarray]:
+    """Each insult at its weight, and some forms of it with one or two fillers at as much together."""
     strings, shares = [], []
-    for insult in insults:
-        places = np.unique(np.linspace(0, len(insult), most).round().astype(int))
-        strings += [insult, *(insult[:place] + FILLER + insult[place:] for place in places)]
-        shares += [1.0] + [1 / len(places)] * len(places)
+    for insult, weight in zip(insults, weights):
+        third, half = len(insult) // 3, len(insult) // 2
+        single = np.unique(np.linspace(0, len(insult), places).round().astype(int))
+        cuts = [*zip(single), (half, half), (third, len(insult) - third)]
+        strings += [insult, *(FILLER.join(insult[a:b] for a, b in pairwise([0, *cut, None])) for cut in cuts)]
+        shares += [weight] + [weight / len(cuts)] * len(cuts)
     return pa.array(strings), np.array(shares)
