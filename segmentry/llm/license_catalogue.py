@@ -21,7 +21,7 @@ class Rule(NamedTuple):
 
 
 def _version(number: str) -> str:
-    return "(?: license)?(?: version | v ?| )?" + number.replace(".", r"\.").replace(r"\.0", r"(?:\.0)?")
+    return "(?: license)?(?: version | ?v ?| )?" + number.replace(".", r"\.").replace(r"\.0", r"(?:\.0)?")
 
 
 # Ways to say that a work is under the licence whose name follows.
@@ -96,7 +96,7 @@ NAMED = {
 # The telling words of sentences from the licences' own texts and from notices.
 CLAUSES = {
     "all-rights-reserved": "all rights reserved",
-    "or-later": "(?:or at your option any|or any|or) later(?= version|$)",
+    "or-later": r"or (?:at your option )?any later version|(?<![a-z] )or later",
     "public-domain": "(?<!not )(?:released|dedicated|placed) (?:into|to|in) the public domain",
     "unlicense-freedom": "anyone is free to copy modify publish use compile sell or distribute this software",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy of this software",

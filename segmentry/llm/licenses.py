@@ -46,7 +46,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
 
 def _sentence_ids(lowered: Column) -> Column:
-    """The ids of a text's sentences. One that is not known gives ``?``, and several run together give all theirs."""
+    """The ids of a text's sentences, skipping list markers. An unknown one gives ``?``; several in one give all."""
     names = "|".join(pattern for _, pattern in NAMED.values())
     any_known = f"(?<![^ ])(?:{GRANT}(?:{names})|{'|'.join(CLAUSES.values())}){END_OF_WORD}"
     patterns = {f"under-{name}": f"{GRANT}(?:{pattern})" for name, (_, pattern) in NAMED.items()} | CLAUSES
@@ -62,7 +62,8 @@ def _sentence_ids(lowered: Column) -> Column:
         return F.when(F.size(parts) > 0, F.transform(parts, identify)).otherwise(F.array(F.lit(UNKNOWN)))
 
     sentences = F.when(_has_cue(lowered), F.split(lowered, SENTENCE_END)).otherwise(F.array())
-    return F.flatten(F.transform(F.transform(sentences, known_parts), ids))
+    worded = F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}{2}"))
+    return F.flatten(F.transform(F.transform(worded, known_parts), ids))
 
 
 def _match_rules(ids: Column | str, rules: Sequence[Rule]) -> Column:
