@@ -22,6 +22,7 @@ from segmentry.jobs.segmentation import (
     Segmentation,
     cluster_askers,
     cluster_users,
+    saved_activity_model,
 )
 from segmentry.operators.users import AS_OF
 from segmentry.plans import catalogue
@@ -68,9 +69,15 @@ def _import_models(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Bundle one saved activity model with the scaling of its dump, for scoring and streaming."""
-    centroids = read_model(LAYOUTS[args.layout](spark, args.models), args.mask, args.k)
-    ActivityModel.scaled_to(read_dump(spark, args.dump), args.mask, centroids, args.as_of).save(spark, args.output)
+    """Bundle one saved activity model with the scaling that it was fitted under, for scoring and streaming."""
+    layout = LAYOUTS[args.layout](spark, args.models)
+    model = saved_activity_model(layout, args.mask, args.k)
+    if model is None:
+        if not args.dump:
+            raise ValueError("this model was saved without its scaling; give the --dump that it was fitted to")
+        centroids = read_model(layout, args.mask, args.k)
+        model = ActivityModel.scaled_to(read_dump(spark, args.dump), args.mask, centroids, args.as_of)
+    model.save(spark, args.output)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -86,6 +93,8 @@ def _stream_posts(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_users(spark: SparkSession, args: Namespace) -> None:
     """Keep each account's segment, or the centroids themselves, current from a users feed."""
+    if args.result == "centroids" and args.files_per_trigger:
+        raise ValueError("--files-per-trigger could cut a batch into several updates, which changes the centroids")
     job = USER_STREAMS[args.result](spark, args.output, ActivityModel.load(spark, args.model))
     _run(job, stream_feed, args)
 
@@ -173,7 +182,8 @@ def _parser() -> ArgumentParser:
     askers.add_argument("--legacy-profiles", action="store_true", help="merge questions the order-dependent way")
 
     command(_import_models, "models output")
-    publish = command(_publish, "dump models output", layout, as_of)
+    publish = command(_publish, "models output", layout, as_of)
+    publish.add_argument("--dump", help="with --as-of, gives the scaling of a model that was saved without one")
     publish.add_argument("--mask", required=True)
     publish.add_argument("--k", type=int, required=True)
     command(_score, "model feed output")

@@ -9,16 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.clustering.kmeans import measure
+from segmentry.clustering.convergence import Outcome
+from segmentry.clustering.kmeans import DEFAULT_STOP, StopRule, measure, shift
 from segmentry.clustering.projection import Spread
 from segmentry.clustering.seeding import vectors_of
 from segmentry.clustering.training import Totals, TrainingSet
 from segmentry.functions.kernels import cluster_totals, descend, moments, to_matrix
 
-MAX_PASSES_PER_SPLIT = 10
-# A split is good enough when a pass lowers its cost by less than this share.
-MIN_IMPROVEMENT = 2e-3
-
 
 @dataclass(frozen=True, eq=False)
 class Node:
@@ -49,6 +46,8 @@ class Tree:
     def __init__(self, root: Node):
         self.nodes = [root]
         self.splits: list[tuple[int, np.ndarray]] = []
+        self.outcome = Outcome(0, converged=True)
+        """The passes of all splits that were tried, and whether each of them converged."""
 
     def divide(self, node: int, split: Split) -> list[int]:
         """Give a leaf two children, and return their numbers."""
@@ -68,13 +67,18 @@ class Tree:
         return points.withColumn("path", path("features"))
 
 
-def grow_tree(training: TrainingSet, leaves: int) -> Tree:
-    """Split the leaf that gains most until there are ``leaves`` of them, or one per distinct vector."""
+def grow_tree(training: TrainingSet, leaves: int, stop: StopRule = DEFAULT_STOP) -> Tree:
+    """Split the leaf that gains most until there are ``leaves`` of them, or one per distinct vector.
+
+    Each split is a fit of two means, which ends by ``stop``.
+    """
     everything = measure(training, np.zeros((1, training.width)))
     tree = Tree(Node("", everything.sizes[0], everything.means[0]))
     prospects, unexplored = {}, [0]
     while len(tree.splits) + 1 < leaves:
-        prospects |= _two_means(training, tree, unexplored)
+        splits, outcome = _two_means(training, tree, unexplored, stop)
+        tree.outcome = Outcome(tree.outcome.passes + outcome.passes, tree.outcome.converged and outcome.converged)
+        prospects |= splits
         if not prospects:
             break
         best = max(prospects, key=lambda node: prospects[node].gain)
@@ -82,7 +86,7 @@ def grow_tree(training: TrainingSet, leaves: int) -> Tree:
     return tree
 
 
-def _two_means(training: TrainingSet, tree: Tree, nodes: list[int]) -> dict[int, Split]:
+def _two_means(training: TrainingSet, tree: Tree, nodes: list[int], stop: StopRule) -> tuple[dict[int, Split], Outcome]:
     """A split with points on both sides for each of these leaves that has two distinct vectors."""
     best = _try_splits(training, tree, _across_main_axis(training, tree, nodes))
     for node in set(nodes) - set(best):
@@ -91,14 +95,16 @@ def _two_means(training: TrainingSet, tree: Tree, nodes: list[int]) -> dict[int,
         if len(two) == 2:
             best |= _try_splits(training, tree, {node: vectors_of(two)})
 
-    improving = list(best)
-    for _ in range(MAX_PASSES_PER_SPLIT - 1):
-        if not improving:
-            break
-        moved = _try_splits(training, tree, {node: best[node].totals.means for node in improving})
-        improving = [node for node in moved if moved[node].totals.cost < best[node].totals.cost * (1 - MIN_IMPROVEMENT)]
+    def still_moving(splits: dict[int, Split]) -> dict[int, np.ndarray]:
+        means = {node: split.totals.means for node, split in splits.items()}
+        return {node: means[node] for node in means if shift(splits[node].centres, means[node]) >= stop.tolerance}
+
+    passes, moving = 1, still_moving(best)
+    while moving and passes < stop.max_passes:
+        moved = _try_splits(training, tree, moving)
+        passes, moving = passes + 1, still_moving(moved)
         best |= moved
-    return best
+    return best, Outcome(passes, converged=not moving).reported("a split of the tree")
 
 
 def _across_main_axis(training: TrainingSet, tree: Tree, nodes: list[int]) -> dict[int, np.ndarray]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import small_frame
+from segmentry.clustering.convergence import NOT_STARTED, GainRule, Outcome
 from segmentry.functions.vectors import double_sql
 from segmentry.operators.skew import Lookup, lookup
 from segmentry.workspace import checkpoint
@@ -20,6 +21,7 @@ from segmentry.workspace import checkpoint
 # Similarities are added up as whole multiples of 1 / FIXED_POINT. Unlike sums of doubles, these do not depend
 # on the order of the rows, so equal vectors always choose the same cluster.
 FIXED_POINT = 2.0**60
+COSINE_STOP = GainRule(min_gain=2e-3)
 
 
 @dataclass(frozen=True)
@@ -30,28 +32,31 @@ class CosineClusters:
     """``user_id``, ``n_tags``, ``cluster`` and the ``similarity`` to the sum of the cluster's vectors."""
     tag_weights: DataFrame
     """``cluster``, ``tag`` and ``weight``: the non-zero coordinates of that sum, scaled to length 1."""
+    outcome: Outcome
 
 
-def cluster_by_cosine(counts: DataFrame, k: int, min_gain: float = 2e-3, max_passes: int = 100) -> CosineClusters:
+def cluster_by_cosine(counts: DataFrame, k: int, stop: GainRule = COSINE_STOP) -> CosineClusters:
     """Divide askers into ``k`` clusters. ``counts`` has one row per ``user_id`` and ``tag``, with a count ``n``.
 
-    The fit starts from the k weightiest tags, and stops when moving every asker to their most similar cluster
-    would raise the total similarity by no more than the share ``min_gain``.
+    The fit starts from the k weightiest tags, and a pass's gain is the share by which moving every asker to their most
+    similar cluster would raise the total similarity.
     """
     entries = _unit_vectors(checkpoint(counts))
     by_tag, by_asker = Lookup(entries, "tag"), Lookup(entries, "user_id", "inner")
     scores = _score(lookup(entries, _leading_tags(entries, k), "tag"), k)
-    for _ in range(max_passes):
+    outcome = NOT_STARTED
+    while not stop.ends(outcome):
         labels = _labels(scores, k)
         directions, similarity = _directions(by_asker.join(labels), k)
         scores = _score(by_tag.join(directions), k)
-        if (scores.agg(F.sum("best")).first()[0] or 0.0) <= similarity * (1 + min_gain):
-            break
+        reachable = scores.agg(F.sum("best")).first()[0] or 0.0
+        outcome = Outcome(outcome.passes + 1, reachable <= similarity * (1 + stop.min_gain))
     members = labels.join(scores.drop("cluster"), "user_id")
     weights = directions.select("tag", F.posexplode("direction").alias("cluster", "weight")).where("weight > 0")
     return CosineClusters(
         members.select("user_id", "n_tags", "cluster", F.expr("similarities[cluster]").alias("similarity")),
         weights.select("cluster", "tag", "weight"),
+        outcome.reported("cosine clustering"),
     )
 
 

@@ -28,24 +28,54 @@ from segmentry.workspace import checkpoint, written
 
 # The number of cells around a cell grows exponentially with the width.
 MAX_WIDTH = 4
+RADII_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Cells whose diagonal is just under ``radius``."""
+    """Cells whose diagonal is just under ``radius``.
+
+    A whole number of cells spans a block, whose edge is a power of two. Dividing by that is exact, so a coordinate's
+    cell is right however large it is.
+    """
 
     width: int
     radius: float
 
     @property
-    def side(self) -> float:
-        """The edge of a cell, with a margin for rounding."""
-        return self.radius / math.sqrt(self.width) * 0.999
+    def block(self) -> float:
+        """The edge of a block."""
+        return 2.0 ** math.ceil(math.log2(RADII_PER_BLOCK * self.radius))
+
+    @property
+    def cells_per_block(self) -> int:
+        """Along one edge, with a margin for rounding."""
+        return math.ceil(self.block * math.sqrt(self.width) / (0.999 * self.radius))
 
-    def cell(self, vector: str = "features", level: int = 0) -> Column:
-        """The cell of a vector column. Each level halves the cells of the one before."""
-        side = double_sql(self.side / 2**level)
-        return F.array(*[F.expr(f"floor({value} / {side})") for value in coordinates(vector, self.width)])
+    @property
+    def side(self) -> float:
+        """The edge of a cell."""
+        return self.block / self.cells_per_block
+
+    def cell(self, vector: str = "features") -> Column:
+        """The cell of a vector column, as its ``place`` along each axis.
+
+        Where doubles lie more than a block apart, neighbours have equal coordinates. Such ``far`` coordinates name
+        their cell themselves, because their place would not fit a bigint.
+        """
+        places, far = [], []
+        for value in map(F.expr, coordinates(vector, self.width)):
+            is_far = F.abs(value) >= self.block * 2.0**53
+            place = (value / self.block).cast("bigint") * self.cells_per_block + F.floor(self._in_block(value))
+            places.append(F.when(is_far, 0).otherwise(place))
+            far.append(F.when(is_far, value).otherwise(0.0))
+        return F.struct(F.array(*places).alias("place"), F.array(*far).alias("far"))
+
+    def part(self, level: int, vector: str = "features") -> Column:
+        """The part of its cell that a vector is in. At level 0 that is the cell, and each level halves the parts."""
+        inside = [self._in_block(value) for value in map(F.expr, coordinates(vector, self.width))]
+        halves = [F.floor(F.least((at - F.floor(at)) * 2.0**level, F.lit(2.0**level - 1))) for at in inside]
+        return F.struct(self.cell(vector).alias("cell"), F.array(*halves).alias("halves"))
 
     def reach(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``cell`` that could hold a neighbour of a point in the row's own cell."""
@@ -56,8 +86,8 @@ class Grid:
             if math.hypot(*(max(abs(cells) - 1, 0) for cells in step)) * self.side <= self.radius
         ]
         stepped = rows.withColumn("step", F.explode(constant(steps, "array<array<int>>")))
-        moved = F.array(*[F.expr(f"cell[{dim}] + step[{dim}]") for dim in range(self.width)])
-        return stepped.withColumn("cell", moved).drop("step")
+        moved = F.array(*[F.expr(f"cell.place[{dim}] + step[{dim}]") for dim in range(self.width)])
+        return stepped.withColumn("cell", F.struct(moved.alias("place"), "cell.far")).drop("step")
 
     def are_neighbours(self, left: str, right: str) -> Column:
         """Whether two vector columns are within the radius of each other."""
@@ -72,6 +102,10 @@ class Grid:
             F.array(*[F.min_by(value, "id") for value in values]).alias("sample"),
         ).alias("box")
 
+    def _in_block(self, value: Column) -> Column:
+        """How many cells a coordinate lies from the end of its block that faces the origin."""
+        return value % self.block / self.block * self.cells_per_block
+
 
 def density_clusters(points: DataFrame, width: int, id_column: str, radius: float, min_points: int) -> DataFrame:
     """Add each point's ``role``, which is core, border or noise, and its ``segment``.
@@ -148,10 +182,10 @@ def _compare_boxes(pairs: DataFrame, grid: Grid) -> DataFrame:
 
 def _subdivide(pairs: DataFrame, sites: DataFrame, grid: Grid, level: int) -> DataFrame:
     """Replace each pair of boxes by the pairs of their occupied parts at this level, at most ``2 ** width`` a side."""
-    pairs = pairs.withColumns({f"parent_{side}": grid.cell(f"in_{side}", level - 1) for side in "ab"})
+    pairs = pairs.withColumns({f"parent_{side}": grid.part(level - 1, f"in_{side}") for side in "ab"})
     wanted = pairs.select(F.explode(F.array("parent_a", "parent_b")).alias("parent")).distinct()
-    inside = lookup(sites.withColumn("parent", grid.cell(level=level - 1)), wanted, "parent", "inner")
-    parts = inside.groupBy("parent", grid.cell(level=level)).agg(grid.box()).select("parent", "box")
+    inside = lookup(sites.withColumn("parent", grid.part(level - 1)), wanted, "parent", "inner")
+    parts = inside.groupBy("parent", grid.part(level)).agg(grid.box()).select("parent", "box")
     return pairs.join(parts.toDF("parent_a", "box_a"), "parent_a").join(parts.toDF("parent_b", "box_b"), "parent_b")
 
 

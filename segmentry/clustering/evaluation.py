@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant, small_frame
+from segmentry.clustering.kmeans import measure_each_k
 from segmentry.clustering.labelling import assign_each_k
-from segmentry.clustering.training import ModelKey, Totals, TrainingSet
+from segmentry.clustering.training import Totals
 from segmentry.functions.vectors import distance, distances_to, nearest
 
 
@@ -35,22 +36,22 @@ def variance_ratio(totals: Totals, centroids: np.ndarray) -> float:
     return (total_cost(totals, centroids) - within) / (k - 1) * (n - k) / within
 
 
-def silhouettes(training: TrainingSet, models: Mapping[int, np.ndarray]) -> DataFrame:
+def silhouettes(points: DataFrame, models: Mapping[int, np.ndarray]) -> DataFrame:
     """The size ``n`` and mean ``silhouette`` of each non-empty ``cluster`` of the models, which are keyed by ``k``.
 
     Distances are squared. A point's mean squared distance to a cluster's points is its squared distance to
     their mean plus their variance, so the score is exact without comparing any two points.
     """
+    totals_by_k = measure_each_k(points, models)
+    variances = _mean_powers_of_distance(points, models, totals_by_k, power=2)
     views = []
-    for k, totals in _totals_by_k(training, models).items():
-        variances = costs_about_means(totals, models[k]) / np.maximum(totals.weights, 1)
-        known = [float(variance) if size else None for variance, size in zip(variances, totals.sizes)]
+    for k, totals in totals_by_k.items():
         views.append(
             F.struct(
                 F.lit(k).alias("k"),
                 nearest(models[k])["cluster"].alias("cluster"),
                 distances_to(totals.means).alias("to_means"),
-                constant(known, "array<double>").alias("variances"),
+                constant([variances.get((k, cluster)) for cluster in range(k)], "array<double>").alias("variances"),
                 constant(totals.sizes, "array<bigint>").alias("sizes"),
             )
         )
@@ -58,31 +59,25 @@ def silhouettes(training: TrainingSet, models: Mapping[int, np.ndarray]) -> Data
         f"if(cluster = {other}, NULL, pow(get(to_means, {other}), 2D) + get(variances, {other}))"
         for other in range(max(models))
     ]
-    measured = training.distinct.select("weight", F.inline(F.array(*views))).selectExpr(
+    measured = points.select(F.inline(F.array(*views))).selectExpr(
         "k",
         "cluster",
-        "weight",
         "sizes[cluster] AS n",
         "try_divide((pow(to_means[cluster], 2D) + variances[cluster]) * n, n - 1) AS own",
         f"least(NULL, {', '.join(to_others)}) AS other",
     )
     score = F.coalesce(F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other")), F.lit(0.0))
-    return measured.groupBy("k", "cluster", "n").agg((F.sum(F.col("weight") * score) / F.col("n")).alias("silhouette"))
+    return measured.groupBy("k", "cluster", "n").agg(F.avg(score).alias("silhouette"))
 
 
-def separation(training: TrainingSet, models: Mapping[int, np.ndarray]) -> DataFrame:
+def separation(points: DataFrame, models: Mapping[int, np.ndarray]) -> DataFrame:
     """For each non-empty cluster, its ``scatter`` and the ``rival`` with which it has the greatest ``overlap``.
 
     Scatter is the mean distance of a cluster's points to their mean. Overlap is the sum of two scatters over
     the distance between the means; averaging its maximum over the clusters gives the Davies-Bouldin index.
     """
-    totals = _totals_by_k(training, models)
-    means = [totals[k].means.tolist() if k in models else [] for k in range(max(models) + 1)]
-    labelled = assign_each_k(training.distinct, models).withColumn(
-        "mean", constant(means, "array<array<array<double>>>")[F.col("k")][F.col("cluster")]
-    )
-    scatter = F.sum(F.col("weight") * distance("features", "mean", training.width)) / F.sum("weight")
-    scatters = {(k, cluster): value for k, cluster, value in labelled.groupBy("k", "cluster").agg(scatter).collect()}
+    totals = measure_each_k(points, models)
+    scatters = _mean_powers_of_distance(points, models, totals, power=1)
 
     rows = []
     for (k, cluster), own in sorted(scatters.items()):
@@ -94,9 +89,15 @@ def separation(training: TrainingSet, models: Mapping[int, np.ndarray]) -> DataF
         rival = max(overlaps, key=overlaps.get, default=None)
         rows.append((k, cluster, totals[k].sizes[cluster], own, rival, overlaps.get(rival)))
     schema = "k int, cluster int, n bigint, scatter double, rival int, overlap double"
-    return small_frame(training.distinct.sparkSession, rows, schema)
+    return small_frame(points.sparkSession, rows, schema)
 
 
-def _totals_by_k(training: TrainingSet, models: Mapping[int, np.ndarray]) -> dict[int, Totals]:
-    totals = training.totals({ModelKey(name=k): centroids for k, centroids in models.items()})
-    return {key.name: found for key, found in totals.items()}
+def _mean_powers_of_distance(
+    points: DataFrame, models: Mapping[int, np.ndarray], totals: Mapping[int, Totals], power: int
+) -> dict[tuple[int, int], float]:
+    """Per k and non-empty cluster, measured from its own mean, so that a far centroid costs no precision."""
+    means = [totals[k].means.tolist() if k in models else [] for k in range(max(models) + 1)]
+    own_mean = constant(means, "array<array<array<double>>>")[F.col("k")][F.col("cluster")]
+    clusters = assign_each_k(points, models).withColumn("mean", own_mean).groupBy("k", "cluster")
+    apart = distance("features", "mean", len(means[-1][0]))
+    return {(k, cluster): value for k, cluster, value in clusters.agg(F.avg(apart**power)).collect()}

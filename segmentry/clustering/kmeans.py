@@ -10,7 +10,7 @@ import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from segmentry.clustering.labelling import assign
+from segmentry.clustering.labelling import assign, assign_each_k
 from segmentry.clustering.training import ModelKey, Totals, TrainingSet
 from segmentry.functions.vectors import coordinates
 
@@ -124,16 +124,27 @@ def measure_all(training: TrainingSet, models: Mapping[ModelKey, Model]) -> dict
     return training.totals({key: model.centroids for key, model in models.items()})
 
 
-def measure_points(points: DataFrame, centroids: np.ndarray) -> Totals:
+def measure_points(points: DataFrame, centroids: np.ndarray, weight: str = "1D") -> Totals:
     """``measure`` straight on a table of points, for when a single pass does not repay a training set."""
     k, width = centroids.shape
-    clusters = assign(points, centroids).groupBy("cluster").agg(Totals.aggregate(coordinates("features", width)))
+    sums = Totals.aggregate(coordinates("features", width), weight)
+    clusters = assign(points, centroids).groupBy("cluster").agg(sums)
     found = np.zeros((k, width + 2))
     for cluster, totals in clusters.collect():
         found[cluster] = totals
     return Totals.from_matrix(found)
 
 
+def measure_each_k(points: DataFrame, models: Mapping[int, np.ndarray]) -> dict[int, Totals]:
+    """``measure_points`` for several models, keyed by their k, in one scan."""
+    width = next(iter(models.values())).shape[1]
+    sums = Totals.aggregate(coordinates("features", width))
+    found = {k: np.zeros((k, width + 2)) for k in models}
+    for k, cluster, totals in assign_each_k(points, models).groupBy("k", "cluster").agg(sums).collect():
+        found[k][cluster] = totals
+    return {k: Totals.from_matrix(matrix) for k, matrix in found.items()}
+
+
 def _sequential_pass(
     training: TrainingSet, group: Hashable, old: np.ndarray, forecast: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

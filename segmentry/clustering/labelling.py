@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
 from itertools import islice
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant
+from segmentry.functions.masks import ModelName
 from segmentry.functions.vectors import (
     Metric,
     coordinates,
@@ -45,6 +47,28 @@ def assign_each_k(points: DataFrame, models: Mapping[int, ArrayLike]) -> DataFra
     return labelled.select(*points.columns, k.alias("k"), "cluster", "distance")
 
 
+def assign_by_mask(points: DataFrame, models: Mapping[ModelName, np.ndarray]) -> DataFrame:
+    """One row per point and model of its ``mask``, with ``model``, its position, and ``cluster`` and ``distance``.
+
+    All narrow models of one width share a scan, as do the wide models of one mask.
+    """
+    families = defaultdict(lambda: defaultdict(list))
+    for number, ((mask, _), centroids) in enumerate(models.items()):
+        families[centroids.shape[1] if is_narrow(*centroids.shape) else mask][mask].append((number, centroids))
+    parts = []
+    for by_mask in families.values():
+        own = points.where(F.col("mask").isin(*by_mask))
+        k, width = max(centroids.shape for family in by_mask.values() for _, centroids in family)
+        if is_narrow(k, width):
+            offered = model_table(list(by_mask.values()))[F.array_position(F.lit(list(by_mask)), F.col("mask")) - 1]
+            parts.append(assign_offered(own, coordinates("features", width), offered, k))
+        else:
+            (family,) = by_mask.values()
+            found = [nearest(centroids).withField("model", F.lit(number)) for number, centroids in family]
+            parts.append(own.select("*", F.inline(F.array(*found))))
+    return reduce(DataFrame.union, [part.select(*points.columns, "model", "cluster", "distance") for part in parts])
+
+
 def assign_with_runner_up(points: DataFrame, centroids: ArrayLike) -> DataFrame:
     """``assign`` plus ``second_cluster`` and ``second_distance``, which show how firm each label is."""
     first, second = F.col("_nearest")[0], F.get("_nearest", 1)

@@ -1,4 +1,4 @@
-"""Mini-batch k-means (Sculley, 2010), for when full passes cost too much."""
+"""Mini-batch k-means (Sculley, 2010), for when one update per full pass costs too much."""
 
 from __future__ import annotations
 
@@ -9,59 +9,69 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.clustering.kmeans import checked_start
-from segmentry.clustering.training import ModelKey, TrainingSet
-from segmentry.functions.chance import DEFAULT_SEED, uniform
+from segmentry.clustering.convergence import NOT_STARTED, GainRule, Outcome
+from segmentry.clustering.kmeans import Model, checked_start, measure_points
+from segmentry.functions.chance import DEFAULT_SEED
 from segmentry.functions.vectors import distances_to
+from segmentry.operators.points import fail_on_defect
+from segmentry.workspace import written
 
+BATCH_SHARE = 0.125
+# The gain is the share by which an epoch lowers the cost. A pass is an epoch.
+MINIBATCH_STOP = GainRule(min_gain=1e-3)
+BUCKETS_PER_BATCH = 3
 # How much a batch counts against the one after it. Early batches were labelled by worse centroids.
 MEMORY = 0.5
-LARGEST_BATCH_SHARE = 0.25
-# The batches are gone through again until that lowers their cost by less than this share.
-MIN_IMPROVEMENT = 1e-3
-MAX_EPOCHS = 50
 
 
 def fit_minibatch(
-    points: DataFrame, width: int, start: ArrayLike, batches: int = 6, batch_size: int = 4096, seed: int = DEFAULT_SEED
-) -> np.ndarray:
-    """Centroids from two scans of the points, however many updates it takes. Points need a ``point_id``.
+    points: DataFrame,
+    width: int,
+    start: ArrayLike,
+    batch_share: float = BATCH_SHARE,
+    stop: GainRule = MINIBATCH_STOP,
+    seed: int = DEFAULT_SEED,
+) -> Model:
+    """Update the centroids after each batch of about ``batch_share`` of the points, which need a ``point_id``.
 
-    After each batch, a centroid is the mean of the points that it has received, recent ones counting more.
+    The points are written once into random buckets. Each epoch puts all buckets together into fresh batches, and an
+    update reads only its own. After it, a centroid is the mean of what it has received, recent batches counting more.
     """
+    if not 0 < batch_share <= 1:
+        raise ValueError("a batch is a share of the points above 0 and at most 1")
     centroids = checked_start(start, width)
-    drawn = draw_batches(points, centroids.mean(axis=0), batches, batch_size, seed)
-    weights, sums, before = np.zeros(len(centroids)), np.zeros_like(centroids), math.inf
-    with TrainingSet(drawn, width, group_column="batch", groups=range(batches), weight_column="weight") as training:
-        for _ in range(MAX_EPOCHS):
-            cost = 0.0
-            for key in map(ModelKey, range(batches)):
-                totals = training.totals({key: centroids})[key]
-                if totals.weights.any():
-                    weights, sums = MEMORY * weights + totals.weights, MEMORY * sums + totals.sums
-                    centroids = sums / np.where(weights > 0, weights, 1.0)[:, None]
-                    cost += totals.cost
-            if cost >= before * (1 - MIN_IMPROVEMENT):
-                break
-            before = cost
-    return centroids
+    buckets = round(1 / batch_share) * BUCKETS_PER_BATCH
+    dealt = written(deal_points(fail_on_defect(points, width), centroids.mean(axis=0), buckets, seed), ["bucket"])
+    chance = np.random.default_rng(seed)
+    weights, sums = np.zeros(len(centroids)), np.zeros_like(centroids)
+    outcome, cost = NOT_STARTED, math.inf
+    while not stop.ends(outcome):
+        before, cost = cost, 0.0
+        for batch in chance.permutation(buckets).reshape(-1, BUCKETS_PER_BATCH).tolist():
+            totals = measure_points(dealt.where(F.col("bucket").isin(batch)), centroids, "weight")
+            if totals.weights.any():
+                weights, sums = MEMORY * weights + totals.weights, MEMORY * sums + totals.sums
+                centroids = np.divide(sums, weights[:, None], out=centroids.copy(), where=weights[:, None] > 0)
+                cost += totals.cost
+        # A cluster counts as empty, and moves to the origin, only once it has been offered all points.
+        centroids[weights == 0] = 0.0
+        outcome = Outcome(outcome.passes + 1, cost >= before * (1 - stop.min_gain))
+    outcome.reported("mini-batch k-means")
+    return Model(centroids, outcome.passes, outcome.converged)
 
 
-def draw_batches(points: DataFrame, middle: np.ndarray, batches: int, batch_size: int, seed: int) -> DataFrame:
-    """Rows of ``batch``, ``features`` and ``weight``, each batch standing in for all points without bias.
+def deal_points(points: DataFrame, middle: np.ndarray, buckets: int, seed: int) -> DataFrame:
+    """Rows of ``features``, ``weight`` and ``bucket``, in which the weights of every point add up to 1.
 
-    Half of a point's chance is the same for all and half grows with its squared distance from ``middle``
-    (Bachem et al., 2018). Uniform batches would miss the few far points that can decide the cost.
+    A point is in as many buckets as its squared distance from ``middle`` is times the mean one (Bachem et al., 2018).
+    Plain random batches would mostly miss the few far points that can decide the cost.
     """
     measured = points.withColumn("remoteness", distances_to([middle])[0] ** 2)
-    n, remoteness = measured.agg(F.count("*"), F.sum("remoteness")).first()
-    share = (F.col("remoteness") / (remoteness or 1.0) + 1 / max(n, 1)) / 2
-    rate = F.least(share * min(batch_size, n * LARGEST_BATCH_SHARE), F.lit(1.0))
-    # A point's counter starts at a random phase and rises by its rate. It joins a batch at each whole number.
+    usual = measured.agg(F.avg("remoteness")).first()[0] or 1.0
+    copies = F.greatest(F.floor(F.least(F.col("remoteness") / usual, F.lit(buckets))), F.lit(1))
+    first = F.pmod(F.xxhash64(F.lit(seed), "point_id"), F.lit(buckets))
     return (
-        measured.select("features", rate.alias("rate"), uniform(seed, "point_id").alias("phase"))
-        .where(f"phase + {batches} * rate >= 1")
-        .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-        .where("floor(phase + (batch + 1) * rate) > floor(phase + batch * rate)")
-        .select("batch", "features", (1 / F.col("rate")).alias("weight"))
+        measured.select("features", first.alias("first"), copies.alias("copies"))
+        .withColumn("copy", F.explode_outer(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .selectExpr("features", "1 / copies AS weight", f"(first + copy * {buckets} DIV copies) % {buckets} AS bucket")
     )

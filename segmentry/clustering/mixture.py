@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.clustering.convergence import NOT_STARTED, GainRule, Outcome
 from segmentry.clustering.kmeans import StopRule, fit, measure
 from segmentry.clustering.training import TrainingSet
 from segmentry.functions.kernels import posteriors, to_matrix, to_vectors
@@ -18,6 +19,7 @@ from segmentry.functions.kernels import posteriors, to_matrix, to_vectors
 # Added to every variance. Many users share one vector, and a component on them would otherwise collapse.
 VARIANCE_FLOOR = 1e-6
 WARM_UP = StopRule(max_passes=5)
+MIXTURE_STOP = GainRule(min_gain=1e-3)
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,6 +29,7 @@ class Mixture:
     weights: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    outcome: Outcome = NOT_STARTED
 
     def transform(self, points: DataFrame) -> DataFrame:
         """Add the array of each point's ``probabilities`` of belonging to the components."""
@@ -39,8 +42,8 @@ class Mixture:
         return points.withColumn("probabilities", probabilities("features"))
 
 
-def fit_mixture(training: TrainingSet, start: ArrayLike, tolerance: float = 1e-3, max_passes: int = 100) -> Mixture:
-    """Fit one component per start centroid, until a pass raises the mean log-likelihood by less than ``tolerance``.
+def fit_mixture(training: TrainingSet, start: ArrayLike, stop: GainRule = MIXTURE_STOP) -> Mixture:
+    """Fit one component per start centroid. A pass's gain is how much it raises the mean log-likelihood.
 
     A few k-means passes place the components first.
     """
@@ -49,13 +52,12 @@ def fit_mixture(training: TrainingSet, start: ArrayLike, tolerance: float = 1e-3
     spreads = totals.costs / np.maximum(totals.weights, 1) / training.width
     variances = np.outer(spreads + VARIANCE_FLOOR, np.ones(training.width))
     mixture = Mixture(np.full(len(centroids), 1 / len(centroids)), centroids, variances)
-    before = -math.inf
-    for _ in range(max_passes if totals.weights.any() else 0):
+    before, outcome = -math.inf, Outcome(0, converged=not totals.weights.any())
+    while not stop.ends(outcome):
         mixture, likelihood = improve(training, mixture)
-        if likelihood - before < tolerance:
-            break
+        outcome = Outcome(outcome.passes + 1, likelihood - before <= stop.min_gain)
         before = likelihood
-    return mixture
+    return replace(mixture, outcome=outcome.reported("the Gaussian mixture"))
 
 
 def improve(training: TrainingSet, mixture: Mixture) -> tuple[Mixture, float]:

@@ -1,29 +1,35 @@
-"""Approximate nearest neighbours with an inverted file whose recall is measured rather than assumed.
+"""Approximate nearest neighbours with a tree of cells, whose recall is measured rather than assumed.
 
-A random sample of the points serves as pivots, and every point lives in the cell of its nearest pivot. A query
-visits the cells of its nearest few pivots. How many is found by searching exhaustively for a small sample of the
-queries and seeing how far down their list of cells the true neighbours live.
+All vectors start in one cell. A crowded cell draws some of its vectors as pivots and is split among them, level after
+level, until no cell is crowded. A query descends the tree, keeping a beam of the cells with the nearest pivots, and is
+compared with the vectors in the cells that it ends in. The width of the beam is found once, by searching exhaustively
+for a small sample of the queries. Every level is a table, so the method is the same at any size.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import small_frame
 from segmentry.clustering.seeding import vectors_of
-from segmentry.functions.chance import DEFAULT_SEED, uniform
+from segmentry.functions.chance import DEFAULT_SEED
 from segmentry.functions.kernels import nearest_rows, to_matrix, to_vectors
 from segmentry.operators.skew import lookup, top_per_group
-from segmentry.workspace import checkpoint
+from segmentry.workspace import checkpoint, written
 
 CALIBRATION_QUERIES = 400
+# Beams are tried this many at a time, each wider than the one before by this factor.
+BEAMS_PER_TRIAL = 10
+BEAM_GROWTH = 1.3
+ROOT = 0
 
 
 @dataclass(frozen=True)
@@ -31,12 +37,12 @@ class SearchOptions:
     """The accuracy of a search and the size of its pieces."""
 
     recall: float = 0.96
-    max_cell_size: int = 2048
-    """The most points that a cell has on average."""
-    max_tile_side: int = 50_000
-    """The most points, and the most queries, that a task compares at a time."""
-    max_broadcast_pivots: int = 32_768
-    """Beyond this many, the pivots get an index of their own."""
+    max_cell_size: int = 1024
+    """A cell with more vectors is split, into cells of about a quarter of this."""
+    max_pivots: int = 1000
+    """The most cells that one split makes."""
+    max_visitors: int = 50_000
+    """The most queries that a task compares with a cell at a time."""
     seed: int = DEFAULT_SEED
 
 
@@ -53,73 +59,105 @@ def nearest_neighbours(points: DataFrame, width: int, count: int, options: Searc
     members = checkpoint(top_per_group(rows, ["features"], ["id"], count + 1))
     if members.isEmpty():
         return small_frame(points.sparkSession, [], "point_id bigint, rank int, neighbour_id bigint, distance double")
-    queries = members.where("rank = 1").drop("rank")
-    found = CellIndex(members.drop("rank"), width, options).search(queries, count + 1)
-    answered = lookup(rows, checkpoint(queries.join(found, "id").drop("id")), "features", "inner")
+    tree = CellTree(members.where("rank = 1").drop("rank"), width, options)
+    residents = checkpoint(members.join(tree.vectors.drop("id"), "features").drop("rank"))
+    routed = tree.route(tree.vectors, F.lit(tree.beam_for(residents, count + 1)))
+    found = tree.look_inside(routed.withColumn("wanted", F.lit(count + 1)), residents)
+    answered = lookup(rows, found.select("features", "found"), "features", "inner")
     others = F.slice(F.filter("found", lambda neighbour: neighbour["id"] != F.col("id")), 1, count)
     return answered.select("id", F.posexplode(others).alias("place", "neighbour")).selectExpr(
         "id AS point_id", "place + 1 AS rank", "neighbour.id AS neighbour_id", "neighbour.distance"
     )
 
 
-class CellIndex:
-    """A non-empty table of ``id`` and ``features``, divided into cells."""
+class CellTree:
+    """Distinct vectors with their ``id`` and ``features``, divided into cells. A cell goes by the id of its pivot."""
 
-    def __init__(self, rows: DataFrame, width: int, options: SearchOptions):
+    def __init__(self, vectors: DataFrame, width: int, options: SearchOptions):
         self.width = width
         self.options = options
-        size, first_id = rows.agg(F.count("*"), F.min("id")).first()
-        cell_size = min(2 * math.sqrt(size), options.max_cell_size)
-        is_pivot = (uniform(options.seed, "id") < 1 / cell_size) | (F.col("id") == first_id)
-        pivots = rows.where(is_pivot)
-        self.cells = pivots.count()
-        if self.cells <= options.max_broadcast_pivots:
-            self._pivots = _BroadcastPivots(pivots, width)
-        else:
-            self._pivots = CellIndex(checkpoint(pivots), width, replace(options, seed=options.seed + 1))
-        # A pivot lives in its own cell, so that no cell is empty.
-        home = F.when(is_pivot, F.col("id")).otherwise(F.col("nearest")[0])
-        self.members = checkpoint(self._pivots.with_nearest(rows, 1).select("id", "features", home.alias("cell")))
-
-    def search(self, queries: DataFrame, count: int) -> DataFrame:
-        """Per query ``id``, the ``count`` nearest members ``found``, in order, each with ``distance`` and ``id``."""
-        routed = checkpoint(self._pivots.with_nearest(queries, self._cells_to_visit(queries, count)))
-        members, visitors = self._tiles(routed.select("id", "features", F.explode("nearest").alias("cell")))
+        self.vectors = vectors.withColumn("cell", F.lit(ROOT).cast("bigint"))
+        """The vectors, each with the ``cell`` that it ends in."""
+        self.levels: list[DataFrame] = []
+        """Per level, the pivots, each with the ``cell`` that it splits."""
+        while not (crowded := self._crowded_cells()).isEmpty():
+            self._split(crowded)
+
+    def route(self, queries: DataFrame, beam: Column) -> DataFrame:
+        """The queries, each with a beam of cells as ``found``."""
+        return reduce(self.look_inside, self.levels, _starting_in(queries, F.lit(ROOT), beam))
+
+    def look_inside(self, queries: DataFrame, residents: DataFrame) -> DataFrame:
+        """Replace the cells that each query has ``found`` by their residents, and keep the ``wanted`` nearest.
+
+        A cell without residents stays as it is. The visitors of a popular cell are shared among several tasks.
+        """
         width = self.width
 
         def compare(inside: pa.Table, asking: pa.Table) -> pa.Table:
             vectors = [to_matrix(side["features"], width) for side in (asking, inside)]
-            places, distances = nearest_rows(*vectors, count)
+            places, distances = nearest_rows(*vectors, asking["wanted"].to_numpy().max(initial=1))
             found = inside["id"].to_numpy()[places]
             return pa.table({"query": asking["id"], "distance": to_vectors(distances), "id": to_vectors(found)})
 
-        tile = ["cell", "member_part", "visitor_part"]
-        compared = members.groupBy(tile).cogroup(visitors.groupBy(tile))
-        per_tile = compared.applyInArrow(compare, "query bigint, distance array<double>, id array<bigint>")
-        # A query has one short list for each tile that it visited.
-        best = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distance", "id")))), 1, count)
-        return per_tile.groupBy("query").agg(best.alias("found")).withColumnRenamed("query", "id")
-
-    def with_nearest(self, queries: DataFrame, count: int) -> DataFrame:
-        """Add the ids of each query's ``nearest`` members."""
-        return queries.join(self.search(queries, count).select("id", F.col("found.id").alias("nearest")), "id")
-
-    def _cells_to_visit(self, queries: DataFrame, count: int) -> int:
-        """Enough cells to reach the wanted recall on a sample, and to hold ``count`` members in any case."""
-        sample = vectors_of(queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).collect())
-        truth = self._search_exhaustively(sample, count)
-        sampled = small_frame(queries.sparkSession, enumerate(sample.tolist()), "id bigint, features array<double>")
-        limit = 16 * count
-        while True:
-            routes = {row.id: row.nearest for row in self._pivots.with_nearest(sampled, limit).collect()}
-            needed = [routes[query].index(cell) + 1 if cell in routes[query] else self.cells for query, cell in truth]
-            enough = int(np.quantile(needed or [1], self.options.recall, method="higher"))
-            if enough <= limit:
-                return max(enough, count)
-            limit *= 4
-
-    def _search_exhaustively(self, queries: np.ndarray, count: int) -> list[tuple[int, int]]:
-        """The position of the query and the cell for each true neighbour. Equal vectors are too easy to count."""
+        visits = queries.withColumn("found", F.explode("found")).withColumn("cell", F.col("found.id"))
+        parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / self.options.max_visitors).alias("parts"))
+        entered = checkpoint(parts.join(residents, "cell", "left_semi"))
+        visits = lookup(visits, entered, "cell")
+        # Both sides can descend from one table. The aliases give them columns of their own, which a cogroup needs.
+        own = ["cell AS cell", "id AS id", "features AS features"]
+        asking = visits.where("parts IS NOT NULL").selectExpr(*own, "wanted", "pmod(xxhash64(id), parts) AS part")
+        inside = residents.join(entered, "cell").selectExpr(*own, "explode(sequence(0L, parts - 1)) AS part")
+        compared = inside.groupBy("cell", "part").cogroup(asking.groupBy("cell", "part"))
+        answers = compared.applyInArrow(compare, "query bigint, distance array<double>, id array<bigint>")
+        lists = answers.selectExpr("query AS id", "arrays_zip(distance, id) AS found").union(
+            visits.where("parts IS NULL").select("id", F.array("found"))
+        )
+        # A query has one short list for each cell of its beam.
+        merged = lists.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
+        return written(queries.drop("found").join(merged, "id").withColumn("found", F.expr("slice(found, 1, wanted)")))
+
+    def beam_for(self, residents: DataFrame, count: int) -> int:
+        """A beam that reaches the wanted recall on a sample, and whose cells hold ``count`` residents in any case."""
+        if not self.levels:
+            return 1
+        sample = vectors_of(self.vectors.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).collect())
+        truth = self._search_exhaustively(sample, residents, count)
+        rows = [(query, vector, truth.get(query, [])) for query, vector in enumerate(sample.tolist())]
+        sampled = small_frame(residents.sparkSession, rows, "query int, features array<double>, truth array<bigint>")
+        hits = F.size(F.filter("truth", lambda cell: F.array_contains("found.id", cell)))
+        for steps in itertools.batched(itertools.count(), BEAMS_PER_TRIAL):
+            beams = sorted({round(count * BEAM_GROWTH**step) for step in steps})
+            trials = sampled.withColumn("beam", F.explode(F.lit(beams)))
+            trials = trials.withColumn("id", F.col("beam").cast("bigint") * len(sample) + F.col("query"))
+            reached = self.route(trials, F.col("beam")).join(trials.select("id", "truth"), "id")
+            recalled = reached.groupBy("wanted").agg(F.sum(hits) >= self.options.recall * F.sum(F.size("truth")))
+            if enough := [beam for beam, is_enough in recalled.collect() if is_enough]:
+                return min(enough)
+
+    def _crowded_cells(self) -> DataFrame:
+        sizes = self.vectors.groupBy("cell").agg(F.count("*").alias("n"))
+        return checkpoint(sizes.where(F.col("n") > self.options.max_cell_size))
+
+    def _split(self, crowded: DataFrame) -> None:
+        sized = lookup(self.vectors, crowded, "cell")
+        moving = sized.where("n IS NOT NULL")
+        draw = F.xxhash64(F.lit(self.options.seed), F.lit(len(self.levels)), "id")
+        drawn = top_per_group(moving, ["cell"], [draw], self.options.max_pivots)
+        pivots = written(drawn.where(F.col("rank") <= 4 * F.col("n") / self.options.max_cell_size).drop("n", "rank"))
+        others = moving.join(pivots, "id", "left_anti")
+        moved = self.look_inside(_starting_in(others, F.col("cell"), F.lit(1)), pivots)
+        # A pivot lives in its own cell, so no cell is empty and every split makes progress.
+        parts = [
+            pivots.withColumn("cell", F.col("id")),
+            moved.withColumn("cell", F.col("found")[0]["id"]),
+            sized.where("n IS NULL"),
+        ]
+        self.levels.append(pivots)
+        self.vectors = written(reduce(DataFrame.union, [part.select("id", "features", "cell") for part in parts]))
+
+    def _search_exhaustively(self, queries: np.ndarray, residents: DataFrame, count: int) -> dict[int, list[int]]:
+        """For the position of a query, the cell of each true neighbour. Equal vectors are too easy to count."""
         width = self.width
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,46 +167,11 @@ class CellIndex:
                 asking = np.repeat(np.arange(len(queries)), places.shape[1])
                 yield pa.record_batch({"query": asking, "cell": cells.ravel(), "distance": distances.ravel()})
 
-        found = self.members.mapInArrow(compare, "query bigint, cell bigint, distance double")
+        found = residents.mapInArrow(compare, "query bigint, cell bigint, distance double")
         best = top_per_group(found, ["query"], ["distance", "cell"], count)
-        return best.where("distance > 0").select("query", "cell").collect()
-
-    def _tiles(self, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cut both sides of crowded cells into parts, and let each part meet all parts of the other side."""
-        sides = {"member": self.members, "visitor": visitors}
-        counted = [
-            rows.groupBy("cell").agg(F.ceil(F.count("*") / self.options.max_tile_side).alias(f"{side}_parts"))
-            for side, rows in sides.items()
-        ]
-        crowded = checkpoint(counted[0].join(counted[1], "cell").where("member_parts > 1 OR visitor_parts > 1"))
-        # Both sides descend from one table. The aliases give them columns of their own, which a cogroup needs.
-        return tuple(
-            lookup(sides[side], crowded, "cell").selectExpr(
-                "cell AS cell",
-                "id AS id",
-                "features AS features",
-                f"pmod(xxhash64(id), coalesce({side}_parts, 1)) AS {side}_part",
-                f"explode(sequence(0L, coalesce({other}_parts, 1) - 1)) AS {other}_part",
-            )
-            for side, other in (("member", "visitor"), ("visitor", "member"))
-        )
-
-
-class _BroadcastPivots:
-    """Pivots that are few enough for every task to search them all."""
-
-    def __init__(self, pivots: DataFrame, width: int):
-        rows = sorted(pivots.collect())
-        ids = np.array([row.id for row in rows])
-        self.width = width
-        self._shared = pivots.sparkSession.sparkContext.broadcast((ids, vectors_of(rows)))
-
-    def with_nearest(self, queries: DataFrame, count: int) -> DataFrame:
-        shared, width = self._shared, self.width
+        return dict(best.where("distance > 0").groupBy("query").agg(F.collect_list("cell")).collect())
 
-        @F.arrow_udf("array<bigint>")
-        def nearest(vectors: pa.Array) -> pa.Array:
-            ids, pivots = shared.value
-            return to_vectors(ids[nearest_rows(to_matrix(vectors, width), pivots, count)[0]])
 
-        return queries.withColumn("nearest", nearest("features"))
+def _starting_in(queries: DataFrame, cell: Column, wanted: Column) -> DataFrame:
+    found = F.array(F.struct(F.lit(0.0).alias("distance"), cell.cast("bigint").alias("id")))
+    return queries.select("id", "features", wanted.alias("wanted"), found.alias("found"))

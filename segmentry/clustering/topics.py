@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant
+from segmentry.clustering.convergence import NOT_STARTED, GainRule, Outcome
 from segmentry.functions.tags import tag_set
 from segmentry.functions.vectors import double_sql, vector_sum
 from segmentry.operators.skew import Lookup, lookup, top_per_group
@@ -22,6 +23,7 @@ from segmentry.workspace import checkpoint
 
 # The uses that every topic is credited with for each tag, so that no tag rules a topic out.
 SMOOTHING = 0.1
+TOPIC_STOP = GainRule(min_gain=2e-3)
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class Topics:
     """``user_id``, ``n_questions`` and ``mix``, the asker's share of each topic."""
     tag_weights: DataFrame
     """``topic``, ``tag`` and ``weight``, the probability of the tag in the topic."""
+    outcome: Outcome
 
     def leading_tags(self, count: int) -> dict[int, list[str]]:
         """The most probable tags of each topic."""
@@ -42,8 +45,8 @@ class Topics:
         return leading
 
 
-def fit_topics(asked: DataFrame, k: int, tolerance: float = 2e-3, max_passes: int = 30) -> Topics:
-    """Learn ``k`` topics, until a pass raises the log-likelihood by less than the share ``tolerance``.
+def fit_topics(asked: DataFrame, k: int, stop: GainRule = TOPIC_STOP) -> Topics:
+    """Learn ``k`` topics. A pass's gain is the share by which it raises the log-likelihood.
 
     A question without tags belongs to every topic as much as questions in general do.
     """
@@ -54,14 +57,13 @@ def fit_topics(asked: DataFrame, k: int, tolerance: float = 2e-3, max_passes: in
     entries = sets.select("set_id", "n", F.explode_outer("tags").alias("tag"))
 
     by_tag, memberships = Lookup(entries, "tag"), _first_memberships(entries, k)
-    priors, before = np.full(k, 1 / k), -math.inf
-    for _ in range(max_passes):
+    priors, before, outcome = np.full(k, 1 / k), -math.inf, NOT_STARTED
+    while not stop.ends(outcome):
         weights = _tag_weights(entries, memberships, k)
         memberships = _memberships(by_tag, weights, priors)
         likelihood, *sizes = memberships.agg(F.expr("sum(n * likelihood)"), *_topic_sums(k)).fillna(0.0).first()
         priors = (np.array(sizes) + SMOOTHING) / (sum(sizes) + k * SMOOTHING)
-        if likelihood - before <= tolerance * abs(likelihood):
-            break
+        outcome = Outcome(outcome.passes + 1, likelihood - before <= stop.min_gain * abs(likelihood))
         before = likelihood
 
     by_set = checkpoint(sets.join(memberships, "set_id").select("tags", "membership"))
@@ -70,6 +72,7 @@ def fit_topics(asked: DataFrame, k: int, tolerance: float = 2e-3, max_passes: in
     return Topics(
         per_asker.agg(F.sum("n").alias("n_questions"), mix.alias("mix")),
         weights.select(F.posexplode("weights").alias("topic", "weight"), "tag"),
+        outcome.reported("the topic model"),
     )
 
 

@@ -18,7 +18,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from segmentry.functions.kernels import closest, squared_distances, to_matrix, to_vectors
+from segmentry.functions.kernels import squared_distances, to_matrix, to_vectors
 
 # Measured bytes of generated code for a term and for a whole distance, and how many a stage has to spare.
 CODE_PER_TERM = 150
@@ -133,11 +133,14 @@ def nearest_few(centroids: ArrayLike, count: int, vector: str = "features") -> C
     @F.arrow_udf("array<struct<distance: double, cluster: int>>")
     def rank(vectors: pa.Array) -> pa.Array:
         rows = np.arange(len(vectors))
-        remaining = np.sqrt(squared_distances(to_matrix(vectors, centroids.shape[1]), centroids))
-        clusters, distances = np.empty((len(rows), count), np.int32), np.empty((len(rows), count))
+        measured = np.sqrt(squared_distances(to_matrix(vectors, centroids.shape[1]), centroids))
+        # Distances that overflowed are ranked as finite, so that infinity marks only the clusters already taken.
+        remaining = np.minimum(measured, np.finfo(float).max)
+        clusters = np.empty((len(rows), count), np.int32)
         for place in range(count):
-            clusters[:, place], distances[:, place] = closest(remaining)
+            clusters[:, place] = remaining.argmin(axis=0)
             remaining[clusters[:, place], rows] = np.inf
+        distances = measured[clusters, rows[:, None]]
         found = pa.StructArray.from_arrays([distances.ravel(), clusters.ravel()], ["distance", "cluster"])
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * count, found)
 

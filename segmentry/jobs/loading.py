@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.tags import LANGUAGES
 from segmentry.operators.points import rejected_points, valid_points
-from segmentry.operators.posts import question_table, questions, typed_posts
+from segmentry.operators.posts import question_table, questions, superseded_lines, typed_posts, with_post_id
 from segmentry.operators.quality import bad_values
-from segmentry.operators.skew import newest_per_key
+from segmentry.operators.skew import fits_broadcast
 from segmentry.operators.tag_stats import most_widespread_tags
 from segmentry.operators.users import (
     ALL_FEATURES,
@@ -29,7 +29,7 @@ from segmentry.operators.users import (
 )
 from segmentry.sources.files import refuse_existing
 from segmentry.sources.layouts import TextLayout
-from segmentry.workspace import run_together
+from segmentry.workspace import checkpoint, run_together
 
 
 def store(rows: DataFrame, path: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
@@ -57,13 +57,13 @@ def load_posts(lines: DataFrame, folder: str) -> DataFrame:
     """Store the last version of every post in ``<folder>/posts``, partitioned by ``year``.
 
     Posts without a date get the NULL partition, and lines without an integer Id go to ``<folder>/quarantine``.
-    The two writes each scan the dump, which is cheaper than keeping a copy of all bodies between them.
+    Superseded lines are found from the ids alone, so bodies are parsed once and enter no aggregate.
     """
     refuse_existing(lines.sparkSession, f"{folder}/posts", f"{folder}/quarantine")
-    typed = typed_posts(lines)
-    latest = newest_per_key(typed.where(F.col("post_id").isNotNull()).drop("raw_line"), ["post_id"], "line_no")
-    posts = latest.withColumn("year", F.year("created_on"))
-    nameless = typed.where(F.col("post_id").isNull()).select(lines.columns)
+    superseded = checkpoint(superseded_lines(lines))
+    latest = lines.join(F.broadcast(superseded) if fits_broadcast(superseded) else superseded, "line_no", "left_anti")
+    posts = typed_posts(latest).where("post_id IS NOT NULL").drop("raw_line").withColumn("year", F.year("created_on"))
+    nameless = with_post_id(lines).where("post_id IS NULL").select(lines.columns)
     writes = [lambda: store(posts, f"{folder}/posts", ["year"]), lambda: store(nameless, f"{folder}/quarantine")]
     return run_together(lines.sparkSession, writes)[0]
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import Literal
 
+import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant
 from segmentry.clustering.kmeans import DEFAULT_STOP, Model, StopRule, fit_each, fit_each_sequentially
+from segmentry.clustering.labelling import assign_by_mask
 from segmentry.clustering.seeding import draw_vectors, vectors_of
 from segmentry.clustering.training import ModelKey, TrainingSet
 from segmentry.functions.chance import DEFAULT_SEED
@@ -23,12 +25,14 @@ from segmentry.functions.vectors import numbered, shares, unpack
 from segmentry.operators.legacy_profiles import folded_profiles
 from segmentry.operators.posts import question_flags, questions
 from segmentry.operators.profiles import profiles_by_mask, tag_counts
-from segmentry.operators.scaling import fit_spaces, points_by_mask
+from segmentry.operators.scaling import ActivitySpace, Bounds, fit_spaces, points_by_mask
 from segmentry.operators.skew import lookup
 from segmentry.operators.users import AS_OF, VISIBILITY, VOTING, OnError, user_features
 from segmentry.sources.dumps import read_dump
-from segmentry.sources.layouts import LAYOUTS, Layout
-from segmentry.workspace import checkpoint, run_together
+from segmentry.sources.files import fingerprint
+from segmentry.sources.layouts import LAYOUTS, Layout, read_model
+from segmentry.sources.models import ActivityModel
+from segmentry.workspace import checkpoint, run_together, written
 
 # The models that the activity job fits unless told otherwise.
 ACTIVITY_MASKS = (VISIBILITY, VOTING)
@@ -53,6 +57,28 @@ class FitOptions:
 DEFAULT_FIT = FitOptions()
 
 
+@dataclass(frozen=True)
+class Origin:
+    """How the points of a run were made: the ``settings`` that decide them, and the scaling of each mask."""
+
+    settings: Mapping[str, object] = field(default_factory=dict)
+    spaces: Mapping[str, ActivitySpace] = field(default_factory=dict)
+
+    def of(self, mask: str, k: int, options: FitOptions) -> dict:
+        """All that decides one model, as it is saved with it."""
+        start = np.asarray(options.starts(mask, k), float).tolist() if options.starts else f"seed {options.seed}"
+        scaling = asdict(self.spaces[mask].bounds) if mask in self.spaces else {}
+        return {**self.settings, "start": start, **asdict(options.stop), "sequential": options.sequential, **scaling}
+
+    def refuse_other_run(self, output: Layout, options: FitOptions) -> None:
+        """Fail unless this run would have made the very models that it is about to take over."""
+        for mask, k in output.models() if output.resumes else []:
+            saved = output.read_origin(mask, k)
+            for name, value in self.of(mask, k, options).items():
+                if saved.get(name) != value:
+                    raise ValueError(f"cannot resume: model {mask}/{k} has {name} {saved.get(name)}, not {value}")
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """The models that a run has fitted and the points of their masks. Models that it found saved are not included."""
@@ -67,18 +93,15 @@ class Segmentation:
         """
         if not self.models:
             raise ValueError("this run fitted nothing; read the saved assignments through their layout")
-        parts = [
-            _labelled(self.points, mask, model).withColumns(
-                {
-                    "k": F.lit(k),
-                    "centroid": constant(model.centroids.tolist(), "array<array<double>>")[F.col("cluster")],
-                    "passes": F.lit(model.passes),
-                    "converged": F.lit(model.converged),
-                }
-            )
-            for (mask, k), model in self.models.items()
+        facts = [
+            {"k": k, "passes": model.passes, "converged": model.converged, "centroids": model.centroids.tolist()}
+            for (_, k), model in self.models.items()
         ]
-        return reduce(DataFrame.unionByName, parts)
+        schema = "array<struct<k: int, passes: int, converged: boolean, centroids: array<array<double>>>>"
+        own = constant(facts, schema)[F.col("model")]
+        added = {"centroid": own["centroids"][F.col("cluster")]} | {name: own[name] for name in ("passes", "converged")}
+        labelled = assign_by_mask(self.points, {name: model.centroids for name, model in self.models.items()})
+        return labelled.withColumns({"k": own["k"], **added}).drop("model")
 
 
 NOTHING_TO_DO = Segmentation(None, {})
@@ -99,14 +122,18 @@ def cluster_users(
     """Segment the users of a text dump by activity, and save a model for each mask and k.
 
     The text layout refuses output that exists. The Parquet layout resumes: given the same dump and
-    options again, it fits only what is missing.
+    options again, it fits only what is missing, and it refuses any others.
     """
     output = LAYOUTS[layout](spark, output_path)
     pending = output.pending(model_names(masks, ks))
+    origin = Origin({"dump": fingerprint(spark, input_path), "as_of": as_of.isoformat(), "on_error": on_error})
+    origin.refuse_other_run(output, options)
     if not pending:
         return NOTHING_TO_DO
-    points = activity_points(read_dump(spark, input_path), [mask for mask, _ in pending], as_of, on_error)
-    return fit_and_save(points, pending, output, options)
+    masks = [mask for mask, _ in pending]
+    users = checkpoint(user_features(read_dump(spark, input_path), *masks, as_of=as_of, on_error=on_error))
+    spaces = fit_spaces(users, masks)
+    return fit_and_save(points_by_mask(users, spaces), pending, output, options, replace(origin, spaces=spaces))
 
 
 def cluster_askers(
@@ -131,11 +158,22 @@ def cluster_askers(
         raise ValueError(f"legacy profiles cover exactly {', '.join(LANGUAGES)}")
     output = LAYOUTS[layout](spark, output_path)
     pending = output.pending(model_names(masks, ks))
+    origin = Origin({"dump": fingerprint(spark, input_path), "vocabulary": list(vocabulary), "legacy": legacy_profiles})
+    origin.refuse_other_run(output, options)
     if not pending:
         return NOTHING_TO_DO
     lines = read_dump(spark, input_path, numbered=legacy_profiles)
     points = legacy_interest_points(lines) if legacy_profiles else interest_points(lines, masks, vocabulary)
-    return fit_and_save(points, pending, output, options)
+    return fit_and_save(points, pending, output, options, origin)
+
+
+def saved_activity_model(layout: Layout, mask: str, k: int) -> ActivityModel | None:
+    """A model that ``cluster_users`` saved, with the scaling of its own run; None if that was not recorded."""
+    centroids, origin = read_model(layout, mask, k), layout.read_origin(mask, k)
+    if "low" not in origin:
+        return None
+    space = ActivitySpace(mask, Bounds(tuple(origin["low"]), tuple(origin["high"])))
+    return ActivityModel(space, centroids, date.fromisoformat(origin["as_of"]))
 
 
 def point_and_centroid(width: int) -> list[Column]:
@@ -183,17 +221,34 @@ def combined_points(users_dump: DataFrame, posts_dump: DataFrame, mask: str = VI
 
 
 def fit_and_save(
-    points: DataFrame, names: Sequence[ModelName], output: Layout, options: FitOptions = DEFAULT_FIT
+    points: DataFrame,
+    names: Sequence[ModelName],
+    output: Layout,
+    options: FitOptions = DEFAULT_FIT,
+    origin: Origin = Origin(),
 ) -> Segmentation:
-    """Fit the named models to the points of their ``mask``. Each is saved while the others are still being fitted."""
-
-    def save(name: ModelName, model: Model) -> tuple[ModelName, Model]:
-        mask, k = name
-        output.save(mask, k, _labelled(points, mask, model), model.centroids)
-        return (mask, k), model
-
-    saves = (partial(save, name, model) for name, model in _fit_by_width(points, names, options))
-    return Segmentation(points, dict(run_together(points.sparkSession, saves)))
+    """Fit the named models to the points of their ``mask``, and save them with how they were made."""
+    models = {(mask, k): model for (mask, k), model in _fit_by_width(points, names, options)}
+    centroids = {name: model.centroids for name, model in models.items()}
+    save_models(points, centroids, output, {name: origin.of(*name, options) for name in models})
+    return Segmentation(points, models)
+
+
+def save_models(
+    points: DataFrame,
+    models: Mapping[ModelName, np.ndarray],
+    output: Layout,
+    origins: Mapping[ModelName, Mapping] | None = None,
+) -> None:
+    """Label the points for all models in one scan. Each model is then saved from a partition of its own."""
+    labelled = assign_by_mask(points, models).select("cluster", "user_id", "features", "model")
+    if len(models) > 1:
+        labelled = written(labelled, ["model"])
+    saves = [
+        partial(output.save, *name, labelled.where(F.col("model") == number), centroids, (origins or {}).get(name))
+        for number, (name, centroids) in enumerate(models.items())
+    ]
+    run_together(points.sparkSession, saves)
 
 
 def _fit_by_width(
@@ -212,7 +267,3 @@ def _starts(training: TrainingSet, keys: Sequence[ModelKey], options: FitOptions
         return {key: options.starts(*key) for key in keys}
     drawn = draw_vectors(training, max(k for _, k in keys), options.seed)
     return {ModelKey(mask, k): vectors_of(drawn[ModelKey(mask, 0)][:k]) for mask, k in keys}
-
-
-def _labelled(points: DataFrame, mask: str, model: Model) -> DataFrame:
-    return model.transform(points.where(F.col("mask") == mask))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.chance import DEFAULT_SEED
 from segmentry.llm.rows import beside, digest
-from segmentry.llm.shingle_weights import VECTOR_SCHEMA, shingle_vectors
+from segmentry.llm.shingle_weights import shingle_vectors
 from segmentry.llm.texts import readable
 from segmentry.llm.weighted_minhash import band_hashes, spanning_links
 from segmentry.operators.components import connected_components
@@ -63,8 +63,9 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) ->
     copied = lookup(keyed.dropna(subset=["doc_id", "text"]), distinct.where("copies > 1").select("key", "id"), "key")
     texts = copied.where("id IS NULL OR id = doc_id").select("doc_id", readable("text")).toDF("id", "text")
 
-    vectors = shingle_vectors(texts, n_texts, n_bytes or 0, likeness.shingle_words, likeness.threshold)
-    components = _components(written(_with_bands(vectors, likeness)), likeness.threshold)
+    vectors = written(shingle_vectors(texts, n_texts, n_bytes or 0, likeness.shingle_words, likeness.threshold))
+    sketches = written(_sketches(vectors, likeness))
+    components = _components(sketches, vectors.join(sketches.select("id", "bands"), "id"), likeness.threshold)
 
     smallest = components.groupBy("component").agg(F.min("node").alias("class_id"))
     named = salted_join(components, smallest, "component").select(F.col("node").alias("id"), "class_id")
@@ -82,19 +83,21 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     return judged.where("keep IS NULL").unionByName(repeated_once).select("row.*")
 
 
-def _with_bands(vectors: DataFrame, likeness: Likeness) -> DataFrame:
+def _sketches(vectors: DataFrame, likeness: Likeness) -> DataFrame:
+    """All that it takes to route a text: its ``id``, ``rarity``, ``load`` and ``bands``."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bands = band_hashes(batch, likeness.bands, likeness.rows_per_band, likeness.seed)
-            yield batch.append_column("bands", bands)
+            yield batch.select(["id", "rarity", "load"]).append_column("bands", bands)
 
-    return vectors.mapInArrow(sketch, f"{VECTOR_SCHEMA}, bands array<bigint>")
+    loaded = vectors.withColumn("load", F.size("weights") + FIXED_LOAD)
+    return loaded.mapInArrow(sketch, "id bigint, rarity double, load int, bands array<bigint>")
 
 
-def _components(vectors: DataFrame, threshold: float) -> DataFrame:
+def _components(sketches: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The ``component`` of each ``node``, a text that has a link."""
-    load = F.size("weights") + FIXED_LOAD
-    entries = vectors.select("id", "rarity", load.alias("load"), F.explode("bands").alias("bucket"))
+    entries = sketches.select("id", "rarity", "load", F.explode("bands").alias("bucket"))
     head = F.struct(F.count("*").alias("n"), F.min(F.struct("rarity", "id"))["id"].alias("leader"))
     crowded = entries.groupBy("bucket").agg(head.alias("head")).where("head.n > 1")
     followers = written(

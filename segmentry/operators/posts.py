@@ -11,6 +11,7 @@ from segmentry.functions.tags import LANGUAGES, multi_hot, tag_list, tag_set
 from segmentry.functions.values import filled_or_null, is_filled, to_day, to_integer
 from segmentry.functions.vectors import unpack
 from segmentry.operators.attributes import extract_attributes
+from segmentry.workspace import checkpoint
 
 QUESTION_TYPE = "1"
 
@@ -64,6 +65,18 @@ def question_tags(asked: DataFrame, *kept: str) -> DataFrame:
     return asked.select(*kept, F.explode(tag_set("tags")).alias("tag"))
 
 
+def with_post_id(lines: DataFrame) -> DataFrame:
+    """Add ``post_id``, which is NULL unless the line's Id is an integer."""
+    return extract_attributes(lines, post_id="Id").withColumn("post_id", to_integer(F.col("post_id")))
+
+
+def superseded_lines(lines: DataFrame) -> DataFrame:
+    """The ``line_no`` of each line whose post has a later line. Only ids and line numbers are shuffled."""
+    versions = checkpoint(with_post_id(lines).select("post_id", "line_no").dropna())
+    last = versions.groupBy("post_id").agg(F.max("line_no").alias("line_no"))
+    return versions.select("line_no").join(last, "line_no", "left_anti")
+
+
 def typed_posts(lines: DataFrame) -> DataFrame:
     """Lines of any post type as typed columns. A value that is absent, empty or bad is NULL."""
     integers = {"post_id": "Id", "post_type": "PostTypeId", "parent_id": "ParentId", "score": "Score"}

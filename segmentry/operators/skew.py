@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Literal
 
 import pyarrow as pa
@@ -20,6 +20,8 @@ MAX_SALTS = 4096
 MAX_HOT_KEYS = 1000
 # Spark trims each group before the shuffle only for limits up to this one.
 MAX_PUSHED_RANK = 1000
+# The 64-bit words of a Bloom filter. It stops nine in ten other rows for up to 25 million keys.
+FILTER_WORDS = 1 << 21
 
 JoinType = Literal["inner", "left"]
 
@@ -82,6 +84,22 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: JoinType = "le
     return Lookup(rows, key, how).salted_join(table)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all its columns, without shuffling the many others.
+
+    Keys that are too many to broadcast are first broadcast as a Bloom filter of fixed size.
+    """
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = [F.shiftrightunsigned(hashed, shift).cast("int") for shift in (40, 46, 52)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", F.expr("1L"), place) for place in places])
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi").join(keys.distinct(), keys.columns, "left_semi")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1. No task receives a whole group."""
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from segmentry.bounded import constant, small_frame
 from segmentry.clustering.bisecting import grow_tree
+from segmentry.clustering.convergence import GainRule
 from segmentry.clustering.density import density_clusters
+from segmentry.clustering.kmeans import DEFAULT_STOP, StopRule
 from segmentry.clustering.kmedians import assign_to_medians, fit_medians
-from segmentry.clustering.mixture import fit_mixture
+from segmentry.clustering.mixture import MIXTURE_STOP, fit_mixture
 from segmentry.clustering.neighbours import nearest_neighbours
 from segmentry.clustering.seeding import draw_vectors, vectors_of
 from segmentry.clustering.training import TrainingSet
@@ -27,26 +29,31 @@ def similar_users(spark: SparkSession, data_dir: str, neighbours: int = 5) -> Da
     return nearest_neighbours(wide_points(Export(spark, data_dir)), POINT_WIDTH, neighbours)
 
 
-def bisecting_segments(spark: SparkSession, data_dir: str, output: str | None = None, leaves: int = 8) -> DataFrame:
+def bisecting_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None, leaves: int = 8, stop: StopRule = DEFAULT_STOP
+) -> DataFrame:
     """A hierarchy of segments from repeated two-way splits. Stores the tree with every node's size and mean."""
     points = wide_points(Export(spark, data_dir))
     with TrainingSet(points, POINT_WIDTH) as training:
-        tree = grow_tree(training, leaves)
+        tree = grow_tree(training, leaves, stop)
     rows = [(node.path, node.size, node.mean.tolist()) for node in tree.nodes]
     nodes = small_frame(spark, rows, "path string, n bigint, mean array<double>")
-    nodes.write.parquet(output or new_folder(spark, "tree"))
+    tree.outcome.added_to(nodes).write.parquet(output or new_folder(spark, "tree"))
     return tree.transform(points).select("point_id", "path")
 
 
-def gaussian_mixture_segments(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 6) -> DataFrame:
+def gaussian_mixture_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 6, stop: GainRule = MIXTURE_STOP
+) -> DataFrame:
     """Soft memberships in segments of unequal spread. Stores the weights, means and diagonal covariances."""
     export = Export(spark, data_dir)
     points = wide_points(export)
     with TrainingSet(points, POINT_WIDTH) as training:
-        mixture = fit_mixture(training, export.centroids("points", k))
+        mixture = fit_mixture(training, export.centroids("points", k), stop)
     components = zip(count(), mixture.weights, mixture.means.tolist(), mixture.variances.tolist())
     schema = "component int, weight double, mean array<double>, covariance_diagonal array<double>"
-    small_frame(spark, components, schema).write.parquet(output or new_folder(spark, "mixture"))
+    stored = mixture.outcome.added_to(small_frame(spark, components, schema))
+    stored.write.parquet(output or new_folder(spark, "mixture"))
     memberships = F.posexplode_outer("probabilities").alias("component", "probability")
     return mixture.transform(points).select("point_id", memberships)
 

@@ -11,29 +11,26 @@ from segmentry.bounded import small_frame
 from segmentry.clustering.comparison import adjusted_rand, best_matching, contingency_tables
 from segmentry.clustering.evaluation import separation, silhouettes
 from segmentry.clustering.stability import bootstrap_stability
-from segmentry.clustering.training import TrainingSet
 from segmentry.functions.vectors import numbered, unpack
 from segmentry.jobs.segmentation import ACTIVITY_KS, ACTIVITY_MASKS, model_names
 from segmentry.operators.scaling import fit_spaces
 from segmentry.operators.users import user_features
 from segmentry.plans.inputs import ACTIVITY_K, ACTIVITY_WIDTH, Activity, wide_models, wide_points
 from segmentry.sources.layouts import ModelName
-from segmentry.sources.tables import POINT_WIDTH, Export
+from segmentry.sources.tables import Export
 from segmentry.workspace import checkpoint
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the wide vectors fit their clusters, for each cluster of the analysts' models."""
     export = Export(spark, data_dir)
-    with TrainingSet(wide_points(export), POINT_WIDTH) as training:
-        return silhouettes(training, wide_models(export))
+    return silhouettes(wide_points(export), wide_models(export))
 
 
 def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cluster of the analysts' models, the one that it overlaps most, as a hint at which to merge."""
     export = Export(spark, data_dir)
-    with TrainingSet(wide_points(export), POINT_WIDTH) as training:
-        return separation(training, wide_models(export))
+    return separation(wide_points(export), wide_models(export))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.bounded import distinct_values, small_frame
+from segmentry.clustering.convergence import GainRule
 from segmentry.clustering.kmeans import (
     DEFAULT_STOP,
     StopRule,
@@ -17,11 +18,12 @@ from segmentry.clustering.kmeans import (
     fit_sequentially,
     measure,
     measure_all,
+    measure_each_k,
     measure_points,
     shift,
 )
 from segmentry.clustering.labelling import assign_with_runner_up, distance_rows
-from segmentry.clustering.minibatch import fit_minibatch
+from segmentry.clustering.minibatch import BATCH_SHARE, MINIBATCH_STOP, fit_minibatch
 from segmentry.clustering.seeding import draw_spread_vectors, draw_vectors, vectors_of
 from segmentry.clustering.training import ModelKey, TrainingSet
 from segmentry.functions.chance import DEFAULT_SEED
@@ -90,9 +92,8 @@ def centroid_update(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far one pass would move each of the analysts' models, to see which are still settled."""
     export = Export(spark, data_dir)
-    models = {ModelKey(name=k): centroids for k, centroids in wide_models(export).items()}
-    with TrainingSet(wide_points(export), POINT_WIDTH) as training:
-        moves = {key.name: shift(models[key], totals.means) for key, totals in training.totals(models).items()}
+    models = wide_models(export)
+    moves = {k: shift(models[k], totals.means) for k, totals in measure_each_k(wide_points(export), models).items()}
     rows = [(k, moved, moved < DEFAULT_STOP.tolerance) for k, moved in moves.items()]
     return small_frame(spark, rows, "k int, shift double, converged boolean")
 
@@ -223,11 +224,13 @@ def kmeans_rolling_refit(spark: SparkSession, data_dir: str, output: str | None
     return small_frame(spark, rows, f"year int, {LANGUAGE_CLUSTER}, n bigint, passes int")
 
 
-def kmeans_minibatch(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Improve centroids on small random batches, and measure the result on all points."""
+def kmeans_minibatch(
+    spark: SparkSession, data_dir: str, k: int = 5, batch_share: float = BATCH_SHARE, stop: GainRule = MINIBATCH_STOP
+) -> DataFrame:
+    """Improve centroids on random batches, each a share of the points, and measure the result on all points."""
     export = Export(spark, data_dir)
     points = wide_points(export)
-    centroids = fit_minibatch(points, POINT_WIDTH, export.centroids("points", k))
+    centroids = fit_minibatch(points, POINT_WIDTH, export.centroids("points", k), batch_share, stop).centroids
     totals = measure_points(points, centroids)
     rows = [
         (cluster, dim, coordinate, totals.sizes[cluster], totals.cost)

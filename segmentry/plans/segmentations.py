@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from segmentry.bounded import small_frame
 from segmentry.clustering.evaluation import total_cost, variance_ratio
 from segmentry.clustering.kmeans import fit_all, measure_all
-from segmentry.clustering.labelling import assign
 from segmentry.clustering.training import ModelKey, TrainingSet
 from segmentry.functions.masks import masks_choosing
 from segmentry.functions.vectors import numbered, unpack
@@ -28,12 +26,13 @@ from segmentry.jobs.segmentation import (
     interest_points,
     model_names,
     point_and_centroid,
+    save_models,
 )
 from segmentry.operators.users import ALL_FEATURES, FEATURES
 from segmentry.plans.inputs import ACTIVITY_MASK, ACTIVITY_WIDTH, Activity, language_centroids, standard_model
 from segmentry.sources.layouts import TextLayout
 from segmentry.sources.tables import Export
-from segmentry.workspace import new_folder, run_together
+from segmentry.workspace import new_folder
 
 # Scala against java, and scala against php.
 LANGUAGE_PAIRS = ("110", "101")
@@ -159,9 +158,5 @@ def _save_unfitted(export: Export, base: str) -> TextLayout:
     layout = TextLayout(export.spark, base)
     pending = layout.pending(model_names(ACTIVITY_MASKS, ACTIVITY_KS))
     points = activity_points(export.table("users_dump"), ACTIVITY_MASKS)
-    saves = []
-    for mask, k in pending:
-        centroids = export.centroids(mask, k)
-        saves.append(partial(layout.save, mask, k, assign(points.where(F.col("mask") == mask), centroids), centroids))
-    run_together(export.spark, saves)
+    save_models(points, {name: export.centroids(*name) for name in pending}, layout)
     return layout

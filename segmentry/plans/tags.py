@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.clustering.cosine import cluster_by_cosine
-from segmentry.clustering.topics import fit_topics
+from segmentry.clustering.convergence import GainRule
+from segmentry.clustering.cosine import COSINE_STOP, cluster_by_cosine
+from segmentry.clustering.topics import TOPIC_STOP, fit_topics
 from segmentry.functions.tags import LANGUAGES
 from segmentry.functions.vectors import numbered, shares, unpack
 from segmentry.jobs.loading import derive_vocabulary
@@ -70,17 +71,21 @@ def approx_tag_askers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_askers(questions_with_year(_posts(spark, data_dir)))
 
 
-def tag_cosine_clustering(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 12) -> DataFrame:
+def tag_cosine_clustering(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 12, stop: GainRule = COSINE_STOP
+) -> DataFrame:
     """Segment askers by the direction of their interests over all tags, and store each cluster's tag weights."""
-    clusters = cluster_by_cosine(asker_tag_counts(questions(_posts(spark, data_dir))), k)
-    clusters.tag_weights.write.parquet(output or new_folder(spark, "tag-weights"))
+    clusters = cluster_by_cosine(asker_tag_counts(questions(_posts(spark, data_dir))), k, stop)
+    clusters.outcome.added_to(clusters.tag_weights).write.parquet(output or new_folder(spark, "tag-weights"))
     return clusters.members
 
 
-def tag_topic_profiles(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 12) -> DataFrame:
+def tag_topic_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 12, stop: GainRule = TOPIC_STOP
+) -> DataFrame:
     """Learn and store interest topics, named by their leading tags, and give every asker's ``share`` of each."""
-    topics = fit_topics(questions(_posts(spark, data_dir)), k)
-    topics.tag_weights.write.parquet(output or new_folder(spark, "topics"))
+    topics = fit_topics(questions(_posts(spark, data_dir)), k, stop)
+    topics.outcome.added_to(topics.tag_weights).write.parquet(output or new_folder(spark, "topics"))
     leading = topics.leading_tags(TAGS_PER_TOPIC_NAME)
     names = F.lit([", ".join(leading.get(topic, [])) for topic in range(k)])
     rows = topics.mixes.select("user_id", "n_questions", F.posexplode("mix").alias("topic", "share"))

@@ -10,13 +10,14 @@ from segmentry.operators.skew import MAX_BROADCAST_BYTES
 from segmentry.sources.tables import FEED_SCHEMA
 
 BYTES_PER_SPLIT_ROW = 48
+NUMBER_DIGITS = 20
 
 
 def read_dump(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """The lines of a text file, or of a folder of them, as ``raw_line``. Files may be compressed.
 
-    ``numbered`` adds ``line_no``, which counts from 1 through the files in name order. That takes a second
-    scan, to count the lines of each split, but no sort of the lines.
+    ``numbered`` adds ``line_no``, which counts from 1 through the files in name order, with digits compared as
+    numbers. That takes a second scan, to count the lines of each split, but no sort of the lines.
     """
     text = spark.read.text(path, lineSep="\n")
     return _number_lines(text) if numbered else text.select(_raw_line())
@@ -42,13 +43,20 @@ def _raw_line() -> Column:
     return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("raw_line")
 
 
+def _with_padded_numbers(name: str) -> Column:
+    """Makes ``part-99999`` sort before ``part-100000``."""
+    padded = F.regexp_replace(name, "[0-9]+", "0" * NUMBER_DIGITS + "$0")
+    return F.regexp_replace(padded, f"0*([0-9]{{{NUMBER_DIGITS},}})", "$1")
+
+
 def _number_lines(text: DataFrame) -> DataFrame:
     place = ["_metadata.file_path", "_metadata.file_block_start"]
     lines = text.select(
         _raw_line(), *place, F.xxhash64(*place).alias("split"), F.monotonically_increasing_id().alias("row_id")
     )
     # This window runs in one task, but over one row per split.
-    earlier = Window.orderBy("file_path", "file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.orderBy(_with_padded_numbers("file_path"), "file_path", "file_block_start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         lines.groupBy("split", "file_path", "file_block_start")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,6 +37,29 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
+    """Write a small file, failing if it exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """What ``write_json`` wrote; nothing if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return {}
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Stands for the names, sizes and modification times of the files that Spark reads at ``path``."""
+    files = spark.read.format("binaryFile").load(path)
+    count, checksum = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count} files with checksum {abs(checksum or 0):x}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

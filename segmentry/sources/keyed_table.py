@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from segmentry.operators.skew import fits_broadcast, newest_per_key
+from segmentry.operators.skew import newest_per_key, rows_with_keys
 from segmentry.sources.journal import Journal
 
 SNAPSHOT = "snapshot-"
@@ -47,10 +47,8 @@ class KeyedTable:
         return self.newest(self._stored())
 
     def versions_of(self, wanted: DataFrame) -> DataFrame:
-        """The current rows, and maybe older ones, for the keys in ``wanted``. Few keys cost no shuffle of the table."""
-        keys = wanted.select(*self.keys)
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-        return self._stored().join(keys, self.keys, "left_semi")
+        """The current rows, and maybe older ones, for the keys in ``wanted``. The table is scanned, not shuffled."""
+        return rows_with_keys(self._stored(), wanted.select(*self.keys))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch brought."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Protocol
 
@@ -14,21 +14,36 @@ from pyspark.sql import functions as F
 
 from segmentry.bounded import collect_bounded, small_frame
 from segmentry.functions.masks import ModelName
-from segmentry.sources.files import refuse_existing, subfolders
+from segmentry.sources.files import read_json, refuse_existing, subfolders, write_json
 from segmentry.sources.journal import Journal
 
 ASSIGNMENT_SCHEMA = "mask string, k int, cluster int, user_id string, features array<double>"
 CENTROID_SCHEMA = "mask string, k int, cluster int, centroid array<double>"
+# Spark's readers skip a file whose name begins with an underscore.
+ORIGIN_FILE = "_origin.json"
+# A mask is part of a folder name, and file systems allow 255 bytes for that.
+MAX_MASK_LENGTH = 240
 
 
 class Layout(Protocol):
     """Where and how the models of a run are kept."""
 
+    resumes: bool
+    """Whether saved models count as part of the run that is given this layout."""
+
     def pending(self, models: Sequence[ModelName]) -> list[ModelName]:
         """Those of the models that have to be fitted and saved."""
 
-    def save(self, mask: str, k: int, assignments: DataFrame, centroids: np.ndarray) -> None:
-        """Save one model. ``assignments`` has ``cluster``, ``user_id`` and ``features``."""
+    def models(self) -> list[ModelName]:
+        """The saved models."""
+
+    def save(
+        self, mask: str, k: int, assignments: DataFrame, centroids: np.ndarray, origin: Mapping | None = None
+    ) -> None:
+        """Save one model and how it was made. ``assignments`` has ``cluster``, ``user_id`` and ``features``."""
+
+    def read_origin(self, mask: str, k: int) -> dict:
+        """How a saved model was made; nothing if that was not recorded."""
 
     def read_assignments(self) -> DataFrame:
         """The assignments of all saved models, in ``ASSIGNMENT_SCHEMA``."""
@@ -44,6 +59,8 @@ class TextLayout:
     has one number per line, cluster by cluster. Numbers are written so that they read back exactly.
     """
 
+    resumes = False
+
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
@@ -66,15 +83,23 @@ class TextLayout:
         return found
 
     def pending(self, models: Sequence[ModelName]) -> list[ModelName]:
+        _refuse_long_masks(models)
         for model in models:
             refuse_existing(self.spark, self.assignment_folder(*model), self.centroid_folder(*model))
         return list(models)
 
-    def save(self, mask: str, k: int, assignments: DataFrame, centroids: np.ndarray) -> None:
+    def save(
+        self, mask: str, k: int, assignments: DataFrame, centroids: np.ndarray, origin: Mapping | None = None
+    ) -> None:
         fields = F.concat_ws(",", "cluster", "user_id", F.col("features").cast("array<string>"))
         assignments.select(F.concat(F.lit("("), fields, F.lit(")"))).write.text(self.assignment_folder(mask, k))
         numbers = small_frame(self.spark, centroids.reshape(-1, 1), "number double")
         numbers.select(F.col("number").cast("string")).write.text(self.centroid_folder(mask, k))
+        if origin:
+            write_json(self.spark, f"{self.centroid_folder(mask, k)}/{ORIGIN_FILE}", origin)
+
+    def read_origin(self, mask: str, k: int) -> dict:
+        return read_json(self.spark, f"{self.centroid_folder(mask, k)}/{ORIGIN_FILE}")
 
     def read_assignments(self) -> DataFrame:
         folders_by_width = defaultdict(list)
@@ -105,19 +130,32 @@ class TextLayout:
 class ParquetLayout:
     """Typed output that can be resumed: finished models are skipped and half-written ones are redone."""
 
+    resumes = True
+
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self._journal = Journal(spark, base)
 
+    def models(self) -> list[ModelName]:
+        return [(mask, int(k)) for mask, k in (name.split("-k") for name in self._journal.entries)]
+
     def pending(self, models: Sequence[ModelName]) -> list[ModelName]:
-        return [(mask, k) for mask, k in models if f"{mask}-k{k}" not in self._journal.entries]
+        _refuse_long_masks(models)
+        return [model for model in models if model not in self.models()]
 
-    def save(self, mask: str, k: int, assignments: DataFrame, centroids: np.ndarray) -> None:
+    def save(
+        self, mask: str, k: int, assignments: DataFrame, centroids: np.ndarray, origin: Mapping | None = None
+    ) -> None:
         named = assignments.select(F.lit(mask).alias("mask"), F.lit(k).alias("k"), "cluster", "user_id", "features")
         table = small_frame(self.spark, _centroid_rows(mask, k, centroids), CENTROID_SCHEMA)
         with self._journal.add(f"{mask}-k{k}") as folder:
             table.write.parquet(f"{folder}/centroids")
             named.write.parquet(f"{folder}/assignments")
+            if origin:
+                write_json(self.spark, f"{folder}/{ORIGIN_FILE}", origin)
+
+    def read_origin(self, mask: str, k: int) -> dict:
+        return read_json(self.spark, f"{self._journal.entries[f'{mask}-k{k}']}/{ORIGIN_FILE}")
 
     def read_assignments(self) -> DataFrame:
         return self._read("assignments", ASSIGNMENT_SCHEMA)
@@ -150,6 +188,11 @@ def read_model(layout: Layout, mask: str, k: int) -> np.ndarray:
     return np.array([row.centroid for row in sorted(rows)])
 
 
+def _refuse_long_masks(models: Sequence[ModelName]) -> None:
+    if any(len(mask) > MAX_MASK_LENGTH for mask, _ in models):
+        raise ValueError(f"a mask names a folder, so a vocabulary can have at most {MAX_MASK_LENGTH} tags")
+
+
 def _centroid_rows(mask: str, k: int, centroids: np.ndarray) -> list[tuple]:
     return [(mask, k, cluster, centroid) for cluster, centroid in enumerate(centroids.tolist())]
 

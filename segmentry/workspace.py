@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -45,14 +45,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
+def written(frame: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but through a Parquet table, whose true size Spark knows.
 
     A checkpoint keeps the size that was estimated for it. In a loop that joins a result to itself, those estimates
-    multiply until planning spends minutes on the arithmetic alone.
+    multiply until planning spends minutes on the arithmetic alone. A filter on ``partitioned_by``, which come last among
+    the columns, reads only its own files.
     """
     folder = new_folder(frame.sparkSession, "step")
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*partitioned_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from segmentry import create_session
+from segmentry.operators import skew
 from tests.support import made_up
 from tests.support.brute_force import Tables
 
@@ -20,6 +21,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample export at the scale in TEST_SCALE, sf0.01 unless that is set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
 
 
@@ -38,3 +41,23 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="session")
 def tables(data_dir) -> Tables:
     return Tables(data_dir)
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """No table is broadcast, no partitions are merged, and a few dozen rows make a key hot."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 25)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request):
+    """Runs a test once as it is and once with ``nothing_is_small``."""
+    if request.param == "salted":
+        request.getfixturevalue("nothing_is_small")

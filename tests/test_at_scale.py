@@ -2,30 +2,44 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from segmentry.bounded import collect_bounded, small_frame
-from segmentry.operators import skew
+from segmentry.operators import components, skew
 from segmentry.operators.components import connected_components
 from segmentry.operators.feature_stats import correlations, rank_scale
 from segmentry.operators.ranks import distribution, median
+from segmentry.plans import catalogue, tags
 from tests.support.compare import assert_same_rows
 
-
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    """No table is broadcast, no partitions are merged, and a few dozen rows make a key hot."""
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 25)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+PLANS_THAT_MAY_BROADCAST = [
+    "activity_language_clustering",
+    "density_segments",
+    "feature_correlations",
+    "feature_rank_scale",
+    "posts_table_load",
+    "segment_crosstab",
+    "segment_top_tags",
+    "similar_users",
+    "tag_cooccurrence",
+    "tag_cosine_clustering",
+    "tag_profile_fold",
+    "tag_profile_refresh",
+    "tag_topic_profiles",
+    "wide_tag_profile",
+]
+
+
+@pytest.mark.parametrize("name", PLANS_THAT_MAY_BROADCAST)
+def test_a_plan_gives_the_same_rows_without_broadcasts(spark, messy_dir, monkeypatch, request, name):
+    monkeypatch.setattr(tags, "folded_profiles", partial(tags.folded_profiles, group_bits=7))
+    expected = catalogue()[name](spark, messy_dir).collect()
+    request.getfixturevalue("nothing_is_small")
+    assert_same_rows(catalogue()[name](spark, messy_dir), expected)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -87,11 +101,13 @@ def test_a_constant_feature_has_no_correlation_and_a_lone_row_has_rank_zero(spar
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_components_of_long_chains_and_a_star(spark):
+@pytest.mark.parametrize("portion", [60, 1000])
+def test_components_of_long_chains_and_a_star(spark, monkeypatch, portion):
+    monkeypatch.setattr(components, "EDGES_PER_PORTION", portion)
     nodes = random.Random(2).sample(range(-(10**12), 10**12), 300)
     groups = [sorted(nodes[:80]), nodes[80:160], nodes[160:299], nodes[299:]]
     edges = [edge for chain in groups[:2] for edge in zip(chain, chain[1:])]
     edges += [(group[0], node) for group in groups[2:] for node in group]
     found = connected_components(small_frame(spark, edges, "a bigint, b bigint").repartition(4))
-    components = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
-    assert sorted(members for _, members in components) == sorted(map(sorted, groups))
+    joined = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(members for _, members in joined) == sorted(map(sorted, groups))

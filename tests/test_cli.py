@@ -1,5 +1,7 @@
 """The commands, chained the way a team would run them."""
 
+from datetime import date
+
 import pytest
 
 from segmentry.bounded import small_frame
@@ -21,7 +23,7 @@ def test_cluster_publish_score_and_stream_users(spark, tmp_path, capsys):
     assert "mask 000100, k 2: converged" in capsys.readouterr().out
     main(["import-models", models, f"{tmp_path}/table"])
     assert spark.read.parquet(f"{tmp_path}/table").count() == 4
-    main(["publish", dump, models, model, "--mask", "000100", "--k", "2"])
+    main(["publish", models, model, "--mask", "000100", "--k", "2"])
     main(["score", model, feed, f"{tmp_path}/scores"])
     scored = spark.read.parquet(f"{tmp_path}/scores").first()
     assert (scored.distance, scored.out_of_range) == (pytest.approx(1.0), True)
@@ -34,6 +36,30 @@ def test_cluster_publish_score_and_stream_users(spark, tmp_path, capsys):
     assert sorted(report.select("share", "dump_share").collect()) == [(0, 0.5), (1, 0.5)]
 
 
+@pytest.mark.parametrize("layout", ["text", "parquet"])
+def test_a_model_is_published_with_the_scaling_of_its_own_run(spark, tmp_path, layout):
+    dump = write_text(tmp_path / "users.xml", [row(AccountId=views, Views=views) for views in (1, 2, 8)])
+    models, shared = f"{tmp_path}/models", ["--k", "2", "--layout", layout]
+    main(["cluster-users", dump, models, "--masks", "000100", "--as-of", "2020-02-29", *shared])
+    write_text(tmp_path / "users.xml", [row(AccountId=1, Views=500)])
+
+    def published(name, *options):
+        main(["publish", models, f"{tmp_path}/{name}", "--mask", "000100", *shared, *options])
+        model = ActivityModel.load(spark, f"{tmp_path}/{name}")
+        return model.space.bounds.high, model.as_of
+
+    assert published("recorded") == ((8.0,), date(2020, 2, 29))
+    next(tmp_path.rglob("_origin.json")).unlink()
+    with pytest.raises(SystemExit, match="give the --dump"):
+        published("refused")
+    assert published("measured", "--dump", dump) == ((500.0,), date(2016, 12, 25))
+
+
+def test_a_trigger_size_cannot_change_streaming_centroids(spark):
+    with pytest.raises(SystemExit, match="--files-per-trigger"):
+        main(["stream-users", "model", "inbox", "output", "--result", "centroids", "--files-per-trigger", "1"])
+
+
 def test_cluster_and_stream_askers(spark, sample_dir, tmp_path):
     lines = [row(OwnerUserId=tag, Tags=tags(tag)) for tag in ("scala", "java", "php")]
     (tmp_path / "posts").mkdir()

@@ -1,20 +1,24 @@
 """How Spark runs the core steps: scans, shuffles, generated code, and what survives a lost executor."""
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from segmentry import Export, ModelKey, StopRule, TrainingSet, fit, read_dump
+from segmentry import Export, FitOptions, ModelKey, StopRule, TrainingSet, fit, read_dump
 from segmentry.clustering import training as training_module
 from segmentry.clustering.kmeans import measure
 from segmentry.clustering.training import Totals
 from segmentry.functions.masks import masks_choosing
 from segmentry.functions.vectors import is_narrow
-from segmentry.jobs.segmentation import activity_points
+from segmentry.jobs import loading
+from segmentry.jobs.segmentation import ACTIVITY_KS, ACTIVITY_MASKS, activity_points, fit_and_save, model_names
 from segmentry.operators.users import user_features
 from segmentry.plans import catalogue
 from segmentry.plans.inputs import standard_model
+from segmentry.sources.keyed_table import KeyedTable
 from tests.support.made_up import points, row, write_text
 
 LONGEST_COMPILED_METHOD = 8000
@@ -95,3 +99,43 @@ def test_a_fit_needs_neither_its_cache_nor_the_dump_and_leaves_nothing_cached(sp
         table.unpersist(True)
         assert fit(training, halfway.centroids).centroids == pytest.approx(np.array([[0.1], [0.95]]))
     assert not cached_tables()
+
+
+def test_all_models_are_labelled_in_one_scan_and_saved_from_their_own_files(spark, messy_dir, explain):
+    files = []
+
+    def save(mask, k, assignments, centroids, origin):
+        files.extend(assignments.select(F.input_file_name()).distinct().collect())
+        assert "PartitionFilters: [isnotnull(model" in assignments._jdf.queryExecution().simpleString()
+
+    users = activity_points(Export(spark, messy_dir).table("users_dump"), ACTIVITY_MASKS)
+    names, options = model_names(ACTIVITY_MASKS, ACTIVITY_KS), FitOptions(stop=StopRule(max_passes=1))
+    plan = explain(fit_and_save(users, names, SimpleNamespace(save=save), options).assignments())
+    assert plan.count("Scan") == 1 and not re.search("Python|Arrow|Exchange|Join", plan)
+    assert len(files) == len(set(files)) >= 8
+
+
+@pytest.mark.parametrize("name", ["centroid_shift", "cluster_separation", "cluster_silhouette"])
+def test_judging_models_never_groups_by_vector(spark, messy_dir, monkeypatch, name):
+    frame, keys = type(spark.range(0)), []
+    group_by = frame.groupBy
+    monkeypatch.setattr(frame, "groupBy", lambda rows, *columns: keys.extend(columns) or group_by(rows, *columns))
+    catalogue()[name](spark, messy_dir)
+    assert {"k", "cluster"} <= set(keys) <= {"k", "cluster", "n"}
+
+
+def test_post_bodies_are_neither_aggregated_nor_shuffled(spark, messy_dir, tmp_path, monkeypatch, explain):
+    stored = {}
+    monkeypatch.setattr(loading, "store", lambda rows, path, *_: stored.update({path.rpartition("/")[2]: rows}))
+    loading.load_posts(Export(spark, messy_dir).table("posts_dump"), str(tmp_path))
+    assert not re.search("Aggregate|Sort|hashpartitioning", explain(stored["posts"]))
+    assert "Body" not in explain(stored["quarantine"])
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_stored_table_is_filtered_by_a_batch_before_any_shuffle(spark, tmp_path, explain):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"], ["version"])
+    table.merge("all", spark.range(5000).withColumn("version", F.lit(1)))
+    found = table.versions_of(spark.range(-70, 5000, 70))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*FileScan", explain(found))
+    assert sorted(found.collect()) == [(n, 1) for n in range(0, 5000, 70)]

@@ -1,9 +1,11 @@
 """The batch jobs from end to end, with what they leave in storage. Torn saves are made up for the tests."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
-from segmentry import Export, FitOptions, cluster_askers, cluster_users
+from segmentry import Export, FitOptions, StopRule, cluster_askers, cluster_users
 from segmentry.functions.tags import LANGUAGES
 from segmentry.functions.vectors import unpack
 from segmentry.jobs import loading
@@ -93,7 +95,36 @@ def test_a_resumed_run_equals_an_unbroken_one_and_leaves_finished_models_alone(s
     assert {file: file.stat().st_mtime_ns for file in before} == before
     resumed, unbroken = (read_clusters(ParquetLayout(spark, f"{tmp_path}/{run}")) for run in ("broken", "unbroken"))
     assert_same_rows(resumed, unbroken.collect())
-    assert not cluster_users(spark, "never read", str(broken), ks=[3, 4], **settings).models
+    assert not cluster_users(spark, users, str(broken), ks=[3, 4], **settings).models
+
+
+def test_only_the_same_run_may_be_resumed(spark, tmp_path):
+    lines = [row(AccountId=views, Views=views) for views in range(10)]
+    run = {"input_path": write_text(tmp_path / "a.xml", lines), "output_path": f"{tmp_path}/models"}
+    run |= {"masks": ["000100"], "layout": "parquet"}
+    cluster_users(spark, ks=[2], **run)
+    changes = [
+        ("dump", {"input_path": write_text(tmp_path / "b.xml", lines * 2)}),
+        ("as_of", {"as_of": date(2020, 1, 1)}),
+        ("on_error", {"on_error": "drop"}),
+        ("start", {"options": FitOptions(seed=7)}),
+        ("start", {"options": FitOptions(lambda mask, k: [[0.1 * n] for n in range(k)])}),
+        ("max_passes", {"options": FitOptions(stop=StopRule(max_passes=1))}),
+        ("sequential", {"options": FitOptions(sequential=True)}),
+    ]
+    for setting, change in changes:
+        with pytest.raises(ValueError, match=f"cannot resume: model 000100/2 has {setting}"):
+            cluster_users(spark, ks=[3], **run | change)
+    assert list(cluster_users(spark, ks=[2, 3], **run).models) == [("000100", 3)]
+    write_text(tmp_path / "a.xml", lines[1:])
+    with pytest.raises(ValueError, match="has dump"):
+        cluster_users(spark, ks=[2, 3], **run)
+
+
+@pytest.mark.parametrize("layout", ["text", "parquet"])
+def test_a_vocabulary_too_long_for_a_folder_name_fails_before_any_work(spark, tmp_path, layout):
+    with pytest.raises(ValueError, match="at most 240 tags"):
+        cluster_askers(spark, "never read", str(tmp_path), vocabulary=list(map(str, range(250))), layout=layout)
 
 
 def test_posts_are_partitioned_by_year_and_lines_without_an_id_set_aside(spark, tmp_path):

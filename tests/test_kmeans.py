@@ -10,7 +10,7 @@ from segmentry.bounded import small_frame
 from segmentry.clustering import blocks
 from segmentry.clustering.kmeans import StopRule, fit, fit_all, fit_sequentially, measure, measure_points
 from segmentry.clustering.labelling import assign, assign_each_k, assign_with_runner_up, distance_rows
-from segmentry.clustering.minibatch import fit_minibatch
+from segmentry.clustering.minibatch import deal_points, fit_minibatch
 from segmentry.clustering.seeding import draw_spread_vectors, draw_vectors, vectors_of
 from segmentry.clustering.training import ModelKey, TrainingSet
 from segmentry.jobs.refitting import fit_resumably
@@ -170,6 +170,19 @@ def test_spread_seeds_find_small_far_groups(spark):
 
 def test_small_batches_do_not_miss_a_lone_far_point(spark):
     vectors = np.vstack([np.random.default_rng(5).normal(size=(5000, 3)), [[900, 0, 0]]])
-    centroids = fit_minibatch(points(spark, vectors), 3, vectors[:3], batch_size=100)
+    centroids = fit_minibatch(points(spark, vectors), 3, vectors[:3], batch_share=0.1).centroids
     full = brute_force.kmeans(vectors, vectors[:3]).centroids
     assert brute_force.cost(vectors, centroids) <= 1.25 * brute_force.cost(vectors, full)
+
+
+@pytest.mark.parametrize("size", [1000, 100_000])
+def test_mini_batches_cover_every_point_at_any_size(spark, size):
+    table = spark.range(size).selectExpr("id AS point_id", "array(pow(id, 3)) AS features")
+    dealt = deal_points(table, np.zeros(1), buckets=8, seed=1)
+    assert dealt.groupBy("features").sum("weight").where("abs(`sum(weight)` - 1) < 1e-9").count() == size
+    assert [row[1] for row in dealt.groupBy("bucket").sum("weight").collect()] == pytest.approx([size / 8] * 8, rel=0.3)
+
+
+def test_the_runner_up_is_another_cluster_even_if_all_distances_overflow(spark, width):
+    found = assign_with_runner_up(points(spark, [[1e200] * width]), np.eye(width)[:3]).first()
+    assert (found.cluster, found.second_cluster, found.second_distance) == (0, 1, np.inf)

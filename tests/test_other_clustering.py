@@ -10,11 +10,13 @@ import pytest
 from segmentry.bounded import small_frame
 from segmentry.clustering.bisecting import grow_tree
 from segmentry.clustering.comparison import adjusted_rand, best_matching
+from segmentry.clustering.convergence import GainRule, NotConverged
 from segmentry.clustering.cosine import cluster_by_cosine
 from segmentry.clustering.density import density_clusters
 from segmentry.clustering.evaluation import separation, silhouettes, variance_ratio
-from segmentry.clustering.kmeans import measure
+from segmentry.clustering.kmeans import StopRule, measure
 from segmentry.clustering.kmedians import fit_medians, lower_medians
+from segmentry.clustering.minibatch import fit_minibatch
 from segmentry.clustering.mixture import fit_mixture
 from segmentry.clustering.neighbours import SearchOptions, nearest_neighbours
 from segmentry.clustering.projection import Spread
@@ -22,6 +24,7 @@ from segmentry.clustering.rules import apply_rules, learn_rules
 from segmentry.clustering.stability import bootstrap_stability
 from segmentry.clustering.topics import fit_topics
 from segmentry.clustering.training import TrainingSet
+from segmentry.plans import catalogue
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import points
@@ -54,6 +57,14 @@ def test_dense_cells_that_miss_each_other_by_a_hair_are_told_apart_after_many_le
     assert {row.segment for row in found.collect()} == {0, 18}
 
 
+@pytest.mark.parametrize("far", [2.0**52, -(2.0**57), 2.0**58, 1e20, -1e150])
+def test_far_points_are_neighbours_only_if_they_really_are(spark, far):
+    steps = [0, 0, 1, 3, 4, 8, 8, 8]
+    vectors = np.array([[0.0, 0.0]] * 3 + [[far + step * np.spacing(far), 0.4 * n] for n, step in enumerate(steps)])
+    found = density_clusters(points(spark, vectors), 2, "point_id", 1.2, 3).select("point_id", "role", "segment")
+    assert_same_rows(found, brute_force.dbscan(range(len(vectors)), vectors, 1.2, 3))
+
+
 def test_a_border_point_takes_the_lowest_segment_and_the_radius_is_inclusive(spark):
     vectors = [[3], [3], [3], [2], [1], [0], [-1], [-1], [-1], [9]]
     clustered = density_clusters(points(spark, vectors), 1, "point_id", 1.0, 5)
@@ -62,10 +73,10 @@ def test_a_border_point_takes_the_lowest_segment_and_the_radius_is_inclusive(spa
     assert found.collect() == [*right, ("border", 3), *left, ("noise", None)]
 
 
-def test_neighbours_with_tiled_cells_and_an_index_over_the_pivots(spark):
+def test_neighbours_in_a_deep_tree_with_crowded_cells(spark):
     vectors = np.random.default_rng(1).normal(size=(900, 4))
     vectors[::3] = 0
-    options = SearchOptions(max_cell_size=12, max_tile_side=20, max_broadcast_pivots=20)
+    options = SearchOptions(max_cell_size=30, max_pivots=8, max_visitors=100)
     assert_good_neighbours(nearest_neighbours(points(spark, vectors), 4, 3, options), range(900), vectors, 3)
 
 
@@ -105,6 +116,30 @@ def test_bisecting_stops_at_one_leaf_per_distinct_vector(spark, values):
     assert len(leaves) == len({leaf.path for leaf in leaves}) == len(set(values))
 
 
+def test_a_split_goes_on_until_it_has_converged(spark):
+    vectors = np.random.default_rng(7).lognormal(size=(2000, 1))
+    with TrainingSet(points(spark, vectors), 1) as training:
+        tree = grow_tree(training, 2)
+    assert tree.outcome.converged
+    assert tree.splits[0][1] == pytest.approx(np.array([node.mean for node in tree.nodes[1:]]), abs=1e-4)
+
+
+@pytest.mark.parametrize(
+    "name", ["bisecting_segments", "gaussian_mixture_segments", "tag_cosine_clustering", "tag_topic_profiles"]
+)
+def test_a_fit_that_is_cut_off_warns_and_stores_that(spark, sample_dir, tmp_path, name):
+    stop = StopRule(max_passes=1) if name == "bisecting_segments" else GainRule(0.0, max_passes=1)
+    with pytest.warns(NotConverged, match="after 1 passes"):
+        catalogue()[name](spark, sample_dir, f"{tmp_path}/model", stop=stop)
+    assert spark.read.parquet(f"{tmp_path}/model").select("converged").distinct().collect() == [(False,)]
+
+
+def test_mini_batches_that_are_cut_off_say_so(spark):
+    with pytest.warns(NotConverged):
+        model = fit_minibatch(points(spark, [[1], [2], [9]]), 1, [[0], [3]], 0.5, GainRule(0.0, max_passes=1))
+    assert (model.passes, model.converged) == (1, False)
+
+
 def test_a_mixture_recovers_unequal_spreads(spark):
     chance = np.random.default_rng(3)
     vectors = np.vstack([chance.normal(0, [0.2, 1.0], (3000, 2)), chance.normal(4, [2.0, 0.5], (1000, 2))])
@@ -187,13 +222,22 @@ def test_projection_of_wide_vectors_far_from_the_origin(spark):
 
 def test_scores_of_lone_points_and_lone_clusters(spark):
     models = {2: np.array([[0.0], [99.0]]), 3: np.array([[0.0], [99.0], [10.0]])}
-    with TrainingSet(points(spark, [[0], [0], [10]]), 1) as training:
-        assert_same_rows(silhouettes(training, models), [(2, 0, 3, 0.0), (3, 0, 2, 1.0), (3, 2, 1, 0.0)])
-        rivals = separation(training, models).select("k", "cluster", "rival", "overlap")
-        assert_same_rows(rivals, [(2, 0, None, None), (3, 0, 2, 0.0), (3, 2, 0, 0.0)])
+    table = points(spark, [[0], [0], [10]])
+    assert_same_rows(silhouettes(table, models), [(2, 0, 3, 0.0), (3, 0, 2, 1.0), (3, 2, 1, 0.0)])
+    rivals = separation(table, models).select("k", "cluster", "rival", "overlap")
+    assert_same_rows(rivals, [(2, 0, None, None), (3, 0, 2, 0.0), (3, 2, 0, 0.0)])
+    with TrainingSet(table, 1) as training:
         assert variance_ratio(measure(training, models[3]), models[3]) == math.inf
 
 
+def test_silhouettes_do_not_depend_on_how_far_the_centroids_lie(spark):
+    table = points(spark, [[-0.3], [-0.1], [0.1], [0.3]])
+    # The inner points score 1 - 4 / 10 and the outer ones 1 - 4 / 26.
+    score = (0.6 + 11 / 13) / 2
+    for reach in (1.0, 1e8):
+        assert_same_rows(silhouettes(table, {2: np.array([[-reach], [reach]])}), [(2, 0, 2, score), (2, 1, 2, score)])
+
+
 def test_adjusted_rand_index():
     assert adjusted_rand(np.array([[0, 4 * 10**12], [10**12, 0]])) == 1
     assert adjusted_rand(np.array([[1, 1], [1, 1]])) == -0.5

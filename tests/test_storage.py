@@ -43,6 +43,12 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     assert read_dump(spark, f"{tmp_path}/a.xml").collect() == [(line,) for line in lines[:10]]
 
 
+def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    names = ["part-00009", "part-10", "part-99999", "part-100000", "rest"]
+    write_files(tmp_path, dict(zip(names, names)))
+    assert_same_rows(read_dump(spark, str(tmp_path), numbered=True), enumerate(names, start=1))
+
+
 def test_the_text_layout_line_by_line(spark, tmp_path):
     assignments = small_frame(spark, [(1, "42", [0.5, 100.0, 1e-5])], ASSIGNED)
     TextLayout(spark, str(tmp_path)).save("100110", 2, assignments, np.arange(6.0).reshape(2, 3))
