@@ -20,7 +20,10 @@ def write_corpus(spark, folder, rows, labels, items):
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
-    """A corpus folder, and how many documents each stage should remove. The ``lang`` of each names that stage."""
+    """A corpus folder, its rows counted by ``lang``, and the same for the rows that each stage should remove.
+
+    A row's ``lang`` names the stage that it was planted for. The last row repeats another, so it goes as a copy.
+    """
     chance = random.Random(1)
     item = " ".join(words(chance, 25))
     clean = [prose(chance, 12) for _ in range(150)] + [prose(chance, 5000)]
@@ -35,15 +38,18 @@ def planted(spark, tmp_path_factory):
     rows = [(n, text, fate, chance.choice(["web", "web", "books", None])) for n, (text, fate) in enumerate(fates)]
     labels = [(n, int(fate != "quality"), int(fate == "toxicity")) for n, _, fate, _ in rows] + [(None, None, None)]
     rows += [(None, prose(chance, 12), None, None), rows[-1]]
-    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, labels, [item]), Counter(r[2] for r in rows)
+    removed = {fate: Counter({fate: len(own)}) for fate, own in texts.items()}
+    removed["near_duplicates"]["decontamination"] = 1
+    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, labels, [item])
+    return folder, Counter(lang for _, _, lang, _ in rows), removed
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted):
-    folder, left = planted
+    folder, left, removed = planted
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = written(stage(spark, docs, folder))
-        left = {fate: count for fate, count in left.items() if fate != name}
+        left = left - removed[name]
         assert kept.dtypes == docs.dtypes and dict(kept.groupBy("lang").count().collect()) == left
         docs = kept
     mix = corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id", "epoch", "lang").collect()
