@@ -21,11 +21,13 @@ from segmentry.llm.ragged import ranges, reduce_runs, starts_of
 from segmentry.llm.texts import per_slice, readable, utf8_bytes
 from segmentry.llm.training import Adam
 from segmentry.operators.columns import with_costly_columns
-from segmentry.operators.skew import top_per_group
+from segmentry.operators.skew import lookup, top_per_group
+from segmentry.workspace import written
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 EXCERPT_CHARS = 1024
+OVERSAMPLING = 1.25
 WINDOWS_PER_BATCH = 2048
 WINDOWS_PER_STEP = 128
 SPACE = ord(" ")
@@ -138,7 +140,7 @@ def fit_language_identifier(
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
     excerpts = with_costly_columns(texts, {"draw": draw, "excerpt": F.substring("text", start, EXCERPT_CHARS)})
     excerpts = excerpts.drop("text").where(F.col("excerpt").rlike(r"\p{L}"))
-    ranked = top_per_group(excerpts, ["lang"], ["draw"], max_per_language)
+    ranked = top_per_group(_lowest_draws(excerpts, max_per_language), ["lang"], ["draw"], max_per_language)
     sample = ranked.orderBy("rank", "lang").limit(max_documents).toArrow()
     sample = sample.group_by(["lang", "excerpt"], use_threads=False).aggregate([])
 
@@ -161,6 +163,13 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return padded.reshape(-1, WINDOW_BYTES), counts
 
 
+def _lowest_draws(excerpts: DataFrame, wanted: int) -> DataFrame:
+    """Somewhat more than ``wanted`` distinct rows of each language, so that no task has to rank a whole one."""
+    sizes = written(excerpts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")))
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("n")
+    return lookup(excerpts, sizes, "lang", "inner").where(place <= OVERSAMPLING * wanted).drop("n").distinct()
+
+
 def _train(
     network: ByteNetwork, windows: np.ndarray, classes: np.ndarray, steps: int, rng: np.random.Generator
 ) -> None:
