@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from segmentry.bounded import small_frame
 from segmentry.functions.chance import DEFAULT_SEED
 from segmentry.llm.texts import readable
-from segmentry.operators.skew import top_per_group
 
 
 def in_fold(fold: int, folds: int, doc_id: str = "doc_id") -> Column:
@@ -48,7 +47,8 @@ def labelled_sample(
         .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), (F.avg("label") >= 0.5).alias("label"))
         .where(F.col("size").between(1, bound.total_bytes))
     )
-    drawn = top_per_group(distinct, ["label"], ["draw"], bound.texts).toArrow().to_pandas().sort_values("draw")
+    zeros, ones = (distinct.where(F.col("label") == mark).orderBy("draw").limit(bound.texts) for mark in (False, True))
+    drawn = zeros.union(ones).toArrow().to_pandas().sort_values("draw")
     drawn = drawn[drawn.groupby("label")["size"].cumsum() <= bound.total_bytes]
     rows = zip(drawn["doc_id"], drawn["draw"], drawn["label"])
     wanted = small_frame(documents.sparkSession, rows, "doc_id bigint, draw bigint, label boolean")
