@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
@@ -20,8 +18,6 @@ BATCH_SHARE = 0.125
 # The gain is the share by which an epoch lowers the cost. A pass is an epoch.
 MINIBATCH_STOP = GainRule(min_gain=1e-3)
 BUCKETS_PER_BATCH = 3
-# How much a batch counts against the one after it. Early batches were labelled by worse centroids.
-MEMORY = 0.5
 
 
 def fit_minibatch(
@@ -35,7 +31,9 @@ def fit_minibatch(
     """Update the centroids after each batch of about ``batch_share`` of the points, which need a ``point_id``.
 
     The points are written once into random buckets. Each epoch puts all buckets together into fresh batches, and an
-    update reads only its own. After it, a centroid is the mean of what it has received, recent batches counting more.
+    update reads only its own. The clusters' running totals begin with all points, and each batch replaces its share of
+    them, so no single batch can throw a centroid into another basin. A cluster that a whole epoch leaves empty moves to
+    the origin.
     """
     if not 0 < batch_share <= 1:
         raise ValueError("a batch is a share of the points above 0 and at most 1")
@@ -43,18 +41,19 @@ def fit_minibatch(
     buckets = round(1 / batch_share) * BUCKETS_PER_BATCH
     dealt = written(deal_points(fail_on_defect(points, width), centroids.mean(axis=0), buckets, seed), ["bucket"])
     chance = np.random.default_rng(seed)
-    weights, sums = np.zeros(len(centroids)), np.zeros_like(centroids)
-    outcome, cost = NOT_STARTED, math.inf
+    totals = measure_points(dealt, centroids, "weight")
+    centroids, weights, sums, cost = totals.means, totals.weights, totals.sums, totals.cost
+    outcome = NOT_STARTED
     while not stop.ends(outcome):
-        before, cost = cost, 0.0
+        before, cost, is_empty = cost, 0.0, np.ones(len(centroids), bool)
         for batch in chance.permutation(buckets).reshape(-1, BUCKETS_PER_BATCH).tolist():
             totals = measure_points(dealt.where(F.col("bucket").isin(batch)), centroids, "weight")
             if totals.weights.any():
-                weights, sums = MEMORY * weights + totals.weights, MEMORY * sums + totals.sums
+                weights, sums = (1 - batch_share) * weights + totals.weights, (1 - batch_share) * sums + totals.sums
                 centroids = np.divide(sums, weights[:, None], out=centroids.copy(), where=weights[:, None] > 0)
                 cost += totals.cost
-        # A cluster counts as empty, and moves to the origin, only once it has been offered all points.
-        centroids[weights == 0] = 0.0
+                is_empty &= totals.weights == 0
+        centroids[is_empty] = sums[is_empty] = weights[is_empty] = 0.0
         outcome = Outcome(outcome.passes + 1, cost >= before * (1 - stop.min_gain))
     outcome.reported("mini-batch k-means")
     return Model(centroids, outcome.passes, outcome.converged)
