@@ -90,11 +90,13 @@ class CellTree:
     def look_inside(self, queries: DataFrame, residents: DataFrame) -> DataFrame:
         """Replace the cells that each query has ``found`` by their residents, and keep the ``wanted`` nearest.
 
-        A cell without residents stays as it is. The visitors of a popular cell are shared among several tasks.
+        A cell without residents stays as it is. The visitors of a popular cell are shared among several tasks. Ties go to
+        the lowest id, so the order in which a shuffle delivers the rows does not matter.
         """
         width = self.width
 
         def compare(inside: pa.Table, asking: pa.Table) -> pa.Table:
+            inside = inside.sort_by("id")
             vectors = [to_matrix(side["features"], width) for side in (asking, inside)]
             places, distances = nearest_rows(*vectors, asking["wanted"].to_numpy().max(initial=1))
             found = inside["id"].to_numpy()[places]
