@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.llm.language import LanguageIdentifier, fit_language_identifier
+from segmentry.llm.memory import bound_batches
 from segmentry.llm.quality import QualityModel, fit_quality
 from segmentry.llm.toxicity import ToxicityModel, fit_toxicity
 from segmentry.llm.training import in_fold
@@ -28,6 +29,7 @@ class Corpus:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        bound_batches(spark)
 
     def table(self, name: str) -> DataFrame:
         """One table, with any further columns that it has."""

@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from segmentry.llm.crf import ChainField, fit_field
+from segmentry.llm.memory import SLICE_BYTES, release_memory
 from segmentry.llm.ragged import equal_runs, owners_of, portions, reduce_runs, starts_of
-from segmentry.llm.texts import SLICE_BYTES, Words, byte_lengths, code_points, flattened, per_slice
+from segmentry.llm.texts import Words, byte_lengths, code_points, flattened, per_slice
 from segmentry.llm.training import SampleBound, labelled_sample
 
 GOOD_FROM = 0.3
@@ -92,6 +93,7 @@ def fit_quality(
     """
     texts, is_good = labelled_sample(documents, labels, label, bound)
     parts = [Lines.of(texts[rows]) for rows in portions(byte_lengths(texts), SLICE_BYTES) or [slice(0)]]
+    release_memory()
     features = np.vstack([part.features for part in parts])
     line_labels = np.repeat(is_good.astype(int), np.concatenate([part.counts for part in parts]))
     centre, spread = np.zeros(features.shape[1]), np.ones(features.shape[1])

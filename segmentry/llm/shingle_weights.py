@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.llm.memory import release_memory
 from segmentry.llm.ragged import equal_runs, owners_of, reduce_runs, scramble
 from segmentry.llm.texts import Words, cut_bytes, utf8_bytes
 
@@ -86,6 +87,7 @@ class _Steps:
         """The block's ids, and in the order of the hashes: which text has which shingle how often."""
         block = block.group_by("id", use_threads=False).aggregate([("text", "min")])
         hashes, counts = Words.split(block["text_min"].combine_chunks()).plain().shingles(self.words)
+        release_memory()
         distinct, places = np.unique(hashes, return_inverse=True)
         pairs = np.sort(places << 32 | owners_of(counts))
         firsts, repeats = equal_runs(pairs)

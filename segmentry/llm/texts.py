@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from segmentry.llm.memory import SLICE_BYTES, release_memory
 from segmentry.llm.ragged import owners_of, portions, ranges, reduce_runs, scramble
 
-SLICE_BYTES = 2 << 20
 MEMO_BYTES = 8 << 20
 # Neither letters, digits nor combining marks. The pattern means the same to Spark and to Arrow.
 NOT_WORD = r"[^\p{L}\p{N}\p{M}]+"
@@ -34,6 +34,7 @@ def per_slice(text: Column | str, start_task: Callable[[], SliceFunction], resul
         for batch in batches:
             for rows in portions(byte_lengths(batch) + 1, SLICE_BYTES):
                 yield compute(batch[rows].cast(pa.string()))
+                release_memory()
 
     return F.arrow_udf(compute_slices, result_type)(readable(text))
 

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.llm.memory import release_memory
 from segmentry.llm.ragged import equal_runs, owners_of, ranges, reduce_runs, starts_of
 from segmentry.llm.string_kernel import StringMachine, SubsequenceKernel, fit_machine
 from segmentry.llm.texts import NOT_WORD, Memo, Words, flattened, per_slice
@@ -87,7 +88,9 @@ def fit_toxicity(
     texts, is_toxic = labelled_sample(documents, labels, label, bound)
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(None)
-    return ToxicityModel(train_on_sentences(label_sentences(texts, is_toxic), options))
+    machine = train_on_sentences(label_sentences(texts, is_toxic), options)
+    release_memory()
+    return ToxicityModel(machine)
 
 
 def score_texts(margins: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> pa.Array:
@@ -122,6 +125,7 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> LabelledSentences:
     texts, is_toxic = texts.filter(kept), is_toxic[kept]
     sentences, sentence_counts = flattened(pc.split_pattern_regex(texts, SENTENCE_END))
     spans = spans_of(sentences)
+    release_memory()
     text_of_span = np.repeat(owners_of(sentence_counts), spans.counts)
     holders, held = _distinct_pairs(text_of_span, spans.codes)
     evidence = _evidence(spans.vocabulary, holders, held, is_toxic)
