@@ -63,12 +63,25 @@ def fit_field(features: np.ndarray, labels: np.ndarray, steps: int, penalty: flo
 
 
 def _forward(own: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward messages as log-odds. All chains advance together, and drop out as they end."""
-    messages = np.zeros(len(own))
-    places, remaining = starts_of(lengths), lengths
-    while (goes_on := remaining > 1).any():
-        places, remaining = places[goes_on] + 1, remaining[goes_on] - 1
-        belief = own[places - 1] + messages[places - 1]
-        for_one = np.logaddexp(transitions[0, 1], belief + transitions[1, 1])
-        messages[places] = for_one - np.logaddexp(transitions[0, 0], belief + transitions[1, 0])
+    """Forward messages as log-odds. The chains are joined into one, by links that pass nothing on."""
+    links = np.tile(transitions, (len(own), 1, 1))
+    links[1:, 1, :] += own[:-1, None]
+    links[starts_of(lengths)[lengths > 0]] = 0
+    return _messages_after(links)
+
+
+def _messages_after(links: np.ndarray) -> np.ndarray:
+    """The log-odds after each link of a chain, where ``links[i, a, b]`` scores the step from label a to label b.
+
+    Joining the links two by two gives every other message from a chain of half the length (Blelloch, 1990). So the
+    work is linear, and a chain of a million items takes twenty steps.
+    """
+    messages = np.zeros(len(links))
+    if len(links) > 1:
+        first, second = links[:-1:2], links[1::2]
+        joined = np.logaddexp(first[:, :, :1] + second[:, :1, :], first[:, :, 1:] + second[:, 1:, :])
+        messages[1::2] = _messages_after(joined - joined[:, :1, :1])
+    incoming = np.append(0, messages[1:-1:2])
+    scores = np.logaddexp(links[::2, 0], links[::2, 1] + incoming[:, None])
+    messages[::2] = scores[:, 1] - scores[:, 0]
     return messages

@@ -47,6 +47,13 @@ def test_marginals_equal_those_of_all_labellings(random_field):
     assert field.marginals(features, LENGTHS) == pytest.approx(np.concatenate(expected))
 
 
+def test_a_very_long_chain_loses_no_precision(random_field):
+    field, features = random_field
+    period = len(features)
+    short, long = (field.marginals(np.tile(features, (n, 1)), np.array([n * period])) for n in (21, 50_000))
+    assert np.allclose(long.reshape(-1, period)[10:-10], short.reshape(-1, period)[10], rtol=0, atol=1e-12)
+
+
 def test_gradients_agree_with_finite_differences(random_field):
     field, features = random_field
     rng = np.random.default_rng(2)
