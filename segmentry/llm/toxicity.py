@@ -4,6 +4,9 @@ A sentence is as toxic as its worst span, and a text as its worst sentence, so a
 around it. This is multiple-instance learning (Andrews et al., 2002). A span is a word, read with and without the
 punctuation inside it, or a run of single characters such as ``f o o l``. The kernel sees through inserted characters.
 No word list is built in: all that the model knows comes from the labels.
+
+Some insults are also harmless words. Where the labels show that one such span alone mostly stands in a clean text,
+the model asks for a second one.
 """
 
 from __future__ import annotations
@@ -32,11 +35,16 @@ MARGIN_LOG_ODDS = 5.0
 LABEL_NOISE = 0.02
 STEM_LENGTHS = (4, 5, 6, 7)
 SHORTEST_SPELLED_OUT = 3
+# A longer span, such as an encoded file, is read in overlapping windows. The kernel needs about 1 KB per character.
+LONGEST_SPAN = 256
+WINDOW_OVERLAP = 32
 SENTENCE_END = r"[.!?]\s|\n"
 # Training ends when no further clean span comes as near to the boundary as this.
 SAFE_MARGIN = -0.3
 # Stands for any inserted character in training. No span holds it.
 FILLER = "_"
+# The log-odds that training may take from a span which no other one bears out.
+DOUBTS = np.arange(0, 10.5, 0.5)
 
 
 @dataclass(frozen=True)
@@ -51,27 +59,69 @@ class ToxicityOptions:
     cost: float = 30.0
 
 
+@dataclass(frozen=True)
+class Pooling:
+    """A text has the log-odds of its worst span, less ``doubt`` as far as its second worst is clean.
+
+    There is no doubt about a text with one of the ``sure`` spans, which clean texts hardly ever have.
+    """
+
+    sure: pa.Array
+    doubt: float = 0.0
+
+    def scores(self, spans: Words, margins: np.ndarray) -> np.ndarray:
+        """For each text, from the ``margins`` of the vocabulary of its spans."""
+        worst, loneliness = self._summary(spans, margins)
+        return sigmoid(worst - self.doubt * loneliness)
+
+    def fitted(self, spans: Words, margins: np.ndarray, is_toxic: np.ndarray) -> Pooling:
+        """With the least doubt that gets most labels right, or with none if it gains no more than chance would."""
+        worst, loneliness = self._summary(spans, margins)
+        is_right = (sigmoid(worst - DOUBTS[:, None] * loneliness) >= TOXIC_FROM) == is_toxic
+        gains = is_right.sum(axis=1) - is_right[0].sum()
+        is_significant = gains > 2 * np.sqrt((is_right != is_right[0]).sum(axis=1))
+        return Pooling(self.sure, float(DOUBTS[np.argmax(gains * is_significant)]))
+
+    def _summary(self, spans: Words, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the log-odds of its worst span, and from 0 to 1 how alone that span is."""
+        own = margins[spans.codes]
+        worst = reduce_runs(np.maximum, own, spans.counts, empty=-np.inf)
+        places = np.flatnonzero(own == np.repeat(worst, spans.counts))
+        own[places[np.searchsorted(places, starts_of(spans.counts)[spans.counts > 0])]] = -np.inf
+        second = reduce_runs(np.maximum, own, spans.counts)
+        is_sure = pc.is_in(spans.vocabulary, self.sure).to_numpy(zero_copy_only=False)
+        has_sure = reduce_runs(np.logical_or, is_sure[spans.codes], spans.counts)
+        return MARGIN_LOG_ODDS * worst, np.where(has_sure, 0, np.clip(-second, 0, 1))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for spans; none if the labels showed no insult."""
+    """A machine for spans, and how their margins make a score. Neither if the labels showed no insult."""
 
-    machine: StringMachine | None
+    machine: StringMachine | None = None
+    pooling: Pooling | None = None
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1, for the whole text. A text without a word, null included, scores 0."""
         if self.machine is None:
             return F.lit(0.0)
-        return per_slice(text, lambda: partial(score_texts, Memo(self.machine.margins)), "double")
+        return per_slice(text, lambda: partial(score_texts, Memo(self.machine.margins), self.pooling), "double")
 
 
 @dataclass(frozen=True)
 class LabelledSentences:
-    """The ``spans`` of sentences, of which some are ``toxic`` and some ``clean``, and the ``evidence`` per span."""
+    """The ``spans`` of sentences, of which some are ``toxic`` and some ``clean``, and the same spans by ``texts``.
+
+    ``evidence`` and ``is_sure`` are per distinct span.
+    """
 
     spans: Words
     toxic: np.ndarray
     clean: np.ndarray
     evidence: np.ndarray
+    is_sure: np.ndarray
+    texts: Words
+    is_toxic_text: np.ndarray
 
 
 def fit_toxicity(
@@ -87,17 +137,16 @@ def fit_toxicity(
     """
     texts, is_toxic = labelled_sample(documents, labels, label, bound)
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(None)
-    machine = train_on_sentences(label_sentences(texts, is_toxic), options)
+        return ToxicityModel()
+    model = _trained(label_sentences(texts, is_toxic), options)
     release_memory()
-    return ToxicityModel(machine)
+    return model
 
 
-def score_texts(margins: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> pa.Array:
+def score_texts(margins: Callable[[pa.Array], np.ndarray], pooling: Pooling, texts: pa.Array) -> pa.Array:
     """The scores of texts that are at hand, given the machine's ``margins`` for distinct spans."""
     spans = spans_of(texts)
-    worst = reduce_runs(np.maximum, margins(spans.vocabulary)[spans.codes], spans.counts, empty=-np.inf)
-    return pa.array(sigmoid(MARGIN_LOG_ODDS * worst))
+    return pa.array(pooling.scores(spans, margins(spans.vocabulary)))
 
 
 def spans_of(texts: pa.Array) -> Words:
@@ -110,7 +159,7 @@ def spans_of(texts: pa.Array) -> Words:
     codes = np.concatenate([words.codes, encoded.indices.to_numpy()[len(words.vocabulary) :]])
     owners = np.concatenate([owners_of(words.counts), part_owners, spelled_owners])
     order = np.argsort(owners, kind="stable")
-    return Words(encoded.dictionary, codes[order], np.bincount(owners, minlength=len(texts)))
+    return _in_windows(Words(encoded.dictionary, codes[order], np.bincount(owners, minlength=len(texts))))
 
 
 def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> LabelledSentences:
@@ -134,7 +183,10 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> LabelledSentences:
     is_telling = evidence[spans.codes] > np.maximum(needed, 0)[text_of_span]
     in_toxic_text = np.repeat(is_toxic, sentence_counts)
     toxic = in_toxic_text & reduce_runs(np.logical_or, is_telling, spans.counts)
-    return LabelledSentences(spans, toxic, ~in_toxic_text, evidence)
+    in_toxic, in_clean = (np.bincount(held, marks[holders], len(evidence)) for marks in (is_toxic, ~is_toxic))
+    is_sure = in_clean + 1 <= LABEL_NOISE * in_toxic
+    by_text = Words(spans.vocabulary, spans.codes, reduce_runs(np.add, spans.counts, sentence_counts))
+    return LabelledSentences(spans, toxic, ~in_toxic_text, evidence, is_sure, by_text, is_toxic)
 
 
 def train_on_sentences(sentences: LabelledSentences, options: ToxicityOptions) -> StringMachine | None:
@@ -175,6 +227,33 @@ def train_on_sentences(sentences: LabelledSentences, options: ToxicityOptions) -
     return machine
 
 
+def _trained(sentences: LabelledSentences, options: ToxicityOptions) -> ToxicityModel:
+    machine = train_on_sentences(sentences, options)
+    if machine is None:
+        return ToxicityModel()
+    vocabulary = sentences.texts.vocabulary
+    pooling = Pooling(vocabulary.filter(sentences.is_sure))
+    return ToxicityModel(machine, pooling.fitted(sentences.texts, machine.margins(vocabulary), sentences.is_toxic_text))
+
+
+def _in_windows(spans: Words) -> Words:
+    """With every span beyond ``LONGEST_SPAN`` replaced by windows that cover it."""
+    is_long = pc.utf8_length(spans.vocabulary).to_numpy() > LONGEST_SPAN
+    if not is_long.any():
+        return spans
+    short, stride = spans.vocabulary.filter(~is_long), LONGEST_SPAN - WINDOW_OVERLAP
+    windows = [
+        [span[start : start + LONGEST_SPAN] for start in range(0, len(span) - WINDOW_OVERLAP, stride)]
+        for span in spans.vocabulary.filter(is_long).to_pylist()
+    ]
+    starts, sizes = np.cumsum(~is_long, dtype=np.int32) - 1, np.ones(len(is_long), np.int32)
+    sizes[is_long] = list(map(len, windows))
+    starts[is_long] = len(short) + starts_of(sizes[is_long])
+    encoded = pa.concat_arrays([short, pa.array(windows).flatten()]).dictionary_encode()
+    codes = encoded.indices.to_numpy()[ranges(starts[spans.codes], sizes[spans.codes])]
+    return Words(encoded.dictionary, codes, reduce_runs(np.add, sizes[spans.codes], spans.counts))
+
+
 def _parts_between_punctuation(written: Words) -> tuple[pa.Array, np.ndarray]:
     """The pieces of words such as ``you,fool``, and the text of each."""
     is_joined = pc.match_substring_regex(written.vocabulary, rf"[\p{{L}}\p{{N}}]{NOT_WORD}[\p{{L}}\p{{N}}]")

@@ -12,7 +12,7 @@ import pytest
 from segmentry.bounded import small_frame
 from segmentry.llm import string_kernel
 from segmentry.llm.string_kernel import SubsequenceKernel, fit_machine
-from segmentry.llm.toxicity import TOXIC_FROM, fit_toxicity, label_sentences
+from segmentry.llm.toxicity import LONGEST_SPAN, TOXIC_FROM, fit_toxicity, label_sentences, spans_of
 from tests.llm.made_up import INSULTS, applied, documents, edited, inserted, prose, with_clashing_columns
 
 
@@ -87,6 +87,31 @@ def test_one_insult_at_the_end_of_a_very_long_text(spark, model):
     assert verdicts(spark, model, [long, f"{long} {INSULTS[0]}", "ab" * 50_000]) == [False, True, False]
 
 
+def test_a_very_long_word_is_read_whole_in_bounded_windows():
+    blob = "".join(random.Random(6).choices("abcdefgé0123", k=5001))
+    spans = spans_of(pa.array([f"before {blob} after", "", "short"]))
+    first, second, third = np.split(np.array(spans.vocabulary.to_pylist())[spans.codes], np.cumsum(spans.counts)[:-1])
+    assert (first[0], first[-1], list(second), list(third)) == ("before", "after", [], ["short"])
+    assert max(map(len, spans.vocabulary.to_pylist())) == LONGEST_SPAN
+    covered = " ".join(first)
+    assert all(blob[start : start + 30] in covered for start in range(len(blob)))
+
+
+def test_an_insult_that_is_also_a_harmless_word_needs_a_second_one(spark, model):
+    chance = random.Random(7)
+
+    def text(*planted):
+        return " ".join([prose(chance, 1), *(inserted(chance, prose(chance, 1), word) for word in planted)])
+
+    beasts = ["donkey", "weasel", "vulture"]
+    toxic = [text(*chance.sample(beasts, 2)) for _ in range(90)] + [text(*[INSULTS[0]] * 2) for _ in range(60)]
+    clean = [text(beast) for beast in beasts * 5] + [text() for _ in range(600)]
+    doubting = fitted(spark, toxic + clean, [1] * len(toxic) + [0] * len(clean))
+    texts = [text("donkey"), text("donkey", "weasel"), text("weasel", "weasel"), text(INSULTS[0]), text(), None]
+    assert verdicts(spark, doubting, texts) == [False, True, True, True, False, False]
+    assert model.pooling.doubt == 0
+
+
 def test_texts_without_words_score_zero(spark, model):
     assert applied(spark, model.score(), [None, "", " \n", "?!"]) == [0.0] * 4
     assert applied(spark, model.score(), []) == []
