@@ -13,11 +13,15 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-
 
 
 class Rule(NamedTuple):
-    """A licence is stated by these sentence ids in this order, with nothing between. ``id?`` may be absent."""
+    """A licence is stated by these sentence ids in this order, with nothing between. ``id?`` may be absent.
+
+    A ``fallback`` uses up its sentences like any rule, but counts only in a text that states nothing else.
+    """
 
     license: str
     category: str
     sentences: str
+    fallback: bool = False
 
 
 def _version(number: str) -> str:
@@ -29,14 +33,22 @@ GRANT = (
     r"(?<!not )(?<!never )(?<!no longer )(?<!n t )"
     r"(?:(?:licensed|released|distributed|published|provided|available|modify it)(?: to you)? under"
     r"|subject to|governed by|covered by|spdx license identifier|^license)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)? "
+    r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)? "
+)
+# What leads from one licence of a grant to the next.
+ALTERNATIVE = r" (?:licenses? |only )?(?:and or|or|and)(?: under)?(?: the| an?)? "
+# The date of issue, which follows the name only at the head of a licence's own text.
+ISSUED = (
+    r" (?:\d{1,2} )?"
+    r"(?:january|february|march|april|may|june|july|august|september|october|november|december) \d{4}"
 )
 
 # SPDX names of licence families, with their usual spellings and their versions or categories.
 GNU_FAMILIES = {
-    "GPL": ("general public license|gpl", ("2.0", "3.0")),
+    "GPL": ("general public license|gpl", ("1.0", "2.0", "3.0")),
     "LGPL": ("(?:lesser|library) general public license|lgpl", ("2.0", "2.1", "3.0")),
     "AGPL": ("affero general public license|agpl", ("3.0",)),
+    "GFDL": ("free documentation license|gfdl", ("1.2", "1.3")),
 }
 CREATIVE_COMMONS_TERMS = {
     "BY": "by|attribution",
@@ -70,9 +82,13 @@ NAMED = {
     "Apache-2.0": ("permissive", "apache(?: software)?" + _version("2.0")),
     "BSD-2-Clause": ("permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
     "BSD-3-Clause": ("permissive", "bsd 3 clause|(?:3 clause|new|modified) bsd"),
+    "BSD": ("permissive", "bsd(?: style)?(?= license| and | or |$)"),
+    "Artistic-2.0": ("permissive", "artistic" + _version("2.0")),
     "BSL-1.0": ("permissive", "(?:boost software|bsl)" + _version("1.0")),
     "Zlib": ("permissive", "zlib"),
+    "MPL-1.1": ("copyleft", "(?:mozilla public|mpl)" + _version("1.1")),
     "MPL-2.0": ("copyleft", "(?:mozilla public|mpl)" + _version("2.0")),
+    "EPL-1.0": ("copyleft", "(?:eclipse public|epl)" + _version("1.0")),
     "EPL-2.0": ("copyleft", "(?:eclipse public|epl)" + _version("2.0")),
     "CC0-1.0": ("public-domain", "cc0|creative commons (?:cc0|zero)"),
     "Unlicense": ("public-domain", "unlicense"),
@@ -93,8 +109,13 @@ NAMED = {
     },
 }
 
+# The licences whose own text begins with their name and date of issue.
+DATED = ("Apache-2.0", *(f"{name}-{version}" for name, (_, versions) in GNU_FAMILIES.items() for version in versions))
+
 # The telling words of sentences from the licences' own texts and from notices.
 CLAUSES = {
+    **{f"title-{name}": f"^{NAMED[name][1]}{ISSUED}" for name in DATED},
+    "copyright": r"copyright (?:c|\d{4})",
     "all-rights-reserved": "all rights reserved",
     "or-later": r"or (?:at your option )?any later version|(?<![a-z] )or later",
     "public-domain": "(?<!not )(?:released|dedicated|placed) (?:into|to|in) the public domain",
@@ -112,17 +133,19 @@ CLAUSES = {
 
 # Every GRANT and every clause holds one of these, so a sentence without any need not be normalised or searched.
 CUES = tuple(
-    "under subject governed covered licens reserved later domain permission redistribution software".split()
+    "under subject governed covered licens reserved later domain permission redistribution software copyright".split()
 )
 
 # Rules apply in this order, and a sentence that one has used is not available to the next. So the reservation of
-# rights that heads a BSD licence does not also make the text proprietary.
+# rights that heads a BSD licence does not also make the text proprietary. Nor does one that merely ends a copyright
+# notice, in a text that grants a licence.
 _BSD = "all-rights-reserved? bsd-permission bsd-source bsd-binary"
 RULES = (
     Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement as-is?"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd-endorsement as-is?"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD} as-is?"),
     Rule("MIT", "permissive", "all-rights-reserved? mit-permission mit-notice as-is?"),
+    Rule("MIT-0", "permissive", "all-rights-reserved? mit-permission as-is"),
     Rule("ISC", "permissive", "all-rights-reserved? isc-permission as-is?"),
     Rule("Unlicense", "public-domain", "public-domain unlicense-freedom"),
     *(
@@ -130,7 +153,9 @@ RULES = (
         for family, (_, versions) in GNU_FAMILIES.items()
         for version in versions
     ),
+    *(Rule(name, NAMED[name][0], f"title-{name}") for name in DATED),
     *(Rule(name, category, f"under-{name}") for name, (category, _) in NAMED.items()),
     Rule("Public-Domain", "public-domain", "public-domain"),
+    Rule("All-Rights-Reserved", "proprietary", "copyright all-rights-reserved", fallback=True),
     Rule("All-Rights-Reserved", "proprietary", "all-rights-reserved"),
 )

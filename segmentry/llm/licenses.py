@@ -16,15 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.bounded import constant
-from segmentry.llm.license_catalogue import CATEGORIES, CLAUSES, CUES, GRANT, NAMED, RULES, Rule
+from segmentry.llm.license_catalogue import ALTERNATIVE, CATEGORIES, CLAUSES, CUES, GRANT, NAMED, RULES, Rule
 from segmentry.operators.columns import with_costly_columns
 
 UNKNOWN = "?"
 NO_LICENSE = "none"
-# The end of a sentence, but not "v. 2.0"; or a line with nothing but comment markers.
-SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]*\s|\n[ \t\r#*/;%-]*\n"
+# The end of a sentence, but not "v. 2.0", an initial or "Inc."; or a line with nothing but comment markers.
+SENTENCE_END = r"[.!?](?<!\b(?:[a-z]|inc|ltd|co|corp)\.)[\"')]*\s|\n[ \t\r#*/;%-]*\n"
 PUNCTUATION = r"[^\p{L}\p{N}]++(?:(?<!\d\.)|(?!\d))"
+START_OF_WORD = r"(?<![^ ])"
 END_OF_WORD = r"(?![^ ])"
+AFTER_LAST_MATCH = r"\G(?!^)"
 
 
 def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -48,8 +50,10 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 def _sentence_ids(lowered: Column) -> Column:
     """The ids of a text's sentences, skipping list markers. An unknown one gives ``?``; several in one give all."""
     names = "|".join(pattern for _, pattern in NAMED.values())
-    any_known = f"(?<![^ ])(?:{GRANT}(?:{names})|{'|'.join(CLAUSES.values())}){END_OF_WORD}"
-    patterns = {f"under-{name}": f"{GRANT}(?:{pattern})" for name, (_, pattern) in NAMED.items()} | CLAUSES
+    any_grant = f"(?:{START_OF_WORD}{GRANT}|{AFTER_LAST_MATCH}{ALTERNATIVE})(?:{names})"
+    any_known = f"(?:{any_grant}|{START_OF_WORD}(?:{'|'.join(CLAUSES.values())})){END_OF_WORD}"
+    grants = {f"under-{name}": f"(?:{GRANT}|{ALTERNATIVE})(?:{pattern})" for name, (_, pattern) in NAMED.items()}
+    patterns = grants | CLAUSES
 
     def identify(words: Column) -> Column:
         return F.coalesce(*[F.when(words.rlike(f"^(?:{pattern})$"), name) for name, pattern in patterns.items()])
@@ -68,14 +72,29 @@ def _sentence_ids(lowered: Column) -> Column:
 
 def _match_rules(ids: Column | str, rules: Sequence[Rule]) -> Column:
     """The distinct licences that a sequence of sentence ids states, in the order of the text."""
-    sequence = F.concat(F.lit("["), F.array_join(ids, "]["), F.lit("]"))
-    for rule in rules:
-        steps = [(re.escape(f"[{step.rstrip('?')}]"), step.endswith("?")) for step in rule.sentences.split()]
-        pattern = "".join(f"(?:{step})?" if is_optional else step for step, is_optional in steps)
-        sequence = F.regexp_replace(sequence, pattern, f"<{rule.license}>")
-    licenses = F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>"), 1))
+
+    def apply(sequence: Column, rule: Column) -> Column:
+        rewritten = F.regexp_replace(sequence, rule["pattern"], rule["result"])
+        return F.when(sequence.contains(rule["needed"]), rewritten).otherwise(sequence)
+
+    def stated(sequence: Column) -> Column:
+        marks = F.when(sequence.contains("<"), "<([^>]+)>").otherwise(r"\{([^}]+)\}")
+        return F.array_distinct(F.regexp_extract_all(sequence, marks, 1))
+
+    rewrites = constant(list(map(_rewrite, rules)), "array<struct<pattern string, needed string, result string>>")
+    licenses = F.aggregate(rewrites, F.concat(F.lit("["), F.array_join(ids, "]["), F.lit("]")), apply, stated)
     return F.when(F.size(F.array_remove(ids, UNKNOWN)) > 0, licenses).otherwise(F.array())
 
 
+def _rewrite(rule: Rule) -> dict[str, str]:
+    """A rule as a ``pattern`` over ``[id][id]``, an id that is ``needed`` for any match, and the match's ``result``."""
+    steps = [(f"[{step.rstrip('?')}]", step.endswith("?")) for step in rule.sentences.split()]
+    return {
+        "pattern": "".join(f"(?:{re.escape(step)}){'?' * is_optional}" for step, is_optional in steps),
+        "needed": next((step for step, is_optional in steps if not is_optional), ""),
+        "result": f"{{{rule.license}}}" if rule.fallback else f"<{rule.license}>",
+    }
+
+
 def _has_cue(text: Column) -> Column:
     return reduce(operator.or_, [text.contains(cue) for cue in CUES])

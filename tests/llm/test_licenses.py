@@ -24,6 +24,7 @@ BSD = """/* Copyright (c) 2001 Some Holder. All rights reserved.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
  *
 """
+NOTICE = "Copyright 2004 A. N. Other Ltd. All rights reserved.\n"
 ENDORSEMENT = " * 3. No name may be used to endorse or promote products derived from this software.\n"
 GPL = """# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
@@ -49,6 +50,20 @@ CASES = {
     BSD: (["BSD-2-Clause"], "permissive"),
     BSD + ENDORSEMENT: (["BSD-3-Clause"], "permissive"),
     MIT_PERMISSION + MIT_NOTICE: (["MIT"], "permissive"),
+    MIT_PERMISSION + 'THE SOFTWARE IS PROVIDED "AS IS".': (["MIT-0"], "permissive"),
+    BSD + ENDORSEMENT.replace("No name", "Neither Some Inc. nor A. Holder"): (["BSD-3-Clause"], "permissive"),
+    NOTICE + BSD: (["BSD-2-Clause"], "permissive"),
+    NOTICE + "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
+    NOTICE + "// Use of this code is governed by a BSD-style\n// license.": (["BSD"], "permissive"),
+    NOTICE * 2: (["All-Rights-Reserved"], "proprietary"),
+    "Copyright 2004 Some Holder.": ([], "none"),
+    "SPDX-License-Identifier: (MIT OR Apache-2.0)": (["MIT", "Apache-2.0"], "permissive"),
+    "Licensed under either the MIT License or the GPL, version 2.": (["MIT", "GPL-2.0"], "copyleft"),
+    "Released under the MIT License, unlike the editor and the GPL tools. Or the LGPL.": (["MIT"], "permissive"),
+    "   Apache License\n  Version 2.0, January 2004\n\nTERMS": (["Apache-2.0"], "permissive"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": (["LGPL-3.0"], "copyleft"),
+    "GNU Free Documentation License\n Version 1.3, 3 November 2008": (["GFDL-1.3"], "copyleft"),
+    "Then came the Apache License, Version 2.0 (January 2004).": ([], "none"),
     MIT_NOTICE + MIT_PERMISSION: ([], "none"),
     MIT_PERMISSION + "You must pay us first. " + MIT_NOTICE: ([], "none"),
     "This is not licensed under the MIT License. It isn't released under the GPL.": ([], "none"),
