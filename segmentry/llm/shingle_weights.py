@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.memory import release_memory
-from segmentry.llm.ragged import equal_runs, owners_of, reduce_runs, scramble
+from segmentry.llm.ragged import equal_runs, owners_of, reduce_runs, scramble, starts_of
 from segmentry.llm.texts import Words, cut_bytes, utf8_bytes
 
 BLOCK_BYTES = 2 << 20
@@ -35,6 +35,10 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, words: int, mi
     ``weights`` list those that another text has too, ``private`` is the weight of all the rest, and ``rarity`` is the
     mean weight of an occurrence. Texts that share nothing, or less than ``min_shared`` of their weight, are left out:
     no weighted Jaccard similarity of theirs can reach that value.
+
+    The more near copies a text has, the commoner and lighter is all that they share, while each edit stays rare. So
+    that the size of a group does not set its members apart, the inverse frequencies in a text stop at the level that
+    the commonest ``min_shared`` of its shingles reach. Whatever is commoner still, such as boilerplate, stays lighter.
     """
     blocks = max(1, math.ceil(n_bytes / BLOCK_BYTES))
     steps = _Steps(n_texts, words, min_shared, math.ceil(blocks / BLOCKS_PER_BUCKET))
@@ -66,7 +70,7 @@ class _Steps:
         known, firsts = np.unique(known, return_index=True)
         keys = _keys(hashes)
         frequency = np.append(holders[firsts], 1)[pd.Index(known).get_indexer(keys)]
-        weights = repeats * (1 + np.log((1 + self.n_texts) / (1 + frequency)))
+        weights = repeats * np.minimum(self._idf(frequency), self._ceilings(owners, frequency)[owners])
         shared = np.bincount(owners, weights * (frequency > 1), len(ids)).astype(float)
         private = np.bincount(owners, weights * (frequency == 1), len(ids)).astype(float)
         is_kept = (shared > 0) & (shared >= (self.min_shared - 1e-9) * (shared + private))
@@ -83,6 +87,26 @@ class _Steps:
             }
         )
 
+    def _idf(self, frequency: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + self.n_texts) / (1 + frequency))
+
+    def _ceilings(self, owners: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+        """Per text, the mean inverse frequency between its quantiles ``min_shared ** 2`` and ``min_shared``.
+
+        A single quantile would jump between two texts that differ in one shingle.
+        """
+        sizes = np.bincount(owners)
+        highest = self._idf(np.ones(len(sizes)))
+        if not 0 < self.min_shared < 1:
+            return highest
+        shared = np.flatnonzero(frequency > 1)
+        shared = shared[np.lexsort((-frequency[shared], owners[shared]))]
+        texts = owners[shared]
+        ranks = np.arange(len(texts)) - starts_of(np.bincount(texts))[texts]
+        low, high = self.min_shared**2 * sizes[texts], self.min_shared * sizes[texts]
+        parts = (np.clip(ranks + 1, low, high) - np.clip(ranks, low, high)) / (high - low)
+        return highest - np.bincount(texts, parts * (highest[texts] - self._idf(frequency[shared])), len(sizes))
+
     def _occurrences(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The block's ids, and in the order of the hashes: which text has which shingle how often."""
         block = block.group_by("id", use_threads=False).aggregate([("text", "min")])

@@ -20,18 +20,25 @@ from tests.llm.made_up import DOCUMENT_SCHEMA, documents, edited, with_clashing_
 THOROUGH = Likeness(bands=30, rows_per_band=3)
 
 
-def plain_vectors(texts):
+def ceiling(idfs):
+    """The mean from 64% to 80% of the sorted values."""
+    return np.repeat(sorted(idfs), 25)[16 * len(idfs) : 20 * len(idfs)].mean()
+
+
+def plain_vectors(texts, ceiling=max):
     counts = {}
     for text in set(texts):
         plain = re.sub(r"[^\w\s]", "", text.lower()).split()
         counts[text] = Counter(tuple(plain[i : i + 5]) for i in range(max(len(plain) - 4, bool(plain))))
     holders = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in holders.items()}
-    return [{shingle: n * idf[shingle] for shingle, n in counts[text].items()} for text in texts], holders
+    most = {text: float(ceiling([idf[shingle] for shingle in own])) for text, own in counts.items() if own}
+    vectors = [{shingle: n * min(idf[shingle], most[text]) for shingle, n in counts[text].items()} for text in texts]
+    return vectors, holders
 
 
 def plain_classes(texts):
-    vectors, classes = plain_vectors(texts)[0], list(range(len(texts)))
+    vectors, classes = plain_vectors(texts, ceiling)[0], list(range(len(texts)))
     totals = [sum(vector.values()) for vector in vectors]
     for a, b in combinations(range(len(texts)), 2):
         if classes[a] != classes[b]:
@@ -111,6 +118,22 @@ def test_a_huge_group_of_near_copies_takes_linear_work_in_small_tasks(spark, mon
     assert tasks.total() < 2 * 600 and max(tasks.values()) < 70
 
 
+def test_copies_in_a_large_group_are_found_like_those_in_a_small_one(spark):
+    chance = random.Random(6)
+    texts = []
+    for size in (3, 150):
+        original = words(chance, 64)
+        texts += [original] + [edited(chance, original, 1) for _ in range(size - 1)]
+    assert found_classes(spark, [" ".join(text) for text in texts]) == [0] * 3 + [3] * 150
+
+
+def test_boilerplate_neither_joins_texts_nor_parts_them(spark):
+    chance = random.Random(7)
+    footer, article = words(chance, 40), words(chance, 100)
+    texts = [article, article + footer] + [words(chance, 15) + footer for _ in range(100)]
+    assert found_classes(spark, [" ".join(text) for text in texts]) == [0, 0, *range(2, 102)]
+
+
 def test_odd_rows(spark):
     chance = random.Random(5)
     long, other = words(chance, 60_000), words(chance, 60_000)
