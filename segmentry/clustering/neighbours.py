@@ -1,9 +1,11 @@
 """Approximate nearest neighbours with a tree of cells, whose recall is measured rather than assumed.
 
 All vectors start in one cell. A crowded cell draws some of its vectors as pivots and is split among them, level after
-level, until no cell is crowded. A query descends the tree, keeping a beam of the cells with the nearest pivots, and is
-compared with the vectors in the cells that it ends in. The width of the beam is found once, by searching exhaustively
-for a small sample of the queries. Every level is a table, so the method is the same at any size.
+level, until no cell is crowded. Every vector descends the tree, keeping a beam of the cells with the nearest pivots,
+and is compared with all others that end in one of its cells. Two neighbours thus meet as soon as their beams overlap,
+so a narrow beam serves large tables too, and a vector is shuffled only once per cell of it. The width of the beam is
+found once, by searching exhaustively for a small sample of the vectors. Every level is a table, so the method is the
+same at any size.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from segmentry.bounded import small_frame
 from segmentry.clustering.seeding import vectors_of
 from segmentry.functions.chance import DEFAULT_SEED
-from segmentry.functions.kernels import nearest_rows, to_matrix, to_vectors
-from segmentry.operators.skew import lookup, top_per_group
+from segmentry.functions.kernels import narrowed, nearest_rows, to_matrix, to_vectors
+from segmentry.operators.skew import fits_broadcast, lookup, top_per_group
 from segmentry.workspace import checkpoint, written
 
 CALIBRATION_QUERIES = 400
@@ -37,7 +39,7 @@ class SearchOptions:
     """The accuracy of a search and the size of its pieces."""
 
     recall: float = 0.96
-    max_cell_size: int = 1024
+    max_cell_size: int = 4096
     """A cell with more vectors is split, into cells of about a quarter of this."""
     max_pivots: int = 1000
     """The most cells that one split makes."""
@@ -56,14 +58,15 @@ def nearest_neighbours(points: DataFrame, width: int, count: int, options: Searc
     query that the others could, so a vector held by many points fills no cell.
     """
     rows = points.select(F.col("point_id").alias("id"), "features")
-    members = checkpoint(top_per_group(rows, ["features"], ["id"], count + 1))
-    if members.isEmpty():
+    members = top_per_group(rows, ["features"], ["id"], count + 1)
+    vectors = written(members.groupBy("features").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
+    if vectors.isEmpty():
         return small_frame(points.sparkSession, [], "point_id bigint, rank int, neighbour_id bigint, distance double")
-    tree = CellTree(members.where("rank = 1").drop("rank"), width, options)
-    residents = checkpoint(members.join(tree.vectors.drop("id"), "features").drop("rank"))
-    routed = tree.route(tree.vectors, F.lit(tree.beam_for(residents, count + 1)))
-    found = tree.look_inside(routed.withColumn("wanted", F.lit(count + 1)), residents)
-    answered = lookup(rows, found.select("features", "found"), "features", "inner")
+    tree = CellTree(vectors, width, options)
+    found = tree.search(tree.beam_for(count + 1), count + 1)
+    common = written(vectors.where(F.size("ids") > count).join(found.where(F.size("ids") > count).drop("ids"), "id"))
+    surplus = lookup(rows, common.drop("id"), "features", "inner").where("NOT array_contains(ids, id)")
+    answered = found.select(F.explode("ids").alias("id"), "found").union(surplus.select("id", "found"))
     others = F.slice(F.filter("found", lambda neighbour: neighbour["id"] != F.col("id")), 1, count)
     return answered.select("id", F.posexplode(others).alias("place", "neighbour")).selectExpr(
         "id AS point_id", "place + 1 AS rank", "neighbour.id AS neighbour_id", "neighbour.distance"
@@ -71,21 +74,55 @@ def nearest_neighbours(points: DataFrame, width: int, count: int, options: Searc
 
 
 class CellTree:
-    """Distinct vectors with their ``id`` and ``features``, divided into cells. A cell goes by the id of its pivot."""
+    """Distinct ``features`` with an ``id`` and their points' ``ids``, in cells. A cell goes by the id of its pivot."""
 
     def __init__(self, vectors: DataFrame, width: int, options: SearchOptions):
         self.width = width
         self.options = options
-        self.vectors = vectors.withColumn("cell", F.lit(ROOT).cast("bigint"))
-        """The vectors, each with the ``cell`` that it ends in."""
+        self.vectors = vectors
         self.levels: list[DataFrame] = []
         """Per level, the pivots, each with the ``cell`` that it splits."""
-        while not (crowded := self._crowded_cells()).isEmpty():
-            self._split(crowded)
+        self.crown: list[pa.Table] = []
+        """The upper levels, as far as every executor can hold them. Descending these takes no shuffle."""
+        placed = vectors.withColumn("cell", F.lit(ROOT).cast("bigint"))
+        while not (crowded := self._crowded_cells(placed)).isEmpty():
+            placed = self._split(lookup(placed, crowded, "cell", "inner"))
+
+    def search(self, beam: int, count: int) -> DataFrame:
+        """Each vector's ``id`` and ``ids``, with the ``count`` nearest points in its beam as ``found``."""
+        width = self.width
+
+        def compare(task: pa.Table) -> pa.Table:
+            task = task.take(np.unique(task["id"].to_numpy(), return_index=True)[1])
+            vectors, held = to_matrix(task["features"], width), task["ids"].combine_chunks()
+            places, distances = nearest_rows(vectors, vectors, count)
+            near = held.take(places.ravel())
+            sizes = near.value_lengths().to_numpy()
+            offsets = np.append(0, np.cumsum(sizes))[:: places.shape[1]]
+            lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (np.repeat(distances, sizes), near.flatten())]
+            return pa.table([task["id"], held, *lists], ["query", "ids", "distance", "id"])
+
+        schema = "query bigint, ids array<bigint>, distance array<double>, id array<bigint>"
+        answers = self._tiled(self._visits(beam)).groupBy("cell", "tile").applyInArrow(compare, schema)
+        # The lists of one vector come from different tasks, so there is nothing to combine before the shuffle.
+        lists = answers.repartition("query").selectExpr("query AS id", "ids", "arrays_zip(distance, id) AS found")
+        nearest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("found")))), 1, count)
+        return written(lists.groupBy("id").agg(F.first("ids").alias("ids"), nearest.alias("found")))
+
+    def route(self, queries: DataFrame, level: int = 0) -> DataFrame:
+        """Take queries from the cells that they have ``found`` above a level to a beam of ``wanted`` unsplit cells."""
+        width, crown = self.width, self.crown[level:]
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors, found = to_matrix(batch["features"], width), batch["found"]
+                for pivots in crown:
+                    found = narrowed(vectors, found, batch["wanted"].to_numpy(), pivots)
+                yield batch.set_column(batch.schema.get_field_index("found"), "found", found)
 
-    def route(self, queries: DataFrame, beam: Column) -> DataFrame:
-        """The queries, each with a beam of cells as ``found``."""
-        return reduce(self.look_inside, self.levels, _starting_in(queries, F.lit(ROOT), beam))
+        if crown:
+            queries = queries.mapInArrow(descend, queries.schema.simpleString())
+        return reduce(self.look_inside, self.levels[level + len(crown) :], queries)
 
     def look_inside(self, queries: DataFrame, residents: DataFrame) -> DataFrame:
         """Replace the cells that each query has ``found`` by their residents, and keep the ``wanted`` nearest.
@@ -119,61 +156,81 @@ class CellTree:
         merged = lists.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
         return written(queries.drop("found").join(merged, "id").withColumn("found", F.expr("slice(found, 1, wanted)")))
 
-    def beam_for(self, residents: DataFrame, count: int) -> int:
-        """A beam that reaches the wanted recall on a sample, and whose cells hold ``count`` residents in any case."""
+    def beam_for(self, count: int) -> int:
+        """A beam that reaches the wanted recall on a sample, and whose cells hold ``count`` points in any case."""
         if not self.levels:
             return 1
-        sample = vectors_of(self.vectors.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).collect())
-        truth = self._search_exhaustively(sample, residents, count)
-        rows = [(query, vector, truth.get(query, [])) for query, vector in enumerate(sample.tolist())]
-        sampled = small_frame(residents.sparkSession, rows, "query int, features array<double>, truth array<bigint>")
-        hits = F.size(F.filter("truth", lambda cell: F.array_contains("found.id", cell)))
+        truth = self._true_pairs(count)
+        rows = [(pair, end, vector) for pair, ends in enumerate(truth) for end, vector in enumerate(ends)]
+        if not rows:
+            return count
+        sampled = small_frame(self.vectors.sparkSession, rows, "pair int, end int, features array<double>")
+        cells = F.flatten(F.collect_list("found.id"))
+        have_met = (F.size(F.array_distinct(cells)) < F.size(cells)).cast("int")
         for steps in itertools.batched(itertools.count(), BEAMS_PER_TRIAL):
             beams = sorted({round(count * BEAM_GROWTH**step) for step in steps})
             trials = sampled.withColumn("beam", F.explode(F.lit(beams)))
-            trials = trials.withColumn("id", F.col("beam").cast("bigint") * len(sample) + F.col("query"))
-            reached = self.route(trials, F.col("beam")).join(trials.select("id", "truth"), "id")
-            recalled = reached.groupBy("wanted").agg(F.sum(hits) >= self.options.recall * F.sum(F.size("truth")))
-            if enough := [beam for beam, is_enough in recalled.collect() if is_enough]:
+            trials = trials.withColumn("id", F.expr(f"beam * {len(rows)}L + 2 * pair + `end`"))
+            reached = self.route(_starting_in(trials, F.lit(ROOT), F.col("beam")))
+            pairs = reached.groupBy("beam", "pair").agg(have_met.alias("have_met"))
+            recalled = pairs.groupBy("beam").avg("have_met").collect()
+            if enough := [beam for beam, recall in recalled if recall >= self.options.recall]:
                 return min(enough)
 
-    def _crowded_cells(self) -> DataFrame:
-        sizes = self.vectors.groupBy("cell").agg(F.count("*").alias("n"))
+    def _crowded_cells(self, placed: DataFrame) -> DataFrame:
+        sizes = placed.groupBy("cell").agg(F.count("*").alias("n"))
         return checkpoint(sizes.where(F.col("n") > self.options.max_cell_size))
 
-    def _split(self, crowded: DataFrame) -> None:
-        sized = lookup(self.vectors, crowded, "cell")
-        moving = sized.where("n IS NOT NULL")
+    def _split(self, moving: DataFrame) -> DataFrame:
+        """Add a level for the vectors of crowded cells, and return them with their new ``cell``."""
         draw = F.xxhash64(F.lit(self.options.seed), F.lit(len(self.levels)), "id")
         drawn = top_per_group(moving, ["cell"], [draw], self.options.max_pivots)
         pivots = written(drawn.where(F.col("rank") <= 4 * F.col("n") / self.options.max_cell_size).drop("n", "rank"))
+        self.levels.append(pivots)
+        if fits_broadcast(reduce(DataFrame.unionByName, self.levels)):
+            self.crown.append(pivots.drop("ids").toArrow().sort_by([("cell", "ascending"), ("id", "ascending")]))
         others = moving.join(pivots, "id", "left_anti")
-        moved = self.look_inside(_starting_in(others, F.col("cell"), F.lit(1)), pivots)
+        moved = self.route(_starting_in(others, F.col("cell"), F.lit(1)).drop("cell", "n"), len(self.levels) - 1)
         # A pivot lives in its own cell, so no cell is empty and every split makes progress.
-        parts = [
-            pivots.withColumn("cell", F.col("id")),
-            moved.withColumn("cell", F.col("found")[0]["id"]),
-            sized.where("n IS NULL"),
-        ]
-        self.levels.append(pivots)
-        self.vectors = written(reduce(DataFrame.union, [part.select("id", "features", "cell") for part in parts]))
-
-    def _search_exhaustively(self, queries: np.ndarray, residents: DataFrame, count: int) -> dict[int, list[int]]:
-        """For the position of a query, the cell of each true neighbour. Equal vectors are too easy to count."""
+        return written(_placed(moved, F.col("found")[0]["id"]).union(_placed(pivots, F.col("id"))))
+
+    def _visits(self, beam: int) -> DataFrame:
+        """Each vector once per ``cell`` of its beam, and each pivot in its own cell in any case."""
+        routed = self.route(_starting_in(self.vectors, F.lit(ROOT), F.lit(beam)))
+        visits = _placed(written(routed.withColumn("found", F.col("found.id"))), F.explode("found"))
+        return reduce(DataFrame.union, [_placed(pivots, F.col("id")) for pivots in self.levels], visits)
+
+    def _tiled(self, visits: DataFrame) -> DataFrame:
+        """Add a ``tile``. A popular cell is cut into parts, and every two of them make a tile, so all visitors meet."""
+        most = self.options.max_visitors
+        popular = visits.groupBy("cell").agg(F.ceil(2 * F.count("*") / most).alias("parts")).where("parts > 2")
+        sized = lookup(visits, written(popular), "cell").fillna({"parts": 1})
+        paired = sized.selectExpr("*", "pmod(xxhash64(id), parts) AS part", "explode(sequence(0L, parts - 1)) AS other")
+        tile = F.least("part", "other") * F.col("parts") + F.greatest("part", "other")
+        return paired.where("parts = 1 OR part != other").select(*visits.columns, tile.alias("tile"))
+
+    def _true_pairs(self, count: int) -> list[tuple[list[float], list[float]]]:
+        """A sample of the vectors, each with its true neighbours. Equal vectors are too easy to count."""
         width = self.width
+        queries = vectors_of(self.vectors.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).collect())
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 places, distances = nearest_rows(queries, to_matrix(batch["features"], width), count)
-                cells = batch["cell"].to_numpy()[places]
                 asking = np.repeat(np.arange(len(queries)), places.shape[1])
-                yield pa.record_batch({"query": asking, "cell": cells.ravel(), "distance": distances.ravel()})
+                columns = [*batch.take(places.ravel()).columns, asking, distances.ravel()]
+                yield pa.record_batch(columns, ["id", "features", "query", "distance"])
 
-        found = residents.mapInArrow(compare, "query bigint, cell bigint, distance double")
-        best = top_per_group(found, ["query"], ["distance", "cell"], count)
-        return dict(best.where("distance > 0").groupBy("query").agg(F.collect_list("cell")).collect())
+        schema = "id bigint, features array<double>, query bigint, distance double"
+        found = self.vectors.select("id", "features").mapInArrow(compare, schema)
+        best = top_per_group(found, ["query"], ["distance", "id"], count).where("distance > 0")
+        return [(queries[row.query].tolist(), row.features) for row in best.collect()]
 
 
 def _starting_in(queries: DataFrame, cell: Column, wanted: Column) -> DataFrame:
     found = F.array(F.struct(F.lit(0.0).alias("distance"), cell.cast("bigint").alias("id")))
-    return queries.select("id", "features", wanted.alias("wanted"), found.alias("found"))
+    return queries.withColumns({"wanted": wanted, "found": found})
+
+
+def _placed(vectors: DataFrame, cell: Column) -> DataFrame:
+    return vectors.select("id", "ids", "features", cell.alias("cell"))

@@ -137,6 +137,29 @@ def nearest_rows(queries: np.ndarray, candidates: np.ndarray, count: int) -> tup
     return chosen, distances
 
 
+def narrowed(vectors: np.ndarray, beams: pa.Array, wanted: np.ndarray, pivots: pa.Table) -> pa.Array:
+    """Replace the cells in each vector's beam by the pivots that split them, and keep the ``wanted`` nearest.
+
+    A beam lists the ``distance`` and ``id`` of cells, ties to the lowest id. Pivots are sorted by ``cell`` and ``id``.
+    """
+    owners = np.repeat(np.arange(len(beams)), beams.value_lengths().to_numpy())
+    distances, cells = (beams.flatten().field(name).to_numpy() for name in ("distance", "id"))
+    parents, ids = pivots["cell"].to_numpy(), pivots["id"].to_numpy()
+    centres = to_matrix(pivots["features"], vectors.shape[1])
+    stays, by_cell = ~np.isin(cells, parents), np.argsort(cells, kind="stable")
+    parts = [(owners[stays], distances[stays], cells[stays])]
+    for cell in np.unique(cells[~stays]):
+        inside = slice(parents.searchsorted(cell), parents.searchsorted(cell, "right"))
+        asking = owners[by_cell[cells.searchsorted(cell, "left", by_cell) : cells.searchsorted(cell, "right", by_cell)]]
+        places, apart = nearest_rows(vectors[asking], centres[inside], wanted[asking].max())
+        parts.append((np.repeat(asking, places.shape[1]), apart.ravel(), ids[inside][places].ravel()))
+    owners, distances, cells = map(np.concatenate, zip(*parts, strict=True))
+    order, sizes = np.lexsort((cells, distances, owners)), np.bincount(owners, minlength=len(beams))
+    kept = order[np.arange(len(order)) < np.repeat(np.cumsum(sizes) - sizes + wanted, sizes)]
+    entries = pa.StructArray.from_arrays([distances[kept], cells[kept]], ["distance", "id"])
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(np.minimum(sizes, wanted))), entries)
+
+
 def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """The batches, put together until they have at least ``rows`` rows. The last table may have fewer."""
     held, count = [], 0

@@ -18,7 +18,7 @@ from segmentry.clustering.kmeans import StopRule, measure
 from segmentry.clustering.kmedians import fit_medians, lower_medians
 from segmentry.clustering.minibatch import fit_minibatch
 from segmentry.clustering.mixture import fit_mixture
-from segmentry.clustering.neighbours import SearchOptions, nearest_neighbours
+from segmentry.clustering.neighbours import CellTree, SearchOptions, nearest_neighbours
 from segmentry.clustering.projection import Spread
 from segmentry.clustering.rules import apply_rules, learn_rules
 from segmentry.clustering.stability import bootstrap_stability
@@ -80,6 +80,28 @@ def test_neighbours_in_a_deep_tree_with_crowded_cells(spark):
     assert_good_neighbours(nearest_neighbours(points(spark, vectors), 4, 3, options), range(900), vectors, 3)
 
 
+def test_a_vector_visits_few_cells_however_many_there_are(spark, monkeypatch):
+    beams, beam_for = [], CellTree.beam_for
+
+    def recording(*arguments):
+        beams.append(beam_for(*arguments))
+        return beams[-1]
+
+    monkeypatch.setattr(CellTree, "beam_for", recording)
+    vectors = np.random.default_rng(7).normal(size=(4000, 16))
+    found = nearest_neighbours(points(spark, vectors), 16, 5, SearchOptions(max_cell_size=120))
+    assert_good_neighbours(found, range(4000), vectors, 5)
+    assert beams[0] <= 10
+
+
+def test_neighbours_are_the_same_with_tiled_cells_and_joined_levels(spark, request):
+    table = points(spark, np.random.default_rng(8).normal(size=(600, 8)))
+    expected = nearest_neighbours(table, 8, 2, SearchOptions(max_cell_size=80, max_pivots=8)).collect()
+    request.getfixturevalue("nothing_is_small")
+    options = SearchOptions(max_cell_size=80, max_pivots=8, max_visitors=50)
+    assert_same_rows(nearest_neighbours(table, 8, 2, options), expected)
+
+
 @pytest.mark.parametrize("jitter", [1e-5, 1e-11])
 def test_neighbours_among_near_copies(spark, jitter):
     chance = np.random.default_rng(6)
