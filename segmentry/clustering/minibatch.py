@@ -18,6 +18,8 @@ BATCH_SHARE = 0.125
 # The gain is the share by which an epoch lowers the cost. A pass is an epoch.
 MINIBATCH_STOP = GainRule(min_gain=1e-3)
 BUCKETS_PER_BATCH = 3
+# A cluster that loses more than this share of its points in an epoch is still moving, however little the cost falls.
+MAX_SETTLED_LOSS = 0.1
 
 
 def fit_minibatch(
@@ -43,18 +45,20 @@ def fit_minibatch(
     chance = np.random.default_rng(seed)
     totals = measure_points(dealt, centroids, "weight")
     centroids, weights, sums, cost = totals.means, totals.weights, totals.sums, totals.cost
-    outcome = NOT_STARTED
+    outcome, sizes = NOT_STARTED, totals.weights
     while not stop.ends(outcome):
-        before, cost, is_empty = cost, 0.0, np.ones(len(centroids), bool)
+        before, cost, sizes_before, sizes = cost, 0.0, sizes, np.zeros(len(centroids))
         for batch in chance.permutation(buckets).reshape(-1, BUCKETS_PER_BATCH).tolist():
             totals = measure_points(dealt.where(F.col("bucket").isin(batch)), centroids, "weight")
             if totals.weights.any():
                 weights, sums = (1 - batch_share) * weights + totals.weights, (1 - batch_share) * sums + totals.sums
                 centroids = np.divide(sums, weights[:, None], out=centroids.copy(), where=weights[:, None] > 0)
                 cost += totals.cost
-                is_empty &= totals.weights == 0
+                sizes += totals.weights
+        is_empty = sizes == 0
         centroids[is_empty] = sums[is_empty] = weights[is_empty] = 0.0
-        outcome = Outcome(outcome.passes + 1, cost >= before * (1 - stop.min_gain))
+        is_settled = bool((sizes >= (1 - MAX_SETTLED_LOSS) * sizes_before).all())
+        outcome = Outcome(outcome.passes + 1, is_settled and cost >= before * (1 - stop.min_gain))
     outcome.reported("mini-batch k-means")
     return Model(centroids, outcome.passes, outcome.converged)
 
